@@ -1,0 +1,139 @@
+"""Random forests and gradient boosting, fitted and scored by MLlib."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
+
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallycast.models.training import saved_nodes, training_rows
+from tallycast.operators.splits import SEED
+from tallycast.sources.folders import Folder
+
+# Stands in for "no limit" in a forest, which every executor holds whole while scoring.
+FOREST_DEPTH_CAP = 10
+
+_FOREST_BINS = 64
+_BOOSTING_BINS = 64
+
+
+@dataclass(frozen=True)
+class _Ensemble:
+    model: Model
+    model_type: ClassVar[type]
+
+    def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
+        """Add the model's value for the array ``features``."""
+        scored = self.model.transform(df.withColumn("features", array_to_vector(features)))
+        return scored.select(*df.columns, self._value().alias(output))
+
+    def save(self, folder: Folder) -> None:
+        folder.write_model("trees", self.model)
+
+    @classmethod
+    def load(cls, folder: Folder):
+        return cls(cls.model_type.load(folder.path_of("trees")))
+
+    def _value(self) -> Column:
+        return F.col("prediction")
+
+
+class Forest(_Ensemble):
+    """The mean of regression trees on bootstrap samples, with all features open to each split."""
+
+    model_type = RandomForestRegressionModel
+
+    @classmethod
+    def fit(
+        cls,
+        df: DataFrame,
+        key: Sequence[str],
+        features: Column,
+        label: str,
+        n_trees: int,
+        max_depth: int = FOREST_DEPTH_CAP,
+    ) -> "Forest":
+        estimator = RandomForestRegressor(
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            featureSubsetStrategy="all",
+            maxBins=_FOREST_BINS,
+            seed=SEED,
+        )
+        return cls(estimator.fit(training_rows(df, key, features, label=F.col(label))))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How many trees are added, how deep they are, and what share of each correction is taken."""
+
+    n_trees: int
+    learning_rate: float
+    max_depth: int = 3
+
+    def options(self) -> dict:
+        return {
+            "maxIter": self.n_trees,
+            "maxDepth": self.max_depth,
+            "maxBins": _BOOSTING_BINS,
+            "seed": SEED,
+        }
+
+
+class BoostedRegressor(_Ensemble):
+    """Squared-loss boosting (Friedman, 2001) that starts from a first tree at full weight."""
+
+    model_type = GBTRegressionModel
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, id_column: str, features: Column, label: str, boosting: Boosting
+    ) -> "BoostedRegressor":
+        # MLlib fits each tree to twice the residual, so half the step gives the learning rate.
+        estimator = GBTRegressor(stepSize=boosting.learning_rate / 2, **boosting.options())
+        return cls(estimator.fit(training_rows(df, [id_column], features, label=F.col(label))))
+
+    def staged_losses(self, df: DataFrame, features: Column, label: str) -> list[float]:
+        """The mean squared error after each tree, all from one pass over ``df``."""
+        rows = df.select(array_to_vector(features).alias("features"), F.col(label).alias("label"))
+        return list(self.model.evaluateEachIteration(rows, "squared"))
+
+    def importances(self, spark: SparkSession, feature_names: Sequence[str]) -> dict[str, float]:
+        """Each feature's share of the squared error that the model's splits removed.
+
+        MLlib's own importances count a shrunken tree as much as the first. Here a tree counts by
+        the error it took off: r(2 - r) of its gain at learning rate r, on undoubled residuals.
+        """
+        rate = 2 * self.model.getStepSize()
+        effect = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (2 - rate) / 4)
+        nodes = saved_nodes(spark, self.model).select("treeID", "nodeData.*")
+        splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+        gains = dict(splits.agg(F.sum(F.col("gain") * F.col("rawCount") * effect)).collect())
+        total = sum(gains.values()) or 1.0
+        return {name: gains.get(index, 0.0) / total for index, name in enumerate(feature_names)}
+
+
+class BoostedClassifier(_Ensemble):
+    """Logistic-loss boosting of a 0/1 label. Its value is the probability of a 1."""
+
+    model_type = GBTClassificationModel
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, id_column: str, features: Column, label: str, boosting: Boosting
+    ) -> "BoostedClassifier":
+        estimator = GBTClassifier(stepSize=boosting.learning_rate, **boosting.options())
+        return cls(estimator.fit(training_rows(df, [id_column], features, label=F.col(label))))
+
+    def _value(self) -> Column:
+        return vector_to_array(F.col("probability"))[1]
