@@ -33,7 +33,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number. A plain cast would also take ``nan``, ``inf`` and ``1d``."""
-    return finite_or_null(F.when(matches(text, DECIMAL_PATTERN), text.try_cast("double")))
+    return F.when(matches(text, DECIMAL_PATTERN), finite_or_null(text.try_cast("double")))
 
 
 def parse_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -52,9 +52,9 @@ def parse_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Colu
 def _has_layout(text: Column, layout: str) -> Column:
     if not {"yyyy", "MM", "dd"} <= set(_FIELD.findall(layout)):
         raise ValueError(f"Date layout '{layout}' must contain yyyy, MM and dd.")
-    shape = _FIELD.sub(lambda field: f"[0-9]{{{len(field[0])}}}", re.escape(layout))
-    year = _field(text, layout, "yyyy")
-    return matches(text, shape) & (year >= str(FIRST_YEAR)) & (year <= str(LAST_YEAR))
+    shape = _FIELD.sub(lambda field: r"\d" * len(field[0]), re.escape(layout))
+    from_year = text if layout.startswith("yyyy") else _field(text, layout, "yyyy")
+    return matches(text, shape) & (from_year >= str(FIRST_YEAR)) & (from_year < str(LAST_YEAR + 1))
 
 
 def _as_iso(text: Column, layout: str) -> Column:

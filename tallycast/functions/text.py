@@ -15,7 +15,10 @@ WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 def trim(text: Column) -> Column:
     """Strip white space of every kind from both ends; Spark's own ``trim`` strips only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most text starts and ends with visible ASCII, which is far cheaper to see than to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column) -> Column:
