@@ -40,6 +40,11 @@ def month_end(moment: Column, months_later: Column | int = 0) -> Column:
     return F.last_day(F.add_months(moment.cast("date"), months_later))
 
 
+def month_number(day: Column) -> Column:
+    """A count that goes up by one with every calendar month."""
+    return 12 * F.year(day) + F.month(day)
+
+
 def steps(horizon: int) -> Column:
     """Generator: the steps 1 to ``horizon`` of a forecast, a row each."""
     if horizon < 1:

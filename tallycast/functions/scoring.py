@@ -1,6 +1,6 @@
 """Scores and labels from given coefficients, rules and mappings."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,12 @@ def map_values(value: Column, mapping: Mapping) -> Column:
     """Translate labels to codes or back. Values that are not in the mapping become null."""
     entries = (F.lit(item) for entry in mapping.items() for item in entry)
     return F.try_element_at(F.create_map(*entries), value)
+
+
+def one_hot(value: Column, categories: Sequence) -> Column:
+    """An array with 1.0 at the value's place among ``categories``; all 0.0 for any other value."""
+    size, zero = len(categories), F.lit(0.0)
+    # Every such array is a window onto one constant strip with a single 1.0 in the middle.
+    strip = F.concat(F.array_repeat(zero, size - 1), F.array(F.lit(1.0)), F.array_repeat(zero, size))
+    place = F.coalesce(F.array_position(F.lit(list(categories)), value), F.lit(0)).cast("int")
+    return F.slice(strip, size + 1 - place, size)

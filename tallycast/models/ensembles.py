@@ -1,10 +1,12 @@
 """Random forests and gradient boosting, fitted and scored by MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import partial
+from typing import ClassVar, Self
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
@@ -16,42 +18,34 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.models.training import saved_nodes, training_rows
+from tallycast.functions.numeric import add_up
+from tallycast.models.training import FULL_PARTITION_ROWS, saved_nodes, training_rows
+from tallycast.operators.columns import named
 from tallycast.operators.splits import SEED
 from tallycast.sources.folders import Folder
+from tallycast.workspace import cached, concurrently
 
 # Stands in for "no limit" in a forest, which every executor holds whole while scoring.
 FOREST_DEPTH_CAP = 10
 
-_FOREST_BINS = 64
-_BOOSTING_BINS = 64
+# Thresholds are chosen among this many quantiles of each feature.
+ENSEMBLE_BINS = 64
 
+_GROVE_TREES = 25
+_SPLIT_SCHEMA = (
+    "treeID int, nodeData struct<gain: double, rawCount: bigint, split: struct<featureIndex: int>>"
+)
 
-@dataclass(frozen=True)
-class _Ensemble:
-    model: Model
-    model_type: ClassVar[type]
-
-    def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
-        """Add the model's value for the array ``features``."""
-        scored = self.model.transform(df.withColumn("features", array_to_vector(features)))
-        return scored.select(*df.columns, self._value().alias(output))
-
-    def save(self, folder: Folder) -> None:
-        folder.write_model("trees", self.model)
-
-    @classmethod
-    def load(cls, folder: Folder):
-        return cls(cls.model_type.load(folder.path_of("trees")))
-
-    def _value(self) -> Column:
-        return F.col("prediction")
 
+@dataclass(frozen=True)
+class Forest:
+    """The mean of regression trees on bootstrap samples, with all features open to each split.
 
-class Forest(_Ensemble):
-    """The mean of regression trees on bootstrap samples, with all features open to each split."""
+    The trees are grown in groves, each an MLlib forest over all rows with a seed of its own. A
+    grove's split statistics stay small, and only the groves being grown keep bootstrap counts.
+    """
 
-    model_type = RandomForestRegressionModel
+    groves: Sequence[RandomForestRegressionModel]
 
     @classmethod
     def fit(
@@ -62,15 +56,46 @@ class Forest(_Ensemble):
         label: str,
         n_trees: int,
         max_depth: int = FOREST_DEPTH_CAP,
+        n_bins: int = ENSEMBLE_BINS,
     ) -> "Forest":
-        estimator = RandomForestRegressor(
-            numTrees=n_trees,
-            maxDepth=max_depth,
-            featureSubsetStrategy="all",
-            maxBins=_FOREST_BINS,
-            seed=SEED,
-        )
-        return cls(estimator.fit(training_rows(df, key, features, label=F.col(label))))
+        if n_trees < 1:
+            raise ValueError(f"A forest needs at least one tree, not {n_trees}.")
+        n_groves = math.ceil(n_trees / _GROVE_TREES)
+        estimators = [
+            RandomForestRegressor(
+                numTrees=len(range(grove_no, n_trees, n_groves)),
+                maxDepth=max_depth,
+                featureSubsetStrategy="all",
+                maxBins=n_bins,
+                # MLlib adds the partition number to the seed, so the seeds lie far apart.
+                seed=SEED + (grove_no << 32),
+                predictionCol=f"_grove_{grove_no}",
+            )
+            for grove_no in range(n_groves)
+        ]
+        spark = df.sparkSession
+        with cached(training_rows(df, key, features, FULL_PARTITION_ROWS, label=F.col(label))) as rows:
+            # Groves grow side by side only as far as it takes to keep all cores busy.
+            at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / rows.rdd.getNumPartitions())
+            return cls(concurrently(spark, [partial(each.fit, rows) for each in estimators], at_once))
+
+    def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
+        """Add the forest's value for the array ``features``."""
+        sizes = {grove.getPredictionCol(): grove.getOrDefault("numTrees") for grove in self.groves}
+        mean = add_up(F.col(name) * size for name, size in sizes.items()) / sum(sizes.values())
+        rows = df.withColumn("features", array_to_vector(features))
+        scored = PipelineModel(list(self.groves)).transform(rows)
+        return scored.withColumn(output, mean).drop("features", *sizes)
+
+    def save(self, folder: Folder) -> None:
+        groves = {f"grove_{grove_no}": grove for grove_no, grove in enumerate(self.groves)}
+        concurrently(folder.spark, [partial(folder.write_model, *grove) for grove in groves.items()])
+        folder.write_rows("groves", zip(groves), "name string")
+
+    @classmethod
+    def load(cls, folder: Folder) -> "Forest":
+        paths = [folder.path_of(grove.name) for grove in folder.read_rows("groves")]
+        return cls([RandomForestRegressionModel.load(path) for path in paths])
 
 
 @dataclass(frozen=True)
@@ -85,12 +110,33 @@ class Boosting:
         return {
             "maxIter": self.n_trees,
             "maxDepth": self.max_depth,
-            "maxBins": _BOOSTING_BINS,
+            "maxBins": ENSEMBLE_BINS,
             "seed": SEED,
         }
 
 
-class BoostedRegressor(_Ensemble):
+@dataclass(frozen=True)
+class _Boosted:
+    model: Model
+    model_type: ClassVar[type]
+
+    def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
+        """Add the model's value for the array ``features``."""
+        scored = self.model.transform(df.withColumn("features", array_to_vector(features)))
+        return scored.select(*map(named, df.columns), self._value().alias(output))
+
+    def save(self, folder: Folder) -> None:
+        folder.write_model("trees", self.model)
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        return cls(cls.model_type.load(folder.path_of("trees")))
+
+    def _value(self) -> Column:
+        return F.col("prediction")
+
+
+class BoostedRegressor(_Boosted):
     """Squared-loss boosting (Friedman, 2001) that starts from a first tree at full weight."""
 
     model_type = GBTRegressionModel
@@ -116,14 +162,14 @@ class BoostedRegressor(_Ensemble):
         """
         rate = 2 * self.model.getStepSize()
         effect = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (2 - rate) / 4)
-        nodes = saved_nodes(spark, self.model).select("treeID", "nodeData.*")
-        splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+        nodes = saved_nodes(spark, self.model, _SPLIT_SCHEMA).select("treeID", "nodeData.*")
+        splits = nodes.where(F.col("split.featureIndex") >= 0).groupBy("split.featureIndex")
         gains = dict(splits.agg(F.sum(F.col("gain") * F.col("rawCount") * effect)).collect())
         total = sum(gains.values()) or 1.0
         return {name: gains.get(index, 0.0) / total for index, name in enumerate(feature_names)}
 
 
-class BoostedClassifier(_Ensemble):
+class BoostedClassifier(_Boosted):
     """Logistic-loss boosting of a 0/1 label. Its value is the probability of a 1."""
 
     model_type = GBTClassificationModel

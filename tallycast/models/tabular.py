@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallycast.models.trees import Tree
+from tallycast.operators.columns import require_columns
 from tallycast.operators.encoding import Preprocessor
 from tallycast.sources.folders import Folder
 
@@ -17,11 +18,11 @@ class TabularClassifier:
     def with_probability(self, df: DataFrame, of_class, name: str = "probability") -> DataFrame:
         """Add the share of a class in the leaf that each raw row reaches."""
         probability = self.tree.probability(self.preprocessor.vector(), of_class)
-        return self.preprocessor.with_indicators(df).withColumn(name, probability).drop("indicators")
+        return require_columns(df, self.preprocessor.columns).withColumn(name, probability)
 
     def with_prediction(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         prediction = self.tree.predict(self.preprocessor.vector())
-        return self.preprocessor.with_indicators(df).withColumn(name, prediction).drop("indicators")
+        return require_columns(df, self.preprocessor.columns).withColumn(name, prediction)
 
     def save(self, folder: Folder) -> None:
         self.preprocessor.save(folder / "preprocessor")

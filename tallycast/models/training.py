@@ -8,42 +8,46 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.operators.columns import named
 from tallycast.workspace import scratch_folder, shared_folder
 
-_SMALL_PARTITION_ROWS = 4_000
-_MAX_PARTITION_ROWS = 1_000_000
+SMALL_PARTITION_ROWS = 8_000
+FULL_PARTITION_ROWS = 500_000
 
 
 def feature_array(columns: Sequence[str]) -> Column:
-    return F.array(*(F.col(name).cast("double") for name in columns))
+    return F.array(*(named(name).cast("double") for name in columns))
 
 
 def training_rows(
-    df: DataFrame, key: Sequence[str], features: Column, **others: Column
+    df: DataFrame,
+    key: Sequence[str],
+    features: Column,
+    partition_rows: int = SMALL_PARTITION_ROWS,
+    **others: Column,
 ) -> DataFrame:
-    """A ``features`` vector and the ``others``, laid out by the unique ``key`` for a repeatable fit.
+    """A ``features`` vector and the ``others``, dealt out by the unique ``key`` for a repeatable fit.
 
     MLlib seeds its sampling per partition, so the layout depends on the rows alone and not on files
-    or cluster size. Every pass pays for each partition's partial statistics, which is why their
-    number grows with the square root of the rows until partitions are full.
+    or cluster size. Every pass pays for each partition's partial statistics, which is why partitions
+    grow from ``partition_rows`` with the square root of the table until they are full. Similar rows
+    lie side by side, so that they update statistics which are still in the processor's cache.
     """
     shared_folder(df.sparkSession)
     n_rows = df.count()
     if n_rows == 0:
         raise ValueError("There are no training rows.")
-    n_partitions = max(2, math.sqrt(n_rows / _SMALL_PARTITION_ROWS), n_rows / _MAX_PARTITION_ROWS)
+    n_partitions = max(2, math.sqrt(n_rows / partition_rows), n_rows / FULL_PARTITION_ROWS)
     return (
-        df.repartition(math.ceil(n_partitions), *key)
-        .sortWithinPartitions(*key)
-        .select(
-            array_to_vector(features).alias("features"),
-            *(value.alias(name) for name, value in others.items()),
-        )
+        df.repartition(math.ceil(n_partitions), *map(named, key))
+        .select(features.alias("features"), *(value.alias(name) for name, value in others.items()))
+        .sortWithinPartitions(F.get("features", 0), "features", *others)
+        .withColumn("features", array_to_vector("features"))
     )
 
 
-def saved_nodes(spark: SparkSession, model: MLWritable) -> DataFrame:
-    """The node table of an MLlib tree model, which Python can reach only through a saved copy."""
+def saved_nodes(spark: SparkSession, model: MLWritable, schema: str) -> DataFrame:
+    """Columns of an MLlib tree model's node table, which Python reaches only through a saved copy."""
     path = scratch_folder(spark, "trees")
     model.write().save(path)
-    return spark.read.parquet(f"{path}/data")
+    return spark.read.schema(schema).parquet(f"{path}/data")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import finite_or_null, is_constant
+from tallycast.functions.scoring import one_hot
 from tallycast.operators.columns import categorical_columns, named, numeric_columns, require_columns
 from tallycast.operators.lookup import Lookup
 from tallycast.operators.ordering import with_position
@@ -86,11 +88,16 @@ class Preprocessor:
     def numeric(self) -> list[str]:
         return list(self.scaler.moments)
 
+    @property
+    def columns(self) -> list[str]:
+        return self.numeric + self.categorical
+
     def entries(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The features as sparse rows: one per numeric column and one per matched indicator."""
-        require_columns(df, self.numeric + self.categorical)
+        require_columns(df, self.columns)
         matched = self.categories.attach(df.select(*keep, _categories_of(self.categorical)), "inner")
-        indicators = matched.select(*keep, "feature_index", self._indicator_name(), F.lit(1.0))
+        name = F.concat_ws("_", F.get(_text_array(self.categorical), "column_no"), "category")
+        indicators = matched.select(*keep, "feature_index", name, F.lit(1.0))
         scores = df.select(
             *keep, F.posexplode(_scores(self.scaler)).alias("feature_index", "feature_value")
         )
@@ -98,39 +105,20 @@ class Preprocessor:
         return scores.select(*keep, "feature_index", name, "feature_value").union(indicators)
 
     def feature_names(self) -> list[str]:
-        """The names of a model's inputs, in order."""
-        names = self.categories.table.orderBy("feature_index").select(self._indicator_name())
-        indicators = [name for (name,) in names.take(MAX_MODEL_FEATURES + 1)]
-        if len(indicators) > MAX_MODEL_FEATURES:
-            raise ValueError(
-                f"{self.categorical} hold over {MAX_MODEL_FEATURES} categories; "
-                "drop or label-encode the columns that are ids."
-            )
-        return self.numeric + indicators
-
-    def with_indicators(self, df: DataFrame) -> DataFrame:
-        """Add the 0/1 array ``indicators`` that ``vector`` needs."""
-        rows = require_columns(df, self.numeric + self.categorical)
-        matches = [f"_match_{number}" for number in range(len(self.categorical))]
-        for number, (name, match) in enumerate(zip(self.categorical, matches)):
-            own = self.categories.table.where(F.col("column_no") == number)
-            own = own.select(F.col("category").alias("_key"), F.col("feature_index").alias(match))
-            rows = Lookup(own, ["_key"]).attach(rows.withColumn("_key", named(name).cast("string")))
-        first, end = len(self.numeric), len(self.feature_names())
-        indexes = F.slice(F.sequence(F.lit(first), F.lit(end)), 1, end - first)
-        flags = F.transform(
-            indexes, lambda index: F.when(index.isin(*map(F.col, matches)), 1.0).otherwise(0.0)
-        )
-        return rows.select(*map(named, df.columns), flags.alias("indicators"))
+        """The names of the entries of ``vector``, in order."""
+        listed = self._listed_categories.items()
+        return self.numeric + [f"{name}_{value}" for name, values in listed for value in values]
 
     def vector(self, rescale_on: DataFrame | None = None) -> Column:
-        """All features as one array, for rows that went through ``with_indicators``.
+        """All features as one dense array, for a model.
 
         ``rescale_on`` refits the scaler on the training part of a fold. The indicators need no
         refit: one that is never set in that part is constant there, and no model can use it.
         """
         scaler = self.scaler if rescale_on is None else StandardScaler.fit(rescale_on, self.numeric)
-        return F.concat(_scores(scaler), "indicators")
+        listed = self._listed_categories.items()
+        indicators = [one_hot(named(name).cast("string"), values) for name, values in listed]
+        return F.concat(_scores(scaler), *indicators)
 
     def save(self, folder: Folder) -> None:
         columns = [(name, *moments) for name, moments in self.scaler.moments.items()]
@@ -147,8 +135,18 @@ class Preprocessor:
             Lookup(folder.read_table("categories"), ["column_no", "category"]),
         )
 
-    def _indicator_name(self) -> Column:
-        return F.concat_ws("_", F.get(_text_array(self.categorical), "column_no"), "category")
+    @cached_property
+    def _listed_categories(self) -> dict[str, list[str]]:
+        known = self.categories.table.orderBy("feature_index").take(MAX_MODEL_FEATURES + 1)
+        if len(known) > MAX_MODEL_FEATURES:
+            raise ValueError(
+                f"{self.categorical} hold over {MAX_MODEL_FEATURES} categories; "
+                "drop or label-encode the columns that are ids."
+            )
+        listed = {}
+        for row in known:
+            listed.setdefault(self.categorical[row.column_no], []).append(row.category)
+        return listed
 
 
 def _scores(scaler: StandardScaler) -> Column:

@@ -1,6 +1,5 @@
 """Many-to-one joins that hold up when the small side is not small, or one key dominates."""
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -16,10 +15,10 @@ from tallycast.workspace import materialize, task_count
 BROADCAST_SETTING = "spark.tallycast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot if it holds over one in this many rows, so there are never more hot keys than this.
+# This many of the commonest keys are salted, so no other key holds over one in this many rows.
 MAX_HOT_KEYS = 2_000
 _SAMPLED_SHARE = 0.01
-_MIN_SAMPLED_HOT_ROWS = 10
+_MIN_SAMPLED_HOT_ROWS = 100
 _FIELD_BYTES = 16
 
 
@@ -65,10 +64,8 @@ class Lookup:
     def _hot_keys(self, rows: DataFrame) -> list[int]:
         """Hashes of the keys worth salting. The sample decides only where rows are joined."""
         sample = rows.select(F.xxhash64(*self.keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-        counts = materialize(sample.groupBy("key").count())
-        n_sampled = counts.agg(F.sum("count")).first()[0] or 0
-        fewest = max(math.ceil(n_sampled / MAX_HOT_KEYS), _MIN_SAMPLED_HOT_ROWS)
-        return [row.key for row in counts.where(F.col("count") >= fewest).collect()]
+        common = sample.groupBy("key").count().where(F.col("count") >= _MIN_SAMPLED_HOT_ROWS)
+        return [row.key for row in common.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -9,43 +9,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.functions.dates import month_end, month_number
 from tallycast.functions.numeric import money_sum
 
-PERIOD_LENGTHS = {
-    "day": "1 DAY",
-    "week": "7 DAY",
-    "month": "1 MONTH",
-    "quarter": "3 MONTH",
-    "year": "12 MONTH",
-}
+# The periods that series can have, with their lengths. Weeks end on Sunday.
+DAYS_IN = {"day": 1, "week": 7}
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
-def resample_sum(
+def period_totals(
     df: DataFrame, timestamp: str, amount: str, keys: Sequence[str] = (), period: str = "month"
 ) -> DataFrame:
-    """Sum amounts per period into gap-free series ``(keys..., ds, y)``.
+    """Sum amounts into rows ``(keys..., ds, y)``, ``ds`` being the last day of a period with rows."""
+    ds = _period_end(F.col(timestamp), period)
+    return df.groupBy(*keys, ds.alias("ds")).agg(money_sum(F.col(amount)).alias("y"))
 
-    ``ds`` is the period's last day. A series runs from its own first to its own last period.
-    """
-    ds = _period_end(_period_start(F.col(timestamp), period), period)
-    totals = df.groupBy(*keys, ds.alias("ds")).agg(money_sum(F.col(amount)).alias("y"))
-    return fill_gaps(totals, keys, ["y"], period)
+
+def resample_sum(
+    df: DataFrame, timestamp: str, amount: str, keys: Sequence[str] = (), period: str = "month"
+) -> DataFrame:
+    """``period_totals`` as gap-free series, each from its own first to its own last period."""
+    return fill_gaps(period_totals(df, timestamp, amount, keys, period), keys, ["y"], period)
 
 
 def fill_gaps(
     totals: DataFrame, keys: Sequence[str], values: Sequence[str], period: str = "month"
 ) -> DataFrame:
     """Add the missing inner periods to series dated by period end ``ds``, with zeros for values."""
-    start = _period_start(F.col("ds"), period)
-    series = totals.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(start, F.struct(*values)))).alias("known"),
-        F.sequence(F.min(start), F.max(start), _length(period)).alias("starts"),
-    )
-    found = F.try_element_at("known", "start")
-    return series.withColumn("start", F.explode("starts")).select(
+    following = F.lead("ds").over(Window.partitionBy(*keys).orderBy("ds"))
+    n_missing = F.coalesce(_periods_between(F.col("ds"), following, period) - 1, F.lit(0))
+    later = F.col("later")
+    rows = totals.withColumn("n_missing", n_missing)
+    return rows.withColumn("later", F.explode(F.sequence(F.lit(0), "n_missing"))).select(
         *keys,
-        _period_end(F.col("start"), period).alias("ds"),
-        *(F.coalesce(found[name], F.lit(0)).alias(name) for name in values),
+        _later_end(F.col("ds"), later, period).alias("ds"),
+        *(F.when(later == 0, F.col(name)).otherwise(0).alias(name) for name in values),
     )
 
 
@@ -112,16 +110,26 @@ def unscale(scaled: Column) -> Column:
     return F.least(F.col("low") + scaled * (F.col("high") - F.col("low")), F.col("high"))
 
 
-def _length(period: str) -> Column:
-    if period not in PERIOD_LENGTHS:
-        raise ValueError(f"Unknown period '{period}'; choose from {list(PERIOD_LENGTHS)}.")
-    return F.expr(f"INTERVAL {PERIOD_LENGTHS[period]}")
-
-
-def _period_start(moment: Column, period: str) -> Column:
+def _period_end(moment: Column, period: str) -> Column:
     day = moment.cast("date")
-    return day if period == "day" else F.trunc(day, period)
-
-
-def _period_end(start: Column, period: str) -> Column:
-    return F.date_sub(start + _length(period), 1)
+    if period == "day":
+        return day
+    if period == "week":
+        return F.date_add(day, 6 - F.weekday(day))
+    if period == "month":
+        return F.last_day(day)
+    if period in MONTHS_IN:
+        return month_end(F.trunc(day, period), MONTHS_IN[period] - 1)
+    raise ValueError(f"Unknown period '{period}'; choose from {[*DAYS_IN, *MONTHS_IN]}.")
+
+
+def _periods_between(end: Column, later_end: Column, period: str) -> Column:
+    if period in DAYS_IN:
+        return (F.datediff(later_end, end) / DAYS_IN[period]).cast("int")
+    return ((month_number(later_end) - month_number(end)) / MONTHS_IN[period]).cast("int")
+
+
+def _later_end(end: Column, n_periods: Column, period: str) -> Column:
+    if period in DAYS_IN:
+        return F.date_add(end, n_periods * DAYS_IN[period])
+    return month_end(end, n_periods * MONTHS_IN[period])

@@ -25,7 +25,7 @@ N_FOLDS = 5
 
 @dataclass(frozen=True)
 class TreeStudy:
-    """Labelled rows, split and encoded by what the training side shows, ready for growing trees."""
+    """Labelled rows with their split, and the preprocessing learnt from the training side."""
 
     rows: DataFrame
     id_column: str
@@ -36,10 +36,11 @@ class TreeStudy:
     def of(cls, table: DataFrame, id_column: str, target: str) -> "TreeStudy":
         """All columns but the id and the target are features. Rows without a target are left out."""
         labelled = require_columns(table, [id_column, target]).dropna(subset=target)
-        split = splits.train_test_split(require_rows(labelled, "labelled rows"), id_column)
+        require_rows(labelled, f"rows with a '{target}'")
+        split = materialize(splits.train_test_split(labelled, id_column))
         train, _ = splits.sides(split)
         preprocessor = Preprocessor.fit(train.drop(id_column, target, "is_test"))
-        return cls(materialize(preprocessor.with_indicators(split)), id_column, target, preprocessor)
+        return cls(split, id_column, target, preprocessor)
 
     def grid_scores(self, grid: Sequence[TreeSettings] = TREE_GRID) -> DataFrame:
         """The accuracy of every setting on stratified folds of the training rows, and the best."""

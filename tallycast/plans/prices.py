@@ -31,7 +31,7 @@ START, END = date(2022, 4, 1), date(2025, 1, 1)
 WINDOW_LENGTH = 30
 HORIZON_DAYS = 10
 CONTEXT_CLOSES = 100
-FOREST_TREES, FOREST_DEPTH = 100, 8
+FOREST_TREES, FOREST_DEPTH, FOREST_BINS = 100, 8, 32
 
 FIRST_LOAD_BEFORE = date(2024, 1, 1)
 STORED_SCHEMA = (
@@ -162,16 +162,17 @@ def _fit_and_validate(closes: DataFrame):
     )
     windows = series.lag_windows(marked, "scaled", SYMBOL, "trade_date", WINDOW_LENGTH)
     windows = materialize(windows)
-    train, lags = windows.where("is_train"), F.col("lags")
+    # Training rows are ordered by their first feature, and the latest close matters most.
+    train, lags = windows.where("is_train"), F.reverse("lags")
     forest = None
     if train.isEmpty():
         log.warning("No share has enough closes to train on; forecasting the last close instead.")
     else:
-        forest = Forest.fit(train, DAY_KEY, lags, "scaled", FOREST_TREES, FOREST_DEPTH)
+        forest = Forest.fit(train, DAY_KEY, lags, "scaled", FOREST_TREES, FOREST_DEPTH, FOREST_BINS)
 
     def predict(rows: DataFrame) -> DataFrame:
         if forest is None:
-            return rows.withColumn("predicted", F.element_at(lags, -1))
+            return rows.withColumn("predicted", F.get(lags, 0))
         return forest.predict(rows, lags)
 
     validation = predict(windows.where("validates")).select(

@@ -21,7 +21,7 @@ from tallycast.sources.folders import Folder
 from tallycast.sources.stored import BatchTable, KeyedTable
 from tallycast.sources.tables import INVOICES_SCHEMA
 from tallycast.streaming.job import StreamJob, stream_table
-from tallycast.workspace import materialize
+from tallycast.workspace import cached, materialize, spread
 
 
 def invoice_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
@@ -42,9 +42,9 @@ class FileIngest(StreamJob):
         return exports.stream_files(self.table.spark, input_dir, **options)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        pages = materialize(exports.read_pages(batch))
-        self.rejections.append(exports.rejected_files(pages), batch_no)
-        self.table.append(loaded_invoices(pages), batch_no)
+        with cached(exports.read_pages(batch)) as pages:
+            self.rejections.append(exports.rejected_files(pages), batch_no)
+            self.table.append(loaded_invoices(pages), batch_no)
 
     def rejected_files(self, input_dir: str) -> DataFrame:
         """The files turned away so far, with the reason, and those of zero bytes in the folder."""
@@ -110,8 +110,8 @@ class AnomalyScoring(StreamJob):
 
     def fit(self, raw_invoices: DataFrame) -> bool:
         """Fit and save the detector on the invoices before ``history_end``; false if there are none."""
-        history = clean(raw_invoices).where(~self.is_new).select("row_id", "customer", "amount")
-        history = materialize(history)
+        history = clean(spread(raw_invoices)).where(~self.is_new)
+        history = materialize(history.select("row_id", "customer", "amount"))
         if history.isEmpty():
             return False
         detector, _ = AnomalyDetector.fit(history)

@@ -9,7 +9,6 @@ from tallycast.sources.folders import Folder
 from tallycast.sources.stored import KeyedTable
 from tallycast.sources.tables import SHARE_PRICES_SCHEMA
 from tallycast.streaming.job import StreamJob, stream_table
-from tallycast.workspace import materialize
 
 WINDOW_SCHEMA = (
     "symbol string, "
@@ -34,10 +33,9 @@ class PriceWindows(StreamJob):
         return usable_downloads(downloads)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = materialize(latest_closes(batch).drop("first_fetched_at"))
-        kept = self.table.read_keys(arrived.select(*SYMBOL).distinct())
-        merged = latest_closes(arrived.unionByName(kept.select(*SYMBOL, F.inline("days"))))
         days = F.sort_array(F.collect_list(F.struct("trade_date", "close_price", "fetched_at")))
+        kept = self.table.read_keys(batch.select(*SYMBOL).distinct())
+        merged = latest_closes(batch.unionByName(kept.select(*SYMBOL, F.inline("days"))))
         windows = tail(merged, SYMBOL, "trade_date", self.length).groupBy(*SYMBOL)
         self.table.upsert(windows.agg(days.alias("days")), batch_no)
 

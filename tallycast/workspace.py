@@ -5,8 +5,9 @@ losing an executor costs only the tasks it was running.
 """
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -52,6 +53,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for one step. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step that is heavy on computation and light on bytes.
 
@@ -74,8 +84,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_STEPS
+) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    shared_folder(spark)
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
