@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.models.trees import Tree
 from tallycast.operators.columns import require_columns
@@ -24,6 +24,10 @@ class TabularClassifier:
         prediction = self.tree.predict(self.preprocessor.vector())
         return require_columns(df, self.preprocessor.columns).withColumn(name, prediction)
 
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """The tree's nodes with feature names. Thresholds on numbers are standard scores."""
+        return self.tree.describe(spark, self.preprocessor.feature_names())
+
     def save(self, folder: Folder) -> None:
         self.preprocessor.save(folder / "preprocessor")
         self.tree.save(folder / "tree")

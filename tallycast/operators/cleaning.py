@@ -54,14 +54,9 @@ def clean(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFra
     Unreadable totals become 0 and blank customers 'UNKNOWN'. Repeats and negative amounts stay,
     and further columns are passed on.
     """
-    trimmed = trim_strings(require_columns(raw, RAW_COLUMNS))
     others = [named(name) for name in raw.columns if name not in RAW_COLUMNS]
-    # Spark would copy a plain expression into the filter and parse every date twice. It does not
-    # push a filter below a generator.
-    parsed_once = F.explode(F.array(parse_timestamp(F.col("inv_date"), date_layouts)))
     return (
-        trimmed.withColumn("invoice_ts", parsed_once)
-        .dropna(subset="invoice_ts")
+        dated_rows(require_columns(raw, RAW_COLUMNS), date_layouts)
         .select(
             *others,
             empty_to_null(F.col("inv_no")).alias("invoice_no"),
@@ -73,6 +68,14 @@ def clean(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFra
     )
 
 
+def dated_rows(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
+    """The rows that ``clean`` keeps, with their text trimmed and their date as ``invoice_ts``."""
+    # Spark would copy a plain expression into the filter and parse every date twice. It does not
+    # push a filter below a generator.
+    parsed_once = F.explode(F.array(parse_timestamp(F.col("inv_date"), date_layouts)))
+    return trim_strings(raw).withColumn("invoice_ts", parsed_once).dropna(subset="invoice_ts")
+
+
 def undated_rows(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
     """The rows that ``clean`` drops, with their values untouched."""
     return raw.where(parse_timestamp(trim(F.col("inv_date")), date_layouts).isNull())

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallycast.functions.numeric import add_up
 from tallycast.operators.columns import named
@@ -40,7 +40,7 @@ class Lookup:
 
     @cached_property
     def n_bytes(self) -> int:
-        row_bytes = add_up(_field_bytes(field) for field in self.table.schema)
+        row_bytes = add_up(_bytes_of(named(field.name), field.dataType) for field in self.table.schema)
         return self.table.agg(F.sum(row_bytes)).first()[0] or 0
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -68,11 +68,17 @@ class Lookup:
         return [row.key for row in common.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        content = F.octet_length(named(field.name))
-    elif isinstance(field.dataType, ArrayType):
-        content = F.array_size(named(field.name)) * 8
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A generous estimate of a value's size in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = add_up(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        none = F.lit(0).cast("bigint")
+        content = F.aggregate(value, none, lambda size, item: size + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = F.octet_length(F.to_json(value))
     else:
-        content = F.lit(0)
+        return F.lit(_FIELD_BYTES)
     return F.coalesce(content, F.lit(0)).cast("bigint") + _FIELD_BYTES

@@ -7,7 +7,6 @@ within that distance. Cells follow the data, so crowds and far outliers cost abo
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.functions.numeric import add_up
+from tallycast.operators.columns import named
 from tallycast.operators.lookup import Lookup
 from tallycast.workspace import materialize, task_count
 
@@ -25,6 +25,7 @@ QUERIES_PER_GROUP = 20_000
 _FAN_OUT = 8
 _QUANTILE_ACCURACY = 200
 _DISTANCES_PER_BLOCK = 65_536
+_ROUNDING = 1 + 1e-12
 
 
 def nearest_neighbours(
@@ -48,32 +49,24 @@ def nearest_neighbours(
     most that factor (Arya and Mount, 1993), which saves most visits when there are many features.
     """
     axes = [f"x{index}" for index in range(len(features))]
-    point = [F.col(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
-    labels = [F.col(label).alias("neighbour_label")] if label else []
-    known = candidates.select(F.col(id_column).alias("neighbour_id"), *labels, *point)
-    cells = _Cells(_without_spare_copies(known, axes, k + 1), axes, max(cell_size, k + 1))
-    search = partial(_search, points=cells.points, axes=axes, k=k, exclude_self=exclude_self)
-
-    asking = queries.select(F.col(id_column).alias("query_id"), *point)
-    at_home = materialize(search(cells.locate(asking, n_needed=k + 1)))
-    reach = F.when(F.col("neighbour_id").isNotNull(), F.col("squared") / slack**2)
-    bounded = at_home.where(F.col("rank") == k).select(
-        "query_id", *axes, F.col("cell").alias("home"), F.coalesce(reach, "reach").alias("reach")
-    )
-    visits = cells.within_reach(bounded).where(F.col("cell") != F.col("home")).drop("home")
-    found = at_home.unionByName(search(visits)).dropna(subset="neighbour_id")
-
-    nearest_first = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    return (
-        found.withColumn("distance", F.sqrt("squared"))
-        .withColumn("neighbour_rank", F.row_number().over(nearest_first))
-        .where(F.col("neighbour_rank") <= k)
-        .select(
-            F.col("query_id").alias(id_column),
-            "neighbour_rank",
-            *known.drop(*axes).columns,
-            "distance",
-        )
+    point = [named(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
+    labels = [named(label).alias("neighbour_label")] if label else []
+    known = candidates.select(named(id_column).alias("neighbour_id"), *labels, *point)
+    asking = queries.select(named(id_column).alias("query_id"), *point)
+
+    # Queries at the same spot share one search, which finds a spare in case it finds the query.
+    n_found = k + 1 if exclude_self else k
+    cells = _Cells(_without_spare_copies(known, axes, n_found), axes, max(cell_size, n_found))
+    spots = asking.select(axes).distinct().where(F.lit(not cells.points.isEmpty()))
+    nearest = Lookup.of(_nearest_to_spots(spots, cells, n_found, slack), axes)
+    found = F.col("found")
+    if exclude_self:
+        found = F.slice(F.filter(found, lambda one: one.neighbour_id != F.col("query_id")), 1, k)
+    ranked = nearest.attach(asking, "inner").select("query_id", F.posexplode(found).alias("at", "one"))
+    return ranked.select(
+        F.col("query_id").alias(id_column),
+        (F.col("at") + 1).alias("neighbour_rank"),
+        *(f"one.{name}" for name in [*known.drop(*axes).columns, "distance"]),
     )
 
 
@@ -115,7 +108,7 @@ class _Cells:
 
     def __init__(self, points: DataFrame, axes: list[str], cell_size: int):
         self.axes = axes
-        self.points = materialize(points).withColumn("cell", F.lit(""))
+        self.points = _at_the_top(points)
         self.levels = [self._describe(cell_size)]
         while not self.levels[-1].table.where(F.size("cuts") > 0).isEmpty():
             placed = self.levels[-1].attach(self.points)
@@ -125,24 +118,24 @@ class _Cells:
 
     def locate(self, queries: DataFrame, n_needed: int) -> DataFrame:
         """Add each query's ``cell``, and a squared ``reach`` sure to hold ``n_needed`` points."""
-        rows = queries.withColumns({"cell": F.lit(""), "reach": F.lit(float("inf"))})
+        rows = _at_the_top(queries).withColumn("reach", F.lit(float("inf")))
         to_far_corner = self._squared(lambda x, low, high: F.greatest(x - low, high - x))
         reach = F.least("reach", F.when(F.col("n_points") >= n_needed, to_far_corner))
+        child = _child(_slice_of(self._on_axis()))
         for level in self.levels:
-            placed = level.attach(rows, "inner").withColumn("reach", reach)
-            if level is not self.levels[-1]:
-                placed = placed.withColumn("cell", _child(_slice_of(self._on_axis())))
+            cell = F.col("cell") if level is self.levels[-1] else child
+            placed = level.attach(rows).withColumns({"reach": reach, "cell": cell})
             rows = placed.select(rows.columns)
         return rows
 
-    def within_reach(self, queries: DataFrame) -> DataFrame:
-        """One row per query and ``cell`` whose box comes within the query's squared ``reach``."""
-        rows = queries.withColumn("cell", F.lit(""))
+    def within_reach(self, queries: DataFrame, slack: float) -> DataFrame:
+        """One row per query and ``cell`` whose box is ``slack`` times closer than its reach."""
+        rows, reach = _at_the_top(queries), F.col("reach") * (_ROUNDING / slack**2)
         to_box = self._squared(lambda x, low, high: F.greatest(low - x, x - high, F.lit(0.0)))
-        radius = F.sqrt("reach") * (1 + 1e-9)
-        slices = F.sequence(_slice_of(self._on_axis() - radius), _slice_of(self._on_axis() + radius))
+        on_axis, radius = self._on_axis(), F.sqrt(reach)
+        slices = F.sequence(_slice_of(on_axis - radius), _slice_of(on_axis + radius))
         for level in self.levels:
-            near = level.attach(rows, "inner").where(to_box <= F.col("reach"))
+            near = level.attach(rows, "inner").where(to_box <= reach)
             if level is not self.levels[-1]:
                 near = near.withColumn("slice", F.explode(slices))
                 near = near.withColumn("cell", _child(F.col("slice")))
@@ -185,28 +178,46 @@ class _Cells:
             length_on_axis(F.col(axis), F.get("low", index), F.get("high", index))
             for index, axis in enumerate(self.axes)
         ]
-        return add_up(length * length for length in lengths)
+        return add_up(length**2 for length in lengths)
+
+
+def _at_the_top(rows: DataFrame) -> DataFrame:
+    """Rows in the top cell. They are stored, since a join on a constant becomes a nested loop."""
+    return materialize(rows.withColumn("cell", F.lit("")))
 
 
 def _slice_of(value: Column) -> Column:
-    return F.size(F.filter("cuts", lambda cut: cut < value))
+    """The number of cuts below the value, which is computed once and not once per cut."""
+    below = F.transform(F.array(value), lambda own: F.size(F.filter("cuts", lambda cut: cut < own)))
+    return F.get(below, 0)
 
 
 def _child(slice_no: Column) -> Column:
     return F.concat("cell", slice_no.cast("string"))
 
 
-def _search(
-    visits: DataFrame, points: DataFrame, axes: list[str], k: int, exclude_self: bool
-) -> DataFrame:
-    """Exactly ``k`` rows per visit: the nearest points of the visited cell, padded with nulls.
+def _nearest_to_spots(spots: DataFrame, cells: _Cells, k: int, slack: float) -> DataFrame:
+    """Each spot with the array ``found`` of its ``k`` nearest points, nearest first."""
+    at_home = materialize(_search(cells.locate(spots, k), cells, k))
+    bounded = at_home.where("is_first").select(*cells.axes, F.col("cell").alias("home"), "reach")
+    visits = cells.within_reach(bounded, slack).where(F.col("cell") != F.col("home")).drop("home")
+    pairs = at_home.unionByName(_search(visits, cells, k))
+
+    nearest_first = Window.partitionBy(*cells.axes).orderBy("distance", "neighbour_id")
+    best = pairs.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    neighbour = F.struct("distance", *cells.points.drop("cell", *cells.axes).columns)
+    return best.groupBy(*cells.axes).agg(F.sort_array(F.collect_list(neighbour)).alias("found"))
+
+
+def _search(visits: DataFrame, cells: _Cells, k: int) -> DataFrame:
+    """Pair each visit with the ``k`` nearest points of the visited cell that are within its reach.
 
     A cell with many visitors is searched in several shards, so both sides of a group are bounded.
     """
-    visits = materialize(visits)
+    visits, axes = materialize(visits), cells.axes
     n_shards = F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("n_shards")
     demand = Lookup.of(visits.groupBy("cell").agg(n_shards), ["cell"])
-    own_shard = F.pmod(F.xxhash64("query_id"), F.col("n_shards"))
+    own_shard = F.pmod(F.xxhash64(*axes), F.col("n_shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
 
     def grouped(side: DataFrame, shard: Column):
@@ -215,40 +226,46 @@ def _search(
         return sharded.toDF(*sharded.columns).groupBy("cell", "shard")
 
     def search_cell(asking: pa.Table, known: pa.Table) -> pa.Table:
-        return _nearest_in_cell(asking.drop_columns("shard"), known, axes, k, exclude_self)
-
-    answer = [*points.drop("cell", *axes).schema, *StructType.fromDDL("rank long, squared double")]
-    both_sides = grouped(visits, own_shard).cogroup(grouped(points, every_shard))
-    return both_sides.applyInArrow(search_cell, StructType([*visits.schema, *answer]))
-
-
-def _nearest_in_cell(
-    asking: pa.Table, known: pa.Table, axes: list[str], k: int, exclude_self: bool
-) -> pa.Table:
-    known = known.sort_by("neighbour_id")
-    coordinates = [(asking[axis].to_numpy(), known[axis].to_numpy()) for axis in axes]
-    query_ids, known_ids = asking["query_id"].to_numpy(), known["neighbour_id"].to_numpy()
-    nearest = np.zeros((len(asking), k), dtype=np.int64)
-    squared = np.zeros((len(asking), k))
-
-    block_rows = max(1, _DISTANCES_PER_BLOCK // len(known))
-    for start in range(0, len(asking), block_rows):
+        known = known.drop_columns(["cell", "shard"])
+        return _nearest_in_cell(asking.drop_columns("shard"), known, axes, k)
+
+    answer = cells.points.drop("cell", *axes).schema
+    schema = [*visits.schema, *answer, *StructType.fromDDL("distance double, is_first boolean")]
+    both_sides = grouped(visits, own_shard).cogroup(grouped(cells.points, every_shard))
+    return both_sides.applyInArrow(search_cell, StructType(schema))
+
+
+def _nearest_in_cell(asking: pa.Table, known: pa.Table, axes: list[str], k: int) -> pa.Table:
+    """The pairs of one cell, ties included, with each visit's ``reach`` cut to what it found."""
+    own, other = (np.column_stack([side[axis] for axis in axes]) for side in (asking, known))
+    visit, point = _shortlist(own, other, min(k, len(other)))
+    squared = sum(np.square(own[visit] - other[point]).T)
+    order = np.lexsort((squared, visit))
+    visit, point, squared = visit[order], point[order], squared[order]
+    first = np.searchsorted(visit, visit)
+
+    reach = asking["reach"].to_numpy()[visit]
+    if len(other) >= k:
+        reach = np.minimum(reach, squared[first + k - 1])
+    pairs = dict(zip(asking.column_names, asking.take(visit).columns))
+    answers = known.drop_columns(axes).take(point)
+    pairs |= dict(zip(answers.column_names, answers.columns))
+    pairs |= {"reach": reach, "distance": np.sqrt(squared), "is_first": first == np.arange(len(first))}
+    return pa.table(pairs).filter(squared <= reach * _ROUNDING)
+
+
+def _shortlist(own: np.ndarray, other: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs that can be among the ``k`` nearest, found by matrix products.
+
+    These are quick but inexact, so every pair within their rounding error of the k-th is kept.
+    """
+    own, other = own - other[0], other - other[0]
+    lengths = np.square(other).sum(axis=1)
+    errors = (_ROUNDING - 1) * (np.square(own).sum(axis=1) + lengths.max())
+    block_rows, kept = max(1, _DISTANCES_PER_BLOCK // len(other)), []
+    for start in range(0, len(own), block_rows):
         block = slice(start, start + block_rows)
-        distances = sum(np.square(own[block, None] - other) for own, other in coordinates)
-        if exclude_self:
-            distances[query_ids[block, None] == known_ids] = np.inf
-        rows = np.arange(len(distances))
-        for rank in range(k):
-            # Of equal distances argmin takes the first, which has the smallest id.
-            nearest[block, rank] = best = distances.argmin(axis=1)
-            squared[block, rank] = distances[rows, best]
-            distances[rows, best] = np.inf
-
-    asked = asking.take(np.repeat(np.arange(len(asking)), k))
-    answers = known.drop_columns(["cell", "shard", *axes])
-    answers = answers.take(pa.array(nearest.ravel(), mask=np.isinf(squared.ravel())))
-    ranks = np.tile(np.arange(1, k + 1), len(asking))
-    return pa.table(
-        [*asked.columns, *answers.columns, ranks, squared.ravel()],
-        names=[*asked.column_names, *answers.column_names, "rank", "squared"],
-    )
+        rough = -2 * own[block] @ other.T + lengths
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1] + errors[block]
+        kept.append(start * len(other) + np.flatnonzero(~(rough > limit[:, None])))
+    return np.divmod(np.concatenate(kept), len(other))

@@ -94,8 +94,7 @@ def run_tree_classification(
     def fit_and_test() -> DataFrame:
         model = study.fit(settings)
         model.save(folder / "model")
-        names = model.preprocessor.feature_names()
-        folder.write_csv("nodes", model.tree.describe(folder.spark, names))
+        folder.write_csv("nodes", model.describe(folder.spark))
 
         predicted = model.tree.predict(model.preprocessor.vector())
         predicted = predicted.cast(table.schema[target].dataType).alias("predicted")

@@ -9,6 +9,7 @@ from tallycast.models.trees import Tree
 from tallycast.operators import metrics, splits
 from tallycast.operators.columns import with_summary
 from tallycast.operators.neighbours import classify_by_neighbours
+from tallycast.plans.classification import run_tree_classification
 from tallycast.sources.tables import read_table
 from tallycast.workspace import materialize
 
@@ -39,8 +40,16 @@ def flower_tree_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_summary(test, test.agg(metrics.accuracy().alias("accuracy")))
 
 
+def flower_tuned_tree_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tune, test, save and describe a tree for the species."""
+    specimens = _specimens(spark, data_dir).withColumnRenamed("actual", "species")
+    return run_tree_classification(specimens, "species", ID, output_dir)
+
+
 def flower_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That tree as a table of nodes, with their rules, sizes, impurities and species."""
+    """The untuned tree as a table of nodes, with their rules, sizes, impurities and species."""
     train, _ = _train_and_test(spark, data_dir)
     return _grow(train).describe(spark, MEASURES)
 

@@ -10,6 +10,7 @@ from tallycast.operators.ordering import with_sequence_id
 from tallycast.sources.delimited import read_csv
 from tallycast.sources.folders import Folder
 from tallycast.sources.tables import read_table
+from tallycast.workspace import materialize, spread
 
 INVOICE_COLUMNS = ("row_id", "invoice_no", "invoice_ts", "customer", "amount")
 EXPORT_SCHEMA = (
@@ -26,6 +27,11 @@ def clean_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(*INVOICE_COLUMNS, "branch", "year", "month", "day", "year_month")
 
 
+def stored_invoices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the cleaned invoices, parsed once for a job that reads them many times."""
+    return materialize(cleaning.clean(spread(read_table(spark, data_dir, "invoices"))).select(*columns))
+
+
 def invoice_cleaning_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,8 +43,8 @@ def invoice_cleaning_audit(
 
 def invoice_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the ledger afresh in load order. The numbers of undated rows stay unused."""
-    raw = read_table(spark, data_dir, "invoices").drop("inv_no", "branch")
-    numbered = cleaning.clean(with_sequence_id(raw, ["row_id"], "inv_no"))
+    raw = read_table(spark, data_dir, "invoices").select("row_id", "inv_date")
+    numbered = cleaning.dated_rows(with_sequence_id(raw, ["row_id"], "invoice_no"))
     return numbered.select("row_id", "invoice_no", "invoice_ts")
 
 

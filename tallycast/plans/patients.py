@@ -29,6 +29,11 @@ def patient_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(_patients(spark, data_dir).drop(ID))
 
 
+def patient_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records repeat another under a new id; such pairs can straddle a holdout."""
+    return profiling.duplicate_count(_patients(spark, data_dir).drop(ID))
+
+
 def patient_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features, each brought to mean 0 and standard deviation 1."""
     features = _patients(spark, data_dir).drop(TARGET)

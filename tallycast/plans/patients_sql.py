@@ -18,3 +18,8 @@ _STANDARD_SCORES = ", ".join(
 )
 
 PATIENT_STANDARD_SCALE = f"SELECT record_id, {_STANDARD_SCORES} FROM ({_FINITE})"
+
+PATIENT_DUPLICATE_COUNT = """
+SELECT coalesce(sum(copies), 0)::BIGINT AS n_rows, count(*) AS n_distinct,
+       n_rows - n_distinct AS n_duplicates, count(*) FILTER (copies > 1) AS n_repeated
+FROM (SELECT * EXCLUDE (record_id), count(*) AS copies FROM patients GROUP BY ALL)"""

@@ -61,12 +61,11 @@ def usable_downloads(
 def latest_closes(downloads: DataFrame) -> DataFrame:
     """Per symbol and day, the close fetched last, the highest on a tie, and the first fetch time.
 
-    The result can be fed back in with further downloads, and neither order nor repeats matter.
+    Neither the order of the downloads nor repeats matter.
     """
-    first = "first_fetched_at" if "first_fetched_at" in downloads.columns else "fetched_at"
     days = downloads.groupBy(*DAY_KEY).agg(
         F.max(F.struct("fetched_at", "close_price")).alias("latest"),
-        F.min(F.coalesce(first, "fetched_at")).alias("first_fetched_at"),
+        F.min("fetched_at").alias("first_fetched_at"),
     )
     return days.select(*DAY_KEY, "latest.close_price", "latest.fetched_at", "first_fetched_at")
 
@@ -85,9 +84,20 @@ def load_history(
 
 def merge_download(table: KeyedTable, download: DataFrame) -> None:
     """Insert a download's new days into the stored prices and update the days that it corrects."""
-    incoming = materialize(latest_closes(usable_downloads(download)))
-    stored = materialize(table.read_keys(incoming.select(*DAY_KEY)))
-    changed = latest_closes(incoming.unionByName(stored)).join(stored, stored.columns, "left_anti")
+
+    def versions(days: DataFrame, name: str) -> DataFrame:
+        latest = F.struct("fetched_at", "close_price").alias("latest")
+        return days.select(*DAY_KEY, F.struct(latest, "first_fetched_at").alias(name))
+
+    incoming = latest_closes(usable_downloads(download))
+    stored = table.read_keys(incoming.select(*DAY_KEY))
+    both = versions(incoming, "new").join(versions(stored, "old"), list(DAY_KEY), "left")
+    merged = F.struct(
+        F.greatest("new.latest", "old.latest").alias("latest"),
+        F.least("new.first_fetched_at", "old.first_fetched_at").alias("first_fetched_at"),
+    )
+    changed = both.withColumn("merged", merged).where(~F.equal_null("merged", "old"))
+    changed = changed.select(*DAY_KEY, "merged.latest.*", "merged.first_fetched_at")
     table.upsert(changed, table.next_batch_no())
 
 

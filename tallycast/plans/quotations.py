@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.scoring import map_values, rule_score, threshold_label
 from tallycast.models.tabular import TabularClassifier
+from tallycast.models.trees import TreeSettings
 from tallycast.models.tuning import winning_settings
 from tallycast.operators import metrics, profiling, splits
 from tallycast.operators.encoding import Preprocessor
@@ -70,6 +71,12 @@ def quotation_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(closed.select(F.col(TARGET).alias("actual"), predicted))
 
 
+def quotation_rule_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree that learns the rule's own labels, as readable nodes: which tests really decide."""
+    ruled = with_rule_label(_quotations(spark, data_dir)).drop(TARGET, "rule_score")
+    return TreeStudy.of(ruled, ID, "rule_label").fit(TreeSettings()).describe(spark)
+
+
 def quotation_preprocess(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -36,3 +36,13 @@ SELECT branch, date_diff('month', origin.ds, later.ds)::INT AS horizon, count(*)
        avg(abs(origin.ma3 - later.y)) AS mae, sqrt(avg((origin.ma3 - later.y) ** 2)) AS rmse
 FROM series AS origin JOIN series AS later USING (branch)
 WHERE horizon BETWEEN 1 AND 12 GROUP BY branch, horizon"""
+
+WEEKLY_BRANCH_REVENUE = f"""
+WITH totals AS (
+    SELECT branch, date_trunc('week', invoice_ts)::DATE + 6 AS ds, fsum(amount) AS y
+    FROM ({CLEAN_INVOICES}) GROUP BY ALL
+), weeks AS (
+    SELECT branch, unnest(generate_series(min(ds), max(ds), INTERVAL 7 DAY))::DATE AS ds
+    FROM totals GROUP BY branch
+)
+SELECT branch, ds, coalesce(y, 0) AS y FROM weeks LEFT JOIN totals USING (branch, ds)"""

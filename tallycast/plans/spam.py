@@ -46,9 +46,7 @@ def run_spam_filter(
     model, is_test = train_filter(messages)
     model.save(folder / "model")
 
-    verdicts = model.classify(messages.where(is_test), ["message_id", "spam_label"], "message")
-    verdicts = verdicts.withColumnsRenamed({"spam_label": "actual", "predicted_label": "predicted"})
-    confusion = metrics.confusion_matrix(verdicts, CLASSES)
+    confusion = _confusion(model, messages.where(is_test))
     folder.write_csv("confusion_matrix", confusion)
 
     counted_in = F.array("actual", F.lit(metrics.MACRO_AVERAGE), F.lit(metrics.WEIGHTED_AVERAGE))
@@ -64,6 +62,12 @@ def run_spam_filter(
     return folder.write_table("report", report)
 
 
+def _confusion(model: NaiveBayes, test: DataFrame) -> DataFrame:
+    verdicts = model.classify(test, ["message_id", "spam_label"], "message")
+    verdicts = verdicts.withColumnsRenamed({"spam_label": "actual", "predicted_label": "predicted"})
+    return metrics.confusion_matrix(verdicts, CLASSES)
+
+
 def message_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted words of the labelled messages, with how often and in how many each occurs."""
     messages = spread(labelled(read_table(spark, data_dir, "messages")))
@@ -89,3 +93,10 @@ def spam_classify_new(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "messages")
     model, _ = train_filter(messages)
     return model.classify(messages.where(F.col("spam_label").isNull()), ["message_id"], "message")
+
+
+def spam_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out messages of each class the filter calls ham and spam."""
+    messages = read_table(spark, data_dir, "messages")
+    model, is_test = train_filter(messages)
+    return _confusion(model, labelled(messages).where(is_test))

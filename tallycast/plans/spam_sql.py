@@ -47,3 +47,14 @@ GROUP BY message_id"""
 SPAM_CLASSIFY_NEW = f"""
 SELECT * FROM ({SCORED_MESSAGES})
 WHERE message_id IN (SELECT message_id FROM messages WHERE spam_label IS NULL)"""
+
+TEST_VERDICTS = f"""
+SELECT spam_label AS actual, predicted_label AS predicted
+FROM ({SPLIT_MESSAGES}) JOIN ({SCORED_MESSAGES}) USING (message_id) WHERE is_test"""
+
+SPAM_CONFUSION_MATRIX = f"""
+SELECT cell.actual, cell.predicted,
+       count(*) FILTER (seen.actual = cell.actual AND seen.predicted = cell.predicted) AS n_rows
+FROM (VALUES ('ham', 'ham'), ('ham', 'spam'), ('spam', 'ham'), ('spam', 'spam'))
+     cell (actual, predicted), ({TEST_VERDICTS}) seen
+GROUP BY ALL"""

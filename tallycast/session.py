@@ -2,11 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+# The jobs build many small plans. Recording the Python line behind every expression, and loading
+# each session's generated classes apart, would cost more time than some of those plans take to run.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+}
+
 
 def get_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """The running session, or a new one. The library itself needs no particular settings.
 
     Under ``spark-submit`` leave ``master`` out, so that the submitted configuration applies.
     """
-    builder = SparkSession.builder.appName("tallycast").config(map=settings or {})
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("tallycast").config(map=QUICK_PLANNING | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

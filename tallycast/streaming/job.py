@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.sources.stored import BatchTable
+from tallycast.workspace import task_count
+
+# Left unset, this makes Spark start a task for every file of a batch merely to look it up.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
@@ -38,6 +42,8 @@ class StreamJob:
 
         ``options`` go to Spark's file source; ``maxFilesPerTrigger`` bounds the size of a batch.
         """
+        spark = self.table.spark
+        spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(task_count(spark))))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.source(str(input_dir), **options)

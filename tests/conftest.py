@@ -5,17 +5,19 @@ import pytest
 
 from tallycast.session import get_session
 from tallycast.sources.folders import Folder
+from tests.odd_tables import write_odd_tables
 from tests.support import open_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": 8,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.default.parallelism": 3,
         "spark.driver.memory": "6g",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
-        "spark.log.level": "ERROR",
+        "spark.log.level": "OFF",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -37,6 +39,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return open_tables(data_dir)

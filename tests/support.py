@@ -1,13 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
+import hashlib
+import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallycast.workspace import small_frame
 
+
+@cache
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in the folder."""
     connection = duckdb.connect()
@@ -26,6 +35,44 @@ def frame(df: DataFrame, *order: str) -> pd.DataFrame:
     return df.toArrow().to_pandas().sort_values(list(order or df.columns[:1]), ignore_index=True)
 
 
+def evaluate(spark, expression, values: list, kind: str) -> list:
+    """What a column function makes of each value."""
+    rows = small_frame(spark, enumerate(values), f"place int, value {kind}")
+    results = rows.select("place", expression(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("place")["result"].to_pylist()
+
+
+def write_table(folder: Path, name: str, columns: dict | pa.Table) -> str:
+    pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def read_result(folder, name: str) -> pd.DataFrame:
+    """A CSV result as another tool would read it."""
+    parts = [pd.read_csv(part) for part in sorted(Path(folder.path, name).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
+def digests(ids: pd.Series, seed: int = 42) -> pd.Series:
+    return ids.map(lambda value: hashlib.md5(f"{seed}:{value}".encode()).hexdigest())
+
+
+def split_by_hand(rows: pd.DataFrame, id_column: str, seed: int = 42) -> list[pd.DataFrame]:
+    """The training rows and the fifth that is held out, each in id order."""
+    ordered = rows.iloc[np.argsort(digests(rows[id_column], seed).to_numpy())]
+    n_test = math.ceil(len(rows) / 5)
+    sides = ordered.iloc[n_test:], ordered.iloc[:n_test]
+    return [side.sort_values(id_column, ignore_index=True) for side in sides]
+
+
+def least_squares(train: pd.DataFrame, features, label: str) -> np.ndarray:
+    return np.linalg.lstsq(with_ones(train, features), train[label].to_numpy(float))[0]
+
+
+def with_ones(rows: pd.DataFrame, features) -> np.ndarray:
+    return np.column_stack([np.ones(len(rows)), rows[list(features)].to_numpy(float)])
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any order and with floats equal up to rounding."""
 
@@ -47,6 +94,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     assert_same_table(actual.toArrow(), pa.table(connection.sql(sql)))
+    slow_steps = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+    assert not any(step in plan_of(actual) for step in slow_steps)
 
 
 def sql_frame(connection: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
