@@ -79,10 +79,14 @@ class Forest:
             at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / rows.rdd.getNumPartitions())
             return cls(concurrently(spark, [partial(each.fit, rows) for each in estimators], at_once))
 
+    @property
+    def n_trees(self) -> int:
+        return sum(grove.getNumTrees for grove in self.groves)
+
     def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
         """Add the forest's value for the array ``features``."""
-        sizes = {grove.getPredictionCol(): grove.getOrDefault("numTrees") for grove in self.groves}
-        mean = add_up(F.col(name) * size for name, size in sizes.items()) / sum(sizes.values())
+        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
+        mean = add_up(F.col(name) * size for name, size in sizes.items()) / self.n_trees
         rows = df.withColumn("features", array_to_vector(features))
         scored = PipelineModel(list(self.groves)).transform(rows)
         return scored.withColumn(output, mean).drop("features", *sizes)

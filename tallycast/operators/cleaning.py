@@ -11,6 +11,7 @@ from tallycast.functions.text import empty_to_null, trim
 from tallycast.operators.columns import (
     default_column,
     named,
+    pick_columns,
     require_columns,
     resolve_column,
     strip_headers,
@@ -38,14 +39,13 @@ def standardise_export(export: DataFrame, date_header: str = DATE_HEADER) -> Dat
     row is dropped, so each still points at its row of the export.
     """
     export = require_columns(strip_headers(export), ["row_id", date_header])
-    export = resolve_column(export, TOTAL_HEADER, TOTAL_KEYWORDS)
-    export = default_column(export, CUSTOMER_HEADER, UNKNOWN_CUSTOMER)
-    export = with_sequence_id(export, ["row_id"], NUMBER_HEADER)
-    headers = (NUMBER_HEADER, date_header, CUSTOMER_HEADER, TOTAL_HEADER)
-    return export.select(
-        "row_id",
-        *(named(header).cast("string").alias(name) for header, name in zip(headers, RAW_COLUMNS)),
-    )
+    total_header = resolve_column(export, TOTAL_HEADER, TOTAL_KEYWORDS)
+    headers = dict(zip(RAW_COLUMNS, (NUMBER_HEADER, date_header, CUSTOMER_HEADER, total_header)))
+    raw = pick_columns(export, {"row_id": "row_id"} | headers)
+    raw = raw.withColumn("row_id", F.col("row_id").cast("bigint"))
+    raw = default_column(raw, "customer_name", UNKNOWN_CUSTOMER)
+    raw = with_sequence_id(raw, ["row_id"], "inv_no")
+    return raw.select("row_id", *(F.col(name).cast("string") for name in RAW_COLUMNS))
 
 
 def clean(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks and repairs that work on a table's columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +31,23 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def resolve_column(df: DataFrame, name: str, keywords: Sequence[str]) -> DataFrame:
-    """Make sure of a column ``name``, if need be by renaming the leftmost with all ``keywords``."""
+def resolve_column(df: DataFrame, name: str, keywords: Sequence[str]) -> str:
+    """``name`` if there is such a column, else the leftmost name that holds all ``keywords``."""
     similar = [column for column in df.columns if all(word in column.lower() for word in keywords)]
-    if name not in df.columns and similar:
-        df = df.withColumnRenamed(similar[0], name)
-    return require_columns(df, [name])
+    if similar and name not in df.columns:
+        return similar[0]
+    require_columns(df, [name])
+    return name
+
+
+def pick_columns(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """For each new name, the leftmost column with exactly its header, if there is one.
+
+    This goes by position, because Spark ignores case and refuses names that occur twice.
+    """
+    places = {name: df.columns.index(old) for name, old in headers.items() if old in df.columns}
+    numbered = df.toDF(*(f"_{place}" for place in range(len(df.columns))))
+    return numbered.select(*(F.col(f"_{place}").alias(name) for name, place in places.items()))
 
 
 def default_column(df: DataFrame, name: str, value) -> DataFrame:

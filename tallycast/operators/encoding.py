@@ -1,6 +1,6 @@
 """Turning text and numbers into model features: codes, standard scores and indicators."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,10 +50,10 @@ class StandardScaler:
         found = df.agg(*pairs).first() if columns else []
         return cls({name: (mean or 0.0, std or 0.0) for name, (mean, std) in zip(columns, found)})
 
-    def scaled(self, name: str) -> Column:
+    def scaled(self, name: str, column: Callable[[str], Column] = named) -> Column:
         """The standard score: 0 in a column without spread, null for a value that is not finite."""
         mean, deviation = self.moments[name]
-        value = finite_or_null(named(name))
+        value = finite_or_null(column(name))
         return (value - mean) / deviation if deviation else F.when(value.isNotNull(), 0.0)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -109,16 +109,18 @@ class Preprocessor:
         listed = self._listed_categories.items()
         return self.numeric + [f"{name}_{value}" for name, values in listed for value in values]
 
-    def vector(self, rescale_on: DataFrame | None = None) -> Column:
-        """All features as one dense array, for a model.
+    def vector(
+        self, rescale_on: DataFrame | None = None, column: Callable[[str], Column] = named
+    ) -> Column:
+        """All features as one dense array, for a model. ``column`` finds an input by its name.
 
         ``rescale_on`` refits the scaler on the training part of a fold. The indicators need no
         refit: one that is never set in that part is constant there, and no model can use it.
         """
         scaler = self.scaler if rescale_on is None else StandardScaler.fit(rescale_on, self.numeric)
         listed = self._listed_categories.items()
-        indicators = [one_hot(named(name).cast("string"), values) for name, values in listed]
-        return F.concat(_scores(scaler), *indicators)
+        indicators = [one_hot(column(name).cast("string"), values) for name, values in listed]
+        return F.concat(_scores(scaler, column), *indicators)
 
     def save(self, folder: Folder) -> None:
         columns = [(name, *moments) for name, moments in self.scaler.moments.items()]
@@ -149,8 +151,8 @@ class Preprocessor:
         return listed
 
 
-def _scores(scaler: StandardScaler) -> Column:
-    scores = [F.coalesce(scaler.scaled(name), F.lit(0.0)) for name in scaler.moments]
+def _scores(scaler: StandardScaler, column: Callable[[str], Column] = named) -> Column:
+    scores = [F.coalesce(scaler.scaled(name, column), F.lit(0.0)) for name in scaler.moments]
     return F.array(*scores).cast("array<double>")
 
 

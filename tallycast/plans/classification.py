@@ -4,14 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.models import tuning
 from tallycast.models.tabular import TabularClassifier
 from tallycast.models.trees import Tree, TreeSettings
 from tallycast.operators import metrics, profiling, splits
-from tallycast.operators.columns import require_columns, require_rows, with_summary
+from tallycast.operators.columns import named, require_columns, require_rows, with_summary
 from tallycast.operators.encoding import Preprocessor
 from tallycast.sources.folders import Folder
 from tallycast.workspace import concurrently, materialize
@@ -25,22 +25,30 @@ N_FOLDS = 5
 
 @dataclass(frozen=True)
 class TreeStudy:
-    """Labelled rows with their split, and the preprocessing learnt from the training side."""
+    """Labelled rows with their split, and the preprocessing learnt from the training side.
+
+    The rows are ``id``, ``actual``, ``is_test`` and a struct of ``inputs``, so no name in the
+    studied table can clash with a column that is added here.
+    """
 
     rows: DataFrame
-    id_column: str
-    target: str
     preprocessor: Preprocessor
 
     @classmethod
     def of(cls, table: DataFrame, id_column: str, target: str) -> "TreeStudy":
         """All columns but the id and the target are features. Rows without a target are left out."""
-        labelled = require_columns(table, [id_column, target]).dropna(subset=target)
-        require_rows(labelled, f"rows with a '{target}'")
-        split = materialize(splits.train_test_split(labelled, id_column))
+        require_columns(table, [id_column, target])
+        inputs = F.struct(*(named(name) for name in table.columns if name not in (id_column, target)))
+        labelled = table.select(named(id_column), named(target), inputs).toDF("id", "actual", "inputs")
+        labelled = require_rows(labelled.dropna(subset="actual"), f"rows with a '{target}'")
+        split = materialize(splits.train_test_split(labelled, "id"))
         train, _ = splits.sides(split)
-        preprocessor = Preprocessor.fit(train.drop(id_column, target, "is_test"))
-        return cls(split, id_column, target, preprocessor)
+        return cls(split, Preprocessor.fit(train.select("inputs.*")))
+
+    def features(self, rescale_on: DataFrame | None = None) -> Column:
+        """The feature array of the rows, if need be with the scaler refitted on some of them."""
+        inputs = None if rescale_on is None else rescale_on.select("inputs.*")
+        return self.preprocessor.vector(inputs, column=F.col("inputs").getField)
 
     def grid_scores(self, grid: Sequence[TreeSettings] = TREE_GRID) -> DataFrame:
         """The accuracy of every setting on stratified folds of the training rows, and the best."""
@@ -55,15 +63,13 @@ class TreeStudy:
 
     def fit(self, settings: TreeSettings) -> TabularClassifier:
         train, _ = splits.sides(self.rows)
-        tree = Tree.fit(train, self.id_column, self.preprocessor.vector(), self.target, settings)
+        tree = Tree.fit(train, "id", self.features(), "actual", settings)
         return TabularClassifier(self.preprocessor, tree)
 
     def _fold_scores(self, rows: DataFrame, grid: Sequence[TreeSettings]) -> DataFrame:
-        folded = splits.with_folds(rows, [self.id_column], N_FOLDS, stratify_by=self.target)
-        features_for = self.preprocessor.vector
-        return tuning.grid_scores(
-            folded, self.id_column, features_for, self.target, grid, accuracy=metrics.accuracy()
-        )
+        folded = splits.with_folds(rows, ["id"], N_FOLDS, stratify_by="actual")
+        measures = {"accuracy": metrics.accuracy()}
+        return tuning.grid_scores(folded, "id", self.features, "actual", grid, **measures)
 
 
 def run_tree_classification(
@@ -88,7 +94,7 @@ def run_tree_classification(
 
     def describe_search() -> None:
         folder.write_csv("grid_scores", scores)
-        classes = profiling.class_counts(study.rows, target)
+        classes = profiling.class_counts(study.rows, "actual", target)
         folder.write_csv("classes", profiling.with_task_type(classes))
 
     def fit_and_test() -> DataFrame:
@@ -96,10 +102,10 @@ def run_tree_classification(
         model.save(folder / "model")
         folder.write_csv("nodes", model.describe(folder.spark))
 
-        predicted = model.tree.predict(model.preprocessor.vector())
+        predicted = model.tree.predict(study.features())
         predicted = predicted.cast(table.schema[target].dataType).alias("predicted")
         _, test = splits.sides(study.rows)
-        test = materialize(test.select(id_column, F.col(target).alias("actual"), predicted))
+        test = materialize(test.select(F.col("id").alias(id_column), "actual", predicted))
         confusion = metrics.confusion_matrix(test)
         folder.write_csv("confusion_matrix", confusion)
         folder.write_csv("class_scores", metrics.classification_report(confusion))

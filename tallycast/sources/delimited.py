@@ -15,6 +15,9 @@ from tallycast.operators.ordering import with_position
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# With a Unicode noncharacter as the null marker, a bare empty cell is null and a quoted one is ''.
+_NEVER_IN_TEXT = "\uffff"
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
     """Read files with a header row. Without a ``schema``, types are inferred from all rows.
@@ -44,8 +47,13 @@ def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
-    """Read headerless tab-separated files under the names and types of ``schema``."""
-    return read_csv(spark, path, schema, sep="\t", header=False, **options)
+    """Read headerless tab-separated files under the names and types of ``schema``.
+
+    Lines end in a line feed unless ``lineSep`` says otherwise. Left to guess, Spark takes the first
+    line break that it meets, even inside a quoted cell, and then runs rows together.
+    """
+    defaults = {"sep": "\t", "header": False, "lineSep": "\n", "nullValue": _NEVER_IN_TEXT}
+    return read_csv(spark, path, schema, **(defaults | options))
 
 
 def with_row_id(scan: DataFrame, name: str) -> DataFrame:

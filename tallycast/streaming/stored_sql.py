@@ -1,19 +1,13 @@
-"""DuckDB SQL for the tables that the staged streams end with."""
+"""What two of the streams' tables hold once all input has arrived, in DuckDB SQL."""
 
-from tallycast.plans.customers_sql import CUSTOMER_CHURN_LABELS
 from tallycast.plans.ledger_sql import CLEAN_INVOICES
 from tallycast.plans.prices_sql import PRICE_HISTORY_UPSERT
-from tallycast.plans.spam_sql import SCORED_MESSAGES
 
-STREAM_MONTHLY_REVENUE = f"""
+BRANCH_MONTH_TOTALS = f"""
 SELECT branch, last_day(invoice_ts) AS ds, count(*) AS n_invoices, fsum(amount) AS y
 FROM ({CLEAN_INVOICES}) GROUP BY ALL"""
 
-STREAM_CUSTOMER_CHURN = CUSTOMER_CHURN_LABELS
-
-STREAM_SPAM_SCORING = SCORED_MESSAGES
-
-STREAM_PRICE_WINDOWS = f"""
+LATEST_CLOSES = f"""
 SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date,
        list(close_price ORDER BY trade_date) AS closes, count(*) = 30 AS is_ready
 FROM (
