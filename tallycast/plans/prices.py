@@ -89,8 +89,10 @@ def merge_download(table: KeyedTable, download: DataFrame) -> None:
         latest = F.struct("fetched_at", "close_price").alias("latest")
         return days.select(*DAY_KEY, F.struct(latest, "first_fetched_at").alias(name))
 
-    incoming = latest_closes(usable_downloads(download))
-    stored = table.read_keys(incoming.select(*DAY_KEY))
+    usable = usable_downloads(download)
+    incoming, earliest = latest_closes(usable), usable.agg(F.min("trade_date")).first()[0]
+    # The date bound lets the scan skip stored files that end before this download begins.
+    stored = table.read_keys(incoming.select(*DAY_KEY)).where(F.col("trade_date") >= earliest)
     both = versions(incoming, "new").join(versions(stored, "old"), list(DAY_KEY), "left")
     merged = F.struct(
         F.greatest("new.latest", "old.latest").alias("latest"),
