@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 from pyspark import SparkContext
+from pyspark.sql import DataFrame
 
 
 def _locate(context: SparkContext, path: str):
@@ -16,6 +17,13 @@ def list_names(context: SparkContext, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """Like ``DataFrame.inputFiles``, which makes two calls into the JVM for every file."""
+    strings = scan.sparkSession.sparkContext._jvm.org.apache.hadoop.util.StringUtils
+    uris = strings.join("\n", scan._jdf.inputFiles())
+    return uris.split("\n") if uris else []
+
+
 def create_marker(context: SparkContext, path: str) -> None:
     """Create an empty file, failing if there is one already."""
     files, location = _locate(context, path)

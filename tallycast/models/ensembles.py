@@ -73,11 +73,14 @@ class Forest:
             )
             for grove_no in range(n_groves)
         ]
-        spark = df.sparkSession
-        with cached(training_rows(df, key, features, FULL_PARTITION_ROWS, label=F.col(label))) as rows:
+        # Similar rows side by side update statistics that are still in the processor's cache.
+        layout = (FULL_PARTITION_ROWS, [F.get(features, 0)])
+        with cached(training_rows(df, key, features, *layout, label=F.col(label))) as rows:
             # Groves grow side by side only as far as it takes to keep all cores busy.
-            at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / rows.rdd.getNumPartitions())
-            return cls(concurrently(spark, [partial(each.fit, rows) for each in estimators], at_once))
+            n_cores = df.sparkSession.sparkContext.defaultParallelism
+            at_once = math.ceil(2 * n_cores / rows.rdd.getNumPartitions())
+            fits = [partial(estimator.fit, rows) for estimator in estimators]
+            return cls(concurrently(df.sparkSession, fits, at_once))
 
     @property
     def n_trees(self) -> int:

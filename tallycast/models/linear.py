@@ -6,7 +6,7 @@ from functools import reduce
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import is_constant
@@ -19,6 +19,8 @@ _TERMS_SCHEMA = "term string, coefficient double, is_unique boolean"
 # Standardised features are collinear if a combination of them has less variance than this.
 _COLLINEAR = 1e-11
 
+_ROWS_FOR_ORIGIN = 101
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -69,7 +71,7 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearMode
     Among equally good fits this takes the smallest coefficients, so a constant feature gets 0.
     MLlib's solver would pick one by the features' scales and not tell that it had a choice.
     """
-    moments = _Moments.from_row(df.agg(*_Moments.aggregates([*features, label])).first())
+    (moments,) = _Moments.per_group(df, [*features, label], keys=[]).values()
     return moments.solve(features)
 
 
@@ -78,8 +80,8 @@ def cross_predict_linear(rows: DataFrame, features: Sequence[str], label: str) -
 
     The moments of folds add up, so all fits come from one pass.
     """
-    per_fold = rows.groupBy("fold").agg(*_Moments.aggregates([*features, label])).collect()
-    moments = {row.fold: _Moments.from_row(row) for row in sorted(per_fold)}
+    per_fold = _Moments.per_group(rows, [*features, label], keys=["fold"])
+    moments = {fold: part for (fold,), part in per_fold.items()}
     predicted = F.lit(None).cast("double")
     for fold in moments:
         others = [part for other, part in moments.items() if other != fold]
@@ -90,60 +92,52 @@ def cross_predict_linear(rows: DataFrame, features: Sequence[str], label: str) -
 
 @dataclass(frozen=True)
 class _Moments:
-    """Count, extremes, means and covariances of the features followed by the label."""
+    """Extremes, and sums of products of a 1, the features and the label, measured from ``origin``.
+
+    The origin is a typical row. It does not change the fit, but keeps large means from swamping the
+    variances. Spark's own covariances need four times the state and fall out of generated code.
+    """
 
-    n_rows: int
+    origin: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    mean: np.ndarray
-    covariance: np.ndarray
-
-    @staticmethod
-    def aggregates(columns: Sequence[str]) -> list[Column]:
-        values = [F.col(name).cast("double") for name in columns]
-        upper_half = [F.covar_pop(a, b) for at, a in enumerate(values) for b in values[at:]]
-        return [
-            F.count("*").alias("n_rows"),
-            F.array(*map(F.min, values)).alias("low"),
-            F.array(*map(F.max, values)).alias("high"),
-            F.array(*map(F.avg, values)).alias("mean"),
-            F.array(*upper_half).alias("upper_half"),
-        ]
+    products: np.ndarray
 
     @classmethod
-    def from_row(cls, row: Row) -> "_Moments":
-        low, high, mean, upper_half = (
-            np.array([value or 0.0 for value in values])
-            for values in (row.low, row.high, row.mean, row.upper_half)
-        )
-        covariance = np.zeros((len(mean), len(mean)))
-        covariance[np.triu_indices(len(mean))] = upper_half
-        return cls(row.n_rows, low, high, mean, covariance + np.triu(covariance, 1).T)
-
-    def merge(self, other: "_Moments") -> "_Moments":
-        share = other.n_rows / (self.n_rows + other.n_rows)
-        shift = other.mean - self.mean
-        within = (1 - share) * self.covariance + share * other.covariance
-        return _Moments(
-            self.n_rows + other.n_rows,
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-            self.mean + share * shift,
-            within + share * (1 - share) * np.outer(shift, shift),
-        )
+    def per_group(cls, df: DataFrame, columns: list[str], keys: list[str]) -> dict[tuple, Self]:
+        values = [F.col(name).cast("double") for name in columns]
+        some_rows = df.select(values).take(_ROWS_FOR_ORIGIN)
+        origin = np.median(some_rows, axis=0) if some_rows else np.zeros(len(columns))
+        terms = [F.lit(1.0), *(value - start for value, start in zip(values, origin.tolist()))]
+        upper_half = [F.sum(a * b) for at, a in enumerate(terms) for b in terms[at:]]
+        extremes = [F.array(*map(extreme, values)) for extreme in (F.min, F.max)]
+
+        groups = {}
+        for *key, low, high, sums in df.groupBy(keys).agg(*extremes, F.array(*upper_half)).collect():
+            low, high, sums = (np.nan_to_num(np.array(found, float)) for found in (low, high, sums))
+            products = np.zeros((len(terms), len(terms)))
+            products[np.triu_indices(len(terms))] = sums
+            groups[tuple(key)] = cls(origin, low, high, products + np.triu(products, 1).T)
+        return dict(sorted(groups.items()))
+
+    def merge(self, other: Self) -> "_Moments":
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return _Moments(self.origin, low, high, self.products + other.products)
 
     def solve(self, features: Sequence[str]) -> LinearModel:
+        averages = self.products / max(self.products[0, 0], 1)
+        covariance = averages[1:, 1:] - np.outer(averages[0, 1:], averages[0, 1:])
         varies = self.low < self.high
-        mean = np.where(varies, self.mean, self.low)
+        mean = np.where(varies, self.origin + averages[0, 1:], self.low)
         used = np.flatnonzero(varies[:-1])
         weights, rank = np.zeros(len(features)), 0
         if len(used):
             # Rank is judged on correlations, since features differ in scale by many magnitudes.
-            scale = np.sqrt(self.covariance[used, used])
-            correlation = self.covariance[np.ix_(used, used)] / np.outer(scale, scale)
+            scale = np.sqrt(covariance[used, used])
+            correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
             variances, directions = np.linalg.eigh(correlation)
             directions, firm = directions / scale[:, None], variances > _COLLINEAR
-            with_label = directions[:, firm].T @ self.covariance[used, -1] * varies[-1]
+            with_label = directions[:, firm].T @ covariance[used, -1] * varies[-1]
             solution = directions[:, firm] @ (with_label / variances[firm])
             free = np.linalg.qr(directions[:, ~firm])[0]
             weights[used], rank = solution - free @ (free.T @ solution), int(firm.sum())

@@ -24,14 +24,14 @@ def training_rows(
     key: Sequence[str],
     features: Column,
     partition_rows: int = SMALL_PARTITION_ROWS,
+    order: Sequence[Column] = (),
     **others: Column,
 ) -> DataFrame:
     """A ``features`` vector and the ``others``, dealt out by the unique ``key`` for a repeatable fit.
 
     MLlib seeds its sampling per partition, so the layout depends on the rows alone and not on files
     or cluster size. Every pass pays for each partition's partial statistics, which is why partitions
-    grow from ``partition_rows`` with the square root of the table until they are full. Similar rows
-    lie side by side, so that they update statistics which are still in the processor's cache.
+    grow from ``partition_rows`` with the square root of the table until they are full.
     """
     shared_folder(df.sparkSession)
     n_rows = df.count()
@@ -40,9 +40,11 @@ def training_rows(
     n_partitions = max(2, math.sqrt(n_rows / partition_rows), n_rows / FULL_PARTITION_ROWS)
     return (
         df.repartition(math.ceil(n_partitions), *map(named, key))
-        .select(features.alias("features"), *(value.alias(name) for name, value in others.items()))
-        .sortWithinPartitions(F.get("features", 0), "features", *others)
-        .withColumn("features", array_to_vector("features"))
+        .sortWithinPartitions(*order, *map(named, key))
+        .select(
+            array_to_vector(features).alias("features"),
+            *(value.alias(name) for name, value in others.items()),
+        )
     )
 
 

@@ -70,28 +70,21 @@ def clean(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFra
 
 def dated_rows(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
     """The rows that ``clean`` keeps, with their text trimmed and their date as ``invoice_ts``."""
-    # Spark would copy a plain expression into the filter and parse every date twice. It does not
-    # push a filter below a generator.
-    parsed_once = F.explode(F.array(parse_timestamp(F.col("inv_date"), date_layouts)))
-    return trim_strings(raw).withColumn("invoice_ts", parsed_once).dropna(subset="invoice_ts")
+    return trim_strings(_with_timestamp(raw, date_layouts).dropna(subset="invoice_ts"))
 
 
 def undated_rows(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
     """The rows that ``clean`` drops, with their values untouched."""
-    return raw.where(parse_timestamp(trim(F.col("inv_date")), date_layouts).isNull())
+    return _with_timestamp(raw, date_layouts).where("invoice_ts IS NULL").drop("invoice_ts")
 
 
 def cleaning_audit(
     raw: DataFrame, keys: Sequence[str], date_layouts: Sequence[str] = DATE_LAYOUTS
 ) -> DataFrame:
     """Count per group the rows that ``clean`` drops, and the values it replaces in the others."""
-    judged = trim_strings(require_columns(raw, RAW_COLUMNS)).withColumns(
-        {
-            "kept": parse_timestamp(F.col("inv_date"), date_layouts).isNotNull(),
-            "amount": parse_number(F.col("document_total")),
-        }
-    )
-    kept = F.col("kept")
+    judged = trim_strings(_with_timestamp(require_columns(raw, RAW_COLUMNS), date_layouts))
+    judged = judged.withColumn("amount", parse_number(F.col("document_total")))
+    kept = F.col("invoice_ts").isNotNull()
     return judged.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~kept).alias("n_undated"),
@@ -103,5 +96,13 @@ def cleaning_audit(
     )
 
 
+def _with_timestamp(raw: DataFrame, date_layouts: Sequence[str]) -> DataFrame:
+    # Spark would copy a plain expression into any later filter and parse every date twice. It does
+    # not push a filter below a generator.
+    parsed_once = F.explode(F.array(parse_timestamp(F.col("_date"), date_layouts)))
+    trimmed = raw.withColumn("_date", trim(F.col("inv_date")))
+    return trimmed.withColumn("invoice_ts", parsed_once).drop("_date")
+
+
 def _customer(name: Column) -> Column:
     return F.coalesce(empty_to_null(name), F.lit(UNKNOWN_CUSTOMER))

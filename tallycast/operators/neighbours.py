@@ -7,6 +7,7 @@ within that distance. Cells follow the data, so crowds and far outliers cost abo
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ from tallycast.operators.columns import named
 from tallycast.operators.lookup import Lookup
 from tallycast.workspace import materialize, task_count
 
-CELL_SIZE = 1024
+CELL_SIZE = 2048
 QUERIES_PER_GROUP = 20_000
 
 _FAN_OUT = 8
 _QUANTILE_ACCURACY = 200
+_POINTS_FOR_CUTS = 256
 _DISTANCES_PER_BLOCK = 65_536
 _ROUNDING = 1 + 1e-12
 
@@ -145,11 +147,15 @@ class _Cells:
     def _describe(self, cell_size: int) -> Lookup:
         """Each cell's size and box, its widest axis, and where to cut that if the cell is full."""
         shares = [index / _FAN_OUT for index in range(1, _FAN_OUT)]
+        quantiles = partial(F.percentile_approx, percentage=shares, accuracy=_QUANTILE_ACCURACY)
+        # Where a cell is cut decides only how even its slices are, so a few of its points suffice.
+        one_in = max(1, cell_size // _POINTS_FOR_CUTS)
+        guides_cuts = F.pmod(F.xxhash64("neighbour_id"), one_in) == 0
         options = [
             F.struct(
                 F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).alias("spread"),
                 F.lit(index).alias("axis"),
-                F.percentile_approx(axis, shares, _QUANTILE_ACCURACY).alias("quantiles"),
+                quantiles(F.when(guides_cuts, F.col(axis))).alias("quantiles"),
             )
             for index, axis in enumerate(self.axes)
         ]

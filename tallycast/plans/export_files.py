@@ -45,7 +45,8 @@ def run_file_ingest(
     replaces both tables, so no row is ever added twice.
     """
     folder = Folder.at(spark, output_dir)
-    pages = materialize(exports.read_pages(exports.read_files(spark, input_dir)))
+    files = exports.read_files(spark, input_dir)
+    pages = materialize(exports.read_pages(files))
     rejected = exports.rejected_files(pages, date_header)
-    folder.write_table("rejected_files", rejected.union(exports.empty_files(spark, input_dir)))
+    folder.write_table("rejected_files", rejected.union(exports.empty_files(files)))
     return folder.write_table("invoices", loaded_invoices(pages, date_header))

@@ -13,7 +13,10 @@ ID, TARGET = "record_id", "progression"
 FEATURES = ("age", "sex", "bmi", "bp", "s1", "s2", "s3", "s4", "s5", "s6")
 
 # A cell is skipped unless it could hold a neighbour this many times closer than those found.
-NEIGHBOUR_SLACK = 1.75
+NEIGHBOUR_SLACK = 2.25
+
+# In ten dimensions a record borders on many cells, so few large cells beat many small ones.
+NEIGHBOUR_CELL_SIZE = 4096
 
 
 def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,8 @@ def patient_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three similar records for every patient; nearly always the three most similar."""
     records = _patients(spark, data_dir).where(all_finite(FEATURES))
-    return nearest_neighbours(records, records, ID, FEATURES, exclude_self=True, slack=NEIGHBOUR_SLACK)
+    search = {"slack": NEIGHBOUR_SLACK, "cell_size": NEIGHBOUR_CELL_SIZE}
+    return nearest_neighbours(records, records, ID, FEATURES, exclude_self=True, **search)
 
 
 def progression_boosting_run(

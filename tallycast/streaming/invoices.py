@@ -48,7 +48,8 @@ class FileIngest(StreamJob):
 
     def rejected_files(self, input_dir: str) -> DataFrame:
         """The files turned away so far, with the reason, and those of zero bytes in the folder."""
-        return self.rejections.read().union(exports.empty_files(self.table.spark, str(input_dir)))
+        files = exports.read_files(self.table.spark, str(input_dir))
+        return self.rejections.read().union(exports.empty_files(files))
 
 
 class MonthlyRevenue(StreamJob):
