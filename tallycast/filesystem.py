@@ -9,6 +9,11 @@ def _locate(context: SparkContext, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def exists(context: SparkContext, path: str) -> bool:
+    files, location = _locate(context, path)
+    return files.exists(location)
+
+
 def list_names(context: SparkContext, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     files, location = _locate(context, folder)

@@ -1,12 +1,19 @@
-"""Strict conversion of exported text into numbers and timestamps. Unreadable text becomes null."""
+"""Strict conversion of exported text into numbers and timestamps. Unreadable text becomes null.
+
+Spark's casts are quick but lenient. Every ledger row passes through here, so they are guarded by
+looks at single bytes, which take a third of the time of a regular expression.
+"""
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import finite_or_null
+from tallycast.functions.text import byte_at
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -32,8 +39,11 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number. A plain cast would also take ``nan``, ``inf`` and ``1d``."""
-    return F.when(matches(text, DECIMAL_PATTERN), finite_or_null(text.try_cast("double")))
+    """A finite number of ``DECIMAL_PATTERN``; a plain cast also takes ``nan``, ``1d`` and ``0x1p3``."""
+    is_plain = byte_at(text, 1).between(b"+", b"9") & byte_at(text, -1).between(b".", b"9")
+    # A cast that fails is slow, so the marks that group thousands are ruled out beforehand too.
+    lacks = [~text.contains(mark) for mark in "xX, "]
+    return F.when(reduce(and_, lacks, is_plain), finite_or_null(text.try_cast("double")))
 
 
 def parse_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -42,19 +52,38 @@ def parse_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Colu
     A layout is literal text around the fields ``yyyy MM dd`` and, optionally, ``HH mm ss``. The
     session's time zone plays no part, so times skipped by daylight saving are read like any other.
     """
+    for layout in layouts:
+        if not {"yyyy", "MM", "dd"} <= set(_FIELD.findall(layout)):
+            raise ValueError(f"Date layout '{layout}' must contain yyyy, MM and dd.")
+    # Bytes are checked only for the first layout, which should be the commonest. Checks for all of
+    # them would make the generated method too long for the JVM to compile.
+    shapes = [_has_bytes_of(text, layouts[0]), *(_has_pattern_of(text, other) for other in layouts[1:])]
     readings = [
-        F.when(_has_layout(text, layout), _as_iso(text, layout).try_cast("timestamp_ntz"))
-        for layout in layouts
+        F.when(has_shape & _has_real_year(text, layout), _as_iso(text, layout))
+        for has_shape, layout in zip(shapes, layouts)
+    ]
+    return F.coalesce(*readings).try_cast("timestamp_ntz")
+
+
+def _has_pattern_of(text: Column, layout: str) -> Column:
+    return matches(text, _FIELD.sub(lambda field: r"\d" * len(field[0]), re.escape(layout)))
+
+
+def _has_bytes_of(text: Column, layout: str) -> Column:
+    """Between separators in these places the cast takes only digits, except at the very end."""
+    shape = _FIELD.sub(lambda field: "\0" * len(field[0]), layout).encode()
+    *_, last_field = (name.encode() for name in _FIELD.findall(_ISO_LAYOUT) if name in layout)
+    checks = [
+        F.octet_length(text) == len(shape),
+        *(byte_at(text, place) == bytes([mark]) for place, mark in enumerate(shape, start=1) if mark),
+        byte_at(text, layout.encode().index(last_field) + len(last_field)).between(b"0", b"9"),
     ]
-    return F.coalesce(*readings)
+    return reduce(and_, checks)
 
 
-def _has_layout(text: Column, layout: str) -> Column:
-    if not {"yyyy", "MM", "dd"} <= set(_FIELD.findall(layout)):
-        raise ValueError(f"Date layout '{layout}' must contain yyyy, MM and dd.")
-    shape = _FIELD.sub(lambda field: r"\d" * len(field[0]), re.escape(layout))
+def _has_real_year(text: Column, layout: str) -> Column:
     from_year = text if layout.startswith("yyyy") else _field(text, layout, "yyyy")
-    return matches(text, shape) & (from_year >= str(FIRST_YEAR)) & (from_year < str(LAST_YEAR + 1))
+    return (from_year >= str(FIRST_YEAR)) & (from_year < str(LAST_YEAR + 1))
 
 
 def _as_iso(text: Column, layout: str) -> Column:

@@ -12,7 +12,7 @@ def calendar_parts(timestamp: Column) -> dict[str, Column]:
         "year": F.year(day),
         "month": F.month(day),
         "day": F.dayofmonth(day),
-        "year_month": F.substring(day.cast("string"), 1, len("yyyy-MM")),
+        "year_month": F.concat_ws("-", F.year(day), F.lpad(F.month(day), 2, "0")),
     }
 
 

@@ -20,7 +20,7 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) <= sys.float_info.max
 
 
-def all_finite(columns: Iterable[str]) -> Column:
+def all_finite(columns: Iterable[Column | str]) -> Column:
     return reduce(and_, map(is_finite, columns))
 
 

@@ -13,11 +13,15 @@ WHITE_SPACE = (
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
+def byte_at(text: Column, place: int) -> Column:
+    """One byte of the text's UTF-8 form, counted from 1, or from the end if negative."""
+    return F.substring(text.cast("binary"), place, 1)
+
+
 def trim(text: Column) -> Column:
     """Strip white space of every kind from both ends; Spark's own ``trim`` strips only spaces."""
     # Most text starts and ends with visible ASCII, which is far cheaper to see than to trim.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    is_bare = text.between("!", "~") & byte_at(text, -1).between(b"!", b"~")
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

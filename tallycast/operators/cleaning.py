@@ -56,7 +56,7 @@ def clean(raw: DataFrame, date_layouts: Sequence[str] = DATE_LAYOUTS) -> DataFra
     """
     others = [named(name) for name in raw.columns if name not in RAW_COLUMNS]
     return (
-        dated_rows(require_columns(raw, RAW_COLUMNS), date_layouts)
+        dated_rows(_without_nulls(raw), date_layouts)
         .select(
             *others,
             empty_to_null(F.col("inv_no")).alias("invoice_no"),
@@ -82,7 +82,7 @@ def cleaning_audit(
     raw: DataFrame, keys: Sequence[str], date_layouts: Sequence[str] = DATE_LAYOUTS
 ) -> DataFrame:
     """Count per group the rows that ``clean`` drops, and the values it replaces in the others."""
-    judged = trim_strings(_with_timestamp(require_columns(raw, RAW_COLUMNS), date_layouts))
+    judged = trim_strings(_with_timestamp(_without_nulls(raw), date_layouts))
     judged = judged.withColumn("amount", parse_number(F.col("document_total")))
     kept = F.col("invoice_ts").isNotNull()
     return judged.groupBy(*keys).agg(
@@ -100,9 +100,14 @@ def _with_timestamp(raw: DataFrame, date_layouts: Sequence[str]) -> DataFrame:
     # Spark would copy a plain expression into any later filter and parse every date twice. It does
     # not push a filter below a generator.
     parsed_once = F.explode(F.array(parse_timestamp(F.col("_date"), date_layouts)))
-    trimmed = raw.withColumn("_date", trim(F.col("inv_date")))
+    trimmed = raw.withColumn("_date", trim(F.coalesce("inv_date", F.lit(""))))
     return trimmed.withColumn("invoice_ts", parsed_once).drop("_date")
 
 
+def _without_nulls(raw: DataFrame) -> DataFrame:
+    """Null and empty text mean the same here, and ruling out null halves the generated code."""
+    return require_columns(raw, RAW_COLUMNS).fillna("", RAW_COLUMNS)
+
+
 def _customer(name: Column) -> Column:
     return F.coalesce(empty_to_null(name), F.lit(UNKNOWN_CUSTOMER))

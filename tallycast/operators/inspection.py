@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import is_finite
 from tallycast.operators import metrics
-from tallycast.operators.columns import with_summary
 from tallycast.operators.ordering import with_position
 from tallycast.operators.splits import SEED, digest
-from tallycast.workspace import task_count
+from tallycast.workspace import spread, task_count
 
 
 def even_grid(df: DataFrame, column: str, n_points: int = 300) -> DataFrame:
@@ -27,49 +26,43 @@ def even_grid(df: DataFrame, column: str, n_points: int = 300) -> DataFrame:
 
 def permutation_importance(
     rows: DataFrame,
-    id_column: str,
-    features: Sequence[str],
-    label: str,
+    feature_names: Sequence[str],
     predict: Callable[[DataFrame], DataFrame],
     n_repeats: int = 30,
     seed: int = SEED,
 ) -> DataFrame:
     """How far R squared falls when one feature is shuffled across all rows, per feature and repeat.
 
-    ``predict`` adds the column ``predicted``. The rows are numbered once in a random order. Each
-    shuffle then sends the value at position i to (a * i + b) mod n for a random a and b of its own,
-    so all shuffles together take one exchange of single values instead of a sort each.
+    The rows hold a unique ``id``, the array ``inputs`` and ``actual``; ``predict`` adds ``predicted``.
+    They are numbered once in a random order. Each shuffle then sends the value at position i to
+    (a * i + b) mod n for a random a and b of its own, so all shuffles together take one exchange of
+    single values instead of a sort each.
     """
-    values = [F.col(name).cast("double") for name in features]
-    scored = predict(rows.select(id_column, label, *values)).withColumnRenamed("predicted", "base")
-    scored = with_position(scored, [digest(id_column, seed)], "position")
-    n_rows = scored.count()
+    scored = predict(rows).select("id", "inputs", "actual", F.col("predicted").alias("base"))
+    scored = with_position(scored, [digest("id", seed)], "position")
+    n_rows, base_r2 = scored.agg(F.count("*"), metrics.r2(predicted="base")).first()
     if n_rows == 0:
         raise ValueError("There are no rows to shuffle.")
 
-    strides, offsets = _affine_permutations(n_rows, len(features) * n_repeats, seed)
+    n_features = len(feature_names)
+    strides, offsets = _affine_permutations(n_rows, n_features * n_repeats, seed)
     shuffle_no = F.explode(F.sequence(F.lit(0), F.lit(len(strides) - 1)))
-    feature_no = F.col("shuffle_no") % len(features)
+    feature_no = F.col("shuffle_no") % n_features
     target = F.col("position") * F.get(F.lit(strides), "shuffle_no")
     target = (target + F.get(F.lit(offsets), "shuffle_no")) % n_rows
-    moved = scored.withColumn("shuffle_no", shuffle_no).select(
-        "shuffle_no", target.alias("position"), F.get(F.array(*features), feature_no).alias("moved")
-    )
+    moved = spread(scored).withColumn("shuffle_no", shuffle_no)
+    moved = moved.select("shuffle_no", target.alias("position"), F.get("inputs", feature_no).alias("moved"))
 
-    n_tasks = task_count(rows.sparkSession)
-    shuffled = moved.repartition(n_tasks, "position").join(scored.hint("merge"), "position")
-    shuffled = shuffled.withColumns(
-        {
-            name: F.when(feature_no == index, F.col("moved")).otherwise(F.col(name))
-            for index, name in enumerate(features)
-        }
-    )
-    drop = metrics.r2(label, "base") - metrics.r2(label, "predicted")
+    shuffled = moved.repartition(task_count(rows.sparkSession), "position")
+    shuffled = shuffled.join(scored.hint("merge"), "position")
+    before, after = F.slice("inputs", 1, feature_no), F.slice("inputs", feature_no + 2, n_features)
+    shuffled = shuffled.withColumn("inputs", F.concat(before, F.array("moved"), after))
+    drop = metrics.r2(predicted="base") - metrics.r2()
     drops = predict(shuffled).groupBy("shuffle_no").agg(drop.alias("r2_drop"))
-    drops = with_summary(drops, scored.agg(metrics.r2(label, "base").alias("base_r2"))).select(
-        F.get(F.lit(list(features)), feature_no).alias("feature"),
-        (F.floor(F.col("shuffle_no") / len(features)) + 1).cast("int").alias("repeat_no"),
-        "base_r2",
+    drops = drops.select(
+        F.get(F.lit(list(feature_names)), feature_no).alias("feature"),
+        (F.floor(F.col("shuffle_no") / n_features) + 1).cast("int").alias("repeat_no"),
+        F.lit(base_r2).alias("base_r2"),
         "r2_drop",
     )
     averaged = drops.withColumn("importance", F.avg("r2_drop").over(Window.partitionBy("feature")))

@@ -59,7 +59,7 @@ def progression_boosting_run(
 
 def progression_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record predicted by a slower-learning boosted model that did not see its fold."""
-    return _complete_records(spark, data_dir).cross_validate()
+    return _complete_records(spark, data_dir).cross_validate().withColumnRenamed("id", ID)
 
 
 def progression_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

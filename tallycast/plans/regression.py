@@ -1,16 +1,19 @@
 """Profiling a numeric table, fitting a boosted regression on it, and explaining the fit."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import all_finite, is_constant
+from tallycast.functions.scoring import map_values
 from tallycast.models.ensembles import BoostedRegressor, Boosting
 from tallycast.models.training import feature_array
 from tallycast.operators import inspection, metrics, profiling, splits
-from tallycast.operators.columns import numeric_columns, require_columns, with_summary
+from tallycast.operators.columns import named, numeric_columns, require_columns, with_summary
 from tallycast.operators.ordering import head, top
 from tallycast.sources.folders import Folder
 from tallycast.workspace import concurrently, materialize
@@ -27,94 +30,90 @@ N_TOP_FEATURES = 3
 
 @dataclass(frozen=True)
 class RegressionTable:
-    """The rows of a table whose features and target are all finite."""
+    """The rows of a table whose features and target are all finite.
+
+    The rows are ``id``, the array ``inputs`` and ``actual``, so no name in the table can clash with a
+    column that is added here.
+    """
 
     rows: DataFrame
-    id_column: str
-    features: Sequence[str]
-    target: str
+    feature_names: Sequence[str]
 
     @classmethod
     def of(cls, table: DataFrame, id_column: str, target: str) -> "RegressionTable":
         """Every numeric column but the id and the target is a feature."""
-        features = numeric_columns(require_columns(table, [id_column, target]).drop(id_column, target))
-        rows = table.select(id_column, *features, target).where(all_finite([*features, target]))
-        return cls(rows, id_column, features, target)
+        numeric = numeric_columns(require_columns(table, [id_column, target]))
+        features = [name for name in numeric if name not in (id_column, target)]
+        if target not in numeric or not features:
+            raise ValueError(f"'{target}' and at least one other column must be numeric.")
+        complete = table.where(all_finite(map(named, [*features, target])))
+        rows = complete.select(named(id_column), feature_array(features), named(target).cast("double"))
+        return cls(rows.toDF("id", "inputs", "actual"), features)
 
     def fit(self, boosting: Boosting = MAIN_BOOSTING) -> "BoostedFit":
         """Fit on four fifths of the rows and keep the rest for testing."""
-        split = splits.train_test_split(self.rows, self.id_column, seed=SPLIT_SEED)
-        train, test = splits.sides(split)
-        return BoostedFit(self, train, test, self._fit_on(train, boosting))
+        train, test = splits.sides(splits.train_test_split(self.rows, "id", seed=SPLIT_SEED))
+        return BoostedFit(self.feature_names, train, test, _fit_on(train, boosting))
 
     def cross_validate(self, boosting: Boosting = CROSS_VALIDATED_BOOSTING) -> DataFrame:
         """Predict each of five consecutive folds from the others, with the errors per fold."""
 
         def fit_and_predict(train: DataFrame, held: DataFrame) -> DataFrame:
-            predicted = self._fit_on(train, boosting).predict(held, feature_array(self.features))
-            actual = F.col(self.target).alias("actual")
-            return predicted.select(self.id_column, "fold", actual, "predicted")
+            predicted = _fit_on(train, boosting).predict(held, F.col("inputs"))
+            return predicted.select("id", "fold", "actual", "predicted")
 
-        folded = splits.with_folds(self.rows, [self.id_column], N_FOLDS)
+        folded = splits.with_folds(self.rows, ["id"], N_FOLDS)
         scored = metrics.with_fold_scores(splits.cross_predict(folded, fit_and_predict), metrics.mae())
         return scored.drop("cv_std").withColumnsRenamed({"fold_score": "fold_mae", "cv_mean": "cv_mae"})
 
-    def _fit_on(self, train: DataFrame, boosting: Boosting) -> BoostedRegressor:
-        features = feature_array(self.features)
-        return BoostedRegressor.fit(train, self.id_column, features, self.target, boosting)
+
+def _fit_on(train: DataFrame, boosting: Boosting) -> BoostedRegressor:
+    return BoostedRegressor.fit(train, "id", F.col("inputs"), "actual", boosting)
 
 
 @dataclass(frozen=True)
 class BoostedFit:
     """A boosted model with the rows it was fitted on and the rows kept from it."""
 
-    table: RegressionTable
+    feature_names: Sequence[str]
     train: DataFrame
     test: DataFrame
     model: BoostedRegressor
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.model.predict(rows, feature_array(self.table.features))
+        return self.model.predict(rows, F.col("inputs"))
+
+    def split_sizes(self) -> DataFrame:
+        return self.train.union(self.test).groupBy("is_test").agg(F.count("*").alias("n_rows"))
 
     def feature_importance(self) -> DataFrame:
         """Features ranked by the error their splits removed, beside their plain correlation."""
-        target = self.table.target
-        shares = self.model.importances(self.train.sparkSession, self.table.features)
-
-        def described(name: str):
-            spread = F.stddev_pop(name) * F.stddev_pop(target)
-            correlation = F.abs(F.try_divide(F.covar_pop(name, target), spread))
-            undefined = is_constant(name) | is_constant(target)
-            return F.struct(
-                F.lit(name).alias("feature"),
-                F.lit(shares[name]).alias("importance"),
-                F.when(undefined, 0.0).otherwise(correlation).alias("abs_correlation"),
-            )
-
-        rows = self.train.agg(F.array(*map(described, shares)).alias("rows")).select(F.inline("rows"))
-        ranked = top(rows, [F.desc("importance"), "feature"], len(shares))
+        shares = self.model.importances(self.train.sparkSession, self.feature_names)
+        spread = F.stddev_pop("value") * F.stddev_pop("actual")
+        correlation = F.abs(F.try_divide(F.covar_pop("value", "actual"), spread))
+        correlation = F.when(is_constant("value") | is_constant("actual"), 0.0).otherwise(correlation)
+        features = (
+            self.train.select("actual", F.posexplode("inputs").alias("at", "value"))
+            .groupBy(F.get(F.lit(list(shares)), "at").alias("feature"))
+            .agg(correlation.alias("abs_correlation"))
+            .withColumn("importance", map_values(F.col("feature"), shares))
+        )
+        ranked = top(features, [F.desc("importance"), "feature"], len(shares))
         is_top = (F.col("place") <= N_TOP_FEATURES).alias("is_top_three")
         return ranked.select("feature", "importance", "place", is_top, "abs_correlation")
 
     def permutation_importance(self, n_repeats: int = N_SHUFFLES) -> DataFrame:
-        table = self.table
-        return inspection.permutation_importance(
-            self.test, table.id_column, table.features, table.target, self.predict, n_repeats
-        )
+        return inspection.permutation_importance(self.test, self.feature_names, self.predict, n_repeats)
 
     def staged_loss(self) -> DataFrame:
         """Mean squared errors after each tree. A test loss that turns upward shows overfitting."""
-        features, target = feature_array(self.table.features), self.table.target
-        on_train = F.lit(self.model.staged_losses(self.train, features, target))
-        on_test = F.lit(self.model.staged_losses(self.test, features, target))
-        variance = self.train.agg(F.var_pop(target).alias("train_variance"))
-        stages = variance.select(F.posexplode(on_train).alias("at", "train_loss"), "train_variance")
-        return stages.select(
-            (F.col("at") + 1).alias("round_no"),
-            "train_loss",
-            F.get(on_test, "at").alias("test_loss"),
-            "train_variance",
+        on_train, on_test = (
+            self.model.staged_losses(side, F.col("inputs"), "actual") for side in (self.train, self.test)
         )
+        stages = zip(itertools.count(1), on_train, on_test)
+        schema = "round_no int, train_loss double, test_loss double"
+        variance = self.train.agg(F.var_pop("actual").alias("train_variance"))
+        return with_summary(small_frame(self.train.sparkSession, stages, schema), variance)
 
 
 def run_boosted_regression(
@@ -134,28 +133,35 @@ def run_boosted_regression(
     folder = Folder.at(table.sparkSession, output_dir)
     usable = RegressionTable.of(table, id_column, target)
 
+    def write_all(**reports: Callable[[], DataFrame]) -> None:
+        def write(name: str) -> None:
+            folder.write_csv(name, reports[name]())
+
+        concurrently(folder.spark, [partial(write, name) for name in reports])
+
     def profile() -> None:
-        folder.write_csv("first_rows", head(table, [id_column]))
-        folder.write_csv("columns", profiling.column_info(table))
-        folder.write_csv("statistics", profiling.describe(table.drop(id_column)))
-        folder.write_csv("duplicates", profiling.duplicate_count(table.drop(id_column)))
+        write_all(
+            first_rows=lambda: head(table, [named(id_column)]),
+            columns=lambda: profiling.column_info(table),
+            statistics=lambda: profiling.describe(table.drop(id_column)),
+            duplicates=lambda: profiling.duplicate_count(table.drop(id_column)),
+        )
 
     def fit_and_explain() -> DataFrame:
         fit = usable.fit(boosting)
         fit.model.save(folder / "model")
-        sides = fit.train.union(fit.test).groupBy("is_test")
-        folder.write_csv("split_sizes", sides.agg(F.count("*").alias("n_rows")))
-        folder.write_csv("feature_importance", fit.feature_importance())
-        folder.write_csv("permutation_importance", fit.permutation_importance())
-        folder.write_csv("staged_loss", fit.staged_loss())
-        actual = F.col(target).alias("actual")
-        return materialize(fit.predict(fit.test).select(id_column, actual, "predicted"))
+        write_all(
+            split_sizes=fit.split_sizes,
+            feature_importance=fit.feature_importance,
+            permutation_importance=fit.permutation_importance,
+            staged_loss=fit.staged_loss,
+        )
+        return materialize(fit.predict(fit.test).select("id", "actual", "predicted"))
 
     steps = [fit_and_explain, lambda: usable.cross_validate(cross_validated_boosting), profile]
     test, folds, _ = concurrently(folder.spark, steps)
-    errors = test.agg(
-        metrics.mae().alias("mae"), metrics.rmse().alias("rmse"), metrics.r2().alias("r2")
-    )
-    result = with_summary(with_summary(test, errors), metrics.mean_baseline(usable.rows, target))
+    errors = test.agg(metrics.mae().alias("mae"), metrics.rmse().alias("rmse"), metrics.r2().alias("r2"))
+    result = with_summary(with_summary(test, errors), metrics.mean_baseline(usable.rows, "actual"))
     result = result.withColumn("improvement_pct", metrics.improvement_pct())
-    return with_summary(result, folds.agg(F.max("cv_mae").alias("cv_mae")))
+    result = with_summary(result, folds.agg(F.max("cv_mae").alias("cv_mae")))
+    return result.withColumnRenamed("id", id_column)

@@ -18,14 +18,18 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 # With a Unicode noncharacter as the null marker, a bare empty cell is null and a quoted one is ''.
 _NEVER_IN_TEXT = "\uffff"
 
+LARGE_FILE_BYTES = 256 * 1024 * 1024
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
     """Read files with a header row. Without a ``schema``, types are inferred from all rows.
 
-    A quoted line break makes a file unsplittable, so each file is read by one task. For very large
-    files without such cells, pass ``multiLine=False``. A file whose header differs is an error.
+    Large files are split over tasks unless a quoted cell holds a line break; passing ``multiLine``
+    saves the look for one. A file whose header differs is an error.
     """
-    defaults = {"header": True, "multiLine": True, "inferSchema": True, "enforceSchema": False}
+    if "multiLine" not in options:
+        options["multiLine"] = not _should_split(spark.read.text(path))
+    defaults = {"header": True, "inferSchema": True, "enforceSchema": False}
     return spark.read.options(**(_DIALECT | defaults | options)).csv(path, schema=schema)
 
 
@@ -72,3 +76,10 @@ def csv_writer(df: DataFrame, **options) -> DataFrameWriter:
     """A writer of UTF-8 part files, each with a header row, that ``read_csv`` reads back."""
     defaults = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
     return df.write.format("csv").options(**(_DIALECT | defaults | options))
+
+
+def _should_split(lines: DataFrame) -> bool:
+    """Whether some file is too large for one task, and no line ends inside a quoted cell."""
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tallycast.filesystem import create_marker, exists
 from tallycast.sources.delimited import csv_writer
 from tallycast.workspace import scratch_folder, small_frame
 
@@ -15,7 +16,8 @@ class Folder:
     """A place, on any file system that Spark can write to, with one subfolder per result.
 
     Writing a result again replaces that result as a whole, so a rerun leaves no stale part files.
-    Nothing else in the folder is touched.
+    Nothing else is touched: ``_results`` lists the names that were written here, and any other
+    subfolder that stands in the way is an error.
     """
 
     spark: SparkSession
@@ -35,16 +37,16 @@ class Folder:
         return f"{self.path}/{name}"
 
     def write_csv(self, name: str, df: DataFrame) -> None:
-        csv_writer(df).save(self.path_of(name), mode="overwrite")
+        csv_writer(df).save(self._claim(name), mode="overwrite")
 
     def write_json(self, name: str, df: DataFrame) -> DataFrame:
         """Write a JSON object per row, with dates as yyyy-MM-dd, and return what was written."""
-        df.write.json(self.path_of(name), mode="overwrite", ignoreNullFields=False)
+        df.write.json(self._claim(name), mode="overwrite", ignoreNullFields=False)
         return self.spark.read.json(self.path_of(name), schema=df.schema)
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return what was written."""
-        df.write.parquet(self.path_of(name), mode="overwrite")
+        df.write.parquet(self._claim(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
     def read_table(self, name: str) -> DataFrame:
@@ -59,4 +61,12 @@ class Folder:
         return self.read_table(name).coalesce(1).orderBy("row_no").drop("row_no").collect()
 
     def write_model(self, name: str, model: MLWritable) -> None:
-        model.write().overwrite().save(self.path_of(name))
+        model.write().overwrite().save(self._claim(name))
+
+    def _claim(self, name: str) -> str:
+        context, path, marker = self.spark.sparkContext, self.path_of(name), f"{self.path}/_results/{name}"
+        if not exists(context, marker):
+            if exists(context, path):
+                raise ValueError(f"{path} is not an earlier result and will not be replaced.")
+            create_marker(context, marker)
+        return path

@@ -1,10 +1,12 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
-Each batch goes to a folder of its own and counts only once its marker is in ``_commits``. A batch
-that was cut short is invisible and is simply written again. A table has one writer at a time.
+Each attempt at a batch goes to a new folder and counts only once ``_commits`` names it. An attempt
+that was cut short stays invisible, and nothing is ever overwritten. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,13 @@ from pyspark.sql.types import StructType
 from tallycast.filesystem import create_marker, list_names
 from tallycast.workspace import small_frame
 
-_COMPLETE = ".complete"
+_CHANGES, _WHOLE_TABLE = "changes", "whole"
+
+
+class _Commit(NamedTuple):
+    batch: str
+    attempt: str
+    content: str
 
 
 class BatchTable:
@@ -29,33 +37,38 @@ class BatchTable:
         return self._read_batches().drop("batch")
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        self._commit(rows, batch_no, marker_suffix="")
+        self._commit(rows, batch_no, _CHANGES)
 
     def next_batch_no(self) -> int:
-        return max(self._current_batches(), default=-1) + 1
+        return max((int(commit.batch) for commit in self._current_commits()), default=-1) + 1
 
-    def _current_batches(self) -> list[int]:
-        """The committed batches from the latest one that holds the complete table onwards."""
+    def _current_commits(self) -> list[_Commit]:
+        """The commits from the latest one that holds the whole table onwards."""
         markers = list_names(self.spark.sparkContext, f"{self.path}/_commits")
-        start = max((at for at, name in enumerate(markers) if name.endswith(_COMPLETE)), default=0)
-        return [int(name.removesuffix(_COMPLETE)) for name in markers[start:]]
+        commits = [_Commit(*marker.split(".")) for marker in markers]
+        wholes = [at for at, commit in enumerate(commits) if commit.content == _WHOLE_TABLE]
+        return commits[max(wholes, default=0) :]
+
+    def _folder_of(self, commit: _Commit) -> str:
+        return f"{self.path}/batch={int(commit.batch)}/attempt={commit.attempt}"
 
     def _read_batches(self) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
-        folders = [f"{self.path}/batch={number}" for number in self._current_batches()]
+        folders = [self._folder_of(commit) for commit in self._current_commits()]
         if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", self.path)
+        return reader.parquet(*folders).drop("attempt")
 
-    def _commit(self, rows: DataFrame, batch_no: int, marker_suffix: str) -> None:
-        writer = rows.select(self.columns).write.mode("overwrite")
+    def _commit(self, rows: DataFrame, batch_no: int, content: str) -> None:
+        writer = rows.select(self.columns).write
         if batch_no < self.next_batch_no():
             # A replayed batch is stored already, but a stream's state advances only if it is read.
-            writer.format("noop").save()
+            writer.format("noop").mode("append").save()
             return
-        writer.parquet(f"{self.path}/batch={batch_no}")
-        marker = f"{self.path}/_commits/{batch_no:012d}{marker_suffix}"
-        create_marker(self.spark.sparkContext, marker)
+        commit = _Commit(f"{batch_no:012d}", uuid4().hex, content)
+        writer.parquet(self._folder_of(commit))
+        create_marker(self.spark.sparkContext, f"{self.path}/_commits/{'.'.join(commit)}")
 
 
 class KeyedTable(BatchTable):
@@ -87,11 +100,11 @@ class KeyedTable(BatchTable):
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Insert or replace by key; ``changes`` has at most one row per key."""
-        if len(self._current_batches()) < self.compact_every:
+        if len(self._current_commits()) < self.compact_every:
             self.append(changes, batch_no)
         else:
             newest = changes.select(*self.columns, F.lit(batch_no).alias("batch"))
-            self._commit(self._latest(self._read_batches().union(newest)), batch_no, _COMPLETE)
+            self._commit(self._latest(self._read_batches().union(newest)), batch_no, _WHOLE_TABLE)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))

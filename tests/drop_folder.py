@@ -23,7 +23,7 @@ FILES = {
     "book.XLSX": BOOK,
     "cut short.xlsx": BOOK[:300],
     "quoted 100%.csv": (
-        '﻿Customer Name,Date,INV No,document total (net),Document Total\r\n,,\r\n\r\n'
+        '\ufeffCustomer Name,Date,INV No,document total (net),Document Total\r\n,,\r\n\r\n'
         '"Two\nlines, ""Inc""",03/04/2024,7,1,2\r\nTotal\r\n'
     ).encode(),
     "bare.txt": b"Total of Document,Date,Paid,Note\n5,soon,true,\n-6,2024-01-05,FALSE,,extra\n",

@@ -12,7 +12,7 @@ DATES = [
     "2024-02-29",
     "02/29/2024",
     "2024-03-31T23:59:59",
-    " 2024-01-01 00:00:00\t",
+    "\u00a02024-01-01 00:00:00\t",
     "2024-01-01 23:59:59",
     "2018-11-04 00:30:00",
     "1969-12-31 23:59:59",
@@ -31,8 +31,8 @@ DATES = [
     None,
 ]
 TOTALS = ["abc", "nan", "inf", "1d", "1,234", "1e999", "0x10", "１２", "", None]
-TOTALS += ["1e3", "+5", "-.5", "5.", " 7　", "-0", "0.004", "-2500"]
-NAMES = [None, "", "\t ", "UNKNOWN", "Ada", "ADA", " Ada ", "A  da", "Zoë", "Zoë"]
+TOTALS += ["1e3", "+5", "-.5", "5.", " 7\u3000", "-0", "0.004", "-2500"]
+NAMES = [None, "", "\t\u2003", "UNKNOWN", "Ada", "ADA", " Ada\u00a0", "A  da", "Zoë", "Zoe\u0308"]
 NAMES += ["Ａ wide", "\U0001d504 astral", 'say "hi", \\', "two\nlines", "cr\r\nlf\rend", "#1", '""']
 TEXTS = [None, "", "a b c", "WIN win Win", "free\tprize\nnow", 'an "open quote', "naïve café", "42 x_1"]
 TEXTS += ["привет мир", "🙂🙂 ok", "\U0001d504\U0001d505 \U0001d504", "lunch at noon " * 700]

@@ -1,11 +1,13 @@
+import re
 from datetime import datetime
 
 import pytest
 
 from tallycast.operators import cleaning, columns, customers
 from tallycast.plans import ledger
+from tallycast.plans.invoice_value import invoice_features
 from tallycast.workspace import small_frame
-from tests.support import open_tables, sql_frame, tuples, write_table
+from tests.support import open_tables, plan_of, sql_frame, tuples, write_table
 
 INVOICE_SCHEMA = "customer string, invoice_ts timestamp_ntz, amount double"
 
@@ -90,3 +92,16 @@ def test_recency_can_be_measured_from_a_given_snapshot(spark):
     invoices = small_frame(spark, [("a", datetime(2024, 1, 1, 23), 1.0)], INVOICE_SCHEMA)
     activity = customers.customer_activity(invoices)
     assert customers.rfm_with_churn(activity, snapshot=datetime(2024, 2, 1)).first().recency == 30
+
+
+@pytest.mark.parametrize("query", [ledger.clean_invoices, ledger.invoice_cleaning_audit, invoice_features])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_dir, setting, capsys, query):
+    setting("spark.sql.adaptive.enabled", "false")
+    query(spark, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_only_the_needed_columns_are_read(spark, small_dir):
+    plan = plan_of(ledger.invoice_stable_split(spark, small_dir))
+    assert "ReadSchema: struct<row_id:bigint,inv_date:string>" in plan
+    assert "Exchange" not in plan

@@ -1,11 +1,14 @@
+import itertools
 import math
 import random
+import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.functions import dates, numeric, scoring, text
+from tallycast.functions import coercion, dates, numeric, scoring, text
 from tallycast.functions.coercion import parse_integer, parse_number, parse_timestamp
 from tallycast.workspace import small_frame
 from tests.support import evaluate
@@ -40,6 +43,40 @@ def test_timestamps_are_read_strictly_and_without_a_zone(spark):
     assert_maps(spark, parse_timestamp, readable | dict.fromkeys(impossible + misshapen))
 
 
+def garbled(text: str, marks: str) -> set[str]:
+    """The text with any two of its characters replaced by marks or left out."""
+    variants = set()
+    for first, second in itertools.combinations(range(len(text)), 2):
+        for one, other in itertools.product([*marks, ""], repeat=2):
+            variants.add(text[:first] + one + text[first + 1 : second] + other + text[second + 1 :])
+    return variants
+
+
+def test_garbled_numbers_are_read_exactly_if_they_fit_the_pattern(spark):
+    def by_hand(text: str) -> float | None:
+        fits = re.fullmatch(coercion.DECIMAL_PATTERN, text)
+        return float(text) if fits and math.isfinite(float(text)) else None
+
+    texts = set().union(*(garbled(text, "09+-./eEdfxp, \t\0_٣") for text in ["-1.5e3", "0x1p3", "1e308"]))
+    assert_maps(spark, parse_number, {text: by_hand(text) for text in texts})
+
+
+def test_garbled_dates_are_read_exactly_if_they_fit_a_layout(spark):
+    formats = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d", "%m/%d/%Y"]
+
+    def by_hand(text: str) -> datetime | None:
+        for form in formats:
+            with suppress(ValueError):
+                moment = datetime.strptime(text, form)
+                if moment.strftime(form) == text and 1678 <= moment.year <= 2261:
+                    return moment
+        return None
+
+    originals = [datetime(2021, 11, 11, 11, 11, 11).strftime(form) for form in formats[1:]]
+    texts = set().union(*(garbled(text, "0136-+:./ TZ\x01") for text in originals))
+    assert_maps(spark, parse_timestamp, {text: by_hand(text) for text in texts})
+
+
 def test_other_date_layouts_can_be_given(spark):
     expected = {"03.04.2024 17:05": datetime(2024, 4, 3, 17, 5), "2024-04-03": None}
     assert_maps(spark, lambda value: parse_timestamp(value, ["dd.MM.yyyy HH:mm"]), expected)
@@ -48,7 +85,7 @@ def test_other_date_layouts_can_be_given(spark):
 
 
 def test_trim_strips_all_white_space_but_only_at_the_ends(spark):
-    expected = {"\t a  b 　": "a  b", "é\n": "é", "~x ": "~x", "​x": "​x"}
+    expected = {"\t a  b\u00a0\u3000": "a  b", "é\n": "é", "~x ": "~x", "\u200bx": "\u200bx"}
     assert_maps(spark, text.trim, expected | {text.WHITE_SPACE: "", None: None})
 
 

@@ -34,11 +34,11 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
 
 
 def test_shuffling_a_feature_costs_twice_its_share_of_the_variance(spark):
-    formula = 2 * F.col("strong") + F.col("weak") + F.col("constant")
-    features = {"strong": F.randn(1), "weak": F.randn(20), "constant": F.lit(1), "unused": F.randn(40)}
-    rows = spark.range(2000).withColumns(features).withColumn("y", formula)
+    formula = 2 * F.get("inputs", 0) + F.get("inputs", 1) + F.get("inputs", 2)
+    features = {"strong": F.randn(1), "weak": F.randn(20), "constant": F.lit(1.0), "unused": F.randn(40)}
+    rows = spark.range(2000).withColumn("inputs", F.array(*features.values())).withColumn("actual", formula)
     drops = inspection.permutation_importance(
-        rows, "id", list(features), "y", lambda df: df.withColumn("predicted", formula), n_repeats=6
+        rows, list(features), lambda df: df.withColumn("predicted", formula), n_repeats=6
     )
     drops = frame(drops, "place", "repeat_no")
     ranked = drops.drop_duplicates("feature")

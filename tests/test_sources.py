@@ -135,12 +135,33 @@ def test_a_result_name_cannot_reach_outside_its_folder(folder):
             folder.path_of(name)
 
 
+def test_only_earlier_results_are_replaced(spark, folder):
+    own_file = Path(folder.path, "invoices", "mine.txt")
+    own_file.parent.mkdir(parents=True)
+    own_file.write_text("keep me")
+    with pytest.raises(ValueError, match="will not be replaced"):
+        folder.write_csv("invoices", spark.range(1))
+    assert own_file.read_text() == "keep me"
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_if_that_is_safe(spark, tmp_path, setting, monkeypatch, note, is_split):
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    path = tmp_path / "large.csv"
+    path.write_text("\n".join(["line,note", *(f"{number},{note}" for number in range(300))]))
+    scan = delimited.read_csv(spark, str(path))
+    assert (scan.rdd.getNumPartitions() > 1) == is_split
+    numbered = delimited.with_row_id(scan, "row_id").select("line", "row_id")
+    assert tuples(numbered) == [(number, number) for number in range(300)]
+
+
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     table = BatchTable(spark, tmp_path / "table", "id bigint")
     assert table.read().isEmpty()
     table.append(spark.range(1), 0)
     table.append(spark.range(1), 0)
-    spark.range(50, 60).write.parquet(str(Path(table.path, "batch=1")))
+    spark.range(50, 60).write.parquet(str(Path(table.path, "batch=1/attempt=stopped")))
     assert tuples(table.read()) == [(0,)]
     table.append(spark.range(1, 2), 1)
     assert tuples(table.read()) == [(0,), (1,)]
