@@ -1,0 +1,106 @@
+"""Training rows packed into blocks of bytes, for fits that sum statistics over all rows many times.
+
+A feature takes one byte, its quantile bin. A pass then reads a few large cells per task instead of
+converting every value, and the table lies in shared storage, so any task can be run again.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallycast.workspace import materialize
+
+N_BINS = 64
+FAN_IN = 32
+
+_ROWS_FOR_THRESHOLDS = 20_000
+_BLOCK_SCHEMA = "bins binary, labels binary, scores binary"
+
+
+class Block(NamedTuple):
+    """Some rows: a line of ``bins`` per feature, their labels, and a model's scores so far."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    scores: np.ndarray
+
+
+def bin_thresholds(df: DataFrame, id_column: str, features: Column, n_rows: int) -> np.ndarray:
+    """Per feature, the upper ends of its bins: quantiles of a bounded sample that the ids decide."""
+    sample = df.where(F.pmod(F.xxhash64(id_column), F.lit(n_rows)) < _ROWS_FOR_THRESHOLDS)
+    quantiles = F.percentile("col", [number / N_BINS for number in range(1, N_BINS)])
+    per_feature = sample.select(F.posexplode(features)).groupBy("pos").agg(quantiles)
+    return np.array([found for _, found in sorted(per_feature.collect())])
+
+
+def bins_of(features: pa.Array, thresholds: np.ndarray) -> np.ndarray:
+    columns = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(thresholds)).T
+    return np.array([ends.searchsorted(column) for ends, column in zip(thresholds, columns)], np.uint8)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    table: DataFrame
+
+    @classmethod
+    def of(cls, df: DataFrame, features: Column, label: str, thresholds: np.ndarray) -> "Blocks":
+        """Pack and store the rows, with scores of 0."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield _as_row(bins_of(batch[0], thresholds), batch[1].to_numpy(), np.zeros(len(batch)))
+
+        rows = df.select(features.alias("features"), F.col(label).cast("double").alias("label"))
+        return cls(materialize(rows.mapInArrow(pack, _BLOCK_SCHEMA)))
+
+    def rescored(self, scores_of: Callable[[Block], np.ndarray]) -> "Blocks":
+        def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                yield _as_row(block.bins, block.labels, scores_of(block))
+
+        return Blocks(materialize(self.table.mapInArrow(rescore, _BLOCK_SCHEMA)))
+
+    def total(self, statistics: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The flattened sum of an array of fixed size over all blocks.
+
+        Each task adds up its own blocks, and shuffles add up the tasks until few sums are left.
+        """
+
+        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _sum_as_row(map(statistics, _unpack(batches)))
+
+        def over_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _sum_as_row(np.frombuffer(cell.as_py()) for batch in batches for cell in batch[0])
+
+        sums, n_sums = self.table.mapInArrow(over_blocks, "sum binary"), self._n_tasks
+        while n_sums > FAN_IN:
+            n_sums = math.ceil(n_sums / FAN_IN)
+            sums = sums.repartition(n_sums).mapInArrow(over_sums, "sum binary")
+        return sum(np.frombuffer(row.sum) for row in sums.collect())
+
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self.table.rdd.getNumPartitions()
+
+
+def _as_row(*arrays: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[array.tobytes()] for array in arrays], names=list(Block._fields))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for bins, labels, scores in zip(*batch.columns):
+            labels, scores = np.frombuffer(labels.as_py()), np.frombuffer(scores.as_py())
+            yield Block(np.frombuffer(bins.as_py(), np.uint8).reshape(-1, len(labels)), labels, scores)
+
+
+def _sum_as_row(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if (first := next(arrays, None)) is not None:
+        yield pa.record_batch({"sum": [sum(arrays, first).tobytes()]})

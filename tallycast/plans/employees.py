@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.scoring import map_values, threshold_label
-from tallycast.models.ensembles import BoostedClassifier, Boosting
+from tallycast.models.boosting import LOGISTIC, BoostedModel, Boosting
 from tallycast.models.training import feature_array
 from tallycast.operators import metrics, splits
 from tallycast.operators.columns import fill_missing, with_summary
@@ -23,7 +23,7 @@ ATTRITION_CODES = {"No": 0, "Yes": 1}
 # The staff number is among the features: it tells roughly when someone was hired.
 ID = "employee_id"
 FEATURES = (ID, "age", "department_code", "salary", "years_at_company", "job_satisfaction")
-BOOSTING = Boosting(n_trees=100, learning_rate=0.1, max_depth=3)
+BOOSTING = Boosting(n_trees=100, learning_rate=0.1, max_depth=3, trees_per_sweep=10)
 
 
 def encode_staff(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,10 +49,10 @@ def run_attrition_model(
     encoded, codes = encode_staff(materialize(read_csv_columns(spark, input_path, STAFF_SCHEMA)))
     folder.write_table("department_codes", codes)
     train, test = splits.sides(splits.train_test_split(encoded, ID))
-    model = BoostedClassifier.fit(train, ID, feature_array(FEATURES), "attrition_code", boosting)
+    model = BoostedModel.fit(train, ID, feature_array(FEATURES), "attrition_code", boosting, LOGISTIC)
     model.save(folder / "model")
 
-    test = model.predict(test, feature_array(FEATURES), "probability").select(
+    test = test.withColumn("probability", model.predict(feature_array(FEATURES))).select(
         ID,
         F.col("attrition_code").alias("actual"),
         "probability",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import is_finite
-from tallycast.models.ensembles import Forest
+from tallycast.models.forest import Forest
 from tallycast.models.linear import line_fit
 from tallycast.operators import metrics, series
 from tallycast.operators.columns import require_columns, require_rows

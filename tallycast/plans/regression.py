@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import all_finite, is_constant
 from tallycast.functions.scoring import map_values
-from tallycast.models.ensembles import BoostedRegressor, Boosting
+from tallycast.models.boosting import BoostedModel, Boosting
 from tallycast.models.training import feature_array
 from tallycast.operators import inspection, metrics, profiling, splits
 from tallycast.operators.columns import named, numeric_columns, require_columns, with_summary
@@ -59,16 +59,16 @@ class RegressionTable:
         """Predict each of five consecutive folds from the others, with the errors per fold."""
 
         def fit_and_predict(train: DataFrame, held: DataFrame) -> DataFrame:
-            predicted = _fit_on(train, boosting).predict(held, F.col("inputs"))
-            return predicted.select("id", "fold", "actual", "predicted")
+            predicted = _fit_on(train, boosting).predict(F.col("inputs"))
+            return held.select("id", "fold", "actual", predicted.alias("predicted"))
 
         folded = splits.with_folds(self.rows, ["id"], N_FOLDS)
         scored = metrics.with_fold_scores(splits.cross_predict(folded, fit_and_predict), metrics.mae())
         return scored.drop("cv_std").withColumnsRenamed({"fold_score": "fold_mae", "cv_mean": "cv_mae"})
 
 
-def _fit_on(train: DataFrame, boosting: Boosting) -> BoostedRegressor:
-    return BoostedRegressor.fit(train, "id", F.col("inputs"), "actual", boosting)
+def _fit_on(train: DataFrame, boosting: Boosting) -> BoostedModel:
+    return BoostedModel.fit(train, "id", F.col("inputs"), "actual", boosting)
 
 
 @dataclass(frozen=True)
@@ -78,17 +78,17 @@ class BoostedFit:
     feature_names: Sequence[str]
     train: DataFrame
     test: DataFrame
-    model: BoostedRegressor
+    model: BoostedModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.model.predict(rows, F.col("inputs"))
+        return rows.withColumn("predicted", self.model.predict(F.col("inputs")))
 
     def split_sizes(self) -> DataFrame:
         return self.train.union(self.test).groupBy("is_test").agg(F.count("*").alias("n_rows"))
 
     def feature_importance(self) -> DataFrame:
         """Features ranked by the error their splits removed, beside their plain correlation."""
-        shares = self.model.importances(self.train.sparkSession, self.feature_names)
+        shares = self.model.importances(self.feature_names)
         spread = F.stddev_pop("value") * F.stddev_pop("actual")
         correlation = F.abs(F.try_divide(F.covar_pop("value", "actual"), spread))
         correlation = F.when(is_constant("value") | is_constant("actual"), 0.0).otherwise(correlation)

@@ -4,6 +4,7 @@ Intermediate results are written below ``spark.checkpoint.dir`` rather than kept
 losing an executor costs only the tasks it was running.
 """
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -71,9 +72,9 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, most_cores: float = math.inf) -> DataFrame:
     """Give every core a share of a small scan. A large one is left alone, without a shuffle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = min(scan.sparkSession.sparkContext.defaultParallelism, most_cores)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 

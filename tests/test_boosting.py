@@ -2,14 +2,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.models.ensembles import BoostedClassifier, BoostedRegressor, Boosting
+from tallycast.models import blocks, boosting
+from tallycast.models.boosting import LOGISTIC, SQUARED, BoostedModel, Boosting
 from tallycast.models.training import feature_array
 from tallycast.plans import employees, patients
 from tallycast.plans.employees_sql import EMPLOYEE_ENCODED_FEATURES
-from tallycast.plans.regression import run_boosted_regression
-from tallycast.sources.folders import Folder
+from tallycast.plans.regression import RegressionTable
+from tallycast.workspace import small_frame
 from tests.support import frame, least_squares, read_result, split_by_hand, sql_frame, with_ones
 
+PLANTED_FEATURES = ["step", "slope", "noise"]
+
 
 def assert_consistent_run(result, folder, rows, id_column: str, target: str, n_trees: int) -> None:
     """The returned errors and written reports are those of the rows and the predictions."""
@@ -45,35 +48,99 @@ def assert_consistent_run(result, folder, rows, id_column: str, target: str, n_t
     assert (by_shuffles[strongest] <= 3).all()
 
 
+def boost_by_hand(points, labels, new_points, n_trees: int, rate: float, loss: str = SQUARED) -> np.ndarray:
+    """Classical boosting of depth-3 trees that try every threshold. Returns the new points' scores."""
+    penalty, everything = boosting.LEAF_PENALTY[loss], np.vstack([points, new_points])
+    ranks = [np.unique(column, return_inverse=True)[1] for column in everything.T]
+    scores = np.full(len(everything), labels.mean() if loss == SQUARED else 0.0)
+
+    def add_tree(rows: np.ndarray, depth: int) -> None:
+        own = rows[rows < len(points)]
+        total, whole = residual[own].sum(), weight[own].sum()
+        best, goes_left = total**2 / (whole + penalty) + 1e-9, None
+        for rank in ranks if depth else []:
+            part, share = (np.bincount(rank[own], values[own]).cumsum() for values in (residual, weight))
+            cuts = np.flatnonzero((share >= 1) & (whole - share >= 1))
+            part, share = part[cuts], share[cuts]
+            merit = part**2 / (share + penalty) + (total - part) ** 2 / (whole - share + penalty)
+            if merit.max(initial=0) > best:
+                best, goes_left = merit.max() + 1e-9, rank[rows] <= cuts[merit.argmax()]
+        if goes_left is None:
+            scores[rows] += rate * total / (whole + penalty)
+        else:
+            add_tree(rows[goes_left], depth - 1)
+            add_tree(rows[~goes_left], depth - 1)
+
+    for _ in range(n_trees):
+        expected = scores[: len(points)] if loss == SQUARED else 1 / (1 + np.exp(-scores[: len(points)]))
+        residual = labels - expected
+        weight = np.ones(len(points)) if loss == SQUARED else expected * (1 - expected)
+        add_tree(np.arange(len(everything)), depth=3)
+    return scores[len(points) :]
+
+
 @pytest.fixture(scope="module")
-def planted(spark, tmp_path_factory):
-    """A run on a target that is a step in one feature and a slope in another; two more are noise."""
-    names = ["step", "slope", "hiss", "hum"]
-    table = spark.range(0, 600, 1, 1).withColumns({name: F.rand(no) for no, name in enumerate(names)})
-    table = table.withColumn("y", 10 * F.round("step") + 5 * F.col("slope"))
-    table = table.withColumn("hum", F.when(F.col("id") > 1, F.col("hum")).otherwise(float("nan")))
-    folder = Folder(spark, str(tmp_path_factory.mktemp("planted")))
-    result = run_boosted_regression(table, "y", "id", folder.path, Boosting(12, 0.3), Boosting(3, 0.3))
-    return table, frame(result), folder
-
-
-def test_a_planted_signal_is_found_and_explained(planted):
-    table, result, folder = planted
-    assert_consistent_run(result, folder, frame(table).dropna(), "id", "y", n_trees=12)
-    assert result.r2[0] > 0.99
-    assert result.mae[0] < result.cv_mae[0] < result.baseline_mae[0] / 10
-    shares = read_result(folder, "feature_importance").set_index("feature").importance.to_dict()
-    assert shares == pytest.approx({"step": 12 / 13, "slope": 1 / 13, "hiss": 0, "hum": 0}, abs=0.02)
-
-
-def test_the_table_is_profiled_and_the_model_can_be_loaded(planted):
-    table, result, folder = planted
-    assert read_result(folder, "first_rows").id.tolist() == [0, 1, 2, 3, 4]
-    assert sorted(read_result(folder, "columns").column_name) == sorted(table.columns)
-    assert sorted(read_result(folder, "statistics").n_values) == [598, 600, 600, 600, 600]
-    assert read_result(folder, "duplicates").n_duplicates.tolist() == [0]
-    again = BoostedRegressor.load(folder / "model").predict(table, feature_array(table.columns[1:5]))
-    assert frame(again).predicted[result.id].tolist() == result.predicted.tolist()
+def planted(spark):
+    """A target that is a step in one feature and a slope in another; a third is noise."""
+    generator = np.random.default_rng(5)
+    points = generator.integers(0, 10, (600, 3))
+    y = 10 * (points[:, 0] > 4) + points[:, 1] + generator.normal(size=600)
+    won = (y + generator.normal(0, 5, 600) > 12).astype(int)
+    rows = zip(range(600), *points.T, y, won)
+    return small_frame(spark, rows, "id int, step int, slope int, noise int, y double, won int")
+
+
+@pytest.mark.parametrize(("label", "loss"), [("y", SQUARED), ("won", LOGISTIC)])
+def test_one_tree_per_sweep_is_classical_boosting(planted, label, loss):
+    features, rows = feature_array(PLANTED_FEATURES), frame(planted)
+    model = BoostedModel.fit(planted, "id", features, label, Boosting(4, 0.3, trees_per_sweep=1), loss)
+    points, labels = rows[PLANTED_FEATURES].to_numpy(), rows[label].to_numpy()
+    scores = boost_by_hand(points, labels, points, 4, 0.3, loss)
+    expected = scores if loss == SQUARED else 1 / (1 + np.exp(-scores))
+    losses = np.square(labels - expected) if loss == SQUARED else -np.log(np.abs(1 - labels - expected))
+
+    np.testing.assert_allclose(frame(planted.withColumn("p", model.predict(features))).p, expected, rtol=1e-6)
+    assert model.staged_losses(planted, features, label)[-1] == pytest.approx(losses.mean())
+
+
+def test_within_a_sweep_every_leaf_fits_the_current_residuals_of_all_rows(planted, monkeypatch):
+    features, rows, settings = feature_array(PLANTED_FEATURES), frame(planted), Boosting(30, 0.2)
+    model = BoostedModel.fit(planted, "id", features, "y", settings)
+    ends = np.column_stack([model.thresholds, np.full(3, np.inf)]).ravel()
+    points, residual = rows[PLANTED_FEATURES].to_numpy(), rows.y - rows.y.mean()
+    assert len(model.trees) == 30
+    for tree in model.trees:
+        node = np.zeros(len(rows), int)
+        for _ in range(3):
+            split = np.take(tree.splits, node)
+            node = 2 * node + 1 + (points[rows.index, split // blocks.N_BINS] > ends[split])
+        step = np.take(tree.leaf_values, node - 7)
+        np.testing.assert_allclose(step, 0.2 * residual.groupby(node).transform("mean"), atol=1e-6)
+        residual -= step
+
+    shares = {"step": 25 / 33.25, "slope": 8.25 / 33.25, "noise": 0}
+    assert model.importances(PLANTED_FEATURES) == pytest.approx(shares, abs=0.03)
+
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    assert BoostedModel.fit(planted.repartition(7), "id", features, "y", settings).trees == model.trees
+
+
+def test_a_constant_target_gives_no_splits(planted):
+    fit = RegressionTable.of(planted.withColumn("y", F.lit(0.1)), "id", "y").fit(Boosting(2, 0.1))
+    assert set(frame(fit.predict(fit.test)).predicted) == {0.1}
+    ranked = frame(fit.feature_importance())
+    assert ranked.place.tolist() == [1, 2, 3, 4]
+    assert set(ranked.importance) == set(ranked.abs_correlation) == {0}
+
+
+def test_each_fold_is_predicted_from_the_others(planted):
+    table = RegressionTable.of(planted.drop("won").withColumnRenamed("noise", "fold"), "id", "y")
+    result, rows = frame(table.cross_validate(Boosting(1, 1.0))), frame(planted)
+    assert result.fold.tolist() == np.repeat(range(5), 120).tolist()
+    errors = (result.actual - result.predicted).abs().groupby(result.fold)
+    np.testing.assert_allclose(result.fold_mae, errors.transform("mean"))
+    np.testing.assert_allclose(result.cv_mae, errors.mean().mean())
+    assert result.cv_mae[0] < (rows.y - rows.y.mean()).abs().mean() / 3
 
 
 def test_attrition_probabilities_beat_the_share_of_leavers(spark, data_dir, duck, tmp_path, folder):
@@ -92,12 +159,11 @@ def test_attrition_probabilities_beat_the_share_of_leavers(spark, data_dir, duck
     assert read_result(folder, "confusion_matrix").n_rows.agg(["size", "sum"]).tolist() == [4, len(test)]
 
     staff = employees.employee_encoded_features(spark, data_dir)
-    again = BoostedClassifier.load(folder / "model").predict(staff, feature_array(employees.FEATURES))
-    by_employee = frame(again).set_index("employee_id").predicted
+    again = BoostedModel.load(folder / "model").predict(feature_array(employees.FEATURES))
+    by_employee = frame(staff.withColumn("predicted", again)).set_index("employee_id").predicted
     assert by_employee[result.employee_id].tolist() == result.probability.tolist()
 
 
-@pytest.mark.slow
 def test_boosting_predicts_progression_better_than_a_line(spark, data_dir, duck, folder):
     result = frame(patients.progression_boosting_run(spark, data_dir, folder.path))
     rows = sql_frame(duck, "FROM patients WHERE isfinite(COLUMNS(* EXCLUDE record_id)) ORDER BY ALL")
@@ -112,3 +178,12 @@ def test_boosting_predicts_progression_better_than_a_line(spark, data_dir, duck,
     by_fold = [errors_of_line(rows.drop(fold), rows.loc[fold]).abs().mean() for fold in folds]
     assert result.rmse[0] < np.sqrt(np.square(held_out).mean())
     assert result.cv_mae[0] < np.mean(by_fold)
+
+    train, test = split_by_hand(rows, patients.ID, seed=0)
+    known, new = (side[list(patients.FEATURES)].to_numpy() for side in (train, test))
+    classical = boost_by_hand(known, train.progression.to_numpy(), new, 500, 0.1)
+    assert result.rmse[0] < 1.03 * np.sqrt(np.square(classical - test.progression).mean())
+
+    assert len(read_result(folder, "first_rows")) == 5
+    assert len(read_result(folder, "columns")) == len(read_result(folder, "statistics")) + 1 == 12
+    assert read_result(folder, "duplicates").n_duplicates[0] > 0

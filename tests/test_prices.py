@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.models.ensembles import Forest
+from tallycast.models.forest import Forest
 from tallycast.plans import prices, prices_sql
 from tallycast.sources.stored import KeyedTable
 from tallycast.sources.tables import read_table
