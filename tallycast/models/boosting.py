@@ -113,17 +113,7 @@ class BoostedModel:
 
     def staged_losses(self, df: DataFrame, features: Column, label: str) -> list[float]:
         """The mean squared error, or log loss, after each tree; all from one pass over ``df``."""
-
-        def count_and_losses(block: Block) -> np.ndarray:
-            scores, sums = self.start, [len(block.labels)]
-            for tree in self.trees:
-                scores = scores + np.take(tree.leaf_values, _leaves(tree.splits, block.bins))
-                if self.loss == SQUARED:
-                    sums.append(np.square(block.labels - scores).sum())
-                else:
-                    sums.append((np.logaddexp(0, scores) - block.labels * scores).sum())
-            return np.array(sums)
-
+        count_and_losses = partial(_count_and_losses, self.loss, self.start, self.trees)
         sums = Blocks.of(spread(df), features, label, self.thresholds).total(count_and_losses)
         return (sums[1:] / sums[0]).tolist()
 
@@ -216,6 +206,17 @@ def _residuals(loss: str, start: float, unit: float, merged: dict, block: Block)
     return np.rint((block.labels - expected) / unit) * unit, weight
 
 
+def _count_and_losses(loss: str, start: float, trees: Sequence[BoostedTree], block: Block) -> np.ndarray:
+    scores, sums = start, [len(block.labels)]
+    for tree in trees:
+        scores = scores + np.take(tree.leaf_values, _leaves(tree.splits, block.bins))
+        if loss == SQUARED:
+            sums.append(np.square(block.labels - scores).sum())
+        else:
+            sums.append((np.logaddexp(0, scores) - block.labels * scores).sum())
+    return np.array(sums)
+
+
 def _merged(trees: Sequence[BoostedTree]) -> dict[tuple, np.ndarray]:
     """Leaf values by splits, so that trees of the same shape are walked once."""
     merged = {}

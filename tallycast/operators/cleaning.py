@@ -1,6 +1,7 @@
 """From exported invoice rows to the typed invoice table that every invoice job starts from."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,11 +98,17 @@ def cleaning_audit(
 
 
 def _with_timestamp(raw: DataFrame, date_layouts: Sequence[str]) -> DataFrame:
+    trimmed, parsed = _date_expressions(tuple(date_layouts))
+    return raw.withColumn("_date", trimmed).withColumn("invoice_ts", parsed).drop("_date")
+
+
+@cache
+def _date_expressions(date_layouts: tuple[str, ...]) -> tuple[Column, Column]:
+    """Built once, since they take about a thousand calls into the JVM."""
     # Spark would copy a plain expression into any later filter and parse every date twice. It does
     # not push a filter below a generator.
     parsed_once = F.explode(F.array(parse_timestamp(F.col("_date"), date_layouts)))
-    trimmed = raw.withColumn("_date", trim(F.coalesce("inv_date", F.lit(""))))
-    return trimmed.withColumn("invoice_ts", parsed_once).drop("_date")
+    return trim(F.coalesce("inv_date", F.lit(""))), parsed_once
 
 
 def _without_nulls(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tests.support import open_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": 3,
         "spark.default.parallelism": 3,
@@ -21,7 +22,9 @@ def spark():
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    return get_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        return get_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

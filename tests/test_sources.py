@@ -1,5 +1,6 @@
 import csv
 import io
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from tallycast.plans import export_files
 from tallycast.plans.invoice_analytics import read_exports
 from tallycast.plans.ledger_sql import CLEAN_INVOICES
 from tallycast.sources import delimited, exports
+from tallycast.sources.sheets import read_sheet
 from tallycast.sources.stored import BatchTable, KeyedTable
 from tallycast.sources.tables import read_table
 from tallycast.workspace import small_frame
@@ -65,6 +67,16 @@ def test_workbook_cells_are_typed_by_their_format(spark, tmp_path):
     ]
 
 
+def test_no_damage_to_a_file_makes_its_reader_fail():
+    chance = random.Random(0)
+    for name in ["book.XLSX", "quoted 100%.csv"] * 2000:
+        content = bytearray(FILES[name])
+        for _ in range(3):
+            content[chance.randrange(len(content))] = chance.choice([*b'\0",\r', chance.randrange(256)])
+        header, rows = read_sheet(name, bytes(content))
+        assert not list(rows) or header
+
+
 def test_bad_files_are_listed_and_a_rerun_adds_nothing(spark, tmp_path, folder):
     path = drop_files(tmp_path / "drop", FILES)
     export_files.run_file_ingest(spark, path, folder.path)
