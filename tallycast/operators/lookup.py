@@ -1,5 +1,6 @@
 """Many-to-one joins that hold up when the small side is not small, or one key dominates."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,10 +16,11 @@ from tallycast.workspace import materialize, task_count
 BROADCAST_SETTING = "spark.tallycast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# This many of the commonest keys are salted, so no other key holds over one in this many rows.
+# Up to this many of the commonest keys are salted; no other key holds over one in this many rows.
 MAX_HOT_KEYS = 2_000
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_HOT_ROWS = 100
+_PIECES_PER_TASK = 16
 _FIELD_BYTES = 16
 
 
@@ -48,24 +50,26 @@ class Lookup:
         limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.n_bytes <= int(limit):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot_keys = self._hot_keys(rows)
-        if not hot_keys:
-            return rows.join(self.table.hint("merge"), self.keys, how)
-
-        n_salts = task_count(rows.sparkSession)
-        is_hot = F.xxhash64(*self.keys).isin(hot_keys)
+        n_salts = self._n_salts(rows)
         # The salt follows from the row's values, so a retried task sends every row the same way.
-        salt = F.pmod(F.hash(*map(named, rows.columns)), n_salts)
-        all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-        salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        copies = self.table.withColumn("_salt", F.explode(all_salts))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*map(named, rows.columns)), n_salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> list[int]:
-        """Hashes of the keys worth salting. The sample decides only where rows are joined."""
-        sample = rows.select(F.xxhash64(*self.keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-        common = sample.groupBy("key").count().where(F.col("count") >= _MIN_SAMPLED_HOT_ROWS)
-        return [row.key for row in common.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
+    def _n_salts(self, rows: DataFrame) -> Column:
+        """Into how many pieces a key's rows are cut. The sample decides only where rows are joined."""
+        key = F.xxhash64(*self.keys)
+        counts = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+        common = counts.where(F.col("count") >= _MIN_SAMPLED_HOT_ROWS).orderBy(F.desc("count"), "key")
+        hot = dict(common.take(MAX_HOT_KEYS))
+        piece_size = sum(hot.values()) / (_PIECES_PER_TASK * task_count(rows.sparkSession))
+
+        # Rounding to powers of four leaves a few sets of keys, each of which is one hash lookup.
+        keys_by_salts = {}
+        for hashed, count in hot.items():
+            if count > piece_size:
+                keys_by_salts.setdefault(4 ** math.ceil(math.log(count / piece_size, 4)), []).append(hashed)
+        return F.coalesce(*(F.when(key.isin(keys), n) for n, keys in keys_by_salts.items()), F.lit(1))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

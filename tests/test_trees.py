@@ -86,6 +86,12 @@ def test_flower_cross_validation(spark, data_dir):
     assert (~is_right).sum() < errors_of_commonest(result.actual, result.actual) / 2
 
 
+def test_a_tree_is_tuned_for_several_classes(spark, small_dir, folder):
+    result = frame(flowers.flower_tuned_tree_run(spark, small_dir, folder.path))
+    assert set(read_result(folder, "classes").task_type) == {"multiclass"}
+    assert (result.actual != result.predicted).sum() < errors_of_commonest(result.actual, result.actual) / 2
+
+
 @pytest.fixture(scope="module")
 def tuned(spark, data_dir, tmp_path_factory):
     folder = Folder(spark, str(tmp_path_factory.mktemp("quotations")))
