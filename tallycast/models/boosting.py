@@ -33,6 +33,9 @@ SQUARED, LOGISTIC = "squared", "logistic"
 # penalty of 1 (Chen and Guestrin, 2016).
 LEAF_PENALTY = {SQUARED: 0.0, LOGISTIC: 1.0}
 
+# Every task holds the overlap of each pair of a sweep's leaves.
+MAX_LEAVES_PER_SWEEP = 1024
+
 _NO_SPLIT = N_BINS - 1
 _RESIDUAL_BITS = 30
 _TREES_PER_RESCORING = 100
@@ -56,6 +59,12 @@ class Boosting:
     max_depth: int = 3
     trees_per_sweep: int = 20
 
+    def __post_init__(self):
+        if min(self.n_trees, self.max_depth, self.trees_per_sweep) < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError(f"Counts must be at least 1 and the learning rate within (0, 1]: {self}")
+        if self.trees_per_sweep * 2**self.max_depth > MAX_LEAVES_PER_SWEEP:
+            raise ValueError(f"A sweep may have {MAX_LEAVES_PER_SWEEP} leaves; take fewer trees per sweep.")
+
 
 class BoostedTree(NamedTuple):
     splits: list[int]

@@ -125,6 +125,12 @@ def test_within_a_sweep_every_leaf_fits_the_current_residuals_of_all_rows(plante
     assert BoostedModel.fit(planted.repartition(7), "id", features, "y", settings).trees == model.trees
 
 
+@pytest.mark.parametrize("settings", [(0, 0.1), (10, 0.0), (10, 0.1, 0), (10, 0.1, 8)])
+def test_impossible_settings_are_refused(settings):
+    with pytest.raises(ValueError):
+        Boosting(*settings)
+
+
 def test_a_constant_target_gives_no_splits(planted):
     fit = RegressionTable.of(planted.withColumn("y", F.lit(0.1)), "id", "y").fit(Boosting(2, 0.1))
     assert set(frame(fit.predict(fit.test)).predicted) == {0.1}
