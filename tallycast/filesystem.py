@@ -1,5 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
@@ -43,3 +46,21 @@ def create_temporary_folder(context: SparkContext, path: str) -> str:
     files.mkdirs(location)
     files.deleteOnExit(location)
     return files.makeQualified(location).toString()
+
+
+@contextmanager
+def temporary_folder(context: SparkContext, path: str) -> Iterator[str]:
+    """Create a new folder for the length of a block."""
+    folder = create_temporary_folder(context, path)
+    try:
+        yield folder
+    finally:
+        files, location = _locate(context, folder)
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
+
+
+def rename(context: SparkContext, source: str, target: str) -> None:
+    files, location = _locate(context, source)
+    if not files.rename(location, _locate(context, target)[1]):
+        raise OSError(f"Cannot rename {source} to {target}.")

@@ -14,6 +14,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's columns has, in any case."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def strip_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*(name.strip() for name in df.columns))
 

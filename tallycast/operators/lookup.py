@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallycast.functions.numeric import add_up
-from tallycast.operators.columns import named
+from tallycast.operators.columns import named, unused_name
 from tallycast.workspace import materialize, task_count
 
 # Session setting for the largest table, in bytes, that is sent to every executor.
@@ -50,26 +50,36 @@ class Lookup:
         limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.n_bytes <= int(limit):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        n_salts = self._n_salts(rows)
-        # The salt follows from the row's values, so a retried task sends every row the same way.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*map(named, rows.columns)), n_salts))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _n_salts(self, rows: DataFrame) -> Column:
-        """Into how many pieces a key's rows are cut. The sample decides only where rows are joined."""
-        key = F.xxhash64(*self.keys)
-        counts = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-        common = counts.where(F.col("count") >= _MIN_SAMPLED_HOT_ROWS).orderBy(F.desc("count"), "key")
-        hot = dict(common.take(MAX_HOT_KEYS))
-        piece_size = sum(hot.values()) / (_PIECES_PER_TASK * task_count(rows.sparkSession))
-
-        # Rounding to powers of four leaves a few sets of keys, each of which is one hash lookup.
-        keys_by_salts = {}
-        for hashed, count in hot.items():
-            if count > piece_size:
-                keys_by_salts.setdefault(4 ** math.ceil(math.log(count / piece_size, 4)), []).append(hashed)
-        return F.coalesce(*(F.when(key.isin(keys), n) for n, keys in keys_by_salts.items()), F.lit(1))
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffled left or inner join to a table with one row per key, spreading hot keys over many tasks.
+
+    ``rows`` is read twice, so it should be stored or cheap to compute.
+    """
+    salt = unused_name(rows, "salt")
+    n_salts = _n_salts(rows, keys)
+    # The salt follows from the row's values, so a retried task sends every row the same way.
+    salted = rows.withColumn(salt, F.pmod(F.hash(*map(named, rows.columns)), n_salts))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def _n_salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a key's rows are cut. The sample decides only where rows are joined."""
+    key = F.xxhash64(*keys)
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key.alias("key")).count()
+    common = counts.where(F.col("count") >= _MIN_SAMPLED_HOT_ROWS).orderBy(F.desc("count"), "key")
+    hot = dict(common.take(MAX_HOT_KEYS))
+    piece_size = sum(hot.values()) / (_PIECES_PER_TASK * task_count(rows.sparkSession))
+
+    # Rounding to powers of four leaves a few sets of keys, each of which is one hash lookup.
+    keys_by_salts = {}
+    for hashed, count in hot.items():
+        if count > piece_size:
+            keys_by_salts.setdefault(4 ** math.ceil(math.log(count / piece_size, 4)), []).append(hashed)
+    return F.coalesce(*(F.when(key.isin(hashes), n) for n, hashes in keys_by_salts.items()), F.lit(1))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

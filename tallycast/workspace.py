@@ -9,6 +9,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from uuid import uuid4
 
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallycast.filesystem import create_temporary_folder
+from tallycast.filesystem import create_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors see. Only a local session may go without one."""
@@ -43,17 +46,33 @@ def _run_folder(context: SparkContext, parent: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage, which lasts until the application ends."""
-    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """An unused path in shared storage. It lasts until its scratch scope or the application ends."""
+    parent = _scope_folder.get() or _run_folder(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **parquet_options) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it, cutting the lineage."""
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.options(**parquet_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Remove the scratch tables that a block writes when the block ends.
+
+    Yields ``keep``, which is ``materialize`` for a result that must outlast the block.
+    """
+    outside = copy_context()
+    with temporary_folder(spark.sparkContext, scratch_folder(spark, "scope")) as folder:
+        entered = _scope_folder.set(folder)
+        try:
+            yield lambda df, **options: outside.copy().run(materialize, df, **options)
+        finally:
+            _scope_folder.reset(entered)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for one step. Its lineage stays, so lost parts are recomputed."""
@@ -91,5 +110,5 @@ def concurrently[T](
     """Submit independent Spark jobs side by side and return their results in order."""
     shared_folder(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
