@@ -1,85 +1,55 @@
-"""Gradient boosting (Friedman, 2001) in few passes over the rows.
+"""Gradient boosting (Friedman, 2001), fitted and scored by MLlib.
 
-Classical boosting takes a pass per level of every tree: 1,500 Spark jobs for 500 trees of depth 3.
-Here one sweep of passes grows several candidate trees at once, each from another root split, and
-counts how their leaves overlap. The overlaps tell how adding one tree changes the residuals in the
-leaves of all others. So several trees in a row can be chosen from the candidates, and their leaves
-fitted to the current residuals of all rows, before the rows are read again.
-
-A tree is a complete heap of splits, level by level. A split is ``feature * N_BINS + bin``, and rows
-in higher bins go right.
+Every tree is grown greedily on the current residuals of all training rows. MLlib starts from its first
+tree at full weight rather than from the mean, so the loss falls sooner in the first rounds than when
+every tree is shrunk. The learning rate applies to all later trees.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.scoring import sigmoid
-from tallycast.models.blocks import N_BINS, Block, Blocks, bin_thresholds, bins_of
+from tallycast.models.training import THRESHOLD_BINS, saved_nodes, training_rows
 from tallycast.operators.splits import SEED
 from tallycast.sources.folders import Folder
-from tallycast.workspace import spread
+from tallycast.workspace import cached
 
 SQUARED, LOGISTIC = "squared", "logistic"
 
-# What is added to a leaf's weight. The logistic loss takes Newton steps from even odds with a leaf
-# penalty of 1 (Chen and Guestrin, 2016).
-LEAF_PENALTY = {SQUARED: 0.0, LOGISTIC: 1.0}
-
-# Every task holds the overlap of each pair of a sweep's leaves.
-MAX_LEAVES_PER_SWEEP = 1024
-
-_NO_SPLIT = N_BINS - 1
-_RESIDUAL_BITS = 30
-_TREES_PER_RESCORING = 100
-_LEAST_ROWS_PER_TASK = 5_000
-_TREE_SCHEMA = "splits array<int>, leaf_values array<double>, gains array<double>"
-
-# Gives the residuals of a block's rows and their weights.
-Residuals = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+# MLlib fits later trees to the gradient of the squared error, which is twice the residual.
+_GRADIENT_PER_RESIDUAL = 2
+_SCORE_COLUMNS = {"predictionCol": "_prediction", "probabilityCol": "_chances", "rawPredictionCol": "_margins"}
+_NODE_SCHEMA = "treeID int, nodeData struct<gain: double, rawCount: bigint, split: struct<featureIndex: int>>"
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How many trees are added, what share of each correction is taken, and how deep they are.
 
-    With one tree per sweep this is classical boosting. With more, the loss falls a little later and
-    ends about as low.
+    Thresholds are chosen among ``n_bins`` quantiles of each feature.
     """
 
     n_trees: int
     learning_rate: float
     max_depth: int = 3
-    trees_per_sweep: int = 20
+    n_bins: int = THRESHOLD_BINS
 
     def __post_init__(self):
-        if min(self.n_trees, self.max_depth, self.trees_per_sweep) < 1 or not 0 < self.learning_rate <= 1:
-            raise ValueError(f"Counts must be at least 1 and the learning rate within (0, 1]: {self}")
-        if self.trees_per_sweep * 2**self.max_depth > MAX_LEAVES_PER_SWEEP:
-            raise ValueError(f"A sweep may have {MAX_LEAVES_PER_SWEEP} leaves; take fewer trees per sweep.")
-
-
-class BoostedTree(NamedTuple):
-    splits: list[int]
-    leaf_values: list[float]
-    gains: list[float]
+        if min(self.n_trees, self.max_depth, self.n_bins - 1) < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError(f"Boosting needs a tree, a level, two bins and a rate within (0, 1]: {self}")
 
 
 @dataclass(frozen=True)
 class BoostedModel:
     """Predicts a number under the squared loss, or the chance of a 1 under the logistic loss."""
 
-    loss: str
-    start: float
-    thresholds: np.ndarray
-    trees: list[BoostedTree]
+    fitted: GBTRegressionModel | GBTClassificationModel
 
     @classmethod
     def fit(
@@ -91,163 +61,47 @@ class BoostedModel:
         boosting: Boosting,
         loss: str = SQUARED,
     ) -> "BoostedModel":
-        n_rows, low, high, mean = df.agg(F.count("*"), F.min(label), F.max(label), F.avg(label)).first()
-        if n_rows == 0:
-            raise ValueError("There are no training rows.")
-        # Multiples of one power of two add up exactly, so no partitioning or retry changes the fit.
-        unit = 2.0 ** (math.frexp(high - low)[1] - _RESIDUAL_BITS)
-        start = low + round((mean - low) / unit) * unit if loss == SQUARED else 0.0
-        thresholds = bin_thresholds(df, id_column, features, n_rows)
-        blocks = Blocks.of(spread(df, max(2, n_rows // _LEAST_ROWS_PER_TASK)), features, label, thresholds)
-
-        trees, n_in_blocks, generator = [], 0, np.random.default_rng(SEED)
-        while len(trees) < boosting.n_trees:
-            if len(trees) - n_in_blocks >= _TREES_PER_RESCORING:
-                blocks = blocks.rescored(partial(_scores, _merged(trees[n_in_blocks:])))
-                n_in_blocks = len(trees)
-            residuals = partial(_residuals, loss, start, unit, _merged(trees[n_in_blocks:]))
-            candidates = _grow_candidates(blocks, residuals, boosting, LEAF_PENALTY[loss], generator)
-            trees += _choose_trees(blocks, residuals, boosting, LEAF_PENALTY[loss], candidates)
-        return cls(loss, start, thresholds, trees[: boosting.n_trees])
-
-    def predict(self, features: Column) -> Column:
-        thresholds, merged = self.thresholds, _merged(self.trees)
-
-        @F.arrow_udf("double")
-        def sum_of_trees(arrays: pa.Array) -> pa.Array:
-            return pa.array(_sum_of_trees(merged, bins_of(arrays, thresholds)))
-
-        score = self.start + sum_of_trees(features)
-        return score if self.loss == SQUARED else sigmoid(score)
+        estimator = (GBTRegressor if loss == SQUARED else GBTClassifier)(
+            lossType=loss,
+            maxIter=boosting.n_trees,
+            stepSize=boosting.learning_rate / (_GRADIENT_PER_RESIDUAL if loss == SQUARED else 1),
+            maxDepth=boosting.max_depth,
+            maxBins=boosting.n_bins,
+            seed=SEED,
+        )
+        with cached(training_rows(df, [id_column], features, label=F.col(label).cast("double"))) as rows:
+            return cls(estimator.fit(rows))
+
+    def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
+        """Add the model's value for the array ``features``."""
+        model = self.fitted
+        names = {model.getParam(key): name for key, name in _SCORE_COLUMNS.items() if model.hasParam(key)}
+        scored = model.transform(df.withColumn("features", array_to_vector(features)), names)
+        is_classifier = isinstance(model, GBTClassificationModel)
+        value = vector_to_array(F.col("_chances"))[1] if is_classifier else F.col("_prediction")
+        return scored.withColumn(output, value).drop("features", *names.values())
 
     def staged_losses(self, df: DataFrame, features: Column, label: str) -> list[float]:
-        """The mean squared error, or log loss, after each tree; all from one pass over ``df``."""
-        count_and_losses = partial(_count_and_losses, self.loss, self.start, self.trees)
-        sums = Blocks.of(spread(df), features, label, self.thresholds).total(count_and_losses)
-        return (sums[1:] / sums[0]).tolist()
-
-    def importances(self, feature_names: Sequence[str]) -> dict[str, float]:
-        """Each feature's share of the loss that the model's splits removed; all 0 without splits."""
-        splits, _, gains = map(np.ravel, zip(*self.trees))
-        per_feature = np.bincount(splits // N_BINS, gains, len(feature_names))
-        return dict(zip(feature_names, (per_feature / (per_feature.sum() or 1)).tolist()))
+        """A regression's mean squared error after each tree, all from one pass over ``df``."""
+        rows = df.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
+        return list(self.fitted.evaluateEachIteration(rows, SQUARED))
+
+    def importances(self, spark: SparkSession, feature_names: Sequence[str]) -> dict[str, float]:
+        """Each feature's share of the squared error that a regression's splits removed; all 0 without any.
+
+        Taking the share r of a tree's correction removes r (2 - r) of what the whole tree would.
+        """
+        rate = self.fitted.getStepSize() * _GRADIENT_PER_RESIDUAL
+        effect = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (2 - rate) / _GRADIENT_PER_RESIDUAL**2)
+        nodes = saved_nodes(spark, self.fitted, _NODE_SCHEMA).select("treeID", "nodeData.*")
+        splits = nodes.where(F.col("gain") > 0).groupBy("split.featureIndex")
+        removed = dict(splits.agg(F.sum(effect * F.col("gain") * F.col("rawCount"))).collect())
+        total = sum(removed.values()) or 1.0
+        return {name: removed.get(number, 0.0) / total for number, name in enumerate(feature_names)}
 
     def save(self, folder: Folder) -> None:
-        base = (self.loss, self.start, self.thresholds.tolist())
-        folder.write_rows("base", [base], "loss string, start double, thresholds array<array<double>>")
-        folder.write_rows("trees", self.trees, _TREE_SCHEMA)
+        folder.write_model("trees", PipelineModel([self.fitted]))
 
     @classmethod
     def load(cls, folder: Folder) -> "BoostedModel":
-        (base,) = folder.read_rows("base")
-        trees = [BoostedTree(*tree) for tree in folder.read_rows("trees")]
-        return cls(base.loss, base.start, np.array(base.thresholds), trees)
-
-
-def _grow_candidates(
-    blocks: Blocks, residuals: Residuals, boosting: Boosting, penalty: float, generator: np.random.Generator
-) -> list[list[int]]:
-    """The splits of the best greedy tree, and of others below randomly drawn roots. A pass per level."""
-
-    def gains_below(tops: list[list[int]]) -> np.ndarray:
-        n_nodes = len(tops[0]) + 1
-        sums = blocks.total(partial(_histograms, residuals, tops)).reshape(len(tops), -1, 2, n_nodes, N_BINS)
-        left = sums.transpose(2, 0, 3, 1, 4).cumsum(axis=-1)
-        return _gain(left, left[..., -1:] - left, penalty).reshape(len(tops), n_nodes, -1)
-
-    root_gains = gains_below([[]]).ravel()
-    # Every root is drawn with a chance that grows with its gain, and the best one always.
-    urgency = np.sqrt(root_gains) / generator.exponential(size=len(root_gains))
-    urgency[root_gains.argmax()] = np.inf
-    roots = np.argsort(-urgency, kind="stable")[: boosting.trees_per_sweep].tolist()
-    tops = [[root] for root in roots if root_gains[root] > 0] or [[_NO_SPLIT]]
-    for _ in range(1, boosting.max_depth):
-        gains = gains_below(tops)
-        tops = np.hstack([tops, np.where(gains.max(axis=-1) > 0, gains.argmax(axis=-1), _NO_SPLIT)]).tolist()
-    return tops
-
-
-def _choose_trees(
-    blocks: Blocks, residuals: Residuals, boosting: Boosting, penalty: float, candidates: list[list[int]]
-) -> Iterator[BoostedTree]:
-    """From one pass, a sweep's trees: each time the candidate that best fits what is left."""
-    n_leaves = 2**boosting.max_depth
-    sums = blocks.total(partial(_leaf_sums, residuals, candidates)).reshape(-1, len(candidates), n_leaves)
-    left_over, weights, overlaps = sums[0], sums[1], sums[2:].reshape(2 * sums[0].shape)
-    for _ in range(boosting.trees_per_sweep):
-        steps = left_over / np.maximum(weights + penalty, 1)
-        best = (steps * left_over).sum(axis=1).argmax()
-        values, own = boosting.learning_rate * steps[best], np.array([left_over[best], weights[best]])
-        halves = np.hstack([own.reshape(2, 2**at, 2, -1).sum(axis=-1) for at in range(boosting.max_depth)])
-        gains = _gain(halves[..., 0], halves[..., 1], penalty)
-        yield BoostedTree(candidates[best], values.tolist(), gains.tolist())
-        left_over = left_over - np.tensordot(values, overlaps[best], 1)
-
-
-def _gain(left: np.ndarray, right: np.ndarray, penalty: float) -> np.ndarray:
-    """The loss saved by parting two sides, each given as its residual sum and its weight."""
-    saved = [np.square(side[0]) / np.maximum(side[1] + penalty, 1) for side in (left, right, left + right)]
-    return np.maximum(saved[0] + saved[1] - saved[2], 0) * (np.minimum(left[1], right[1]) >= 1)
-
-
-def _histograms(residuals: Residuals, tops: list[list[int]], block: Block) -> np.ndarray:
-    """Residuals and weights summed per candidate, feature, lowest node and bin."""
-    both, sums = residuals(block), []
-    for splits in tops:
-        for cells in _leaves(splits, block.bins).astype(np.intp) * N_BINS + block.bins:
-            sums += [np.bincount(cells, values, (len(splits) + 1) * N_BINS) for values in both]
-    return np.array(sums)
-
-
-def _leaf_sums(residuals: Residuals, candidates: list[list[int]], block: Block) -> np.ndarray:
-    """For every candidate's leaves: residual sums, weights, and the weight shared with each other leaf."""
-    residual, weight = residuals(block)
-    leaf_numbers = np.arange(len(candidates[0]) + 1, dtype=np.uint16)[:, None]
-    holds = np.vstack([_leaves(splits, block.bins) == leaf_numbers for splits in candidates], dtype=float)
-    weighted = holds if (weight == 1).all() else holds * weight
-    return np.vstack([holds @ residual, holds @ weight, weighted @ holds.T])
-
-
-def _residuals(loss: str, start: float, unit: float, merged: dict, block: Block) -> tuple[np.ndarray, ...]:
-    scores = start + _scores(merged, block)
-    expected = scores if loss == SQUARED else (1 + np.tanh(scores / 2)) / 2
-    weight = np.ones(len(scores)) if loss == SQUARED else np.rint(expected * (1 - expected) / unit) * unit
-    return np.rint((block.labels - expected) / unit) * unit, weight
-
-
-def _count_and_losses(loss: str, start: float, trees: Sequence[BoostedTree], block: Block) -> np.ndarray:
-    scores, sums = start, [len(block.labels)]
-    for tree in trees:
-        scores = scores + np.take(tree.leaf_values, _leaves(tree.splits, block.bins))
-        if loss == SQUARED:
-            sums.append(np.square(block.labels - scores).sum())
-        else:
-            sums.append((np.logaddexp(0, scores) - block.labels * scores).sum())
-    return np.array(sums)
-
-
-def _merged(trees: Sequence[BoostedTree]) -> dict[tuple, np.ndarray]:
-    """Leaf values by splits, so that trees of the same shape are walked once."""
-    merged = {}
-    for splits, leaf_values, _ in trees:
-        merged[tuple(splits)] = merged.get(tuple(splits), 0) + np.array(leaf_values)
-    return merged
-
-
-def _scores(merged: dict, block: Block) -> np.ndarray:
-    return block.scores + _sum_of_trees(merged, block.bins)
-
-
-def _sum_of_trees(merged: dict, bins: np.ndarray) -> np.ndarray:
-    return sum(leaf_values.take(_leaves(splits, bins)) for splits, leaf_values in merged.items())
-
-
-def _leaves(splits: Sequence[int], bins: np.ndarray) -> np.ndarray:
-    """The place, in the level below the last splits, that each row reaches."""
-    place = np.zeros(bins.shape[1], np.min_scalar_type(len(splits)))
-    for level in range(len(splits).bit_length()):
-        goes_right = np.zeros(len(place), bool)
-        for at, split in enumerate(splits[2**level - 1 : 2 ** (level + 1) - 1]):
-            goes_right |= (place == at) & (bins[split // N_BINS] > split % N_BINS)
-        place = 2 * place + goes_right
-    return place
+        return cls(*PipelineModel.load(folder.path_of("trees")).stages)

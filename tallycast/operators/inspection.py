@@ -34,9 +34,9 @@ def permutation_importance(
     """How far R squared falls when one feature is shuffled across all rows, per feature and repeat.
 
     The rows hold a unique ``id``, the array ``inputs`` and ``actual``; ``predict`` adds ``predicted``.
-    They are numbered once in a random order. Each shuffle then sends the value at position i to
-    (a * i + b) mod n for a random a and b of its own, so all shuffles together take one exchange of
-    single values instead of a sort each.
+    They are numbered once in a random order. Each repeat then makes the row at position i the donor for
+    position (a * i + b) mod n, with a random a and b of its own. A donor's inputs travel once per repeat,
+    and the variants that take one feature each from it are formed after the join.
     """
     scored = predict(rows).select("id", "inputs", "actual", F.col("predicted").alias("base"))
     scored = with_position(scored, [digest("id", seed)], "position")
@@ -45,23 +45,21 @@ def permutation_importance(
         raise ValueError("There are no rows to shuffle.")
 
     n_features = len(feature_names)
-    strides, offsets = _affine_permutations(n_rows, n_features * n_repeats, seed)
-    shuffle_no = F.explode(F.sequence(F.lit(0), F.lit(len(strides) - 1)))
-    feature_no = F.col("shuffle_no") % n_features
-    target = F.col("position") * F.get(F.lit(strides), "shuffle_no")
-    target = (target + F.get(F.lit(offsets), "shuffle_no")) % n_rows
-    moved = spread(scored).withColumn("shuffle_no", shuffle_no)
-    moved = moved.select("shuffle_no", target.alias("position"), F.get("inputs", feature_no).alias("moved"))
+    strides, offsets = _affine_permutations(n_rows, n_repeats, seed)
+    target = F.col("position") * F.get(F.lit(strides), "repeat") + F.get(F.lit(offsets), "repeat")
+    donors = spread(scored).withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1))))
+    donors = donors.select("repeat", (target % n_rows).alias("position"), F.col("inputs").alias("donor"))
 
-    shuffled = moved.repartition(task_count(rows.sparkSession), "position")
-    shuffled = shuffled.join(scored.hint("merge"), "position")
+    pairs = donors.repartition(task_count(rows.sparkSession), "position").join(scored.hint("merge"), "position")
+    shuffled = pairs.select("*", F.posexplode("donor").alias("feature_no", "moved"))
+    feature_no = F.col("feature_no")
     before, after = F.slice("inputs", 1, feature_no), F.slice("inputs", feature_no + 2, n_features)
     shuffled = shuffled.withColumn("inputs", F.concat(before, F.array("moved"), after))
     drop = metrics.r2(predicted="base") - metrics.r2()
-    drops = predict(shuffled).groupBy("shuffle_no").agg(drop.alias("r2_drop"))
+    drops = predict(shuffled).groupBy("feature_no", "repeat").agg(drop.alias("r2_drop"))
     drops = drops.select(
         F.get(F.lit(list(feature_names)), feature_no).alias("feature"),
-        (F.floor(F.col("shuffle_no") / n_features) + 1).cast("int").alias("repeat_no"),
+        (F.col("repeat") + 1).alias("repeat_no"),
         F.lit(base_r2).alias("base_r2"),
         "r2_drop",
     )

@@ -15,15 +15,15 @@ from tallycast.sources.tables import read_table
 from tallycast.workspace import materialize
 
 STAFF_SCHEMA = (
-    "employee_id bigint, age bigint, department string, salary bigint, "
-    "years_at_company bigint, job_satisfaction bigint, attrition string"
+    "employee_id bigint, age double, department string, salary double, "
+    "years_at_company double, job_satisfaction double, attrition string"
 )
 ATTRITION_CODES = {"No": 0, "Yes": 1}
 
 # The staff number is among the features: it tells roughly when someone was hired.
 ID = "employee_id"
 FEATURES = (ID, "age", "department_code", "salary", "years_at_company", "job_satisfaction")
-BOOSTING = Boosting(n_trees=100, learning_rate=0.1, max_depth=3, trees_per_sweep=10)
+BOOSTING = Boosting(n_trees=100, learning_rate=0.1, max_depth=3)
 
 
 def encode_staff(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +52,7 @@ def run_attrition_model(
     model = BoostedModel.fit(train, ID, feature_array(FEATURES), "attrition_code", boosting, LOGISTIC)
     model.save(folder / "model")
 
-    test = test.withColumn("probability", model.predict(feature_array(FEATURES))).select(
+    test = model.predict(test, feature_array(FEATURES), "probability").select(
         ID,
         F.col("attrition_code").alias("actual"),
         "probability",

@@ -59,8 +59,8 @@ class RegressionTable:
         """Predict each of five consecutive folds from the others, with the errors per fold."""
 
         def fit_and_predict(train: DataFrame, held: DataFrame) -> DataFrame:
-            predicted = _fit_on(train, boosting).predict(F.col("inputs"))
-            return held.select("id", "fold", "actual", predicted.alias("predicted"))
+            scored = _fit_on(train, boosting).predict(held, F.col("inputs"))
+            return scored.select("id", "fold", "actual", "predicted")
 
         folded = splits.with_folds(self.rows, ["id"], N_FOLDS)
         scored = metrics.with_fold_scores(splits.cross_predict(folded, fit_and_predict), metrics.mae())
@@ -81,14 +81,17 @@ class BoostedFit:
     model: BoostedModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("predicted", self.model.predict(F.col("inputs")))
+        return self.model.predict(rows, F.col("inputs"))
 
     def split_sizes(self) -> DataFrame:
         return self.train.union(self.test).groupBy("is_test").agg(F.count("*").alias("n_rows"))
 
     def feature_importance(self) -> DataFrame:
         """Features ranked by the error their splits removed, beside their plain correlation."""
-        shares = self.model.importances(self.feature_names)
+        shares = self.model.importances(self.train.sparkSession, self.feature_names)
+        # Whatever splits a constant target has come from rounding errors.
+        if self.train.agg(is_constant("actual")).first()[0]:
+            shares = dict.fromkeys(shares, 0.0)
         spread = F.stddev_pop("value") * F.stddev_pop("actual")
         correlation = F.abs(F.try_divide(F.covar_pop("value", "actual"), spread))
         correlation = F.when(is_constant("value") | is_constant("actual"), 0.0).otherwise(correlation)

@@ -2,12 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.models import blocks, boosting
 from tallycast.models.boosting import LOGISTIC, SQUARED, BoostedModel, Boosting
 from tallycast.models.training import feature_array
 from tallycast.plans import employees, patients
 from tallycast.plans.employees_sql import EMPLOYEE_ENCODED_FEATURES
-from tallycast.plans.regression import RegressionTable
+from tallycast.plans.regression import MAIN_BOOSTING, RegressionTable
 from tallycast.workspace import small_frame
 from tests.support import frame, least_squares, read_result, split_by_hand, sql_frame, with_ones
 
@@ -48,35 +47,40 @@ def assert_consistent_run(result, folder, rows, id_column: str, target: str, n_t
     assert (by_shuffles[strongest] <= 3).all()
 
 
-def boost_by_hand(points, labels, new_points, n_trees: int, rate: float, loss: str = SQUARED) -> np.ndarray:
-    """Classical boosting of depth-3 trees that try every threshold. Returns the new points' scores."""
-    penalty, everything = boosting.LEAF_PENALTY[loss], np.vstack([points, new_points])
+def boost_by_hand(points, labels, new_points, n_trees: int, rate: float, loss: str = SQUARED) -> tuple:
+    """Boosting of depth-3 trees that try every threshold, the first at full weight.
+
+    Returns the new points' scores after each tree, and each feature's share of the error removed.
+    """
+    everything, n_known = np.vstack([points, new_points]), len(points)
     ranks = [np.unique(column, return_inverse=True)[1] for column in everything.T]
-    scores = np.full(len(everything), labels.mean() if loss == SQUARED else 0.0)
+    scores, stages, removed = np.zeros(len(everything)), [], np.zeros(len(ranks))
 
     def add_tree(rows: np.ndarray, depth: int) -> None:
-        own = rows[rows < len(points)]
-        total, whole = residual[own].sum(), weight[own].sum()
-        best, goes_left = total**2 / (whole + penalty) + 1e-9, None
-        for rank in ranks if depth else []:
-            part, share = (np.bincount(rank[own], values[own]).cumsum() for values in (residual, weight))
-            cuts = np.flatnonzero((share >= 1) & (whole - share >= 1))
-            part, share = part[cuts], share[cuts]
-            merit = part**2 / (share + penalty) + (total - part) ** 2 / (whole - share + penalty)
-            if merit.max(initial=0) > best:
-                best, goes_left = merit.max() + 1e-9, rank[rows] <= cuts[merit.argmax()]
-        if goes_left is None:
-            scores[rows] += rate * total / (whole + penalty)
+        own = rows[rows < n_known]
+        total, best, split = target[own].sum(), 1e-9, None
+        for feature, rank in enumerate(ranks if depth else []):
+            part, size = np.bincount(rank[own], target[own]).cumsum(), np.bincount(rank[own]).cumsum()
+            cuts = np.flatnonzero((size > 0) & (size < len(own)))
+            part, size = part[cuts], size[cuts]
+            gain = part**2 / size + (total - part) ** 2 / (len(own) - size) - total**2 / len(own)
+            if gain.max(initial=0) > best + 1e-9:
+                best, split = gain.max(), (feature, rank[rows] <= cuts[gain.argmax()])
+        if split is None:
+            scores[rows] += weight * total / len(own)
         else:
-            add_tree(rows[goes_left], depth - 1)
-            add_tree(rows[~goes_left], depth - 1)
+            removed[split[0]] += weight * (2 - weight) * best
+            add_tree(rows[split[1]], depth - 1)
+            add_tree(rows[~split[1]], depth - 1)
 
+    signs = 2 * labels - 1
+    target, weight = (labels if loss == SQUARED else signs), 1.0
     for _ in range(n_trees):
-        expected = scores[: len(points)] if loss == SQUARED else 1 / (1 + np.exp(-scores[: len(points)]))
-        residual = labels - expected
-        weight = np.ones(len(points)) if loss == SQUARED else expected * (1 - expected)
         add_tree(np.arange(len(everything)), depth=3)
-    return scores[len(points) :]
+        stages.append(scores[n_known:].copy())
+        known, weight = scores[:n_known], rate
+        target = labels - known if loss == SQUARED else 4 * signs / (1 + np.exp(2 * signs * known))
+    return np.array(stages), removed / removed.sum()
 
 
 @pytest.fixture(scope="module")
@@ -91,41 +95,19 @@ def planted(spark):
 
 
 @pytest.mark.parametrize(("label", "loss"), [("y", SQUARED), ("won", LOGISTIC)])
-def test_one_tree_per_sweep_is_classical_boosting(planted, label, loss):
+def test_every_tree_is_grown_greedily_on_the_current_residuals(spark, planted, label, loss):
     features, rows = feature_array(PLANTED_FEATURES), frame(planted)
-    model = BoostedModel.fit(planted, "id", features, label, Boosting(4, 0.3, trees_per_sweep=1), loss)
+    model = BoostedModel.fit(planted.repartition(7), "id", features, label, Boosting(12, 0.3), loss)
     points, labels = rows[PLANTED_FEATURES].to_numpy(), rows[label].to_numpy()
-    scores = boost_by_hand(points, labels, points, 4, 0.3, loss)
-    expected = scores if loss == SQUARED else 1 / (1 + np.exp(-scores))
-    losses = np.square(labels - expected) if loss == SQUARED else -np.log(np.abs(1 - labels - expected))
-
-    np.testing.assert_allclose(frame(planted.withColumn("p", model.predict(features))).p, expected, rtol=1e-6)
-    assert model.staged_losses(planted, features, label)[-1] == pytest.approx(losses.mean())
-
-
-def test_within_a_sweep_every_leaf_fits_the_current_residuals_of_all_rows(planted, monkeypatch):
-    features, rows, settings = feature_array(PLANTED_FEATURES), frame(planted), Boosting(30, 0.2)
-    model = BoostedModel.fit(planted, "id", features, "y", settings)
-    ends = np.column_stack([model.thresholds, np.full(3, np.inf)]).ravel()
-    points, residual = rows[PLANTED_FEATURES].to_numpy(), rows.y - rows.y.mean()
-    assert len(model.trees) == 30
-    for tree in model.trees:
-        node = np.zeros(len(rows), int)
-        for _ in range(3):
-            split = np.take(tree.splits, node)
-            node = 2 * node + 1 + (points[rows.index, split // blocks.N_BINS] > ends[split])
-        step = np.take(tree.leaf_values, node - 7)
-        np.testing.assert_allclose(step, 0.2 * residual.groupby(node).transform("mean"), atol=1e-6)
-        residual -= step
-
-    shares = {"step": 25 / 33.25, "slope": 8.25 / 33.25, "noise": 0}
-    assert model.importances(PLANTED_FEATURES) == pytest.approx(shares, abs=0.03)
-
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    assert BoostedModel.fit(planted.repartition(7), "id", features, "y", settings).trees == model.trees
+    stages, shares = boost_by_hand(points, labels, points, 12, 0.3, loss)
+    expected = stages[-1] if loss == SQUARED else 1 / (1 + np.exp(-2 * stages[-1]))
+    np.testing.assert_allclose(frame(model.predict(planted, features)).predicted, expected, rtol=1e-6)
+    if loss == SQUARED:
+        assert model.staged_losses(planted, features, label) == pytest.approx(np.square(labels - stages).mean(1))
+        assert list(model.importances(spark, PLANTED_FEATURES).values()) == pytest.approx(shares)
 
 
-@pytest.mark.parametrize("settings", [(0, 0.1), (10, 0.0), (10, 0.1, 0), (10, 0.1, 8)])
+@pytest.mark.parametrize("settings", [(0, 0.1), (10, 0.0), (10, 0.1, 0), (10, 0.1, 3, 1)])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Boosting(*settings)
@@ -133,7 +115,7 @@ def test_impossible_settings_are_refused(settings):
 
 def test_a_constant_target_gives_no_splits(planted):
     fit = RegressionTable.of(planted.withColumn("y", F.lit(0.1)), "id", "y").fit(Boosting(2, 0.1))
-    assert set(frame(fit.predict(fit.test)).predicted) == {0.1}
+    np.testing.assert_allclose(frame(fit.predict(fit.test)).predicted, 0.1, rtol=1e-12)
     ranked = frame(fit.feature_importance())
     assert ranked.place.tolist() == [1, 2, 3, 4]
     assert set(ranked.importance) == set(ranked.abs_correlation) == {0}
@@ -165,8 +147,8 @@ def test_attrition_probabilities_beat_the_share_of_leavers(spark, data_dir, duck
     assert read_result(folder, "confusion_matrix").n_rows.agg(["size", "sum"]).tolist() == [4, len(test)]
 
     staff = employees.employee_encoded_features(spark, data_dir)
-    again = BoostedModel.load(folder / "model").predict(feature_array(employees.FEATURES))
-    by_employee = frame(staff.withColumn("predicted", again)).set_index("employee_id").predicted
+    again = BoostedModel.load(folder / "model").predict(staff, feature_array(employees.FEATURES))
+    by_employee = frame(again).set_index("employee_id").predicted
     assert by_employee[result.employee_id].tolist() == result.probability.tolist()
 
 
@@ -187,8 +169,14 @@ def test_boosting_predicts_progression_better_than_a_line(spark, data_dir, duck,
 
     train, test = split_by_hand(rows, patients.ID, seed=0)
     known, new = (side[list(patients.FEATURES)].to_numpy() for side in (train, test))
-    classical = boost_by_hand(known, train.progression.to_numpy(), new, 500, 0.1)
-    assert result.rmse[0] < 1.03 * np.sqrt(np.square(classical - test.progression).mean())
+    assert MAIN_BOOSTING == Boosting(n_trees=500, learning_rate=0.1, max_depth=3)
+    stages, shares = boost_by_hand(known, train.progression.to_numpy(), new, 500, 0.1)
+    by_hand = np.square(stages - test.progression.to_numpy()).mean(axis=1)
+    losses = read_result(folder, "staged_loss").set_index("round_no").test_loss
+    for n_trees in (20, 50, 100, 500):
+        assert losses[n_trees] == pytest.approx(by_hand[n_trees - 1], rel=0.04)
+    importance = read_result(folder, "feature_importance").set_index("feature").importance
+    np.testing.assert_allclose(importance[list(patients.FEATURES)], shares, atol=0.015)
 
     assert len(read_result(folder, "first_rows")) == 5
     assert len(read_result(folder, "columns")) == len(read_result(folder, "statistics")) + 1 == 12
