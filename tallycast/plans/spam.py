@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallycast.models.bayes import NaiveBayes
 from tallycast.operators import metrics, terms
 from tallycast.operators.splits import Holdout
-from tallycast.sources.delimited import read_tsv, with_row_id
+from tallycast.sources.delimited import read_tsv
 from tallycast.sources.folders import Folder
 from tallycast.sources.tables import MESSAGES_SCHEMA, read_table
 from tallycast.workspace import materialize, spread
@@ -35,14 +35,16 @@ def run_spam_filter(
     input_path: str,
     output_dir: str | None = None,
     schema: str = MESSAGES_SCHEMA,
+    quoted: bool = True,
 ) -> DataFrame:
     """Train a filter from headerless tab-separated files and report how it does on held-out rows.
 
     ``schema`` names the files' columns; without a ``message_id``, rows are numbered in file order.
+    Turn ``quoted`` off for raw files in which every line is a message and quotes mean nothing.
     Writes ``model``, which holds the vocabulary, ``confusion_matrix`` and ``report``.
     """
     folder = Folder.at(spark, output_dir)
-    messages = materialize(labelled(with_row_id(read_tsv(spark, input_path, schema), "message_id")))
+    messages = materialize(labelled(read_tsv(spark, input_path, schema, quoted, row_id="message_id")))
     model, is_test = train_filter(messages)
     model.save(folder / "model")
 

@@ -1,42 +1,62 @@
 """Comma- and tab-separated text in the quoting that spreadsheets use.
 
-Spark's defaults escape quotes with a backslash, trim cells on writing and end a row at any line
-break. With the options here any text survives a round trip.
+Spark's defaults escape quotes with a backslash and trim cells on writing, and its reader either ends a
+row at any line break or gives a whole file to one task. Here any text survives a round trip, and files
+of every size are read in parallel by the same rules.
 """
 
+import csv
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from tallycast.operators.columns import require_columns
+from tallycast.operators.columns import named, require_columns
 from tallycast.operators.ordering import with_position
+from tallycast.sources.records import read_records
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # With a Unicode noncharacter as the null marker, a bare empty cell is null and a quoted one is ''.
-_NEVER_IN_TEXT = "\uffff"
+_NEVER_IN_TEXT = "\ufffe"
 
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+# The types that a column is tried as, narrowest first.
+_INFERRED_TYPES = ("int", "bigint", "double", "boolean", "timestamp_ntz")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
-    """Read files with a header row. Without a ``schema``, types are inferred from all rows.
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = True, row_id: str | None = None
+) -> DataFrame:
+    """Read files with a header row. Without a ``schema``, types are inferred from all rows or left as text.
 
-    Large files are split over tasks unless a quoted cell holds a line break; passing ``multiLine``
-    saves the look for one. A file whose header differs is an error.
+    A file whose header differs is an error. If there is no column ``row_id``, it numbers the rows from 0
+    by file name and place.
     """
-    if "multiLine" not in options:
-        options["multiLine"] = not _should_split(spark.read.text(path))
-    defaults = {"header": True, "inferSchema": True, "enforceSchema": False}
-    return spark.read.options(**(_DIALECT | defaults | options)).csv(path, schema=schema)
+    records = read_records(spark, path, ",")
+    headers = records.where("is_first")
+    found = {tuple(next(csv.reader([text]))) for (text,) in headers.select("text").distinct().take(100)}
+    if len(found) != 1:
+        raise ValueError(f"The files at {path} must share one header, but have {sorted(found)}.")
+    names = [name or f"_c{place}" for place, name in enumerate(*found)]
+    untyped = ", ".join(f"_{place} string" for place in range(len(names)))
+
+    rows = records.where(~F.col("is_first")).withColumn("cells", F.from_csv("text", schema or untyped, _DIALECT))
+    names = StructType.fromDDL(schema).names if schema else names
+    cells = [F.col("cells")[field] for field in rows.schema["cells"].dataType.names]
+    if infer_types and not schema:
+        kinds = rows.agg(*map(_narrowest_type, cells)).first()
+        cells = [cell.cast(kind) for cell, kind in zip(cells, kinds, strict=True)]
+    if row_id and row_id not in names:
+        cells, names = [*cells, F.col("record_no") - F.col("file_no") - 1], [*names, row_id]
+    return rows.select(cells).toDF(*names)
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the columns of ``schema`` wherever they stand, and however their headers are spelt.
 
-    ``YearsAtCompany`` is ``years_at_company``. A cell that does not fit its type becomes null.
+    ``YearsAtCompany`` is ``years_at_company``, and ``34.0`` is a whole number. A blank cell is null, and a
+    filled one that does not fit its type is an error.
     """
 
     def plain(name: str) -> str:
@@ -44,31 +64,36 @@ def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     wanted = StructType.fromDDL(schema)
     spelling = {plain(name): name for name in wanted.names}
-    texts = read_csv(spark, path, inferSchema=False)
+    texts = read_csv(spark, path, infer_types=False)
     texts = texts.toDF(*(spelling.get(plain(header), header) for header in texts.columns))
-    typed = [F.col(field.name).try_cast(field.dataType) for field in wanted]
-    return require_columns(texts, wanted.names).select(typed)
+    typed = {field.name: _as_type(named(field.name), field.dataType) for field in wanted}
 
+    misfits = [F.min(F.when(value.isNull() & (F.trim(name) != ""), named(name))) for name, value in typed.items()]
+    examples = zip(typed, require_columns(texts, typed).agg(*misfits).first(), strict=True)
+    if faults := {name: text for name, text in examples if text is not None}:
+        raise ValueError(f"Some cells in {path} do not fit their column's type, such as {faults}.")
+    return texts.select(*(value.alias(name) for name, value in typed.items()))
 
-def read_tsv(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+
+def read_tsv(
+    spark: SparkSession, path: str, schema: str, quoted: bool = True, row_id: str | None = None
+) -> DataFrame:
     """Read headerless tab-separated files under the names and types of ``schema``.
 
-    Lines end in a line feed unless ``lineSep`` says otherwise. Left to guess, Spark takes the first
-    line break that it meets, even inside a quoted cell, and then runs rows together.
+    Without ``quoted``, quotes are ordinary characters and every line is a row, as in raw message dumps.
+    ``row_id`` is as for ``read_csv``.
     """
-    defaults = {"sep": "\t", "header": False, "lineSep": "\n", "nullValue": _NEVER_IN_TEXT}
-    return read_csv(spark, path, schema, **(defaults | options))
+    dialect = _DIALECT | {"sep": "\t", "nullValue": _NEVER_IN_TEXT} | ({} if quoted else {"quote": ""})
+    records = read_records(spark, path, "\t", quoted).withColumn("cells", F.from_csv("text", schema, dialect))
+    is_numbered = row_id and row_id not in StructType.fromDDL(schema).names
+    return records.select("cells.*", *([F.col("record_no").alias(row_id)] if is_numbered else []))
 
 
 def with_row_id(scan: DataFrame, name: str) -> DataFrame:
-    """Give rows just read from files an id by file name and place in the file, unless they have one."""
+    """Give the rows of a Parquet scan an id by file name and place in the file, unless they have one."""
     if name in scan.columns:
         return scan
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     return with_position(scan.withColumns(place), list(place), name).drop(*place)
 
 
@@ -78,8 +103,15 @@ def csv_writer(df: DataFrame, **options) -> DataFrameWriter:
     return df.write.format("csv").options(**(_DIALECT | defaults | options))
 
 
-def _should_split(lines: DataFrame) -> bool:
-    """Whether some file is too large for one task, and no line ends inside a quoted cell."""
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _as_type(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, IntegralType):
+        text = F.regexp_replace(text, r"(?<=[0-9])\.0*\s*\z", "")
+    return text if isinstance(kind, StringType) else text.try_cast(kind)
+
+
+def _narrowest_type(text: Column) -> Column:
+    def fits(kind: str) -> Column:
+        return F.lower(text).isin("true", "false") if kind == "boolean" else text.try_cast(kind).isNotNull()
+
+    choices = (F.when(F.every(F.when(text.isNotNull(), fits(kind))), kind) for kind in _INFERRED_TYPES)
+    return F.coalesce(*choices, F.lit("string"))
