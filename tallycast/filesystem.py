@@ -1,10 +1,9 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
 
 
 def _locate(context: SparkContext, path: str):
@@ -25,17 +24,25 @@ def list_names(context: SparkContext, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """Like ``DataFrame.inputFiles``, which makes two calls into the JVM for every file."""
-    strings = scan.sparkSession.sparkContext._jvm.org.apache.hadoop.util.StringUtils
-    uris = strings.join("\n", scan._jdf.inputFiles())
-    return uris.split("\n") if uris else []
+def full_uri(context: SparkContext, path: str) -> str:
+    """The URI of an existing file or folder, as other libraries expect it."""
+    files, location = _locate(context, path)
+    if not files.exists(location):
+        raise ValueError(f"There is nothing at {path}.")
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+def create_marker(context: SparkContext, path: str, text: str = "") -> None:
+    """Create a small file, failing if there is one already."""
+    files, location = _locate(context, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def create_marker(context: SparkContext, path: str) -> None:
-    """Create an empty file, failing if there is one already."""
+def read_marker(context: SparkContext, path: str) -> str:
     files, location = _locate(context, path)
-    files.create(location, False).close()
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def create_temporary_folder(context: SparkContext, path: str) -> str:

@@ -1,13 +1,17 @@
 """Checking and loading the export files that branches put into a drop folder."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.operators.cleaning import DATE_HEADER, clean
+from tallycast.functions.coercion import DATE_LAYOUTS
+from tallycast.operators.cleaning import DATE_HEADER, clean, cleaning_audit
 from tallycast.sources import exports
 from tallycast.sources.folders import Folder
 from tallycast.sources.tables import read_table
-from tallycast.workspace import materialize, spread
+from tallycast.workspace import concurrently, materialize, scratch_scope, spread
 
 LOADED_SCHEMA = (
     "file_name string, row_no bigint, invoice_no string, invoice_ts timestamp_ntz, "
@@ -28,8 +32,10 @@ def invoice_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.column_types(exports.read_pages(text_files))
 
 
-def loaded_invoices(pages: DataFrame, date_header: str = DATE_HEADER) -> DataFrame:
-    cleaned = clean(exports.invoice_rows(pages, date_header))
+def loaded_invoices(
+    pages: DataFrame, date_header: str = DATE_HEADER, date_layouts: Sequence[str] = DATE_LAYOUTS
+) -> DataFrame:
+    cleaned = clean(exports.invoice_rows(pages, date_header), date_layouts)
     return cleaned.select("file_name", "row_no", "invoice_no", "invoice_ts", "customer", "amount")
 
 
@@ -38,15 +44,21 @@ def run_file_ingest(
     input_dir: str,
     output_dir: str | None = None,
     date_header: str = DATE_HEADER,
+    date_layouts: Sequence[str] = DATE_LAYOUTS,
 ) -> DataFrame:
     """Load a folder of CSV and workbook exports into the clean table ``invoices``, and return it.
 
-    Unusable files do not stop the load; ``rejected_files`` lists them with the reason. A rerun
-    replaces both tables, so no row is ever added twice.
+    Unusable files do not stop the load; ``rejected_files`` lists them with the reason, and
+    ``cleaning_audit`` counts each file's dropped rows. A rerun replaces the tables, so no row is ever
+    added twice.
     """
     folder = Folder.at(spark, output_dir)
-    files = exports.read_files(spark, input_dir)
-    pages = materialize(exports.read_pages(files))
-    rejected = exports.rejected_files(pages, date_header)
-    folder.write_table("rejected_files", rejected.union(exports.empty_files(files)))
-    return folder.write_table("invoices", loaded_invoices(pages, date_header))
+    with scratch_scope(spark):
+        pages = materialize(exports.read_pages(exports.read_files(spark, input_dir)))
+        audit = cleaning_audit(exports.invoice_rows(pages, date_header), ["file_name"], date_layouts)
+        tables = {
+            "invoices": loaded_invoices(pages, date_header, date_layouts),
+            "rejected_files": exports.rejected_files(pages, date_header),
+            "cleaning_audit": audit,
+        }
+        return concurrently(spark, [partial(folder.write_table, *table) for table in tables.items()])[0]

@@ -4,24 +4,18 @@ Each attempt at a batch goes to a new folder and counts only once ``_commits`` n
 that was cut short stays invisible, and nothing is ever overwritten. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
-from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycast.filesystem import create_marker, list_names
+from tallycast.filesystem import create_marker, list_names, read_marker
 from tallycast.workspace import small_frame
 
-_CHANGES, _WHOLE_TABLE = "changes", "whole"
-
-
-class _Commit(NamedTuple):
-    batch: str
-    attempt: str
-    content: str
+N_HASHED_PARTS = 16
 
 
 class BatchTable:
@@ -34,49 +28,43 @@ class BatchTable:
         self.columns = StructType.fromDDL(schema).names
 
     def read(self) -> DataFrame:
-        return self._read_batches().drop("batch")
+        return self._read_folders([_folder_of(commit) for commit in self._commits()]).select(self.columns)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        self._commit(rows, batch_no, _CHANGES)
+        commits = self._commits()
+        if batch_no < _next_batch_no(commits):
+            # A replayed batch is stored already, but a stream's state advances only if it is read.
+            rows.write.format("noop").mode("append").save()
+            return
+        commit = f"{batch_no:012d}.{uuid4().hex}"
+        self._write(rows.select(self.columns), batch_no, _folder_of(commit), commits)
+        create_marker(self.spark.sparkContext, f"{self.path}/_commits/{commit}")
 
     def next_batch_no(self) -> int:
-        return max((int(commit.batch) for commit in self._current_commits()), default=-1) + 1
+        return _next_batch_no(self._commits())
 
-    def _current_commits(self) -> list[_Commit]:
-        """The commits from the latest one that holds the whole table onwards."""
-        markers = list_names(self.spark.sparkContext, f"{self.path}/_commits")
-        commits = [_Commit(*marker.split(".")) for marker in markers]
-        wholes = [at for at, commit in enumerate(commits) if commit.content == _WHOLE_TABLE]
-        return commits[max(wholes, default=0) :]
+    def _commits(self) -> list[str]:
+        return list_names(self.spark.sparkContext, f"{self.path}/_commits")
 
-    def _folder_of(self, commit: _Commit) -> str:
-        return f"{self.path}/batch={int(commit.batch)}/attempt={commit.attempt}"
+    def _write(self, rows: DataFrame, batch_no: int, folder: str, commits: list[str]) -> None:
+        rows.write.parquet(f"{self.path}/{folder}")
 
-    def _read_batches(self) -> DataFrame:
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
-        folders = [self._folder_of(commit) for commit in self._current_commits()]
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", self.path)
-        return reader.parquet(*folders).drop("attempt")
-
-    def _commit(self, rows: DataFrame, batch_no: int, content: str) -> None:
-        writer = rows.select(self.columns).write
-        if batch_no < self.next_batch_no():
-            # A replayed batch is stored already, but a stream's state advances only if it is read.
-            writer.format("noop").mode("append").save()
-            return
-        commit = _Commit(f"{batch_no:012d}", uuid4().hex, content)
-        writer.parquet(self._folder_of(commit))
-        create_marker(self.spark.sparkContext, f"{self.path}/_commits/{'.'.join(commit)}")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.columns, "batch")
 
 
 class KeyedTable(BatchTable):
     """A table with one current row per key, kept up by upserts.
 
-    An upsert writes only the changed rows, and reading takes the latest row of each key. Every
-    ``compact_every`` batches the whole table is written instead, so reading never slows down;
-    folders older than that batch are no longer read and can be expired.
+    The rows are divided into parts by ``part``, a whole number computed from the keys that takes a
+    modest number of values, and by default a hash. An upsert writes only the changed rows, and reading
+    takes the latest row of each key. A part that has changed ``compact_every`` times is written anew as a
+    whole. Other parts are neither read nor rewritten. Each commit lists every part's current folders;
+    the others can be expired.
     """
 
     def __init__(
@@ -85,27 +73,55 @@ class KeyedTable(BatchTable):
         path: str,
         schema: str,
         keys: Sequence[str],
+        part: Column | None = None,
         compact_every: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.part = F.pmod(F.xxhash64(*keys), F.lit(N_HASHED_PARTS)) if part is None else part
         self.compact_every = compact_every
 
     def read(self) -> DataFrame:
-        return self._latest(self._read_batches())
+        parts = self._parts(self._commits())
+        return self._latest(self._read_folders([folder for own in parts.values() for folder in own]))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in ``wanted``."""
-        return self._latest(self._read_batches().join(wanted, self.keys, "left_semi"))
+        """The current rows for the keys in ``wanted``, read from their parts alone."""
+        parts, touched = self._parts(self._commits()), wanted.select(self.part).distinct().collect()
+        folders = [folder for (part,) in touched for folder in parts.get(f"part={part}", [])]
+        return self._latest(self._read_folders(folders).join(wanted, self.keys, "left_semi"))
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Insert or replace by key; ``changes`` has at most one row per key."""
-        if len(self._current_commits()) < self.compact_every:
-            self.append(changes, batch_no)
-        else:
-            newest = changes.select(*self.columns, F.lit(batch_no).alias("batch"))
-            self._commit(self._latest(self._read_batches().union(newest)), batch_no, _WHOLE_TABLE)
+        self.append(changes, batch_no)
+
+    def _write(self, rows: DataFrame, batch_no: int, folder: str, commits: list[str]) -> None:
+        context, parts = self.spark.sparkContext, self._parts(commits)
+        due = [part for part, folders in parts.items() if len(folders) >= max(self.compact_every, 2)]
+        if due:
+            stored = self._read_folders([old for part in due for old in parts.pop(part)])
+            rows = self._latest(stored.union(rows.withColumn("batch", F.lit(batch_no))))
+        parted = rows.withColumn("part", self.part).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        for name in list_names(context, f"{self.path}/{folder}"):
+            if name.startswith("part="):
+                parts.setdefault(name, []).append(f"{folder}/{name}")
+        create_marker(context, f"{self.path}/{folder}/_parts.json", json.dumps(parts))
+
+    def _parts(self, commits: list[str]) -> dict[str, list[str]]:
+        if not commits:
+            return {}
+        return json.loads(read_marker(self.spark.sparkContext, f"{self.path}/{_folder_of(commits[-1])}/_parts.json"))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).select(self.columns)
+
+
+def _folder_of(commit: str) -> str:
+    batch_no, attempt, *_ = commit.split(".")
+    return f"batch={int(batch_no)}/attempt={attempt}"
+
+
+def _next_batch_no(commits: list[str]) -> int:
+    return int(commits[-1].partition(".")[0]) + 1 if commits else 0

@@ -4,12 +4,15 @@ The totals have no watermark, because an invoice counts however late it is. Thei
 per branch and month, or per customer, and does not grow with the number of invoices.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.functions.coercion import DATE_LAYOUTS
 from tallycast.functions.dates import month_end
 from tallycast.functions.numeric import money_sum
 from tallycast.operators import customers
@@ -24,19 +27,37 @@ from tallycast.streaming.job import StreamJob, stream_table
 from tallycast.workspace import cached, materialize, spread
 
 
-def invoice_stream(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Cleaned invoices from a folder in which files of raw invoice rows arrive."""
-    return clean(stream_table(spark, input_dir, INVOICES_SCHEMA, **options))
+class InvoiceJob(StreamJob):
+    """A job whose input has invoice dates in one of ``date_layouts``."""
 
+    def __init__(self, table: BatchTable, date_layouts: Sequence[str]):
+        super().__init__(table)
+        self.date_layouts = date_layouts
 
-class FileIngest(StreamJob):
-    """Appends each export that lands in a drop folder to ``invoices``, exactly once per file name."""
+    def invoices(self, input_dir: str, **options) -> DataFrame:
+        """Cleaned invoices from a folder in which files of raw invoice rows arrive."""
+        return clean(stream_table(self.table.spark, input_dir, INVOICES_SCHEMA, **options), self.date_layouts)
 
-    def __init__(self, folder: Folder):
-        super().__init__(BatchTable(folder.spark, folder.path_of("invoices"), LOADED_SCHEMA))
+
+class FileIngest(InvoiceJob):
+    """Appends each export that lands in a drop folder to ``invoices``, exactly once per file name.
+
+    Spark's stream never sees empty files or those with hidden names. They are looked for at every start
+    and with every batch, and kept in ``overlooked_files``.
+    """
+
+    def __init__(self, folder: Folder, date_layouts: Sequence[str] = DATE_LAYOUTS):
+        super().__init__(BatchTable(folder.spark, folder.path_of("invoices"), LOADED_SCHEMA), date_layouts)
         self.rejections = BatchTable(
             folder.spark, folder.path_of("rejected_files"), "file_name string, status string"
         )
+        self.overlooked = BatchTable(folder.spark, folder.path_of("overlooked_files"), exports.PAGE_SCHEMA)
+        self.input_dir = None
+
+    def start(self, input_dir: str, interval: str | None = None, **options) -> StreamingQuery:
+        self.input_dir = input_dir
+        self._store_overlooked()
+        return super().start(input_dir, interval, **options)
 
     def source(self, input_dir: str, **options) -> DataFrame:
         return exports.stream_files(self.table.spark, input_dir, **options)
@@ -44,26 +65,36 @@ class FileIngest(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(exports.read_pages(batch)) as pages:
             self.rejections.append(exports.rejected_files(pages), batch_no)
-            self.table.append(loaded_invoices(pages), batch_no)
+            self.table.append(loaded_invoices(pages, date_layouts=self.date_layouts), batch_no)
+        self._store_overlooked()
+
+    def result(self) -> DataFrame:
+        return self.table.read().union(loaded_invoices(self.overlooked.read(), date_layouts=self.date_layouts))
+
+    def rejected_files(self) -> DataFrame:
+        """The files turned away so far, with the reason."""
+        return self.rejections.read().union(exports.rejected_files(self.overlooked.read()))
 
-    def rejected_files(self, input_dir: str) -> DataFrame:
-        """The files turned away so far, with the reason, and those of zero bytes in the folder."""
-        files = exports.read_files(self.table.spark, str(input_dir))
-        return self.rejections.read().union(exports.empty_files(files))
+    def _store_overlooked(self) -> None:
+        listed = exports.list_files(self.table.spark, self.input_dir).where(exports.is_overlooked())
+        new = listed.join(self.overlooked.read(), "file_name", "left_anti")
+        if not new.isEmpty():
+            pages = exports.read_pages(exports.read_files(self.table.spark, self.input_dir, new))
+            self.overlooked.append(pages, self.overlooked.next_batch_no())
 
 
-class MonthlyRevenue(StreamJob):
+class MonthlyRevenue(InvoiceJob):
     """Keeps the number and sum of invoices per branch and month in ``monthly_revenue``."""
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, date_layouts: Sequence[str] = DATE_LAYOUTS):
         schema = "branch string, ds date, n_invoices bigint, y double"
         path = folder.path_of("monthly_revenue")
-        super().__init__(KeyedTable(folder.spark, path, schema, ["branch", "ds"]))
+        super().__init__(KeyedTable(folder.spark, path, schema, ["branch", "ds"], F.year("ds")), date_layouts)
 
     def source(self, input_dir: str, **options) -> DataFrame:
-        invoices = invoice_stream(self.table.spark, input_dir, **options)
+        invoices = self.invoices(input_dir, **options)
         months = invoices.groupBy("branch", month_end(F.col("invoice_ts")).alias("ds"))
         return months.agg(F.count("*").alias("n_invoices"), money_sum(F.col("amount")).alias("y"))
 
@@ -71,7 +102,7 @@ class MonthlyRevenue(StreamJob):
         self.table.upsert(batch, batch_no)
 
 
-class CustomerChurn(StreamJob):
+class CustomerChurn(InvoiceJob):
     """Keeps each customer's latest invoice, number of invoices and spend in ``customers``.
 
     Recency and churn move for everyone with each new invoice, so they are worked out on reading.
@@ -79,13 +110,19 @@ class CustomerChurn(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder, window_days: int = customers.CHURN_WINDOW_DAYS):
+    def __init__(
+        self,
+        folder: Folder,
+        window_days: int = customers.CHURN_WINDOW_DAYS,
+        date_layouts: Sequence[str] = DATE_LAYOUTS,
+    ):
         schema = "customer string, last_ts timestamp_ntz, frequency bigint, monetary double"
-        super().__init__(KeyedTable(folder.spark, folder.path_of("customers"), schema, ["customer"]))
+        table = KeyedTable(folder.spark, folder.path_of("customers"), schema, ["customer"])
+        super().__init__(table, date_layouts)
         self.window_days = window_days
 
     def source(self, input_dir: str, **options) -> DataFrame:
-        return customers.customer_activity(invoice_stream(self.table.spark, input_dir, **options))
+        return customers.customer_activity(self.invoices(input_dir, **options))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.table.upsert(batch, batch_no)
@@ -94,24 +131,24 @@ class CustomerChurn(StreamJob):
         return customers.rfm_with_churn(self.table.read(), self.window_days)
 
 
-class AnomalyScoring(StreamJob):
+class AnomalyScoring(InvoiceJob):
     """Appends each arriving invoice's score to ``scores``, from the folder's saved ``detector``.
 
     Invoices dated ``history_end`` or later are marked as new to the detector.
     """
 
-    def __init__(self, folder: Folder, history_end: date):
+    def __init__(self, folder: Folder, history_end: date, date_layouts: Sequence[str] = DATE_LAYOUTS):
         schema = (
             "row_id bigint, is_new boolean, amount double, ratio double, "
             "anomaly_score double, is_anomaly int"
         )
-        super().__init__(BatchTable(folder.spark, folder.path_of("scores"), schema))
+        super().__init__(BatchTable(folder.spark, folder.path_of("scores"), schema), date_layouts)
         self.detector_folder = folder / "detector"
         self.is_new = F.col("invoice_ts").cast("date") >= history_end
 
     def fit(self, raw_invoices: DataFrame) -> bool:
         """Fit and save the detector on the invoices before ``history_end``; false if there are none."""
-        history = clean(spread(raw_invoices)).where(~self.is_new)
+        history = clean(spread(raw_invoices), self.date_layouts).where(~self.is_new)
         history = materialize(history.select("row_id", "customer", "amount"))
         if history.isEmpty():
             return False
@@ -124,7 +161,7 @@ class AnomalyScoring(StreamJob):
         return AnomalyDetector.load(self.detector_folder)
 
     def source(self, input_dir: str, **options) -> DataFrame:
-        invoices = invoice_stream(self.table.spark, input_dir, **options)
+        invoices = self.invoices(input_dir, **options)
         return invoices.select("row_id", self.is_new.alias("is_new"), "customer", "amount")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -9,6 +9,9 @@ from tallycast.workspace import task_count
 # Left unset, this makes Spark start a task for every file of a batch merely to look it up.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# By default Spark ignores a file that is a week older than the newest. A file that is moved in keeps its age.
+_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def stream_table(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
     """The rows of Parquet files as they arrive in a folder."""
@@ -46,7 +49,7 @@ class StreamJob:
         spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(task_count(spark))))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.source(str(input_dir), **options)
+            self.source(str(input_dir), **(_ANY_AGE | options))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")

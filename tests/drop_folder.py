@@ -50,6 +50,11 @@ REJECTED = [
     ("nothing.csv", "unreadable"),
 ]
 
+# Names and sizes that Spark's own file listing passes over.
+HIDDEN_FILES = {"_a.csv": FILES["bare.txt"], ".b.xlsx": BOOK, "_c.csv": b"", "_d=1.csv": FILES["no total.csv"]}
+HIDDEN_LOADED = [*((".b.xlsx", *row[1:]) for row in LOADED[1:3]), ("_a.csv", *LOADED[0][1:])]
+HIDDEN_REJECTED = [("_c.csv", "unreadable"), ("_d=1.csv", "no_total")]
+
 
 def drop_files(folder: Path, files: dict[str, bytes]) -> str:
     folder.mkdir(exist_ok=True)

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallycast.plans import export_files
 from tallycast.plans.invoice_analytics import read_exports
@@ -16,7 +17,16 @@ from tallycast.sources.sheets import read_sheet
 from tallycast.sources.stored import BatchTable, KeyedTable
 from tallycast.sources.tables import read_table
 from tallycast.workspace import small_frame
-from tests.drop_folder import BOOK, FILES, LOADED, REJECTED, drop_files
+from tests.drop_folder import (
+    BOOK,
+    FILES,
+    HIDDEN_FILES,
+    HIDDEN_LOADED,
+    HIDDEN_REJECTED,
+    LOADED,
+    REJECTED,
+    drop_files,
+)
 from tests.support import assert_matches_sql, tuples, write_table
 
 
@@ -135,8 +145,12 @@ def test_csv_types_are_inferred_or_declared_under_any_spelling(spark, tmp_path):
     content = b"\xef\xbb\xbfEmployeeID,Note,YearsAtCompany\r\n7,a,1.5\r\n8,b,2\r\n"
     path = drop_files(tmp_path / "staff", {"staff.csv": content})
     assert [kind for _, kind in delimited.read_csv(spark, path).dtypes] == ["int", "string", "double"]
-    declared = delimited.read_csv_columns(spark, path, "years_at_company bigint, employee_id bigint")
-    assert tuples(declared) == [(None, 7), (2, 8)]
+    declared = delimited.read_csv_columns(spark, path, "years_at_company double, employee_id bigint")
+    assert tuples(declared) == [(1.5, 7), (2, 8)]
+    with pytest.raises(ValueError, match="'years_at_company': '1.5'"):
+        delimited.read_csv_columns(spark, path, "years_at_company bigint")
+    ages = drop_files(tmp_path / "ages", {"ages.csv": b"id,age\n1,34.0\n2,\n3,100\n"})
+    assert tuples(delimited.read_csv_columns(spark, ages, "age bigint")) == [(None,), (34,), (100,)]
     with pytest.raises(ValueError, match="salary"):
         delimited.read_csv_columns(spark, path, "salary bigint")
 
@@ -156,16 +170,39 @@ def test_only_earlier_results_are_replaced(spark, folder):
     assert own_file.read_text() == "keep me"
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_if_that_is_safe(spark, tmp_path, setting, monkeypatch, note, is_split):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
-    setting("spark.sql.files.maxPartitionBytes", "1000")
-    path = tmp_path / "large.csv"
-    path.write_text("\n".join(["line,note", *(f"{number},{note}" for number in range(300))]))
-    scan = delimited.read_csv(spark, str(path))
-    assert (scan.rdd.getNumPartitions() > 1) == is_split
-    numbered = delimited.with_row_id(scan, "row_id").select("line", "row_id")
-    assert tuples(numbered) == [(number, number) for number in range(300)]
+@pytest.mark.parametrize("block_bytes", [173, 10**6])
+def test_files_give_the_same_rows_in_one_task_and_in_many(spark, tmp_path, setting, block_bytes):
+    setting("spark.sql.files.maxPartitionBytes", block_bytes)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    cells = ['5" pipe', '"one\ntwo"', '"a ""b"", c"', '"\r\n\n,""\n"', "plain", '"' + "long\n" * 80 + '"']
+    chance, files, expected = random.Random(0), {}, []
+    for name, ending in (("a.csv", "\n"), ("b.csv", "\r\n\r\n")):
+        lines = [",".join(chance.choices(cells, [9, 9, 9, 9, 9, 1], k=3)) for _ in range(40)]
+        files[name] = ending.join(["x,y,z", *lines]).encode()
+        expected += csv.reader(lines)
+    rows = delimited.read_csv(spark, drop_files(tmp_path / "csv", files), infer_types=False, row_id="no")
+    assert tuples(rows.select("no", *"xyz")) == [(number, *row) for number, row in enumerate(expected)]
+
+
+def test_an_unclosed_quote_is_an_error_unless_quotes_mean_nothing(spark, tmp_path):
+    path = drop_files(tmp_path / "raw", {"messages.tsv": b'ham\t"so it begins\nspam\twin\r\nham\tbye\n'})
+    with pytest.raises(ValueError, match="Record 1 of .* never closed"):
+        delimited.read_tsv(spark, path, "label string, text string")
+    rows = delimited.read_tsv(spark, path, "label string, text string", quoted=False, row_id="no")
+    assert tuples(rows.select("no", "text")) == list(enumerate(['"so it begins', "win", "bye"]))
+
+
+def test_hidden_names_are_loaded_or_rejected(spark, tmp_path, folder):
+    path = drop_files(tmp_path / "drop me", HIDDEN_FILES)
+    assert tuples(export_files.run_file_ingest(spark, path, folder.path)) == HIDDEN_LOADED
+    assert tuples(folder.read_table("rejected_files")) == HIDDEN_REJECTED
+
+
+def test_a_day_first_export_loads_in_full_and_dropped_rows_are_counted(spark, tmp_path, folder):
+    path = drop_files(tmp_path / "drop", {"a.csv": b"Date,Document Total\n31/12/2023,1\n02/01/2024,2\nsoon,3"})
+    loaded = export_files.run_file_ingest(spark, path, folder.path, date_layouts=["dd/MM/yyyy"])
+    assert tuples(loaded.select("invoice_ts")) == [(datetime(2023, 12, 31),), (datetime(2024, 1, 2),)]
+    assert tuples(folder.read_table("cleaning_audit").select("n_kept", "n_undated")) == [(2, 1)]
 
 
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
@@ -181,8 +218,18 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
 
 def test_upserts_keep_the_latest_row_through_compaction(spark, tmp_path):
     schema = "key string, value int"
-    table = KeyedTable(spark, tmp_path / "table", schema, ["key"], compact_every=2)
+    table = KeyedTable(spark, tmp_path / "table", schema, ["key"], F.lit(0), compact_every=2)
     for number, keys in enumerate(["ab", "b", "c", "bd"]):
         table.upsert(small_frame(spark, [(key, number) for key in keys], schema), number)
     assert tuples(table.read()) == [("a", 0), ("b", 3), ("c", 2), ("d", 3)]
     assert not any("batch=0" in file for file in table.read().inputFiles())
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_one_part(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "table", "id bigint, value int", ["id"], F.col("id") % 5, 2)
+    for number, ids in enumerate([spark.range(50), spark.range(7, 8), spark.range(7, 8)]):
+        table.upsert(ids.withColumn("value", F.lit(number)), number)
+    assert tuples(table.read()) == [(key, 2 * (key == 7)) for key in range(50)]
+    written = spark.read.parquet(table.path).where("batch > 0").groupBy("batch", "part").count()
+    assert tuples(written) == [(1, 2, 1), (2, 2, 10)]
+    assert all("/part=2/" in file for file in table.read_keys(spark.range(7, 8)).inputFiles())
