@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.models import tuning
 from tallycast.models.tabular import TabularClassifier
-from tallycast.models.trees import Tree, TreeSettings
+from tallycast.models.trees import Tree, TreeLimits, TreeSettings
 from tallycast.operators import metrics, profiling, splits
 from tallycast.operators.columns import named, require_columns, require_rows, with_summary
 from tallycast.operators.encoding import Preprocessor
@@ -33,17 +33,26 @@ class TreeStudy:
 
     rows: DataFrame
     preprocessor: Preprocessor
+    limits: TreeLimits
 
     @classmethod
-    def of(cls, table: DataFrame, id_column: str, target: str) -> "TreeStudy":
+    def of(
+        cls,
+        table: DataFrame,
+        id_column: str,
+        target: str,
+        test_share: float = splits.TEST_SHARE,
+        seed: int = splits.SEED,
+        limits: TreeLimits = TreeLimits(),
+    ) -> "TreeStudy":
         """All columns but the id and the target are features. Rows without a target are left out."""
         require_columns(table, [id_column, target])
         inputs = F.struct(*(named(name) for name in table.columns if name not in (id_column, target)))
         labelled = table.select(named(id_column), named(target), inputs).toDF("id", "actual", "inputs")
         labelled = require_rows(labelled.dropna(subset="actual"), f"rows with a '{target}'")
-        split = materialize(splits.train_test_split(labelled, "id"))
+        split = materialize(splits.train_test_split(labelled, "id", test_share, seed))
         train, _ = splits.sides(split)
-        return cls(split, Preprocessor.fit(train.select("inputs.*")))
+        return cls(split, Preprocessor.fit(train.select("inputs.*")), limits)
 
     def features(self, rescale_on: DataFrame | None = None) -> Column:
         """The feature array of the rows, if need be with the scaler refitted on some of them."""
@@ -57,19 +66,20 @@ class TreeStudy:
 
     def cross_validate(self, settings: TreeSettings) -> DataFrame:
         """One row: the mean and population deviation of the accuracy over folds of all rows."""
-        return self._fold_scores(self.rows, [settings]).agg(
+        with_all_categories = replace(self, preprocessor=Preprocessor.fit(self.rows.select("inputs.*")))
+        return with_all_categories._fold_scores(self.rows, [settings]).agg(
             F.avg("accuracy").alias("cv_mean"), F.stddev_pop("accuracy").alias("cv_std")
         )
 
     def fit(self, settings: TreeSettings) -> TabularClassifier:
         train, _ = splits.sides(self.rows)
-        tree = Tree.fit(train, "id", self.features(), "actual", settings)
+        tree = Tree.fit(train, "id", self.features(), "actual", settings, self.limits)
         return TabularClassifier(self.preprocessor, tree)
 
     def _fold_scores(self, rows: DataFrame, grid: Sequence[TreeSettings]) -> DataFrame:
         folded = splits.with_folds(rows, ["id"], N_FOLDS, stratify_by="actual")
         measures = {"accuracy": metrics.accuracy()}
-        return tuning.grid_scores(folded, "id", self.features, "actual", grid, **measures)
+        return tuning.grid_scores(folded, "id", self.features, "actual", grid, self.limits, **measures)
 
 
 def run_tree_classification(
@@ -78,18 +88,22 @@ def run_tree_classification(
     id_column: str,
     output_dir: str | None = None,
     tune: bool = True,
+    test_share: float = splits.TEST_SHARE,
+    seed: int = splits.SEED,
+    grid: Sequence[TreeSettings] = TREE_GRID,
+    limits: TreeLimits = TreeLimits(),
 ) -> DataFrame:
-    """Fit a tree for ``target`` on four fifths of a table and return its predictions for the rest.
+    """Fit a tree for ``target`` and return its predictions for the held-out ``test_share`` of a table.
 
     Every row repeats the tree's settings, its test accuracy and its cross-validated accuracy.
     Writes ``classes``, ``grid_scores``, ``confusion_matrix``, ``class_scores``, ``nodes`` and
     ``model``. Without ``tune``, only the default settings are tried.
     """
     folder = Folder.at(table.sparkSession, output_dir)
-    study = TreeStudy.of(table, id_column, target)
+    study = TreeStudy.of(table, id_column, target, test_share, seed, limits)
     log.info("Numeric features: %s", study.preprocessor.numeric)
     log.info("Categorical features: %s", study.preprocessor.categorical)
-    scores = study.grid_scores(TREE_GRID if tune else [TreeSettings()])
+    scores = study.grid_scores(grid if tune else [TreeSettings()])
     settings = tuning.winning_settings(scores)
 
     def describe_search() -> None:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallycast.functions.numeric import is_finite
 from tallycast.models.forest import Forest
 from tallycast.models.linear import line_fit
+from tallycast.models.training import THRESHOLD_BINS
+from tallycast.models.trees import TreeLimits
 from tallycast.operators import metrics, series
 from tallycast.operators.columns import require_columns, require_rows
 from tallycast.operators.forecasting import forecast_recursive
@@ -31,7 +33,7 @@ START, END = date(2022, 4, 1), date(2025, 1, 1)
 WINDOW_LENGTH = 30
 HORIZON_DAYS = 10
 CONTEXT_CLOSES = 100
-FOREST_TREES, FOREST_DEPTH, FOREST_BINS = 100, 8, 32
+FOREST_TREES, FOREST_DEPTH = 100, 8
 
 FIRST_LOAD_BEFORE = date(2024, 1, 1)
 STORED_SCHEMA = (
@@ -82,6 +84,11 @@ def load_history(
     return latest_closes(rows).select(*DAY_KEY, "close_price")
 
 
+def stored_prices(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that downloads are merged into, with a part for each month of trading days."""
+    return KeyedTable(spark, path, STORED_SCHEMA, DAY_KEY, 100 * F.year("trade_date") + F.month("trade_date"))
+
+
 def merge_download(table: KeyedTable, download: DataFrame) -> None:
     """Insert a download's new days into the stored prices and update the days that it corrects."""
 
@@ -89,10 +96,8 @@ def merge_download(table: KeyedTable, download: DataFrame) -> None:
         latest = F.struct("fetched_at", "close_price").alias("latest")
         return days.select(*DAY_KEY, F.struct(latest, "first_fetched_at").alias(name))
 
-    usable = usable_downloads(download)
-    incoming, earliest = latest_closes(usable), usable.agg(F.min("trade_date")).first()[0]
-    # The date bound lets the scan skip stored files that end before this download begins.
-    stored = table.read_keys(incoming.select(*DAY_KEY)).where(F.col("trade_date") >= earliest)
+    incoming = latest_closes(usable_downloads(download))
+    stored = table.read_keys(incoming.select(*DAY_KEY))
     both = versions(incoming, "new").join(versions(stored, "old"), list(DAY_KEY), "left")
     merged = F.struct(
         F.greatest("new.latest", "old.latest").alias("latest"),
@@ -109,6 +114,8 @@ def run_price_forecast(
     symbols: Sequence[str] | None = None,
     start: date | None = START,
     end: date | None = END,
+    forest_depth: int = FOREST_DEPTH,
+    n_bins: int = THRESHOLD_BINS,
 ) -> DataFrame:
     """Forecast ten calendar days for each share with thirty closes, beside its validation error.
 
@@ -127,7 +134,7 @@ def run_price_forecast(
     recent = tail(closes, SYMBOL, "trade_date", CONTEXT_CLOSES)
     folder.write_table("recent_closes", recent.select(*DAY_KEY, "close_price"))
 
-    predict, validation = _fit_and_validate(closes)
+    predict, validation = _fit_and_validate(closes, forest_depth, n_bins)
     errors = (
         folder.write_table("validation", validation)
         .groupBy(*SYMBOL)
@@ -163,7 +170,7 @@ def _scaled_and_split(history: DataFrame) -> DataFrame:
     return materialize(series.time_split(scaled, SYMBOL, "trade_date", WINDOW_LENGTH))
 
 
-def _fit_and_validate(closes: DataFrame):
+def _fit_and_validate(closes: DataFrame, depth: int = FOREST_DEPTH, n_bins: int = THRESHOLD_BINS):
     """A function that adds ``predicted`` to scaled ``lags``, and the validation days it predicts."""
     in_order = Window.partitionBy(*SYMBOL).orderBy("trade_date")
     marked = closes.withColumns(
@@ -173,14 +180,13 @@ def _fit_and_validate(closes: DataFrame):
         }
     )
     windows = series.lag_windows(marked, "scaled", SYMBOL, "trade_date", WINDOW_LENGTH)
-    windows = materialize(windows)
     # Training rows are ordered by their first feature, and the latest close matters most.
     train, lags = windows.where("is_train"), F.reverse("lags")
     forest = None
     if train.isEmpty():
         log.warning("No share has enough closes to train on; forecasting the last close instead.")
     else:
-        forest = Forest.fit(train, DAY_KEY, lags, "scaled", FOREST_TREES, FOREST_DEPTH, FOREST_BINS)
+        forest = Forest.fit(train, DAY_KEY, lags, "scaled", FOREST_TREES, depth, TreeLimits(n_bins))
 
     def predict(rows: DataFrame) -> DataFrame:
         if forest is None:
@@ -220,7 +226,7 @@ def price_history_upsert(
     Merging a download again changes nothing, so after a stop the job is simply run again.
     """
     downloads = usable_downloads(read_table(spark, data_dir, "share_prices"))
-    table = KeyedTable(spark, Folder.at(spark, output_dir).path_of("prices"), STORED_SCHEMA, DAY_KEY)
+    table = stored_prices(spark, Folder.at(spark, output_dir).path_of("prices"))
     fetch_day = F.col("fetched_at").cast("date")
     merge_download(table, downloads.where(fetch_day < FIRST_LOAD_BEFORE))
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tallycast.models.forest import Forest
 from tallycast.plans import prices, prices_sql
-from tallycast.sources.stored import KeyedTable
 from tallycast.sources.tables import read_table
 from tallycast.workspace import small_frame
 from tests.support import frame, plan_of, sql_frame, tuples
@@ -25,7 +24,7 @@ def validation(spark, data_dir):
     return frame(prices.price_forest_validation(spark, data_dir), "symbol", "trade_date")
 
 
-def test_the_forest_is_about_as_good_as_the_previous_close(validation, duck):
+def test_the_forest_beats_the_previous_close(validation, duck):
     days = sql_frame(duck, VALIDATION_DAYS)
     assert validation[["symbol", "trade_date"]].equals(days[["symbol", "trade_date"]])
     assert validation.actual.equals(days.close_price)
@@ -35,7 +34,7 @@ def test_the_forest_is_about_as_good_as_the_previous_close(validation, duck):
     def scaled_error(answers) -> float:
         return np.square((answers - days.close_price) / (days.max_close - days.min_close)).mean()
 
-    assert scaled_error(validation.predicted) < 1.5 * scaled_error(validation.previous_close)
+    assert scaled_error(validation.predicted) < scaled_error(validation.previous_close)
 
 
 def test_every_share_with_thirty_closes_gets_ten_days(spark, data_dir, duck, validation, folder):
@@ -86,7 +85,7 @@ def test_an_empty_history_or_a_missing_close_is_an_error(spark, odd_dir):
 
 
 def test_merging_is_blind_to_order_and_repeats_and_writes_only_changes(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path / "prices", prices.STORED_SCHEMA, prices.DAY_KEY)
+    table = prices.stored_prices(spark, tmp_path / "prices")
     day, early, late = date(2024, 1, 2), datetime(2024, 1, 2), datetime(2024, 5, 1)
     for close, fetched in [(11.0, late), (12.0, early), (None, datetime(2025, 1, 1)), (11.0, late)]:
         prices.merge_download(table, small_frame(spark, [("A", day, close, fetched)], DOWNLOAD_SCHEMA))
