@@ -48,8 +48,11 @@ class Holdout:
         key = digest(id_column, seed)
 
         def count_by_prefix(start: str, length: int) -> list:
-            prefixes = df.where(key.startswith(start)).groupBy(F.substring(key, 1, length))
-            return sorted(prefixes.count().collect())
+            prefixes = df.where(key.startswith(start) | key.isNull()).groupBy(F.substring(key, 1, length))
+            sizes = dict(prefixes.count().collect())
+            if None in sizes:
+                raise ValueError(f"{sizes[None]} rows have a null '{id_column}' and cannot be split.")
+            return sorted(sizes.items())
 
         buckets = count_by_prefix("", _DIGITS_PER_PASS)
         n_wanted = math.ceil(Fraction(str(test_share)) * sum(size for _, size in buckets))
@@ -86,7 +89,8 @@ def stable_split(
 ) -> DataFrame:
     """Add ``is_test`` for about ``test_share`` of the rows; none changes sides as a table grows."""
     limit = f"{int(test_share * 16**_DIGEST_LENGTH):0{_DIGEST_LENGTH}x}"
-    return df.withColumn("is_test", digest(id_column, seed) < limit)
+    refusal = F.raise_error(f"A row with a null '{id_column}' cannot be split.")
+    return df.withColumn("is_test", F.coalesce(digest(id_column, seed) < limit, refusal))
 
 
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -50,7 +50,8 @@ def test_neighbours_vote(spark, known, expected):
     assert tuples(votes) == expected
 
 
-def test_approximate_neighbours_are_nearly_always_the_true_ones(spark, data_dir, duck):
+def test_approximate_neighbours_are_nearly_always_the_true_ones(spark, data_dir, duck, monkeypatch):
+    monkeypatch.setattr(patients, "NEIGHBOUR_CELL_SIZE", 256)
     records = sql_frame(duck, "FROM patients").set_index("record_id")[list(patients.FEATURES)]
     records = records[np.isfinite(records).all(axis=1)]
     points = records.to_numpy()
