@@ -7,23 +7,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.functions.coercion import DATE_LAYOUTS
 from tallycast.models.tabular import TabularClassifier
-from tallycast.operators.cleaning import DATE_HEADER
+from tallycast.models.trees import TreeLimits
+from tallycast.operators import splits
+from tallycast.operators.cleaning import DATE_HEADER, clean
 from tallycast.operators.customers import CHURN_WINDOW_DAYS
 from tallycast.operators.forecasting import HORIZON_MONTHS
 from tallycast.plans import prices, students
 from tallycast.plans.classification import run_tree_classification
+from tallycast.plans.comparison import run_classifier_comparison
 from tallycast.plans.customers import N_SEGMENTS
 from tallycast.plans.employees import run_attrition_model
 from tallycast.plans.export_files import run_file_ingest
-from tallycast.plans.invoice_analytics import run_invoice_analytics
-from tallycast.plans.invoice_value import FOREST_TREES
+from tallycast.plans.invoice_analytics import read_exports, run_invoice_analytics
+from tallycast.plans.invoice_value import FOREST_TREES, run_value_scoring
 from tallycast.plans.regression import run_boosted_regression
 from tallycast.plans.spam import run_spam_filter
 from tallycast.session import get_session
 from tallycast.sources.delimited import read_csv, with_row_id
 from tallycast.sources.folders import Folder
-from tallycast.streaming.invoices import AnomalyScoring, CustomerChurn, FileIngest, MonthlyRevenue
+from tallycast.streaming.invoices import AnomalyScoring, CustomerChurn, FileIngest, InvoiceJob, MonthlyRevenue
 from tallycast.streaming.job import StreamJob
 from tallycast.streaming.messages import SpamScoring
 from tallycast.streaming.prices import PriceWindows
@@ -64,19 +68,36 @@ def _invoices(spark: SparkSession, options: Namespace) -> DataFrame:
         churn_days=options.churn_days,
         forest_trees=options.forest_trees,
         mixed_headers=options.mixed_headers,
+        date_layouts=options.date_layouts,
+        limits=TreeLimits(options.bins, options.tree_depth, options.forest_depth),
     )
 
 
+def _value(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Value new invoice exports with the models that an earlier invoices job saved."""
+    invoices = clean(read_exports(spark, options.input, options.date_column), options.date_layouts)
+    return run_value_scoring(options.model, invoices, options.output)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load a folder of CSV and workbook exports into one clean invoice table."""
-    return run_file_ingest(spark, options.input, options.output, options.date_column)
+    return run_file_ingest(spark, options.input, options.output, options.date_column, options.date_layouts)
 
 
 def _classify(spark: SparkSession, options: Namespace) -> DataFrame:
     """Tune, test and save a decision tree for one column of any table."""
-    table = with_row_id(_read(spark, options.input), options.id_column)
-    tune = not options.no_tuning
-    return run_tree_classification(table, options.target, options.id_column, options.output, tune)
+    table = _read(spark, options.input, options.id_column)
+    return run_tree_classification(table, tune=not options.no_tuning, **_study_settings(options))
+
+
+def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Test a tuned tree against a boosted classifier for a 0/1 column, and save the better."""
+    return run_classifier_comparison(_read(spark, options.input, options.id_column), **_study_settings(options))
+
+
+def _study_settings(options: Namespace) -> dict:
+    named = {name: getattr(options, name) for name in ("target", "id_column", "test_share", "seed")}
+    return named | {"output_dir": options.output, "limits": TreeLimits(options.bins, options.tree_depth)}
 
 
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -88,20 +109,20 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _regress(spark: SparkSession, options: Namespace) -> DataFrame:
     """Profile a numeric table, and fit and explain a boosted regression of one column."""
-    table = with_row_id(_read(spark, options.input), options.id_column)
+    table = _read(spark, options.input, options.id_column)
     return run_boosted_regression(table, options.target, options.id_column, options.output)
 
 
 def _prices(spark: SparkSession, options: Namespace) -> DataFrame:
     """Forecast each share's next ten days from downloaded prices."""
     downloads = _read(spark, options.input)
-    chosen = (options.symbols, options.start, options.end)
+    chosen = (options.symbols, options.start, options.end, options.forest_depth, options.bins)
     return prices.run_price_forecast(downloads, options.output, *chosen)
 
 
 def _spam(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a spam filter from headerless tab-separated messages."""
-    return run_spam_filter(spark, options.input, options.output, options.columns)
+    return run_spam_filter(spark, options.input, options.output, options.columns, not options.unquoted)
 
 
 def _attrition(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -116,12 +137,14 @@ def _students(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a stored table current from files that arrive in a folder."""
-    return _follow(STREAMS[options.stream](Folder.at(spark, options.output)), options)
+    kind = STREAMS[options.stream]
+    settings = {"date_layouts": options.date_layouts} if issubclass(kind, InvoiceJob) else {}
+    return _follow(kind(Folder.at(spark, options.output), **settings), options)
 
 
 def _screen(spark: SparkSession, options: Namespace) -> DataFrame:
     """Flag unusual invoices as they arrive, with a detector fitted on earlier ones."""
-    job = AnomalyScoring(Folder.at(spark, options.output), options.history_end)
+    job = AnomalyScoring(Folder.at(spark, options.output), options.history_end, options.date_layouts)
     if options.fit_on and not job.fit(_read(spark, options.fit_on)):
         raise ValueError(f"There are no invoices before {options.history_end} in {options.fit_on}.")
     return _follow(job, options)
@@ -132,9 +155,10 @@ def _follow(job: StreamJob, options: Namespace) -> DataFrame:
     return job.result()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    is_parquet = path.rstrip("/").lower().endswith(".parquet")
-    return spark.read.parquet(path) if is_parquet else read_csv(spark, path)
+def _read(spark: SparkSession, path: str, row_id: str | None = None) -> DataFrame:
+    if not path.rstrip("/").lower().endswith(".parquet"):
+        return read_csv(spark, path, row_id=row_id)
+    return with_row_id(spark.read.parquet(path), row_id) if row_id else spark.read.parquet(path)
 
 
 def _parser() -> ArgumentParser:
@@ -150,33 +174,44 @@ def _parser() -> ArgumentParser:
         own.add_argument("--output", required=True, help="folder for results and models")
         return own.add_argument
 
-    option = command("invoices", _invoices)
-    option("--date-column", default=DATE_HEADER, help="header of the invoice date")
+    option = invoices = command("invoices", _invoices)
     option("--forecast-months", type=int, default=HORIZON_MONTHS, help="months to forecast")
     option("--segments", type=int, default=N_SEGMENTS, help="number of customer segments")
     option("--churn-days", type=int, default=CHURN_WINDOW_DAYS, help="idle days that mean churn")
     option("--forest-trees", type=int, default=FOREST_TREES, help="trees in the value forest")
     option("--mixed-headers", action="store_true", help="the CSV files differ in their headers")
+    option("--forest-depth", type=int, default=TreeLimits.forest_depth, help="cap on the forest's depth")
 
-    option = command("ingest", _ingest)
-    option("--date-column", default=DATE_HEADER, help="header of the invoice date")
+    ingest, value = command("ingest", _ingest), command("value", _value)
+    value("--model", required=True, help="the output folder of an invoices job")
+    for option in (invoices, ingest, value):
+        option("--date-column", default=DATE_HEADER, help="header of the invoice date")
 
-    classify, regress = command("classify", _classify), command("regress", _regress)
-    for option in (classify, regress):
+    classify, compare = command("classify", _classify), command("compare", _compare)
+    for option in (classify, compare, command("regress", _regress)):
         option("--target", required=True, help="column to predict")
         option("--id-column", default="row_id", help="unique id; rows are numbered if it is absent")
+    for option in (classify, compare):
+        option("--test-share", type=float, default=splits.TEST_SHARE, help="share of rows held out")
+        option("--seed", type=int, default=splits.SEED, help="decides which rows are held out")
+    for option in (classify, compare, invoices):
+        option("--tree-depth", type=int, default=TreeLimits.tree_depth, help="cap on an unlimited tree's depth")
     classify("--no-tuning", action="store_true", help="fit the default settings only")
 
     option = command("score", _score)
     option("--model", required=True, help="the folder 'model' in the output of classify")
 
-    option = command("prices", _prices)
+    option = forecast = command("prices", _prices)
     option("--symbols", nargs="+", help="shares to forecast instead of all")
     option("--start", type=date.fromisoformat, default=prices.START, help="first day")
     option("--end", type=date.fromisoformat, default=date.today(), help="day after the last")
+    option("--forest-depth", type=int, default=prices.FOREST_DEPTH, help="depth of the forest's trees")
+    for option in (invoices, classify, compare, forecast):
+        option("--bins", type=int, default=TreeLimits.n_bins, help="quantiles that thresholds are chosen from")
 
     option = command("spam", _spam)
     option("--columns", default="spam_label string, message string", help="the files' columns")
+    option("--unquoted", action="store_true", help="every line is a message and quotes mean nothing")
 
     command("attrition", _attrition)
 
@@ -189,4 +224,6 @@ def _parser() -> ArgumentParser:
     screen("--fit-on", help="raw invoice table to fit the detector on, in place of the saved one")
     for option in (watch, screen):
         option("--interval", help="keep looking, such as every '5 minutes'; else stop when done")
+    for option in (invoices, ingest, value, watch, screen):
+        option("--date-layouts", nargs="+", default=DATE_LAYOUTS, help="how invoice dates are written")
     return parser

@@ -1,12 +1,15 @@
-"""A classification tree together with the preprocessing it was fitted behind."""
+"""Classifiers together with the encoding that they were fitted behind."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallycast.models.boosting import LOGISTIC, BoostedModel, Boosting
 from tallycast.models.trees import Tree
-from tallycast.operators.columns import require_columns
-from tallycast.operators.encoding import Preprocessor
+from tallycast.operators.columns import named, require_columns, unused_name
+from tallycast.operators.encoding import OrdinalEncoder, Preprocessor
 from tallycast.sources.folders import Folder
 
 
@@ -35,3 +38,38 @@ class TabularClassifier:
     @classmethod
     def load(cls, folder: Folder) -> "TabularClassifier":
         return cls(Preprocessor.load(folder / "preprocessor"), Tree.load(folder / "tree"))
+
+
+@dataclass(frozen=True)
+class BoostedClassifier:
+    """A boosted model of a 0/1 label. ``column`` finds an input by its name."""
+
+    encoder: OrdinalEncoder
+    model: BoostedModel
+
+    @classmethod
+    def fit(
+        cls,
+        features: DataFrame,
+        train: DataFrame,
+        id_column: str,
+        label: str,
+        boosting: Boosting,
+        column: Callable[[str], Column] = named,
+    ) -> "BoostedClassifier":
+        """Take the inputs and their codes from ``features``, and fit on ``train``."""
+        encoder, name = OrdinalEncoder.fit(features), unused_name(train, "encoded")
+        rows = encoder.with_vector(train, name, column)
+        return cls(encoder, BoostedModel.fit(rows, id_column, F.col(name), label, boosting, LOGISTIC))
+
+    def with_probability(self, df: DataFrame, column: Callable[[str], Column] = named) -> DataFrame:
+        name = unused_name(df, "encoded")
+        return self.model.predict(self.encoder.with_vector(df, name, column), F.col(name), "probability").drop(name)
+
+    def save(self, folder: Folder) -> None:
+        self.encoder.save(folder / "encoder")
+        self.model.save(folder)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "BoostedClassifier":
+        return cls(OrdinalEncoder.load(folder / "encoder"), BoostedModel.load(folder))

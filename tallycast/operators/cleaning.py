@@ -1,7 +1,7 @@
 """From exported invoice rows to the typed invoice table that every invoice job starts from."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tallycast.operators.columns import (
     strip_headers,
     trim_strings,
 )
+from tallycast.operators.lookup import Lookup
 from tallycast.operators.ordering import with_sequence_id
 
 # Headers of a ledger export, and the words by which a renamed total is recognised.
@@ -32,6 +33,13 @@ RAW_COLUMNS = ("inv_no", "inv_date", "customer_name", "document_total")
 
 UNKNOWN_CUSTOMER = "UNKNOWN"
 
+# The layouts that a ledger of each date order may use. The first order wins ties.
+_YEAR_FIRST = tuple(layout for layout in DATE_LAYOUTS if layout.startswith("yyyy"))
+DATE_ORDERS = {
+    "month_first": (*_YEAR_FIRST, "MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss"),
+    "day_first": (*_YEAR_FIRST, "dd/MM/yyyy", "dd/MM/yyyy HH:mm:ss"),
+}
+
 
 def standardise_export(export: DataFrame, date_header: str = DATE_HEADER) -> DataFrame:
     """Bring a table with export headers and a ``row_id`` into the shape of the raw invoice table.
@@ -97,6 +105,28 @@ def cleaning_audit(
     )
 
 
+def date_orders(raw: DataFrame, ledger: str) -> DataFrame:
+    """Per trimmed ledger name, the ``date_order`` that keeps most rows, with ``n_kept`` and ``n_dropped``."""
+    dates = raw.select(_ledger_name(ledger), trim(F.coalesce("inv_date", F.lit(""))).alias("date"))
+    kept = F.array(*(F.count(parse_timestamp(F.col("date"), layouts)) for layouts in DATE_ORDERS.values()))
+    counts = dates.groupBy(ledger).agg(kept.alias("kept"), F.count("*").alias("n_rows"))
+    n_kept = F.array_max("kept")
+    order = F.element_at(F.lit(list(DATE_ORDERS)), F.array_position("kept", n_kept).cast("int"))
+    n_dropped = F.col("n_rows") - n_kept
+    return counts.select(ledger, order.alias("date_order"), n_kept.alias("n_kept"), n_dropped.alias("n_dropped"))
+
+
+def clean_in_own_order(raw: DataFrame, orders: DataFrame, ledger: str) -> DataFrame:
+    """``clean`` each ledger by its row of the stored ``date_orders``, whose columns are added."""
+    rows = Lookup(orders, [ledger]).attach(raw.withColumn(ledger, _ledger_name(ledger)))
+    parts = (clean(rows.where(F.col("date_order") == order), layouts) for order, layouts in DATE_ORDERS.items())
+    return reduce(DataFrame.union, parts)
+
+
+def _ledger_name(ledger: str) -> Column:
+    return trim(F.coalesce(ledger, F.lit(""))).alias(ledger)
+
+
 def _with_timestamp(raw: DataFrame, date_layouts: Sequence[str]) -> DataFrame:
     trimmed, parsed = _date_expressions(tuple(date_layouts))
     return raw.withColumn("_date", trimmed).withColumn("invoice_ts", parsed).drop("_date")

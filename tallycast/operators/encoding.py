@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import finite_or_null, is_constant
 from tallycast.functions.scoring import one_hot
+from tallycast.functions.text import empty_to_null
 from tallycast.operators.columns import categorical_columns, named, numeric_columns, require_columns
 from tallycast.operators.lookup import Lookup
 from tallycast.operators.ordering import with_position
@@ -37,6 +38,44 @@ def label_decode(df: DataFrame, codes: DataFrame) -> DataFrame:
     return Lookup(codes, codes.columns[1:]).attach(df)
 
 
+@dataclass(frozen=True)
+class OrdinalEncoder:
+    """Numbers as they are, then each category's place among the sorted ones of its column.
+
+    A missing number is 0, a missing category is the text '0', and an unseen category has the code -1.
+    """
+
+    numeric: list[str]
+    codes: dict[str, DataFrame]
+
+    @classmethod
+    def fit(cls, features: DataFrame) -> "OrdinalEncoder":
+        def codes(name: str) -> DataFrame:
+            return label_codes(features.select(_category(named(name))), "_category", "_code")
+
+        return cls(numeric_columns(features), {name: codes(name) for name in categorical_columns(features)})
+
+    def with_vector(self, df: DataFrame, output: str, column: Callable[[str], Column] = named) -> DataFrame:
+        numbers = [F.coalesce(finite_or_null(column(name)), F.lit(0.0)) for name in self.numeric]
+        rows = df.withColumn(output, F.array(*numbers).cast("array<double>"))
+        for name, codes in self.codes.items():
+            rows = label_encode(rows.withColumn("_category", _category(column(name))), codes)
+            code = F.coalesce("_code", F.lit(-1)).cast("double")
+            rows = rows.withColumn(output, F.array_append(output, code)).drop("_category", "_code")
+        return rows
+
+    def save(self, folder: Folder) -> None:
+        columns = [(self.numeric, list(self.codes))]
+        folder.write_rows("columns", columns, "numbers array<string>, categories array<string>")
+        for place, codes in enumerate(self.codes.values()):
+            folder.write_table(f"codes_{place}", codes)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "OrdinalEncoder":
+        ((numeric, categorical),) = folder.read_rows("columns")
+        return cls(numeric, {name: folder.read_table(f"codes_{at}") for at, name in enumerate(categorical)})
+
+
 @dataclass(frozen=True)
 class StandardScaler:
     """The mean and population deviation of each column's finite values."""
@@ -156,6 +195,10 @@ def _scores(scaler: StandardScaler, column: Callable[[str], Column] = named) ->
     return F.array(*scores).cast("array<double>")
 
 
+def _category(value: Column) -> Column:
+    return F.coalesce(empty_to_null(value.cast("string")), F.lit("0")).alias("_category")
+
+
 def _categories_of(columns: Sequence[str]) -> Column:
     values = F.array(*(named(name).cast("string") for name in columns)).cast("array<string>")
     return F.posexplode(values).alias("column_no", "category")

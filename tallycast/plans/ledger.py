@@ -1,5 +1,7 @@
 """Cleaning, auditing, summarising and splitting the invoice ledger."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ EXPORT_SCHEMA = (
     "row_id bigint, invoice_no string, invoice_ts timestamp_ntz, customer string, amount double"
 )
 
+# Models that are saved for later use are fitted on the invoices before this day.
+HISTORY_END = date(2024, 1, 1)
+
 # A sketch keeps the 2**14 smallest hashes: exact up to there, and about 0.8% off beyond.
 SKETCH_BITS = 14
 
@@ -41,6 +46,16 @@ def invoice_cleaning_audit(
     return cleaning.cleaning_audit(raw, ["branch"])
 
 
+def load_regional_ledgers(raw: DataFrame, output_dir: str | None = None, ledger: str = "branch") -> DataFrame:
+    """Clean ledgers that write slashed dates day first or month first, each in the order that suits it.
+
+    ``date_orders`` reports each ledger's order with its numbers of kept and dropped rows.
+    """
+    orders = Folder.at(raw.sparkSession, output_dir).write_table("date_orders", cleaning.date_orders(raw, ledger))
+    invoices = cleaning.clean_in_own_order(raw, orders, ledger)
+    return invoices.select("row_id", ledger, *INVOICE_COLUMNS[1:], "date_order", "n_dropped")
+
+
 def invoice_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the ledger afresh in load order. The numbers of undated rows stay unused."""
     raw = read_table(spark, data_dir, "invoices").select("row_id", "inv_date")

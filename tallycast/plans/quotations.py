@@ -10,6 +10,7 @@ from tallycast.models.tuning import winning_settings
 from tallycast.operators import metrics, profiling, splits
 from tallycast.operators.encoding import Preprocessor
 from tallycast.plans.classification import N_FOLDS, TreeStudy, run_tree_classification
+from tallycast.plans.comparison import run_classifier_comparison
 from tallycast.sources.folders import Folder
 from tallycast.sources.tables import read_table
 
@@ -126,3 +127,10 @@ def quotation_saved_model_scoring(
     rows = fitted.with_probability(rows, WON, "fitted_probability")
     predicted = threshold_label(F.col("win_probability")).alias("predicted")
     return rows.select(ID, "win_probability", predicted, "fitted_probability")
+
+
+def classifier_comparison_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Test a tuned tree against a boosted classifier on 30% of the quotations, and keep the better."""
+    return run_classifier_comparison(_quotations(spark, data_dir), TARGET, ID, output_dir)

@@ -47,6 +47,19 @@ def write_table(folder: Path, name: str, columns: dict | pa.Table) -> str:
     return str(folder)
 
 
+def write_ledger(folder: Path, rows: list[tuple]) -> str:
+    """An invoices table of rows of date, customer, amount and, optionally, branch."""
+    columns = {
+        "row_id": list(range(len(rows))),
+        "inv_no": ["1"] * len(rows),
+        "inv_date": [row[0] for row in rows],
+        "customer_name": [row[1] for row in rows],
+        "document_total": [str(row[2]) for row in rows],
+        "branch": [row[3] if len(row) > 3 else "Main" for row in rows],
+    }
+    return write_table(folder, "invoices", columns)
+
+
 def read_result(folder, name: str) -> pd.DataFrame:
     """A CSV result as another tool would read it."""
     parts = [pd.read_csv(part) for part in sorted(Path(folder.path, name).glob("*.csv"))]

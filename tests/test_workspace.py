@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -30,3 +32,12 @@ def test_a_cache_is_released_after_its_step(spark):
     with workspace.cached(spark.range(3)) as rows:
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
+
+
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    earlier = workspace.materialize(spark.range(2))
+    with workspace.scratch_scope(spark) as keep:
+        (inner,) = workspace.concurrently(spark, [lambda: workspace.materialize(spark.range(3))])
+        kept = keep(inner)
+    assert not any(Path(urlparse(file).path).exists() for file in inner.inputFiles())
+    assert (earlier.count(), kept.count()) == (2, 3)
