@@ -44,6 +44,8 @@ _SHARD_PRIME = 1_000_003
 
 # What is stored for a key: its count as an n-gram, then the sum and N1, N2 and N3+ as a context.
 _STATISTICS = ("count", "total", "n1", "n2", "n3")
+# Sorted keys take little room in Parquet's delta encoding.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": False}
 _BLOCK_SCHEMA = (
     "documents array<struct<doc_id: bigint, text_hash: bigint, lang: string, model: int, n_words: bigint>>, "
     "tokens binary, n_tokens bigint"
@@ -53,16 +55,17 @@ _SCORE_SCHEMA = "doc_id bigint, text_hash bigint, lang string, n_words bigint, p
 
 @dataclass(frozen=True)
 class Sharding:
-    """What one task holds at a time. These sizes never change a result."""
+    """What one task holds at a time, and in how many turns the blocks are scored. No result depends on it."""
 
-    block_tokens: int = 2**21
-    shard_ngrams: int = 500_000
+    block_tokens: int = 1_500_000
+    shard_ngrams: int = 250_000
     lookup_tokens: int = 2**23
+    waves: int = 4
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``counts`` has a row of packed keys and statistics per shard. ``discounts[model, order - 1]`` is D."""
+    """``counts`` has packed keys and statistics by shard. ``discounts[model, order - 1]`` is D."""
 
     languages: list[str]
     vocabularies: list[np.ndarray]
@@ -97,16 +100,17 @@ def train(
                 yield pa.record_batch({"key": keys, "count": counts})
 
         partial = texts.mapInArrow(count, "key bigint, count bigint")
-        levels = {ORDER: materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))}
+        levels = {ORDER: _stored(partial.groupBy("key").agg(F.sum("count").alias("count")))}
         for order in range(ORDER - 1, 0, -1):
             shorter = F.col("key").bitwiseAND(_suffix_mask(order)).alias("key")
-            levels[order] = materialize(levels[order + 1].groupBy(shorter).count())
+            levels[order] = _stored(levels[order + 1].groupBy(shorter).count())
         ngrams = reduce(DataFrame.union, (df.withColumn("order", F.lit(n)) for n, df in levels.items()))
 
         discounts, n_ngrams = _discounts(ngrams, n_models=2 * len(languages) + 2)
         cores = trusted.sparkSession.sparkContext.defaultParallelism
         n_shards = max(math.ceil(n_ngrams / sharding.shard_ngrams), cores)
-        counts = keep(_shards(ngrams, n_shards), **LARGE_ROWS)
+        kinds = ngrams.drop("order"), _context_statistics(ngrams)
+        counts = reduce(DataFrame.union, (keep(_shards(entries, n_shards), **LARGE_ROWS) for entries in kinds))
     return KneserNey(languages, vocabularies, discounts, counts, n_shards)
 
 
@@ -136,16 +140,24 @@ def perplexities(docs: DataFrame, model: KneserNey, sharding: Sharding = Shardin
         blocks = _with_model(docs, model.languages, own_half=False).mapInArrow(store, _BLOCK_SCHEMA)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
 
-        # A shard is copied to as many lanes as it takes to bound the requests that one task answers.
+        # Each wave frees its requests and answers before the next starts, and keeps all cores busy.
         n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
-        n_lanes = math.ceil(n_tokens / (n_shards * sharding.lookup_tokens))
-        requests = blocks.mapInArrow(ask, "block bigint, shard bigint, keys binary")
-        requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
+        tokens_at_once = sharding.block_tokens * docs.sparkSession.sparkContext.defaultParallelism
+        n_waves = min(sharding.waves, math.ceil(n_tokens / (2 * tokens_at_once)))
+
+        # A shard is copied to as many lanes as it takes to bound the requests that one task answers.
+        n_lanes = math.ceil(n_tokens / (n_waves * n_shards * sharding.lookup_tokens))
         copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-        asked = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-        answers = asked.applyInArrow(_answer, "block bigint, shard bigint, statistics binary")
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return keep(answered.applyInArrow(score, _SCORE_SCHEMA))
+
+        def scored(wave: DataFrame) -> DataFrame:
+            requests = wave.mapInArrow(ask, "block bigint, shard bigint, keys binary")
+            requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
+            asked = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+            answers = asked.applyInArrow(_answer, "block bigint, shard bigint, statistics binary")
+            return keep(wave.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE_SCHEMA))
+
+        turn = F.pmod(F.xxhash64("block"), F.lit(n_waves))
+        return reduce(DataFrame.union, (scored(blocks.where(turn == wave)) for wave in range(n_waves)))
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -212,25 +224,31 @@ def _discounts(ngrams: DataFrame, n_models: int) -> tuple[np.ndarray, int]:
     return discounts, n_ngrams
 
 
-def _shards(ngrams: DataFrame, n_shards: int) -> DataFrame:
-    """Keys that differ only in their last token share a shard, which makes them cheap to send."""
+def _stored(ngrams: DataFrame) -> DataFrame:
+    return materialize(ngrams.sortWithinPartitions("key"), **_COMPACT)
 
-    def pack(entries: pa.Table) -> pa.Table:
-        keys, places = np.unique(entries["key"].to_numpy(), return_inverse=True)
-        sums = np.array([np.bincount(places, entries[name].to_numpy()) for name in _STATISTICS], np.int64)
-        packed = {"keys": [_pack_keys(keys)], "statistics": [arrays.pack(sums)]}
-        return pa.table({"shard": entries["shard"][:1], **packed})
 
+def _context_statistics(ngrams: DataFrame) -> DataFrame:
     key, count = F.col("key"), F.col("count")
     tokens = key.bitwiseAND(~_suffix_mask(0))
-    contexts = ngrams.groupBy((key - tokens + F.shiftright(tokens, _TOKEN_BITS)).alias("key")).agg(
+    return ngrams.groupBy((key - tokens + F.shiftright(tokens, _TOKEN_BITS)).alias("key")).agg(
         F.sum(count).alias("total"),
         F.count_if(count == 1).alias("n1"),
         F.count_if(count == 2).alias("n2"),
         F.count_if(count >= 3).alias("n3"),
     )
-    entries = ngrams.drop("order").unionByName(contexts, allowMissingColumns=True).fillna(0)
-    entries = entries.withColumn("shard", F.shiftright(key, _TOKEN_BITS) % _SHARD_PRIME % n_shards)
+
+
+def _shards(entries: DataFrame, n_shards: int) -> DataFrame:
+    """Keys that differ only in their last token share a shard, which makes them cheap to send."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard, zeros = shard.sort_by("key"), np.zeros(len(shard), np.int64)
+        statistics = [shard[name].to_numpy() if name in shard.column_names else zeros for name in _STATISTICS]
+        packed = {"keys": [_pack_keys(shard["key"].to_numpy())], "statistics": [arrays.pack(np.array(statistics))]}
+        return pa.table({"shard": shard["shard"][:1], **packed})
+
+    entries = entries.withColumn("shard", F.shiftright("key", _TOKEN_BITS) % _SHARD_PRIME % n_shards)
     return entries.groupBy("shard").applyInArrow(pack, "shard bigint, keys binary, statistics binary")
 
 
@@ -273,17 +291,16 @@ def _requests(block: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """The statistics of the requested keys, with zeros for unseen ones. An empty shard does not answer."""
+    """The statistics of the requested keys, with zeros for unseen ones."""
+    stored = list(zip(map(_unpack_keys, shard["keys"]), map(_unpack_statistics, shard["statistics"]), strict=True))
     answers = []
-    if len(shard) and len(requests):
-        keys, statistics = _unpack_keys(shard["keys"][0]), _unpack_statistics(shard["statistics"][0])
-        for request in requests["keys"]:
-            found, places = arrays.find(keys, _unpack_keys(request))
-            answer = np.zeros((len(_STATISTICS), len(found)), np.int64)
-            answer[:, found] = statistics[:, places]
-            answers.append(arrays.pack(answer))
-    answered = requests.select(["block", "shard"]).slice(0, len(answers))
-    return answered.append_column("statistics", pa.array(answers, pa.binary()))
+    for wanted in map(_unpack_keys, requests["keys"]):
+        answer = np.zeros((len(_STATISTICS), len(wanted)), np.int64)
+        for keys, statistics in stored:
+            found, places = arrays.find(keys, wanted)
+            answer[:, found] += statistics[:, places]
+        answers.append(arrays.pack(answer))
+    return requests.select(["block", "shard"]).append_column("statistics", pa.array(answers, pa.binary()))
 
 
 def _score_block(

@@ -29,7 +29,7 @@ MAX_WORDS_PER_LANGUAGE = 2**16 - FIRST_WORD
 MAX_WORDS = 1_000_000
 
 _STOPS, _PAUSES = ".!?", ",;:"
-_COUNTED_AT_ONCE = 2_000_000
+_COUNTED_AT_ONCE = 1_000_000
 
 
 def common_words(texts: DataFrame, n_languages: int, min_share: float, min_count: int) -> list[np.ndarray]:
