@@ -63,7 +63,8 @@ class FileIngest(InvoiceJob):
         return exports.stream_files(self.table.spark, input_dir, **options)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(exports.read_pages(batch)) as pages:
+        # Spark lists a batch's files twice if the name of one of them looks like a glob pattern.
+        with cached(exports.read_pages(batch.dropDuplicates(["file_name"]))) as pages:
             self.rejections.append(exports.rejected_files(pages), batch_no)
             self.table.append(loaded_invoices(pages, date_layouts=self.date_layouts), batch_no)
         self._store_overlooked()
