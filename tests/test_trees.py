@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallycast.models.tabular import TabularClassifier
 from tallycast.models.training import feature_array
 from tallycast.models.trees import Tree, TreeSettings
+from tallycast.operators import splits
 from tallycast.plans import flowers, flowers_sql, quotations, quotations_sql
+from tallycast.plans.classification import TreeStudy
 from tallycast.sources.folders import Folder
 from tallycast.sources.tables import read_table
 from tallycast.workspace import small_frame
@@ -151,3 +153,12 @@ def test_a_tree_recovers_the_rule_of_thumb(spark, data_dir):
     leaves, top = nodes[nodes.feature.isna()], nodes[nodes.depth < 3].feature.dropna()
     assert np.average(leaves.impurity, weights=leaves.n_rows) < 0.01
     assert not top.str.startswith(("made_in", "product_category")).any()
+
+
+def test_cross_validation_learns_categories_that_only_the_holdout_has(spark):
+    split = splits.train_test_split(spark.range(200), "id", splits.TEST_SHARE, splits.SEED)
+    label = F.col("id") % 2
+    table = split.select("id", label.alias("label"), F.concat_ws("-", "is_test", label).alias("kind"))
+    study = TreeStudy.of(table, "id", "label")
+    assert study.preprocessor.feature_names() == ["kind_false-0", "kind_false-1"]
+    assert study.cross_validate(TreeSettings()).first().cv_mean == 1
