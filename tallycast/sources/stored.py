@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycast.filesystem import create_marker, list_names, read_marker
+from tallycast.filesystem import create_marker, exists, list_names, read_marker
 from tallycast.workspace import small_frame
 
 N_HASHED_PARTS = 16
@@ -26,27 +26,40 @@ class BatchTable:
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._last_seen: str | None = None
 
     def read(self) -> DataFrame:
         return self._read_folders([_folder_of(commit) for commit in self._commits()]).select(self.columns)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        commits = self._commits()
-        if batch_no < _next_batch_no(commits):
+        context, last = self.spark.sparkContext, self._last_commit()
+        if batch_no < _batch_no_after(last):
             # A replayed batch is stored already, but a stream's state advances only if it is read.
             rows.write.format("noop").mode("append").save()
             return
         commit = f"{batch_no:012d}.{uuid4().hex}"
-        self._write(rows.select(self.columns), batch_no, _folder_of(commit), commits)
-        create_marker(self.spark.sparkContext, f"{self.path}/_commits/{commit}")
+        self._write(rows.select(self.columns), batch_no, _folder_of(commit), last)
+        if last and not exists(context, self._followed_marker(last)):
+            create_marker(context, self._followed_marker(last))
+        create_marker(context, f"{self.path}/_commits/{commit}")
+        self._last_seen = commit
 
     def next_batch_no(self) -> int:
-        return _next_batch_no(self._commits())
+        return _batch_no_after(self._last_commit())
 
     def _commits(self) -> list[str]:
         return list_names(self.spark.sparkContext, f"{self.path}/_commits")
 
-    def _write(self, rows: DataFrame, batch_no: int, folder: str, commits: list[str]) -> None:
+    def _last_commit(self) -> str | None:
+        """The newest commit. All are listed only at first, and if another writer has gone on since."""
+        if not self._last_seen or exists(self.spark.sparkContext, self._followed_marker(self._last_seen)):
+            self._last_seen = max(self._commits(), default=None)
+        return self._last_seen
+
+    def _followed_marker(self, commit: str) -> str:
+        return f"{self.path}/{_folder_of(commit)}/_followed"
+
+    def _write(self, rows: DataFrame, batch_no: int, folder: str, last: str | None) -> None:
         rows.write.parquet(f"{self.path}/{folder}")
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
@@ -82,12 +95,12 @@ class KeyedTable(BatchTable):
         self.compact_every = compact_every
 
     def read(self) -> DataFrame:
-        parts = self._parts(self._commits())
+        parts = self._parts(self._last_commit())
         return self._latest(self._read_folders([folder for own in parts.values() for folder in own]))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``, read from their parts alone."""
-        parts, touched = self._parts(self._commits()), wanted.select(self.part).distinct().collect()
+        parts, touched = self._parts(self._last_commit()), wanted.select(self.part).distinct().collect()
         folders = [folder for (part,) in touched for folder in parts.get(f"part={part}", [])]
         return self._latest(self._read_folders(folders).join(wanted, self.keys, "left_semi"))
 
@@ -95,8 +108,8 @@ class KeyedTable(BatchTable):
         """Insert or replace by key; ``changes`` has at most one row per key."""
         self.append(changes, batch_no)
 
-    def _write(self, rows: DataFrame, batch_no: int, folder: str, commits: list[str]) -> None:
-        context, parts = self.spark.sparkContext, self._parts(commits)
+    def _write(self, rows: DataFrame, batch_no: int, folder: str, last: str | None) -> None:
+        context, parts = self.spark.sparkContext, self._parts(last)
         due = [part for part, folders in parts.items() if len(folders) >= max(self.compact_every, 2)]
         if due:
             stored = self._read_folders([old for part in due for old in parts.pop(part)])
@@ -108,10 +121,10 @@ class KeyedTable(BatchTable):
                 parts.setdefault(name, []).append(f"{folder}/{name}")
         create_marker(context, f"{self.path}/{folder}/_parts.json", json.dumps(parts))
 
-    def _parts(self, commits: list[str]) -> dict[str, list[str]]:
-        if not commits:
+    def _parts(self, commit: str | None) -> dict[str, list[str]]:
+        if not commit:
             return {}
-        return json.loads(read_marker(self.spark.sparkContext, f"{self.path}/{_folder_of(commits[-1])}/_parts.json"))
+        return json.loads(read_marker(self.spark.sparkContext, f"{self.path}/{_folder_of(commit)}/_parts.json"))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
@@ -123,5 +136,5 @@ def _folder_of(commit: str) -> str:
     return f"batch={int(batch_no)}/attempt={attempt}"
 
 
-def _next_batch_no(commits: list[str]) -> int:
-    return int(commits[-1].partition(".")[0]) + 1 if commits else 0
+def _batch_no_after(commit: str | None) -> int:
+    return int(commit.partition(".")[0]) + 1 if commit else 0

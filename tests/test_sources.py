@@ -3,6 +3,7 @@ import io
 import random
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -233,3 +234,29 @@ def test_a_batch_of_one_key_reads_and_rewrites_one_part(spark, tmp_path):
     written = spark.read.parquet(table.path).where("batch > 0").groupBy("batch", "part").count()
     assert tuples(written) == [(1, 2, 1), (2, 2, 10)]
     assert all("/part=2/" in file for file in table.read_keys(spark.range(7, 8)).inputFiles())
+
+
+def test_a_running_writer_does_not_list_its_history(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "table", "id bigint", ["id"])
+    table.upsert(spark.range(1), 0)
+    with patch.object(table, "_commits", side_effect=AssertionError("All commits were listed.")):
+        table.upsert(spark.range(1, 2), table.next_batch_no())
+        assert tuples(table.read_keys(spark.range(5))) == [(0,), (1,)]
+
+
+def test_writers_that_take_turns_see_each_others_batches(spark, tmp_path):
+    writers = [KeyedTable(spark, tmp_path / "table", "id bigint", ["id"]) for _ in range(2)]
+    for number, writer in enumerate(writers * 2):
+        assert writer.next_batch_no() == number
+        writer.upsert(spark.range(number, number + 1), number)
+    writers[0].upsert(spark.range(50, 60), 3)
+    assert tuples(writers[0].read()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_stop_just_before_the_commit_loses_nothing(spark, tmp_path):
+    table = BatchTable(spark, tmp_path / "table", "id bigint")
+    table.append(spark.range(1), 0)
+    (first,) = Path(table.path).glob("batch=0/attempt=*")
+    (first / "_followed").touch()
+    table.append(spark.range(1, 2), table.next_batch_no())
+    assert tuples(table.read()) == [(0,), (1,)]
