@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from tallycast.functions.numeric import add_up
 from tallycast.operators.columns import named, unused_name
@@ -61,7 +61,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     salt = unused_name(rows, "salt")
     n_salts = _n_salts(rows, keys)
     # The salt follows from the row's values, so a retried task sends every row the same way.
-    salted = rows.withColumn(salt, F.pmod(F.hash(*map(named, rows.columns)), n_salts))
+    values = (named(field.name) for field in rows.schema if _is_hashable(field.dataType))
+    salted = rows.withColumn(salt, F.pmod(F.hash(*values), n_salts))
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
@@ -82,6 +83,15 @@ def _n_salts(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(key.isin(hashes), n) for n, hashes in keys_by_salts.items()), F.lit(1))
 
 
+def _is_hashable(kind: DataType) -> bool:
+    """Spark hashes neither maps nor variants, however deep they lie."""
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """A generous estimate of a value's size in memory."""
     if isinstance(kind, StringType | BinaryType):

@@ -62,6 +62,14 @@ def test_a_table_too_large_to_broadcast_spreads_its_hot_key(spark, setting, many
     assert result.task.value_counts().max() < 1.5 * 90_000 / 12
 
 
+def test_a_shuffled_lookup_carries_columns_that_cannot_be_hashed(spark, setting):
+    setting(BROADCAST_SETTING, "0")
+    tags = F.create_map(F.lit("id"), "id")
+    extras = {"tags": tags, "nested": F.array(F.struct(tags)), "raw": F.parse_json(F.lit("{}"))}
+    joined = Lookup(spark.range(2), ["id"]).attach(spark.range(3).withColumns(extras), "inner")
+    assert {row.id: row.tags for row in joined.collect()} == {0: {"id": 0}, 1: {"id": 1}}
+
+
 def test_the_measured_size_includes_nested_text(spark):
     nested = F.array(F.struct(F.repeat(F.lit("é"), 500).alias("text")))
     assert Lookup(spark.range(10).withColumn("nested", nested), ["id"]).n_bytes > 10 * 1000
