@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import starts_run
 from tallycast.operators.columns import unused_name
+from tallycast.operators.lookup import Lookup
 from tallycast.workspace import scratch_scope
 
 # A task works on about this much text at a time, whatever the size of Spark's Arrow batches.
@@ -45,12 +46,25 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def keep_documents(docs: DataFrame, wanted: DataFrame, once: bool = False) -> DataFrame:
-    """The rows whose ``doc_id`` and ``text_hash`` are in ``wanted``; with ``once``, without repeats."""
-    key = unused_name(docs, "key")
+def keep_documents(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
+    """The rows that stay, given ``doc_id``, ``text_hash`` and ``kept`` for each row of ``docs``.
+
+    Repeats stay if any of them is kept: all of them, or with ``once`` a single one. Only the keys of the
+    exceptions are looked up, so the texts are not shuffled as long as those keys fit a broadcast.
+    """
+    key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
+    tallies = verdicts.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(
+        F.bool_or("kept").alias(stays), (F.count("*") > 1).alias("is_repeated")
+    )
+    unusual = tallies.where(~F.col(stays) | (F.col("is_repeated") & F.lit(once)))
+    exceptions = Lookup.of(unusual.select(key, stays), [key])
+
     keyed = docs.withColumn(key, F.struct(document_id(), text_hash()))
-    keys = wanted.select(F.struct("doc_id", "text_hash").alias(key)).distinct()
-    return (keyed.dropDuplicates([key]) if once else keyed).join(keys, key, "left_semi").drop(key)
+    kept = exceptions.attach(keyed).where(F.isnull(stays)).drop(key, stays)
+    repeated = exceptions.table.where(F.col(stays)).select(key)
+    if not once or repeated.isEmpty():
+        return kept
+    return kept.union(Lookup(repeated, [key]).attach(keyed, "inner").dropDuplicates([key]).drop(key))
 
 
 @contextmanager

@@ -72,7 +72,7 @@ def find_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return keep_documents(docs, find_copies(docs, table_bytes).where("kept"), once=True)
+    return keep_documents(docs, find_copies(docs, table_bytes), once=True)
 
 
 def first_equal_rows(contents: list[bytes], hash_of=xxhash.xxh3_64_intdigest) -> np.ndarray:

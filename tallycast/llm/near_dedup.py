@@ -91,7 +91,7 @@ def find_near_copies(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFr
 
 def drop_near_copies(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFrame:
     """One row of each class of ``find_near_copies``, with all its columns."""
-    return keep_documents(docs, find_near_copies(docs, rule).where("kept"), once=True)
+    return keep_documents(docs, find_near_copies(docs, rule), once=True)
 
 
 def similarities(shingles: Shingles) -> np.ndarray:

@@ -62,7 +62,7 @@ def classify(
 
 def drop_poor_documents(docs: DataFrame, trusted: DataFrame, **settings) -> DataFrame:
     """The rows that ``classify`` keeps, with all their columns."""
-    return keep_documents(docs, classify(docs, trusted, **settings).where("kept"))
+    return keep_documents(docs, classify(docs, trusted, **settings))
 
 
 def _decide(scores: DataFrame) -> DataFrame:
