@@ -3,7 +3,8 @@
 Two texts are linked if the weighted Jaccard similarity of their word shingles reaches a threshold,
 and a class is a connected component of links.
 
-1. Equal texts become one node. Each band of a node's signature names a bucket.
+1. Equal texts become one node. Each band of a node's signature names a bucket. Only the texts of nodes
+   that share a bucket go further.
 2. A shared bucket elects its best-connected node as pivot. All buckets of a pivot form its circle, so a
    text travels once per circle rather than once per band.
 3. A circle is cut into tiles of bounded size, each with a copy of the pivot. A task computes the exact
@@ -37,7 +38,7 @@ from tallycast.llm.documents import (
     whole_text,
     working_space,
 )
-from tallycast.operators.lookup import Lookup, salted_join
+from tallycast.operators.lookup import Lookup
 from tallycast.workspace import materialize
 
 _TEXTS_PER_CHUNK = 512
@@ -82,11 +83,13 @@ def find_near_copies(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFr
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
         numbers = nodes.select("digest", "node")
 
-        texts = docs.select(digest, whole_text().alias("text")).dropDuplicates(["digest"])
-        candidates = texts.join(numbers.join(_circles(nodes), "node"), "digest").drop("digest")
-        roots = numbers.join(smallest_connected(_links(candidates, rule)), "node", "left")
-        classes = roots.select("digest", F.coalesce("root", "node").alias("class"))
-        return keep(_name_classes(materialize(salted_join(signed.drop("buckets"), classes, ["digest"]))))
+        seated = Lookup.of(numbers.join(_circles(nodes), "node"), ["digest"])
+        texts = seated.attach(docs.select(digest, whole_text().alias("text")), "inner")
+        links = _links(texts.drop("digest").dropDuplicates(["node"]), rule)
+
+        roots = Lookup(smallest_connected(links), ["node"]).attach(numbers)
+        classes = Lookup.of(roots.select("digest", F.coalesce("root", "node").alias("class")), ["digest"])
+        return keep(_name_classes(materialize(classes.attach(signed.drop("buckets")).drop("digest"))))
 
 
 def drop_near_copies(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFrame:
@@ -135,10 +138,10 @@ def _circles(nodes: DataFrame) -> DataFrame:
     """Each node that shares a bucket, with the pivots of its shared buckets: one per band at most."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = salted_join(entries, shared, ["bucket"], "inner")
+    entries = Lookup.of(shared, ["bucket"]).attach(entries, "inner")
     entries = materialize(entries.withColumn("reach", F.sum("count").over(Window.partitionBy("node"))))
     pivots = entries.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
-    seats = salted_join(entries.select("bucket", "node"), pivots, ["bucket"], "inner")
+    seats = Lookup.of(pivots, ["bucket"]).attach(entries.select("bucket", "node"), "inner")
     return seats.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
 
 
@@ -155,6 +158,8 @@ def _links(candidates: DataFrame, rule: NearCopies) -> DataFrame:
     every_tile, own_tile = F.sequence(F.lit(0), n_chunks - 1), F.array(_chunk(n_chunks))
     tiles = F.when(F.col("node") == F.col("pivot"), every_tile).otherwise(own_tile)
     first = _compare(large.attach(seats).withColumn("tile", F.explode(tiles)), rule)
+    if not large.n_bytes:
+        return first
 
     verdicts = first.select("pivot", "node", (F.col("other") != F.col("pivot")).alias("is_apart")).distinct()
     undecided = materialize(large.attach(seats, "inner").join(verdicts, ["pivot", "node"]))
@@ -228,6 +233,8 @@ def _leaders(adjacent: np.ndarray, preference: np.ndarray) -> np.ndarray:
 def _name_classes(members: DataFrame) -> DataFrame:
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
     classes = members.groupBy("class").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
-    named = salted_join(members.drop("digest"), classes, ["class"])
-    kept = (rank == F.col("first")).alias("kept")
-    return named.select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size", kept, "text_hash")
+    # Most rows are alone in their class and need no entry.
+    named = Lookup.of(classes.where(F.col("class_size") > 1), ["class"]).attach(members)
+    first, size = F.coalesce("first", rank), F.coalesce("class_size", F.lit(1)).alias("class_size")
+    kept = (rank == first).alias("kept")
+    return named.select("doc_id", first["doc_id"].alias("class_id"), size, kept, "text_hash")
