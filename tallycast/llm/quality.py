@@ -1,6 +1,6 @@
 """A quality filter: a document stays if it is about as predictable as trusted text in its language."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import kneser_ney
@@ -52,9 +52,7 @@ def classify(
         known = trusted.select(document_id(), text_hash(), kneser_ney.language()).select(identity).distinct()
         held_out = scores.select("lang", "perplexity", identity).join(known, "identity", "left_semi")
 
-        tiers = exact_quantiles(scores, "perplexity", TIER_QUANTILES, ["lang"])
-        norms = exact_quantiles(held_out, "perplexity", {"typical": 0.5, "high": quantile}, ["lang"])
-        limits = tiers.join(norms, "lang", "left").withColumn(
+        limits = _quantiles(scores, held_out, {"typical": 0.5, "high": quantile}).withColumn(
             "threshold", F.when(F.isnotnull("high"), F.greatest(tolerance * F.col("high"), "head_end"))
         )
         return keep(_decide(Lookup.of(limits, ["lang"]).attach(scores)))
@@ -65,6 +63,20 @@ def drop_poor_documents(docs: DataFrame, trusted: DataFrame, **settings) -> Data
     return keep_documents(docs, classify(docs, trusted, **settings))
 
 
+def _quantiles(scores: DataFrame, held_out: DataFrame, norms: dict[str, float]) -> DataFrame:
+    """By language, the tiers' ends among all ``scores`` and the ``norms`` of the trusted ones, in one sort."""
+
+    def population(rows: DataFrame, is_trusted: bool) -> DataFrame:
+        return rows.select("lang", "perplexity", F.lit(is_trusted).alias("is_trusted"))
+
+    def picked(name: str) -> Column:
+        return F.max(F.when(F.col("is_trusted") == (name in norms), F.col(name))).alias(name)
+
+    both, shares = population(scores, False).union(population(held_out, True)), TIER_QUANTILES | norms
+    found = exact_quantiles(both, "perplexity", shares, ["lang", "is_trusted"])
+    return found.groupBy("lang").agg(*map(picked, shares))
+
+
 def _decide(scores: DataFrame) -> DataFrame:
     perplexity, n_words = F.col("perplexity"), F.col("n_words")
     tier = (
