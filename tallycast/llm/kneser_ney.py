@@ -4,7 +4,11 @@ With c the adjusted count of word w after context h, and h' the context without
 
     P(w | h) = (c(hw) - D(c(hw)) + (D1 N1(h) + D2 N2(h) + D3 N3+(h)) P(w | h')) / sum of c(h.)
 
-Trigrams have their plain counts; shorter n-grams count the distinct words seen before them.
+Trigrams have their plain counts; shorter n-grams count the distinct words seen before them. Below the
+unigrams lies an even share for each trusted word, the stutter and the unseen word. That floor is all that
+an unseen word gets.
+
+Every trusted word is counted, however rare. An n-gram is looked up by a 64-bit hash of its model and words.
 
 The counts grow with the trusted text, so they are sharded and never broadcast. To score, documents are
 gathered into blocks. Each block asks each shard for its distinct n-grams, so the commonest n-gram is
@@ -26,8 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays
-from tallycast.llm.documents import LARGE_ROWS, document_id, text_hash, whole_text, working_space
-from tallycast.llm.vocabulary import FIRST_WORD, START, STUTTER, by_language, common_words, tokens_of
+from tallycast.llm.documents import LARGE_ROWS, document_id, sliced, text_hash, whole_text, working_space
+from tallycast.llm.vocabulary import START, STUTTER, tokens_of
 from tallycast.workspace import materialize
 
 ORDER = 3
@@ -37,18 +41,15 @@ UNKNOWN_LANGUAGE = "und"
 # D(0) to D(3+) for an order whose counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# A key holds the model's number above three 16-bit tokens. Shorter n-grams have leading zeros.
-_TOKEN_BITS = 16
-_MODEL_SHIFT = ORDER * _TOKEN_BITS
-_SHARD_PRIME = 1_000_003
+# The columns of an n-gram's tokens. A shorter n-gram has only the last of them.
+_WORDS = tuple(f"word{place}" for place in range(ORDER))
+_TRIGRAM_SCHEMA = ", ".join(f"{name} bigint" for name in ("model", *_WORDS, "count"))
 
 # What is stored for a key: its count as an n-gram, then the sum and N1, N2 and N3+ as a context.
 _STATISTICS = ("count", "total", "n1", "n2", "n3")
-# Sorted keys take little room in Parquet's delta encoding.
-_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": False}
 _BLOCK_SCHEMA = (
     "documents array<struct<doc_id: bigint, text_hash: bigint, lang: string, model: int, n_words: bigint>>, "
-    "tokens binary, n_tokens bigint"
+    "words binary, codes binary, n_tokens bigint"
 )
 _SCORE_SCHEMA = "doc_id bigint, text_hash bigint, lang string, n_words bigint, perplexity double"
 
@@ -65,10 +66,13 @@ class Sharding:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``counts`` has packed keys and statistics by shard. ``discounts[model, order - 1]`` is D."""
+    """``counts`` has packed keys and statistics by shard. ``discounts[model, order - 1]`` is D.
+
+    ``vocabulary_sizes[model]`` is the number of distinct words that a model has seen.
+    """
 
     languages: list[str]
-    vocabularies: list[np.ndarray]
+    vocabulary_sizes: np.ndarray
     discounts: np.ndarray
     counts: DataFrame
     n_shards: int
@@ -78,9 +82,7 @@ def language() -> Column:
     return F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
 
 
-def train(
-    trusted: DataFrame, min_word_share: float = 2e-5, min_word_count: int = 10, sharding: Sharding = Sharding()
-) -> KneserNey:
+def train(trusted: DataFrame, sharding: Sharding = Sharding()) -> KneserNey:
     """Count the n-grams of every whole ``text``, by ``lang``. A null language is a language of its own.
 
     Repeated rows each count, and null or empty texts add nothing. Stutters are not learnt, so a text
@@ -90,28 +92,23 @@ def train(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The trusted text has over {MAX_LANGUAGES} languages.")
 
-    with working_space(trusted.sparkSession) as keep:
-        texts = _with_model(trusted, languages, own_half=True)
-        vocabularies = common_words(texts, len(languages) + 1, min_word_share, min_word_count)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for documents, tokens in _blocks(batches, vocabularies, sharding.block_tokens):
-                keys, counts = np.unique(_trigrams(documents, tokens)[tokens != STUTTER], return_counts=True)
-                yield pa.record_batch({"key": keys, "count": counts})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, tokens in _blocks(batches, sharding.block_tokens):
+            yield from _count_trigrams(documents, tokens).to_batches(sharding.shard_ngrams)
 
-        partial = texts.mapInArrow(count, "key bigint, count bigint")
-        levels = {ORDER: _stored(partial.groupBy("key").agg(F.sum("count").alias("count")))}
+    with working_space(trusted.sparkSession) as keep:
+        partial = _with_model(trusted, languages, own_half=True).mapInArrow(count, _TRIGRAM_SCHEMA)
+        levels = {ORDER: _stored(partial.groupBy("model", *_WORDS).agg(F.sum("count").alias("count")))}
         for order in range(ORDER - 1, 0, -1):
-            shorter = F.col("key").bitwiseAND(_suffix_mask(order)).alias("key")
-            levels[order] = _stored(levels[order + 1].groupBy(shorter).count())
-        ngrams = reduce(DataFrame.union, (df.withColumn("order", F.lit(n)) for n, df in levels.items()))
+            levels[order] = _stored(levels[order + 1].groupBy("model", *_WORDS[-order:]).count())
+        ngrams = reduce(DataFrame.union, (_keyed(level, order) for order, level in levels.items()))
 
         discounts, n_ngrams = _discounts(ngrams, n_models=2 * len(languages) + 2)
         cores = trusted.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(n_ngrams / sharding.shard_ngrams), cores)
-        kinds = ngrams.drop("order"), _context_statistics(ngrams)
+        n_shards = max(math.ceil(n_ngrams.sum() / sharding.shard_ngrams), cores)
+        kinds = ngrams.select("key", "count"), _context_statistics(ngrams)
         counts = reduce(DataFrame.union, (keep(_shards(entries, n_shards), **LARGE_ROWS) for entries in kinds))
-    return KneserNey(languages, vocabularies, discounts, counts, n_shards)
+    return KneserNey(languages, n_ngrams[:, 0], discounts, counts, n_shards)
 
 
 def perplexities(docs: DataFrame, model: KneserNey, sharding: Sharding = Sharding()) -> DataFrame:
@@ -119,15 +116,15 @@ def perplexities(docs: DataFrame, model: KneserNey, sharding: Sharding = Shardin
 
     The perplexity is null for a text without words, and where there is no trusted text to score by.
     """
-    vocabularies, discounts, n_shards = model.vocabularies, model.discounts, model.n_shards
-    n_outcomes = np.repeat([FIRST_WORD + len(words) - STUTTER for words in vocabularies], 2)
+    discounts, n_shards = model.discounts, model.n_shards
+    # The stutter and the unseen word are outcomes too.
+    n_outcomes = model.vocabulary_sizes + 2
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, tokens in _blocks(batches, vocabularies, sharding.block_tokens):
-            listed = arrays.list_array(documents, [0, len(documents)])
-            yield pa.record_batch(
-                {"documents": listed, "tokens": [arrays.pack(tokens)], "n_tokens": [len(tokens)]}
-            )
+        for documents, tokens in _blocks(batches, sharding.block_tokens):
+            listed, coded = arrays.list_array(documents, [0, len(documents)]), pa.array(tokens).dictionary_encode()
+            words, codes = (arrays.pack(part.to_numpy()) for part in (coded.dictionary, coded.indices))
+            yield pa.record_batch({"documents": listed, "words": [words], "codes": [codes], "n_tokens": [len(tokens)]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
@@ -174,15 +171,13 @@ def _with_model(docs: DataFrame, languages: list[str], own_half: bool) -> DataFr
     texts = docs.select(document_id(), text_hash(), language(), whole_text().alias("text"))
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int")
     half = F.col("text_hash").bitwiseAND(1).bitwiseXOR(0 if own_half else 1).cast("int")
-    return texts.withColumns({"language": number, "model": 2 * number + half})
+    return texts.withColumn("model", 2 * number + half)
 
 
-def _blocks(
-    batches: Iterator[pa.RecordBatch], vocabularies: list[np.ndarray], block_tokens: int
-) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
     def encoded() -> Iterator[tuple[pa.StructArray, np.ndarray]]:
-        for number, batch in by_language(batches):
-            tokens, lengths = tokens_of(batch["text"], vocabularies[number])
+        for batch in sliced(batches):
+            tokens, lengths = tokens_of(batch["text"])
             described = batch.select(["doc_id", "text_hash", "lang", "model"])
             yield described.append_column("n_words", pa.array(lengths, pa.int64())).to_struct_array(), tokens
 
@@ -191,47 +186,62 @@ def _blocks(
         yield pa.concat_arrays(documents), np.concatenate(tokens)
 
 
-def _trigrams(documents: pa.StructArray, tokens: np.ndarray) -> np.ndarray:
-    """The key of the trigram that ends with each token."""
+def _trigrams(documents: pa.StructArray, tokens: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The model and the ``ORDER`` words of the trigram that ends with each token."""
     lengths = documents.field("n_words").to_numpy()
-    keys = np.repeat(documents.field("model").to_numpy().astype(np.int64) << _MODEL_SHIFT, lengths) | tokens
-    firsts = arrays.offsets_of(lengths)[:-1][lengths > 0]
-    for back in range(1, ORDER):
-        tokens = np.roll(tokens, 1)
-        tokens[firsts] = START
-        keys |= tokens.astype(np.int64) << back * _TOKEN_BITS
-    return keys
+    firsts, words = arrays.offsets_of(lengths)[:-1][lengths > 0], [tokens]
+    for _ in range(1, ORDER):
+        words.insert(0, np.roll(words[0], 1))
+        words[0][firsts] = START
+    return np.repeat(documents.field("model").to_numpy().astype(np.int64), lengths), words
+
+
+def _count_trigrams(documents: pa.StructArray, tokens: np.ndarray) -> pa.Table:
+    models, words = _trigrams(documents, tokens)
+    trigrams = pa.table([models, *words], ["model", *_WORDS]).filter(tokens != STUTTER)
+    counts = trigrams.group_by(trigrams.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns({"count_all": "count"})
 
 
-def _suffix_mask(order: int) -> int:
-    """Keeps a key's model and its last ``order`` tokens."""
-    return -(1 << _MODEL_SHIFT) | (1 << order * _TOKEN_BITS) - 1
+def _keys(models: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """A cyclic hash: from the model's number, rotate by one bit and mix in the next word's hash."""
+    return reduce(lambda key, word: (key << 1 | (key < 0)) ^ word, words, models)
 
 
-def _contexts(keys: np.ndarray) -> np.ndarray:
-    return keys & _suffix_mask(0) | (keys & ~_suffix_mask(0)) >> _TOKEN_BITS
+def _key_column(words: tuple[str, ...]) -> Column:
+    """The same hash as ``_keys``, of ``model`` and some columns of tokens."""
 
+    def extended(key: Column, word: str) -> Column:
+        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(F.col(word))
 
-def _discounts(ngrams: DataFrame, n_models: int) -> tuple[np.ndarray, int]:
-    """The discounts of each model and order, and the number of n-grams."""
-    tallies = ngrams.groupBy(F.shiftright("key", _MODEL_SHIFT), "order").agg(
+    return reduce(extended, words, F.col("model"))
+
+
+def _keyed(ngrams: DataFrame, order: int) -> DataFrame:
+    words = _WORDS[-order:]
+    keys = _key_column(words).alias("key"), _key_column(words[:-1]).alias("context")
+    return ngrams.select("model", F.lit(order).alias("order"), *keys, "count")
+
+
+def _discounts(ngrams: DataFrame, n_models: int) -> tuple[np.ndarray, np.ndarray]:
+    """The discounts and the number of n-grams of each model and order."""
+    tallies = ngrams.groupBy("model", "order").agg(
         F.count("*"), *(F.count_if(F.col("count") == count) for count in range(1, 5))
     )
-    discounts, n_ngrams = np.tile(FALLBACK_DISCOUNTS, (n_models, ORDER, 1)), 0
+    discounts, n_ngrams = np.tile(FALLBACK_DISCOUNTS, (n_models, ORDER, 1)), np.zeros((n_models, ORDER), np.int64)
     for model, order, n_keys, *counts_of_counts in tallies.collect():
         discounts[model, order - 1] = estimate_discounts(*counts_of_counts)
-        n_ngrams += n_keys
+        n_ngrams[model, order - 1] = n_keys
     return discounts, n_ngrams
 
 
 def _stored(ngrams: DataFrame) -> DataFrame:
-    return materialize(ngrams.sortWithinPartitions("key"), **_COMPACT)
+    return materialize(ngrams, compression="zstd")
 
 
 def _context_statistics(ngrams: DataFrame) -> DataFrame:
-    key, count = F.col("key"), F.col("count")
-    tokens = key.bitwiseAND(~_suffix_mask(0))
-    return ngrams.groupBy((key - tokens + F.shiftright(tokens, _TOKEN_BITS)).alias("key")).agg(
+    count = F.col("count")
+    return ngrams.groupBy(F.col("context").alias("key")).agg(
         F.sum(count).alias("total"),
         F.count_if(count == 1).alias("n1"),
         F.count_if(count == 2).alias("n2"),
@@ -240,7 +250,7 @@ def _context_statistics(ngrams: DataFrame) -> DataFrame:
 
 
 def _shards(entries: DataFrame, n_shards: int) -> DataFrame:
-    """Keys that differ only in their last token share a shard, which makes them cheap to send."""
+    """Each shard is an equal range of keys, so sorted keys are also in the order of their shards."""
 
     def pack(shard: pa.Table) -> pa.Table:
         shard, zeros = shard.sort_by("key"), np.zeros(len(shard), np.int64)
@@ -248,7 +258,7 @@ def _shards(entries: DataFrame, n_shards: int) -> DataFrame:
         packed = {"keys": [_pack_keys(shard["key"].to_numpy())], "statistics": [arrays.pack(np.array(statistics))]}
         return pa.table({"shard": shard["shard"][:1], **packed})
 
-    entries = entries.withColumn("shard", F.shiftright("key", _TOKEN_BITS) % _SHARD_PRIME % n_shards)
+    entries = entries.withColumn("shard", F.shiftright((F.shiftright("key", 32) + 2**31) * n_shards, 32))
     return entries.groupBy("shard").applyInArrow(pack, "shard bigint, keys binary, statistics binary")
 
 
@@ -264,23 +274,33 @@ def _unpack_statistics(packed: pa.Scalar) -> np.ndarray:
     return arrays.unpack(packed.as_py(), np.int64).reshape(len(_STATISTICS), -1)
 
 
-def _open_block(block: pa.Table | pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
+def _open_block(block: pa.Table | pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """A block's documents, the keys that scoring them looks up, and the column of each token among those.
+
+    Row n holds the keys of the n-grams that end with each token, from n = 0. Each text has one more column
+    in front, for its start, so the context of any n-gram lies one row up and one column to the left.
+    """
     documents = block["documents"][0].values
-    return documents, _trigrams(documents, arrays.unpack(block["tokens"][0].as_py(), np.uint16))
+    tokens = arrays.unpack(block["words"][0].as_py(), np.int64)[arrays.unpack(block["codes"][0].as_py(), np.int32)]
+    lengths = documents.field("n_words").to_numpy()
+    columns = arrays.ranges(arrays.offsets_of(lengths + 1)[:-1] + 1, lengths)
+    models = np.repeat(documents.field("model").to_numpy().astype(np.int64), lengths + 1)
+    words = [np.full(len(models), START) for _ in range(ORDER)]
+    for padded, own in zip(words, _trigrams(documents, tokens)[1], strict=True):
+        padded[columns] = own
+    return documents, np.array([_keys(models, words[ORDER - order :]) for order in range(ORDER + 1)]), columns
 
 
-def _needed_keys(trigrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """The sorted keys that scoring some distinct trigrams looks up, and each shard's places among them."""
-    ngrams = [arrays.distinct(trigrams & _suffix_mask(order)) for order in range(1, ORDER)] + [trigrams]
-    keys = arrays.distinct(np.concatenate([*ngrams, *map(_contexts, ngrams)]))
-    shards = ((keys >> _TOKEN_BITS) % _SHARD_PRIME % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    bounds = pairwise([*np.flatnonzero(arrays.starts_run(shards[order])), len(keys)])
-    return keys, {int(shards[order[start]]): order[start:stop] for start, stop in bounds}
+def _by_shard(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
+    """Each shard's places among some sorted keys."""
+    shards = ((keys >> 32) + 2**31) * n_shards >> 32
+    bounds = pairwise([*np.flatnonzero(arrays.starts_run(shards)), len(keys)])
+    return {int(shards[start]): slice(start, stop) for start, stop in bounds}
 
 
 def _requests(block: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
-    keys, places = _needed_keys(arrays.distinct(_open_block(block)[1]), n_shards)
+    keys = arrays.distinct(_open_block(block)[1].reshape(-1))
+    places = _by_shard(keys, n_shards)
     return pa.record_batch(
         {
             "block": pa.repeat(block["block"][0], len(places)),
@@ -306,19 +326,19 @@ def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
 def _score_block(
     block: pa.Table, answers: pa.Table, discounts: np.ndarray, n_shards: int, n_outcomes: np.ndarray
 ) -> pa.Table:
-    documents, occurrences = _open_block(block)
-    trigrams, occurrences = np.unique(occurrences, return_inverse=True)
-    keys, places = _needed_keys(trigrams, n_shards)
+    documents, keys, columns = _open_block(block)
+    # The key of no words is the model's number.
+    models = keys[0, columns]
+    keys, ngrams = np.unique(keys, return_inverse=True)
+    places = _by_shard(keys, n_shards)
     statistics = np.zeros((len(_STATISTICS), len(keys)), np.int64)
     for shard, packed in zip(answers["shard"].to_pylist(), answers["statistics"], strict=True):
         statistics[:, places[shard]] = _unpack_statistics(packed)
 
-    models = trigrams >> _MODEL_SHIFT
     probability = 1 / n_outcomes[models]
     for order in range(1, ORDER + 1):
-        ngrams, discount = trigrams & _suffix_mask(order), discounts[:, order - 1]
-        count = statistics[0, np.searchsorted(keys, ngrams)]
-        total, *followers = statistics[1:, np.searchsorted(keys, _contexts(ngrams))]
+        count, discount = statistics[0, ngrams[order, columns]], discounts[:, order - 1]
+        total, *followers = statistics[1:].take(ngrams[order - 1, columns - 1], axis=1)
         reserved = sum(discount[models, level] * n for level, n in enumerate(followers, 1))
         mass = count - discount[models, np.minimum(count, 3)] + reserved * probability
         # An unseen context falls back to the order below. Without unigrams there is no model.
@@ -326,7 +346,7 @@ def _score_block(
 
     lengths = documents.field("n_words").to_numpy()
     owners = arrays.owners_of(arrays.offsets_of(lengths))
-    surprise = np.bincount(owners, -np.log(probability)[occurrences], len(lengths))
+    surprise = np.bincount(owners, -np.log(probability), len(lengths))
     perplexity = np.exp(surprise / np.where(lengths > 0, lengths, np.nan))
     described = pa.Table.from_struct_array(documents).drop_columns("model")
     return described.append_column("perplexity", pa.array(perplexity, from_pandas=True))

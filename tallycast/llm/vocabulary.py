@@ -1,98 +1,20 @@
-"""The tokens of the n-gram model: common words stand for themselves, all others for their shape.
-
-Shapes keep what tells prose from junk, such as capitals, symbols and punctuation, while the rare words
-of any topic cost the same.
-"""
-
-from collections.abc import Iterable, Iterator
-from itertools import starmap
-from string import punctuation
+"""The tokens of the n-gram model: every word stands for itself, as a 64-bit hash, so no word list is needed."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import xxhash
 
-from tallycast.llm.arrays import distinct, find, in_portions, owners_of
-from tallycast.llm.documents import sliced
+from tallycast.llm.arrays import owners_of
 from tallycast.llm.words import Words
-from tallycast.workspace import materialize
-
-# Token 0 is no word at all. START precedes a text, and STUTTER is a word equal to the two before it.
-START, STUTTER = 1, 2
-_FIRST_SHAPE, _N_SHAPES = 3, 64
-FIRST_WORD = _FIRST_SHAPE + _N_SHAPES
-
-# Tokens take 16 bits. The words of all languages together, which go to every task, take 8 MB at most.
-MAX_WORDS_PER_LANGUAGE = 2**16 - FIRST_WORD
-MAX_WORDS = 1_000_000
-
-_STOPS, _PAUSES = ".!?", ",;:"
-_COUNTED_AT_ONCE = 1_000_000
-
-
-def common_words(texts: DataFrame, n_languages: int, min_share: float, min_count: int) -> list[np.ndarray]:
-    """For each ``language`` number, the sorted hashes of the words that make up ``min_share`` of its ``text``.
-
-    A word must also occur ``min_count`` times there. If over ``MAX_WORDS`` qualify, the commonest do.
-    """
-    if min_share * MAX_WORDS_PER_LANGUAGE < 1:
-        raise ValueError(f"A common word must make up at least one in {MAX_WORDS_PER_LANGUAGE} words.")
-    counts = texts.select("language", "text").mapInArrow(_count_words, "language int, word bigint, n bigint")
-    counts = materialize(counts.groupBy("language", "word").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
-    # The model limits the number of languages, and so the size of this broadcast.
-    frequent = counts.where(F.col("n") >= min_count).join(F.broadcast(totals), "language")
-    share = F.col("n") / F.col("total")
-    chosen = frequent.where(share >= min_share).orderBy(share.desc(), "language", "word").limit(MAX_WORDS)
-    languages, words = (column.to_numpy() for column in chosen.select("language", "word").toArrow().columns)
-    return [np.sort(words[languages == language]) for language in range(n_languages)]
-
 
-def by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in sliced(batches):
-        languages = batch["language"].to_numpy()
-        yield from ((language, batch.filter(languages == language)) for language in distinct(languages))
+# START precedes a text, and STUTTER is a word equal to the two before it. No word is spelled with a space.
+START, STUTTER = (int.from_bytes(xxhash.xxh3_64_digest(name), signed=True) for name in (b" start", b" stutter"))
 
 
-def tokens_of(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in one array, and the number of tokens of each."""
     words = Words.of(texts)
-    table = _shapes(words.spellings)
-    is_common, places = find(vocabulary, words.hashes())
-    table[is_common] = FIRST_WORD + places
-
-    tokens, codes, owners = table.take(words.codes), words.codes, owners_of(words.offsets)
+    tokens, codes, owners = words.hashes().take(words.codes), words.codes, owners_of(words.offsets)
     repeated = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (owners[2:] == owners[:-2])
     tokens[2:][repeated] = STUTTER
     return tokens, np.diff(words.offsets)
-
-
-def _shapes(words: pa.Array) -> np.ndarray:
-    """A token for each combination of four cases, four endings and four kinds of characters."""
-
-    def values(array: pa.Array) -> np.ndarray:
-        return array.to_numpy(zero_copy_only=False)
-
-    stems = pc.ascii_rtrim(words, _STOPS + _PAUSES)
-    length = values(pc.binary_length(words))
-    n_marks = length - values(pc.binary_length(stems))
-    stops = length > values(pc.binary_length(pc.ascii_rtrim(words, _STOPS)))
-    ending = np.select([n_marks == 0, n_marks > 1, stops], [0, 1, 2], 3)
-    cases = [values(test(stems)) for test in (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)]
-    only_symbols = values(pc.binary_length(pc.ascii_ltrim(stems, punctuation))) == 0
-    kinds = [values(pc.utf8_is_alpha(stems)), values(pc.utf8_is_alnum(stems)), only_symbols]
-    shape = 16 * np.select(cases, [0, 1, 2], 3) + 4 * ending + np.select(kinds, [0, 1, 2], 3)
-    return (_FIRST_SHAPE + shape).astype(np.uint16)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def count(language: int, batch: pa.RecordBatch) -> pa.Table:
-        words = Words.of(batch["text"])
-        counts = np.bincount(words.codes, minlength=len(words.spellings))
-        return pa.table({"language": np.full(len(counts), language), "word": words.hashes(), "n": counts})
-
-    for tables in in_portions(starmap(count, by_language(batches)), len, _COUNTED_AT_ONCE):
-        grouped = pa.concat_tables(tables).group_by(["language", "word"], use_threads=False)
-        yield from grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()

@@ -2,15 +2,15 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from string import ascii_lowercase
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallycast.llm import kneser_ney, quality
 from tallycast.llm.documents import text_hash
-from tallycast.llm.vocabulary import FIRST_WORD, START, STUTTER, tokens_of
+from tallycast.llm.vocabulary import START, STUTTER, tokens_of
 from tallycast.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame
@@ -19,8 +19,8 @@ from tests.support import frame
 class TextbookModel:
     """Interpolated modified Kneser-Ney on dictionaries."""
 
-    def __init__(self, texts: list[list[int]], n_outcomes: int):
-        self.n_outcomes = n_outcomes
+    def __init__(self, texts: list[list]):
+        self.outcomes = {STUTTER, "an unseen word"}.union(*texts)
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for tokens in texts for gram in trigrams(tokens) if gram[-1] != STUTTER)
         for order in (3, 2, 1):
@@ -32,21 +32,21 @@ class TextbookModel:
 
     def probability(self, gram: tuple) -> float:
         if not gram:
-            return 1 / self.n_outcomes
+            return 1 / len(self.outcomes)
         lower, seen, discount = self.probability(gram[1:]), self.followers[gram[:-1]], self.discounts[len(gram)]
         if not seen:
             return lower
         count, reserved = seen.get(gram[-1], 0), sum(discount[min(n, 3)] for n in seen.values())
         return (count - discount[min(count, 3)] + reserved * lower) / sum(seen.values())
 
-    def perplexity(self, tokens: list[int]) -> float | None:
+    def perplexity(self, tokens: list) -> float | None:
         if not tokens or not self.followers[()]:
             return None
         grams = Counter(trigrams(tokens))
         return math.exp(-sum(n * math.log(self.probability(gram)) for gram, n in grams.items()) / len(tokens))
 
 
-def trigrams(tokens: list[int]):
+def trigrams(tokens: list):
     return zip([START, START, *tokens], [START, *tokens], tokens, strict=False)
 
 
@@ -56,10 +56,26 @@ def test_discounts_by_hand():
     assert kneser_ney.estimate_discounts(10, 1, 50, 1) == kneser_ney.FALLBACK_DISCOUNTS
 
 
-def test_rare_words_stand_for_their_shapes():
-    tokens, lengths = tokens_of(pa.array(["ab cd Ab AB ab. ab, ab!! ab## 12 | x x x", "x", ""]), np.array([0]))
+def test_every_word_stands_for_itself():
+    tokens, lengths = tokens_of(pa.array(["ab cd Ab AB ab. ab, ab!! ab## 12 | x x x", "x", ""]))
     assert lengths.tolist() == [13, 1, 0]
-    assert tokens[0] == tokens[1] == tokens[13] and len(set(tokens[1:10])) == 9 and tokens[12] == STUTTER
+    assert tokens[10] == tokens[11] == tokens[13] and len(set(tokens[:11])) == 11 and tokens[12] == STUTTER
+
+
+def test_the_vocabulary_grows_with_the_trusted_text(spark):
+    model = kneser_ney.train(documents(spark, [(1, " ".join(f"w{n}" for n in range(70_000)))]))
+    assert model.vocabulary_sizes.sum() == 70_000
+
+
+def test_lower_case_gibberish_is_rejected(spark, data_dir):
+    # The gibberish is made up: random letters, cut into words.
+    rng = random.Random(0)
+    words = ["".join(rng.choices(ascii_lowercase, k=rng.randint(4, 9))) for _ in range(200)]
+    rows = [(-n, " ".join(words), lang) for n, lang in enumerate(("en", "de", "fr", "es"), 1)]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    trusted = quality.labelled_good(docs, read_table(spark, data_dir, "labels"))
+    verdicts = quality.classify(docs.union(documents(spark, rows).select(docs.columns)), trusted)
+    assert [row.kept for row in verdicts.where("doc_id < 0").collect()] == [False] * 4
 
 
 def test_sharded_joins_give_the_textbook_perplexities(spark):
@@ -69,20 +85,19 @@ def test_sharded_joins_give_the_textbook_perplexities(spark):
     sharding = kneser_ney.Sharding(block_tokens=500, shard_ngrams=900, lookup_tokens=2_000)
     model = kneser_ney.train(docs.where("doc_id BETWEEN 100 AND 160"), sharding=sharding)
     assert model.n_shards > 3 and model.languages == ["en", "und"]
-    vocabularies = dict(zip(("xx", "en", None), model.vocabularies, strict=True))
 
-    def tokens(row) -> list[int]:
-        return tokens_of(pa.array([row.text or ""]), vocabularies[row.lang])[0].tolist()
+    def tokens(row) -> list:
+        words = (row.text or "").split()
+        return [STUTTER if first == second == word else word for first, second, word in trigrams(words)]
 
     hashed = docs.select("doc_id", "text", "lang", text_hash()).collect()
     halves = defaultdict(list)
-    outcomes = {lang: range(STUTTER, FIRST_WORD + len(words)) for lang, words in vocabularies.items()}
     for row in hashed:
         if 100 <= (row.doc_id or 0) <= 160:
             halves[row.lang, row.text_hash % 2].append(tokens(row))
-    models = {key: TextbookModel(halves[key], len(outcomes[key[0]])) for key in product(outcomes, (0, 1))}
-    context = tuple(halves["en", 0][0][:2])
-    assert sum(models["en", 0].probability((*context, token)) for token in outcomes["en"]) == pytest.approx(1)
+    models = {key: TextbookModel(halves[key]) for key in product(("xx", "en", None), (0, 1))}
+    english, context = models["en", 0], tuple(halves["en", 0][0][:2])
+    assert sum(english.probability((*context, token)) for token in english.outcomes) == pytest.approx(1)
 
     expected = {
         (row.doc_id, row.text_hash): models[row.lang, 1 - row.text_hash % 2].perplexity(tokens(row))
