@@ -37,8 +37,7 @@ def classify(
     Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``tier``, ``threshold``, ``kept`` and
     ``text_hash``. The tiers ``head``, ``middle`` and ``tail`` are the thirds of all documents of a
     language. Its threshold is ``tolerance`` times the ``quantile`` of the held-out perplexities of all its
-    trusted documents, and at least the end of the head. So a clean corpus loses nothing, and a language
-    whose trusted text is untypical keeps its best third. Quantiles are exact.
+    trusted documents. No other document moves it, so junk cannot pass by being common. Quantiles are exact.
 
     A document is kept if its perplexity, drawn towards the trusted median by ``PRIOR_WORDS``, does not
     exceed the threshold; ties stay. A text without words is rejected. One that no trusted text can
@@ -52,9 +51,8 @@ def classify(
         known = trusted.select(document_id(), text_hash(), kneser_ney.language()).select(identity).distinct()
         held_out = scores.select("lang", "perplexity", identity).join(known, "identity", "left_semi")
 
-        limits = _quantiles(scores, held_out, {"typical": 0.5, "high": quantile}).withColumn(
-            "threshold", F.when(F.isnotnull("high"), F.greatest(tolerance * F.col("high"), "head_end"))
-        )
+        limits = _quantiles(scores, held_out, {"typical": 0.5, "high": quantile})
+        limits = limits.withColumn("threshold", tolerance * F.col("high"))
         return keep(_decide(Lookup.of(limits, ["lang"]).attach(scores)))
 
 

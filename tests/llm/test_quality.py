@@ -117,8 +117,7 @@ def test_held_out_labels_are_predicted_and_thresholds_are_quantiles(spark, data_
 
     for _, own in table.groupby("lang"):
         trusted = own[(own.doc_id % 2 == 0) & (own.quality == 1)].perplexity
-        head_end = own.perplexity.quantile(1 / 3)
-        assert own.threshold.to_numpy() == pytest.approx(max(2 * trusted.quantile(0.95), head_end))
+        assert own.threshold.to_numpy() == pytest.approx(2 * trusted.quantile(0.95))
         assert own.tier.value_counts(normalize=True).to_numpy() == pytest.approx(1 / 3, abs=0.03)
 
 
@@ -137,3 +136,14 @@ def test_odd_rows_have_defined_verdicts(spark):
     assert sorted(row.doc_id for row in verdicts if row.perplexity is None) == [4, 5, 6, 7]
     perplexity = {row.doc_id: row.perplexity for row in verdicts}
     assert perplexity[8] > 1.25 * max(perplexity[doc_id] for doc_id, *_ in good), "word order counts"
+
+
+def test_many_copies_of_junk_do_not_loosen_the_threshold(spark):
+    good = [(n, prose(n, 300, 60), "en" if n < 180 else "de") for n in range(100, 200)]
+    # The junk is made up: one shouted text, which fills a third of all rows and most of its language.
+    junk = [(n, prose(1, 300, 60).upper(), "de") for n in range(50)]
+    docs = documents(spark, good + junk)
+    table = frame(quality.classify(docs, docs.where("doc_id >= 100")), "doc_id")
+    assert table[~table.kept].doc_id.tolist() == list(range(50))
+    german = table[table.lang == "de"]
+    assert german.threshold.to_numpy() == pytest.approx(2 * german[german.doc_id >= 100].perplexity.quantile(0.95))
