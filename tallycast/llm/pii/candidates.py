@@ -53,7 +53,7 @@ GENERATORS = (
     # An e-mail address that is spelled out to hide it.
     Generator(
         "mailbox",
-        r"(?i)[\[(]at|dot[\]) ]|@",
+        r"(?i)[\[( ]at[\]) ]|@",
         rf"(?<!{_NAME}){_NAME}++{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,8}}",
     ),
     # An IPv6 or hardware address.

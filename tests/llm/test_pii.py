@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.llm import queries
-from tallycast.llm.pii import detection
+from tallycast.llm.pii import candidates, detection
 from tallycast.llm.pii.examples import annotated_examples
 from tallycast.llm.pii.model import Detector, fit_detector
 from tests.llm.corpus import bag, documents, odd_rows, sha256, stored_texts
@@ -61,6 +61,16 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, detector):
         assert [span.start for span in spans] == sorted(span.start for span in spans)
 
 
+def test_every_match_of_the_mailbox_pattern_is_proposed(spark):
+    ats = " at ", " AT ", " @ ", "(at)", " [At] ", "[at)"
+    values = [f"jane{at}example{dot}com" for at in ats for dot in (".", " dot ", "(dot)")]
+    number = [generator.kind for generator in candidates.GENERATORS].index("mailbox")
+    docs = documents(spark, enumerate(f"ask {value} today" for value in values))
+    for doc_id, found in docs.select("doc_id", candidates.propose(F.col("text"))).collect():
+        spans = [(span.start, span.end) for span in found if span.generator == number]
+        assert spans == [(4, 4 + len(values[doc_id]))], values[doc_id]
+
+
 def test_the_trees_use_format_and_context(spark, detector):
     cases = {
         "😀 Write to a.b@example.com,﻿ or 10.1.2.3﻿.": "😀 Write to <EMAIL>,﻿ or <IP>﻿.",
