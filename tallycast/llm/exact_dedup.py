@@ -5,7 +5,8 @@ bucket that fits goes through an open-addressing table that compares complete co
 collision never merges two texts. A bucket that does not fit is cut into pieces that do. Each piece
 is reduced in a table of its own, and its distinct records are spilled and partitioned again by a fresh
 hash, until every bucket fits. A text with a billion copies thus shrinks level by level, and no task
-ever holds more than one table.
+ever holds more than one table. Rows equal in id and text cannot be told apart by a cut, so they go to
+their piece as one counted record, whose verdict is repeated at the end.
 """
 
 import hashlib
@@ -31,11 +32,12 @@ IGNORED_CHARACTERS = " \t\n\x0b\x0c\r"
 _SMALLEST_TABLE_BYTES = 256 * 1024
 _BUCKETS_PER_TASK = 4
 _RECORD_BYTES = 128
+_REPEATED_AT_ONCE = 10_000
 
-_RECORD_COLUMNS = ["doc_id", "text_hash", "n_chars", "n_bytes", "origin"]
+_RECORD_COLUMNS = ["doc_id", "text_hash", "n_chars", "n_bytes", "n_rows", "origin"]
 _VERDICT_COLUMNS = ["keep_id", "group_size", "kept", "text_sha256"]
 _SPILL_SCHEMA = (
-    "doc_id bigint, text_hash bigint, n_chars int, n_bytes bigint, origin string, "
+    "doc_id bigint, text_hash bigint, n_chars int, n_bytes bigint, n_rows bigint, origin string, "
     "keep_id bigint, group_size bigint, kept boolean, text_sha256 string, entry string, content binary"
 )
 _BEST_FIRST = [("n_chars", "descending"), ("doc_id", "ascending"), ("text_hash", "ascending")]
@@ -62,12 +64,14 @@ def find_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
         text_hash(),
         F.length(whole_text()).alias("n_chars"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _RECORD_BYTES).alias("n_bytes"),
+        F.lit(1).cast("bigint").alias("n_rows"),
         F.lit(None).cast("string").alias("origin"),
         F.lit(1).cast("bigint").alias("group_size"),
         normalised().cast("binary").alias("content"),
     )
     with working_space(docs.sparkSession) as keep:
-        return keep(_resolve(records, table_bytes, 0).select("doc_id", *_VERDICT_COLUMNS, "text_hash"))
+        verdicts = _for_each_row(_resolve(records, table_bytes, 0))
+        return keep(verdicts.select("doc_id", *_VERDICT_COLUMNS, "text_hash"))
 
 
 def drop_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -92,7 +96,8 @@ def first_equal_rows(contents: list[bytes], hash_of=xxhash.xxh3_64_intdigest) ->
 
 def _resolve(records: DataFrame, table_bytes: int, level: int) -> DataFrame:
     """The verdict for each record. Below the first level, a record stands for an entry of the level above."""
-    pieces = _partition(records, table_bytes, level).groupBy("bucket", "piece")
+    placed = _partition(records, table_bytes, level)
+    pieces = (_count_repeats(placed) if level == 0 else placed).groupBy("bucket", "piece")
     spill = materialize(pieces.applyInArrow(_reduce_piece, _SPILL_SCHEMA))
     settled = spill.where(F.isnull("entry")).select(*_RECORD_COLUMNS, *_VERDICT_COLUMNS)
     pending = spill.where(F.isnotnull("entry"))
@@ -123,6 +128,25 @@ def _partition(records: DataFrame, table_bytes: int, level: int) -> DataFrame:
     return overflowing.attach(records).withColumn("piece", piece).drop("n_pieces")
 
 
+def _count_repeats(placed: DataFrame) -> DataFrame:
+    """Merge the equal records of overflowing buckets. Those of the other buckets need no second shuffle."""
+    counts = "n_rows", "group_size"
+    cut = placed.where(F.isnotnull("piece")).drop(*counts)
+    counted = cut.groupBy(cut.columns).agg(*(F.count("*").alias(name) for name in counts))
+    return placed.where(F.isnull("piece")).unionByName(counted)
+
+
+def _for_each_row(verdicts: DataFrame) -> DataFrame:
+    """Repeat each verdict ``n_rows`` times, in runs that are spread over the tasks. Only the first can be kept."""
+    last = F.col("n_rows") - 1
+    starts = F.sequence(F.lit(0), last, F.lit(_REPEATED_AT_ONCE))
+    runs = verdicts.where(last > 0).withColumn("start", F.explode(starts))
+    runs = runs.repartition(task_count(verdicts.sparkSession), "doc_id", "text_hash", "start")
+    places = F.sequence("start", F.least(F.col("start") + _REPEATED_AT_ONCE - 1, last))
+    rows = runs.withColumn("place", F.explode(places)).withColumn("kept", F.col("kept") & (F.col("place") == 0))
+    return verdicts.where(last == 0).unionByName(rows.select(verdicts.columns))
+
+
 def _reduce_piece(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
     """Verdicts within one table. Those for a piece of a bucket are provisional and name their entry."""
     bucket, piece = (part.as_py() for part in key)
