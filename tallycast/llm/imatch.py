@@ -29,8 +29,9 @@ from tallycast.operators.lookup import salted_join
 from tallycast.workspace import materialize
 
 # Subset k holds each term with probability SUBSET_SHARE ** k. Large subsets tell close copies from
-# other texts, and small ones still match after heavy editing.
-N_SIGNATURES = 32
+# other texts, and small ones still match after heavy editing, if they hold only a few of a text's terms.
+# The last share is below 2 ** -31, so even the longest string that Spark can hold has such subsets.
+N_SIGNATURES = 110
 SUBSET_SHARE = 0.82
 
 # A text with fewer lexicon terms is signed with all its terms, or unrelated short texts would match.

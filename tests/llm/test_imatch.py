@@ -3,6 +3,7 @@ from collections import Counter
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -62,6 +63,17 @@ def test_likeness_falls_with_the_share_that_is_replaced(spark, lexicon):
     assert 1 > mean_likeness(20) > 0.6 > mean_likeness(600) > 0.08
 
 
+@pytest.mark.parametrize("n_terms", [20_000, 200_000])
+def test_very_long_texts_share_a_signature_when_a_third_is_replaced(n_terms):
+    def signatures(name: str, start: int = 0) -> set[str]:
+        text = " ".join(f"{name}{n}" for n in range(start, start + n_terms))
+        return set(imatch._fingerprints(pa.array([text]), np.empty(0, np.int64))[0].as_py().split("-")) - {""}
+
+    names = [letter * n for n in (1, 2, 3, 4) for letter in "abcdefghij"]
+    assert np.mean([bool(signatures(name) & signatures(name, n_terms // 3)) for name in names]) >= 0.9
+    assert not signatures("a") & signatures("b")
+
+
 def test_joining_the_lexicon_gives_what_broadcasting_it_gives(spark, lexicon):
     docs = documents(spark, ROWS)
     broadcast, joined = (imatch.with_fingerprint(docs, lexicon, max_broadcast_terms=n) for n in (10**6, 0))
