@@ -14,25 +14,29 @@ The counts grow with the trusted text, so they are sharded and never broadcast.
 gathered into blocks. Each block asks each shard for its distinct n-grams, so the commonest n-gram is
 asked for once per block and there is no hot key. The answers are joined back to the block.
 
+Hashes hardly compress, so counting and scoring go in waves, each of which frees its files before the next
+starts. A wave of counting owns a share of the bigrams, and sees every trigram that starts or ends with one.
+
 Each language has two models, trained on the two halves of its trusted text. The hash of a text decides
 which half it trains, and the other half scores it, so no text is judged by a model that has seen it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays
 from tallycast.llm.documents import LARGE_ROWS, document_id, sliced, text_hash, whole_text, working_space
 from tallycast.llm.vocabulary import START, STUTTER, tokens_of
-from tallycast.workspace import materialize
+from tallycast.workspace import bucketed_table, materialize
 
 ORDER = 3
 MAX_LANGUAGES = 2**14 - 1
@@ -41,12 +45,20 @@ UNKNOWN_LANGUAGE = "und"
 # D(0) to D(3+) for an order whose counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# The columns of an n-gram's tokens. A shorter n-gram has only the last of them.
-_WORDS = tuple(f"word{place}" for place in range(ORDER))
-_TRIGRAM_SCHEMA = ", ".join(f"{name} bigint" for name in ("model", *_WORDS, "count"))
-
 # What is stored for a key: its count as an n-gram, then the sum and N1, N2 and N3+ as a context.
 _STATISTICS = ("count", "total", "n1", "n2", "n3")
+_LARGE_STATISTIC = 255
+
+# Packed n-grams of one order. Partial sums hold their models and words, and go to the task of their part.
+# Finished ones hold their keys, their part is their shard, and they have ``tallies``: pairs of a model and a
+# count up to ``_TALLIED_COUNTS``, as one number, and how many n-grams have them.
+_NGRAM_SCHEMA = "order bigint, part bigint, keys binary, statistics binary, tallies map<bigint, bigint>"
+_TALLIED_COUNTS = 5
+
+_BYTES_PER_TOKEN = 6
+_BLOCKS_PER_WAVE = 2
+_SLICE_TOKENS = 2**16
+_SHARDS_PER_BUCKET = 16
 _BLOCK_SCHEMA = (
     "documents array<struct<doc_id: bigint, text_hash: bigint, lang: string, model: int, n_words: bigint>>, "
     "words binary, codes binary, n_tokens bigint"
@@ -56,12 +68,12 @@ _SCORE_SCHEMA = "doc_id bigint, text_hash bigint, lang string, n_words bigint, p
 
 @dataclass(frozen=True)
 class Sharding:
-    """What one task holds at a time, and in how many turns the blocks are scored. No result depends on it."""
+    """What one task holds at a time, and in how many turns at most the work is done. No result depends on it."""
 
     block_tokens: int = 1_500_000
     shard_ngrams: int = 250_000
     lookup_tokens: int = 2**23
-    waves: int = 4
+    waves: int = 12
 
 
 @dataclass(frozen=True)
@@ -92,23 +104,58 @@ def train(trusted: DataFrame, sharding: Sharding = Sharding()) -> KneserNey:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The trusted text has over {MAX_LANGUAGES} languages.")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, tokens in _blocks(batches, sharding.block_tokens):
-            yield from _count_trigrams(documents, tokens).to_batches(sharding.shard_ngrams)
+    spark = trusted.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n_tokens = _estimated_tokens(trusted)
+    n_waves = _n_waves(n_tokens, sharding)
+    n_shards = max(math.ceil(n_tokens / sharding.shard_ngrams), cores)
+    n_parts = max(math.ceil(2 * n_tokens / (n_waves * sharding.block_tokens)), cores)
+    n_buckets = cores * math.ceil(n_shards / (_SHARDS_PER_BUCKET * cores))
+    tallies = np.zeros((2 * len(languages) + 2, ORDER + 1, _TALLIED_COUNTS + 1), np.int64)
+
+    def added_up(sums: DataFrame, then: Callable) -> DataFrame:
+        def add_up(pieces: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(then(*_merged(*_unpack_sums(pieces))))
+
+        return sums.repartition(n_parts, "part").groupBy("part").applyInArrow(add_up, _NGRAM_SCHEMA)
+
+    # Each task gets several parts, which evens out the chance of hashing them to tasks.
+    pack_sums = partial(_pack_sums, n_parts=4 * n_parts)
+
+    def finished(sums: DataFrame, owns: Callable = lambda words: True) -> DataFrame:
+        return materialize(added_up(sums, partial(_finish, owns, n_shards, pack_sums)), **LARGE_ROWS)
+
+    with bucketed_table(spark, "shard", n_buckets, **LARGE_ROWS) as append, working_space(spark):
+        blocks = _stored_blocks(trusted, languages, True, sharding)
 
-    with working_space(trusted.sparkSession) as keep:
-        partial = _with_model(trusted, languages, own_half=True).mapInArrow(count, _TRIGRAM_SCHEMA)
-        levels = {ORDER: _stored(partial.groupBy("model", *_WORDS).agg(F.sum("count").alias("count")))}
-        for order in range(ORDER - 1, 0, -1):
-            levels[order] = _stored(levels[order + 1].groupBy("model", *_WORDS[-order:]).count())
-        ngrams = reduce(DataFrame.union, (_keyed(level, order) for order, level in levels.items()))
+        def store(*levels: DataFrame) -> DataFrame:
+            entries = reduce(DataFrame.union, levels).where(F.isnotnull("tallies"))
+            return append(entries.withColumnRenamed("part", "shard"))
 
-        discounts, n_ngrams = _discounts(ngrams, n_models=2 * len(languages) + 2)
-        cores = trusted.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(n_ngrams.sum() / sharding.shard_ngrams), cores)
-        kinds = ngrams.select("key", "count"), _context_statistics(ngrams)
-        counts = reduce(DataFrame.union, (keep(_shards(entries, n_shards), **LARGE_ROWS) for entries in kinds))
-    return KneserNey(languages, n_ngrams[:, 0], discounts, counts, n_shards)
+        def unigrams_up_to(wave: int) -> DataFrame:
+            """Store the trigrams and bigrams of the waves so far, and return their sums for unigrams."""
+            owns = partial(_is_in_wave, wave, n_waves)
+
+            def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                return (pack_sums(*_count_trigrams(block, owns)) for block in _rows(batches))
+
+            with working_space(spark) as keep:
+                earlier = [unigrams_up_to(wave - 1)] if wave else []
+                trigrams = finished(blocks.mapInArrow(count, _NGRAM_SCHEMA), owns)
+                bigrams = finished(trigrams.where(F.isnull("tallies")))
+                store(trigrams, bigrams)
+                sums = reduce(DataFrame.union, earlier, bigrams.where(F.isnull("tallies")))
+                return keep(added_up(sums, lambda *merged: [pack_sums(*merged)]), **LARGE_ROWS)
+
+        unigrams = finished(unigrams_up_to(n_waves - 1))
+        counts = store(unigrams, finished(unigrams.where(F.isnull("tallies"))))
+
+    tallied = counts.select("order", F.explode("tallies")).groupBy("order", "key").sum("value")
+    for order, key, n_ngrams in tallied.collect():
+        number, count = divmod(key, _TALLIED_COUNTS + 1)
+        tallies[number, order, count] = n_ngrams
+    discounts = np.array([[estimate_discounts(*own) for own in orders] for orders in tallies[:, 1:, 1:5].tolist()])
+    return KneserNey(languages, tallies[:, 1, 1:].sum(axis=1), discounts, counts.drop("order", "tallies"), n_shards)
 
 
 def perplexities(docs: DataFrame, model: KneserNey, sharding: Sharding = Sharding()) -> DataFrame:
@@ -120,41 +167,36 @@ def perplexities(docs: DataFrame, model: KneserNey, sharding: Sharding = Shardin
     # The stutter and the unseen word are outcomes too.
     n_outcomes = model.vocabulary_sizes + 2
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, tokens in _blocks(batches, sharding.block_tokens):
-            listed, coded = arrays.list_array(documents, [0, len(documents)]), pa.array(tokens).dictionary_encode()
-            words, codes = (arrays.pack(part.to_numpy()) for part in (coded.dictionary, coded.indices))
-            yield pa.record_batch({"documents": listed, "words": [words], "codes": [codes], "n_tokens": [len(tokens)]})
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            yield _requests(block, n_shards)
+        return (_requests(block, n_shards) for block in _rows(batches))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block, answers, discounts, n_shards, n_outcomes)
-
-    with working_space(docs.sparkSession) as keep:
-        blocks = _with_model(docs, model.languages, own_half=False).mapInArrow(store, _BLOCK_SCHEMA)
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
-
-        # Each wave frees its requests and answers before the next starts, and keeps all cores busy.
-        n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
-        tokens_at_once = sharding.block_tokens * docs.sparkSession.sparkContext.defaultParallelism
-        n_waves = min(sharding.waves, math.ceil(n_tokens / (2 * tokens_at_once)))
-
-        # A shard is copied to as many lanes as it takes to bound the requests that one task answers.
-        n_lanes = math.ceil(n_tokens / (n_waves * n_shards * sharding.lookup_tokens))
-        copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-
-        def scored(wave: DataFrame) -> DataFrame:
-            requests = wave.mapInArrow(ask, "block bigint, shard bigint, keys binary")
-            requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
-            asked = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+        return _score_block(block, answers, discounts, n_outcomes)
+
+    def scored(wave: DataFrame) -> DataFrame:
+        with working_space(docs.sparkSession) as keep:
+            blocks = _stored_blocks(wave, model.languages, False, sharding)
+            requests = blocks.mapInArrow(ask, "block bigint, shard bigint, keys binary")
+            counts, place = model.counts, ["shard"]
+
+            # A shard is copied to as many lanes as it takes to bound the requests that one task answers.
+            # With a single lane it stays in its bucket, and only the requests move.
+            n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
+            if (n_lanes := math.ceil(n_tokens / (n_shards * sharding.lookup_tokens))) > 1:
+                counts = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+                requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
+                place.append("lane")
+            asked = requests.groupBy(*place).cogroup(counts.groupBy(*place))
             answers = asked.applyInArrow(_answer, "block bigint, shard bigint, statistics binary")
-            return keep(wave.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE_SCHEMA))
+            return keep(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE_SCHEMA))
 
-        turn = F.pmod(F.xxhash64("block"), F.lit(n_waves))
-        return reduce(DataFrame.union, (scored(blocks.where(turn == wave)) for wave in range(n_waves)))
+    n_waves = _n_waves(_estimated_tokens(docs), sharding)
+    if n_waves == 1:
+        return scored(docs)
+    # A wave has a share of each partition's rows, so a task reads several partitions to fill its blocks.
+    n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // n_waves)
+    turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_waves))
+    return reduce(DataFrame.union, (scored(docs.where(turn == wave).coalesce(n_tasks)) for wave in range(n_waves)))
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -174,6 +216,34 @@ def _with_model(docs: DataFrame, languages: list[str], own_half: bool) -> DataFr
     return texts.withColumn("model", 2 * number + half)
 
 
+def _estimated_tokens(docs: DataFrame) -> int:
+    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_TOKEN + 1
+
+
+def _n_waves(n_tokens: int, sharding: Sharding) -> int:
+    return min(sharding.waves, math.ceil(n_tokens / (_BLOCKS_PER_WAVE * sharding.block_tokens)))
+
+
+def _stored_blocks(docs: DataFrame, languages: list[str], own_half: bool, sharding: Sharding) -> DataFrame:
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, tokens in _blocks(batches, sharding.block_tokens):
+            listed, coded = arrays.list_array(documents, [0, len(documents)]), pa.array(tokens).dictionary_encode()
+            words, codes = (arrays.pack(part.to_numpy()) for part in (coded.dictionary, coded.indices))
+            yield pa.record_batch({"documents": listed, "words": [words], "codes": [codes], "n_tokens": [len(tokens)]})
+
+    blocks = _with_model(docs, languages, own_half).mapInArrow(store, _BLOCK_SCHEMA)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _read_block(block: pa.Table | pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
+    words, codes = block["words"][0].as_py(), block["codes"][0].as_py()
+    return block["documents"][0].values, arrays.unpack(words, np.int64).take(arrays.unpack(codes, np.int32))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
     def encoded() -> Iterator[tuple[pa.StructArray, np.ndarray]]:
         for batch in sliced(batches):
@@ -196,70 +266,81 @@ def _trigrams(documents: pa.StructArray, tokens: np.ndarray) -> tuple[np.ndarray
     return np.repeat(documents.field("model").to_numpy().astype(np.int64), lengths), words
 
 
-def _count_trigrams(documents: pa.StructArray, tokens: np.ndarray) -> pa.Table:
-    models, words = _trigrams(documents, tokens)
-    trigrams = pa.table([models, *words], ["model", *_WORDS]).filter(tokens != STUTTER)
-    counts = trigrams.group_by(trigrams.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counts.rename_columns({"count_all": "count"})
-
-
 def _keys(models: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
     """A cyclic hash: from the model's number, rotate by one bit and mix in the next word's hash."""
     return reduce(lambda key, word: (key << 1 | (key < 0)) ^ word, words, models)
 
 
-def _key_column(words: tuple[str, ...]) -> Column:
-    """The same hash as ``_keys``, of ``model`` and some columns of tokens."""
-
-    def extended(key: Column, word: str) -> Column:
-        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(F.col(word))
-
-    return reduce(extended, words, F.col("model"))
-
-
-def _keyed(ngrams: DataFrame, order: int) -> DataFrame:
-    words = _WORDS[-order:]
-    keys = _key_column(words).alias("key"), _key_column(words[:-1]).alias("context")
-    return ngrams.select("model", F.lit(order).alias("order"), *keys, "count")
-
-
-def _discounts(ngrams: DataFrame, n_models: int) -> tuple[np.ndarray, np.ndarray]:
-    """The discounts and the number of n-grams of each model and order."""
-    tallies = ngrams.groupBy("model", "order").agg(
-        F.count("*"), *(F.count_if(F.col("count") == count) for count in range(1, 5))
-    )
-    discounts, n_ngrams = np.tile(FALLBACK_DISCOUNTS, (n_models, ORDER, 1)), np.zeros((n_models, ORDER), np.int64)
-    for model, order, n_keys, *counts_of_counts in tallies.collect():
-        discounts[model, order - 1] = estimate_discounts(*counts_of_counts)
-        n_ngrams[model, order - 1] = n_keys
-    return discounts, n_ngrams
-
-
-def _stored(ngrams: DataFrame) -> DataFrame:
-    return materialize(ngrams, compression="zstd")
+def _is_in_wave(wave: int, n_waves: int, bigram: list[np.ndarray]) -> np.ndarray:
+    first, second = (word.astype(np.uint16) for word in bigram)
+    return (2 * first + second) // np.uint32(math.ceil(2**16 / n_waves)) == wave
 
 
-def _context_statistics(ngrams: DataFrame) -> DataFrame:
-    count = F.col("count")
-    return ngrams.groupBy(F.col("context").alias("key")).agg(
-        F.sum(count).alias("total"),
-        F.count_if(count == 1).alias("n1"),
-        F.count_if(count == 2).alias("n2"),
-        F.count_if(count >= 3).alias("n3"),
-    )
-
+def _count_trigrams(block: pa.RecordBatch, owns: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    documents, tokens = _read_block(block)
+    models, words = _trigrams(documents, tokens)
+    wanted = np.flatnonzero((owns(words[:-1]) | owns(words[1:])) & (tokens != STUTTER))
+    return _merged(np.array([row.take(wanted) for row in (models, *words)]), np.ones((1, len(wanted)), np.int64))
 
-def _shards(entries: DataFrame, n_shards: int) -> DataFrame:
-    """Each shard is an equal range of keys, so sorted keys are also in the order of their shards."""
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard, zeros = shard.sort_by("key"), np.zeros(len(shard), np.int64)
-        statistics = [shard[name].to_numpy() if name in shard.column_names else zeros for name in _STATISTICS]
-        packed = {"keys": [_pack_keys(shard["key"].to_numpy())], "statistics": [arrays.pack(np.array(statistics))]}
-        return pa.table({"shard": shard["shard"][:1], **packed})
+def _merged(ngrams: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, each with its n-gram and its total of the first few ``_STATISTICS``.
 
-    entries = entries.withColumn("shard", F.shiftright((F.shiftright("key", 32) + 2**31) * n_shards, 32))
-    return entries.groupBy("shard").applyInArrow(pack, "shard bigint, keys binary, statistics binary")
+    An n-gram is a column of its model and its words.
+    """
+    keys = _keys(ngrams[0], ngrams[1:])
+    order = np.argsort(keys)
+    starts = np.flatnonzero(arrays.starts_run(keys.take(order)))
+    running = np.zeros((len(sums), len(keys) + 1), np.int64)
+    np.cumsum(sums.take(order, axis=1), axis=1, out=running[:, 1:])
+    firsts, totals = order.take(starts), np.diff(running.take(np.append(starts, len(keys)), axis=1))
+    return keys.take(firsts), ngrams.take(firsts, axis=1), totals
+
+
+def _finish(
+    owns: Callable, n_shards: int, pack_sums: Callable, keys: np.ndarray, ngrams: np.ndarray, sums: np.ndarray
+) -> list[pa.RecordBatch]:
+    """The entries of n-grams whose sums are complete, and what they add to their contexts and their endings."""
+    order, counts, everywhere = len(ngrams) - 1, sums[0], np.ones(len(keys), bool)
+    owns_start, owns_end = everywhere & owns(ngrams[1:-1]), everywhere & owns(ngrams[2:])
+    own = np.flatnonzero(owns_start)
+    tallied = (ngrams[0] * (_TALLIED_COUNTS + 1) + np.minimum(counts, _TALLIED_COUNTS)).take(own)
+    keys, sums, pieces = keys.take(own), sums.take(own, axis=1), []
+    tallies = [(key, n) for key, n in enumerate(np.bincount(tallied).tolist()) if n]
+    for shard, places in _by_shard(keys, n_shards).items():
+        pieces.append((shard, _pack_keys(keys[places]), _pack_statistics(sums[:, places]), [] if pieces else tallies))
+    if order == 0:
+        return [_ngram_batch(order, pieces)]
+
+    starting, ending = (np.flatnonzero(is_own & (counts > 0)) for is_own in (owns_start, owns_end))
+    shorter = np.hstack([ngrams[:-1].take(starting, axis=1), np.delete(ngrams.take(ending, axis=1), 1, axis=0)])
+    counts, added = counts.take(starting), np.zeros((len(_STATISTICS), shorter.shape[1]), np.int64)
+    added[1:, : len(starting)] = counts, counts == 1, counts == 2, counts >= 3
+    added[0, len(starting) :] = 1
+    return [_ngram_batch(order, pieces), pack_sums(*_merged(shorter, added))]
+
+
+def _ngram_batch(order: int, pieces: list[tuple]) -> pa.RecordBatch:
+    numbers = dict.fromkeys(("order", "part"), pa.int64())
+    packed = {"keys": pa.binary(), "statistics": pa.binary(), "tallies": pa.map_(pa.int64(), pa.int64())}
+    rows = pa.array([(order, *piece) for piece in pieces], pa.struct(numbers | packed))
+    return pa.RecordBatch.from_struct_array(rows)
+
+
+def _pack_sums(keys: np.ndarray, ngrams: np.ndarray, sums: np.ndarray, n_parts: int) -> pa.RecordBatch:
+    """Common words recur within a part, so whole hashes compress better here than their byte planes."""
+    pieces = [
+        (part, zstandard.compress(ngrams[:, own].tobytes(), 1), _pack_statistics(sums[:, own]), None)
+        for part, own in _by_shard(keys, n_parts).items()
+    ]
+    return _ngram_batch(len(ngrams) - 1, pieces)
+
+
+def _unpack_sums(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    height = pieces["order"][0].as_py() + 1
+    unpacked = map(zstandard.decompress, pieces["keys"].to_pylist())
+    ngrams = [np.frombuffer(own, np.int64).reshape(height, -1) for own in unpacked]
+    return np.hstack(ngrams), np.hstack([_unpack_statistics(own) for own in pieces["statistics"]])
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
@@ -270,8 +351,19 @@ def _unpack_keys(packed: pa.Scalar) -> np.ndarray:
     return np.cumsum(arrays.unpack(packed.as_py(), np.int64))
 
 
+def _pack_statistics(statistics: np.ndarray) -> bytes:
+    """The shape, a byte for each value, and then in full the few values that a byte cannot hold."""
+    small, large = np.minimum(statistics, _LARGE_STATISTIC).astype(np.uint8), statistics[statistics >= _LARGE_STATISTIC]
+    return zstandard.compress(np.array(small.shape, np.int64).tobytes() + small.tobytes() + large.tobytes(), 1)
+
+
 def _unpack_statistics(packed: pa.Scalar) -> np.ndarray:
-    return arrays.unpack(packed.as_py(), np.int64).reshape(len(_STATISTICS), -1)
+    content = zstandard.decompress(packed.as_py())
+    shape = np.frombuffer(content, np.int64, 2)
+    small = np.frombuffer(content, np.uint8, shape[0] * shape[1], shape.nbytes)
+    statistics = small.astype(np.int64)
+    statistics[small == _LARGE_STATISTIC] = np.frombuffer(content[shape.nbytes + len(small) :], np.int64)
+    return statistics.reshape(shape)
 
 
 def _open_block(block: pa.Table | pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
@@ -280,15 +372,19 @@ def _open_block(block: pa.Table | pa.RecordBatch) -> tuple[pa.StructArray, np.nd
     Row n holds the keys of the n-grams that end with each token, from n = 0. Each text has one more column
     in front, for its start, so the context of any n-gram lies one row up and one column to the left.
     """
-    documents = block["documents"][0].values
-    tokens = arrays.unpack(block["words"][0].as_py(), np.int64)[arrays.unpack(block["codes"][0].as_py(), np.int32)]
+    documents, tokens = _read_block(block)
     lengths = documents.field("n_words").to_numpy()
     columns = arrays.ranges(arrays.offsets_of(lengths + 1)[:-1] + 1, lengths)
-    models = np.repeat(documents.field("model").to_numpy().astype(np.int64), lengths + 1)
-    words = [np.full(len(models), START) for _ in range(ORDER)]
-    for padded, own in zip(words, _trigrams(documents, tokens)[1], strict=True):
-        padded[columns] = own
-    return documents, np.array([_keys(models, words[ORDER - order :]) for order in range(ORDER + 1)]), columns
+    keys = np.empty((ORDER + 1, len(tokens) + len(lengths)), np.int64)
+    keys[0] = np.repeat(documents.field("model").to_numpy(), lengths + 1)
+    words = np.full(keys.shape[1], START)
+    words[columns] = tokens
+    for order in range(1, ORDER + 1):
+        # Only starts precede a start, so it is its own context.
+        keys[order] = keys[order - 1]
+        keys[order, columns] = keys[order - 1, columns - 1]
+        keys[order] = _keys(keys[order], [words])
+    return documents, keys, columns
 
 
 def _by_shard(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
@@ -312,38 +408,54 @@ def _requests(block: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """The statistics of the requested keys, with zeros for unseen ones."""
-    stored = list(zip(map(_unpack_keys, shard["keys"]), map(_unpack_statistics, shard["statistics"]), strict=True))
-    answers = []
+    pieces = [_unpack_keys(packed) for packed in shard["keys"]]
+    keys = np.concatenate([np.empty(0, np.int64), *pieces])
+    # The last column stays zero and answers for unseen keys.
+    statistics = np.zeros((len(_STATISTICS), len(keys) + 1), np.int64)
+    bounds = pairwise(arrays.offsets_of([len(piece) for piece in pieces]))
+    for (start, stop), own in zip(bounds, map(_unpack_statistics, shard["statistics"]), strict=True):
+        statistics[: len(own), start:stop] = own
+    order = np.argsort(keys)
+    keys, answers = keys.take(order), []
     for wanted in map(_unpack_keys, requests["keys"]):
-        answer = np.zeros((len(_STATISTICS), len(wanted)), np.int64)
-        for keys, statistics in stored:
-            found, places = arrays.find(keys, wanted)
-            answer[:, found] += statistics[:, places]
-        answers.append(arrays.pack(answer))
+        columns = np.full(len(wanted), len(keys))
+        found, places = arrays.find(keys, wanted)
+        columns[found] = order.take(places)
+        answers.append(_pack_statistics(statistics.take(columns, axis=1)))
     return requests.select(["block", "shard"]).append_column("statistics", pa.array(answers, pa.binary()))
 
 
-def _score_block(
-    block: pa.Table, answers: pa.Table, discounts: np.ndarray, n_shards: int, n_outcomes: np.ndarray
-) -> pa.Table:
-    documents, keys, columns = _open_block(block)
-    # The key of no words is the model's number.
-    models = keys[0, columns]
-    keys, ngrams = np.unique(keys, return_inverse=True)
-    places = _by_shard(keys, n_shards)
-    statistics = np.zeros((len(_STATISTICS), len(keys)), np.int64)
-    for shard, packed in zip(answers["shard"].to_pylist(), answers["statistics"], strict=True):
-        statistics[:, places[shard]] = _unpack_statistics(packed)
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the sorted distinct ones, found row by row to save memory."""
+    distinct, places = arrays.distinct(keys.reshape(-1)), np.empty(keys.shape, np.min_scalar_type(keys.size))
+    for row, own in zip(keys, places, strict=True):
+        order = np.argsort(row)
+        own[order] = np.searchsorted(distinct, row[order])
+    return places
 
-    probability = 1 / n_outcomes[models]
-    for order in range(1, ORDER + 1):
-        count, discount = statistics[0, ngrams[order, columns]], discounts[:, order - 1]
-        total, *followers = statistics[1:].take(ngrams[order - 1, columns - 1], axis=1)
-        reserved = sum(discount[models, level] * n for level, n in enumerate(followers, 1))
-        mass = count - discount[models, np.minimum(count, 3)] + reserved * probability
-        # An unseen context falls back to the order below. Without unigrams there is no model.
-        probability = np.where(total > 0, mass / np.maximum(total, 1), probability if order > 1 else np.nan)
 
+def _score_block(block: pa.Table, answers: pa.Table, discounts: np.ndarray, n_outcomes: np.ndarray) -> pa.Table:
+    documents, ngrams, all_columns = _open_block(block)
+    # The key of no words is the model's number.
+    model_of, ngrams = ngrams[0].copy(), _numbered(ngrams)
+    # In the order of their shards, the answers are in the order of the distinct keys.
+    unpacked = map(_unpack_statistics, answers.sort_by("shard")["statistics"])
+    statistics = np.hstack([own.astype(np.min_scalar_type(own.max())) for own in unpacked])
+
+    def probabilities(columns: np.ndarray) -> np.ndarray:
+        models = model_of[columns]
+        probability = 1 / n_outcomes[models]
+        for order in range(1, ORDER + 1):
+            count, discount = statistics[0, ngrams[order, columns]], discounts[:, order - 1]
+            total, *followers = statistics[1:].take(ngrams[order - 1, columns - 1], axis=1)
+            reserved = sum(discount[models, level] * n for level, n in enumerate(followers, 1))
+            mass = count - discount[models, np.minimum(count, 3)] + reserved * probability
+            # An unseen context falls back to the order below. Without unigrams there is no model.
+            probability = np.where(total > 0, mass / np.maximum(total, 1), probability if order > 1 else np.nan)
+        return probability
+
+    slices = np.array_split(all_columns, len(all_columns) // _SLICE_TOKENS + 1)
+    probability = np.concatenate([probabilities(columns) for columns in slices])
     lengths = documents.field("n_words").to_numpy()
     owners = arrays.owners_of(arrays.offsets_of(lengths))
     surprise = np.bincount(owners, -np.log(probability), len(lengths))

@@ -73,6 +73,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
             _scope_folder.reset(entered)
 
 
+@contextmanager
+def bucketed_table(
+    spark: SparkSession, key: str, n_buckets: int, **parquet_options
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A scratch table that is filled step by step and can be grouped by ``key`` without a shuffle.
+
+    Yields ``append``, which adds rows and returns a scan of all so far. The last scan outlasts the block.
+    """
+    name, path = f"tallycast_{uuid4().hex}", scratch_folder(spark, "buckets")
+
+    def append(df: DataFrame) -> DataFrame:
+        writer = df.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+        writer.saveAsTable(name, "parquet", "append", path=path, **parquet_options)
+        return spark.table(name)
+
+    try:
+        yield append
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for one step. Its lineage stays, so lost parts are recomputed."""

@@ -13,7 +13,7 @@ from tallycast.llm.documents import text_hash
 from tallycast.llm.vocabulary import START, STUTTER, tokens_of
 from tallycast.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, plan_of
 
 
 class TextbookModel:
@@ -108,6 +108,17 @@ def test_sharded_joins_give_the_textbook_perplexities(spark):
     assert {(row.doc_id, row.text_hash): row.perplexity for row in scores} == pytest.approx(expected)
 
 
+def test_waves_change_no_score_and_the_counts_stay_in_their_buckets(spark):
+    # The last text is made up to give counts that no byte holds.
+    docs = documents(spark, [(n, prose(n, 150, 50), "en") for n in range(30)] + [(30, "to and fro " * 400, "en")])
+    in_waves = kneser_ney.Sharding(block_tokens=1_000, shard_ngrams=500, waves=2)
+    model = kneser_ney.train(docs, in_waves)
+    assert "Exchange" not in plan_of(model.counts.groupBy("shard").count())
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    at_once = kneser_ney.perplexities(docs, kneser_ney.train(docs))
+    assert frame(kneser_ney.perplexities(docs, model, in_waves)).equals(frame(at_once))
+
+
 def test_held_out_labels_are_predicted_and_thresholds_are_quantiles(spark, data_dir):
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     verdicts = quality.classify(docs, quality.labelled_good(docs, labels.where(F.col("doc_id") % 2 == 0)))
