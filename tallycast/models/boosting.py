@@ -1,13 +1,16 @@
-"""Gradient boosting (Friedman, 2001), fitted and scored by MLlib.
+"""Gradient boosting (Friedman, 2001), fitted by MLlib.
 
 Every tree is grown greedily on the current residuals of all training rows. MLlib starts from its first
 tree at full weight rather than from the mean, so the loss falls sooner in the first rounds than when
 every tree is shrunk. The learning rate applies to all later trees.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,7 +28,14 @@ SQUARED, LOGISTIC = "squared", "logistic"
 # MLlib fits later trees to the gradient of the squared error, which is twice the residual.
 _GRADIENT_PER_RESIDUAL = 2
 _SCORE_COLUMNS = {"predictionCol": "_prediction", "probabilityCol": "_chances", "rawPredictionCol": "_margins"}
-_NODE_SCHEMA = "treeID int, nodeData struct<gain: double, rawCount: bigint, split: struct<featureIndex: int>>"
+_NODE_SCHEMA = (
+    "treeID int, nodeData struct<id: int, prediction: double, gain: double, rawCount: bigint, leftChild: int, "
+    "rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
+
+# The leaves of a tree this deep are the bits of one byte. So many bytes at a time stay in the processor's cache.
+_MASKED_DEPTH = 3
+_MASKS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -75,6 +85,8 @@ class BoostedModel:
     def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
         """Add the model's value for the array ``features``."""
         model = self.fitted
+        if isinstance(model, GBTRegressionModel) and model.getMaxDepth() <= _MASKED_DEPTH:
+            return df.withColumn(output, self._masks.value(features))
         names = {model.getParam(key): name for key, name in _SCORE_COLUMNS.items() if model.hasParam(key)}
         scored = model.transform(df.withColumn("features", array_to_vector(features)), names)
         is_classifier = isinstance(model, GBTClassificationModel)
@@ -105,3 +117,70 @@ class BoostedModel:
     @classmethod
     def load(cls, folder: Folder) -> "BoostedModel":
         return cls(*PipelineModel.load(folder.path_of("trees")).stages)
+
+    @cached_property
+    def _masks(self) -> "LeafMasks":
+        return LeafMasks.of(self.fitted)
+
+
+@dataclass(frozen=True)
+class LeafMasks:
+    """Shallow trees as tables that score a row without walking them (QuickScorer; Lucchese et al., 2015).
+
+    ``reachable[feature][n]`` has a byte per tree, whose bits are the leaves that a row can reach if its
+    feature lies above n of the ``thresholds``. All features together leave one bit, the row's leaf.
+    """
+
+    n_features: int
+    thresholds: dict[int, np.ndarray]
+    reachable: dict[int, np.ndarray]
+    leaves: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, model: GBTRegressionModel) -> "LeafMasks":
+        saved = saved_nodes(SparkSession.active(), model, _NODE_SCHEMA).collect()
+        nodes, weights, used = {(tree, node.id): node for tree, node in saved}, model.treeWeights, {}
+        for node in nodes.values():
+            if node.leftChild >= 0:
+                used.setdefault(node.split.featureIndex, []).extend(node.split.leftCategoriesOrThreshold)
+        thresholds = {feature: np.unique(own) for feature, own in used.items()}
+        reachable = {at: np.full((len(own) + 1, len(weights)), 255, np.uint8) for at, own in thresholds.items()}
+        values = np.zeros((len(weights), 2**_MASKED_DEPTH))
+
+        def leaves_below(tree: int, node_id: int = 0, first: int = 0) -> int:
+            node = nodes[tree, node_id]
+            if node.leftChild < 0:
+                values[tree, first] = weights[tree] * node.prediction
+                return 1 << first
+            left = leaves_below(tree, node.leftChild, first)
+            right = leaves_below(tree, node.rightChild, left.bit_length())
+            feature, (threshold,) = node.split
+            above = np.searchsorted(thresholds[feature], threshold) + 1
+            reachable[feature][:above, tree] &= 255 - right
+            reachable[feature][above:, tree] &= 255 - left
+            return left | right
+
+        leaves = np.array([leaves_below(tree) for tree in range(len(weights))], np.uint8)
+        return cls(model.numFeatures, thresholds, reachable, leaves, values)
+
+    def value(self, features: Column) -> Column:
+        """The weighted sum of the trees for the array ``features``."""
+        n_features, thresholds, reachable = self.n_features, self.thresholds, self.reachable
+        leaves, values = self.leaves, self.values
+        starts, step = np.arange(len(values)) * values.shape[1], _MASKS_AT_ONCE // len(values) + 1
+
+        @F.arrow_udf("double")
+        def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for arrays in batches:
+                points = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), n_features)
+                bins = {feature: np.searchsorted(own, points[:, feature]) for feature, own in thresholds.items()}
+                sums = np.empty(len(points))
+                for rows in (slice(first, first + step) for first in range(0, len(points), step)):
+                    reached = leaves
+                    for feature, own in bins.items():
+                        reached = reached & reachable[feature].take(own[rows], axis=0)
+                    sums[rows] = values.take(starts + np.bitwise_count(reached - 1), mode="wrap").sum(axis=-1)
+                yield pa.array(sums)
+
+        return add_up(features.cast("array<double>"))

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallycast.models.boosting import LOGISTIC, SQUARED, BoostedModel, Boosting
@@ -107,6 +108,17 @@ def test_every_tree_is_grown_greedily_on_the_current_residuals(spark, planted, l
         assert list(model.importances(spark, PLANTED_FEATURES).values()) == pytest.approx(shares)
 
 
+def test_shallow_trees_give_their_values_without_being_walked(spark, planted, monkeypatch):
+    features = feature_array(PLANTED_FEATURES)
+    model = BoostedModel.fit(planted, "id", features, "y", Boosting(6, 0.3))
+    # Halves fall exactly on the thresholds.
+    points = np.random.default_rng(1).choice([*np.arange(-1, 11, 0.5), np.inf, np.nan], (7_000, 3))
+    rows = small_frame(spark, zip(range(len(points)), *points.T), "id int, step double, slope double, noise double")
+    walked = frame(model.fitted.transform(rows.withColumn("features", array_to_vector(features))).drop("features"))
+    monkeypatch.setattr(type(model.fitted), "transform", lambda *_: pytest.fail("The trees were walked."))
+    np.testing.assert_allclose(frame(model.predict(rows, features)).predicted, walked.prediction, 0, 1e-12)
+
+
 @pytest.mark.parametrize("settings", [(0, 0.1), (10, 0.0), (10, 0.1, 0), (10, 0.1, 3, 1)])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
