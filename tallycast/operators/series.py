@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.dates import month_end, month_number
 from tallycast.functions.numeric import money_sum
+from tallycast.operators.columns import unused_name
 
 # The periods that series can have, with their lengths. Weeks end on Sunday.
 DAYS_IN = {"day": 1, "week": 7}
@@ -62,9 +63,13 @@ def lag_windows(
     df: DataFrame, value: str, keys: Sequence[str], order: str, length: int = 30
 ) -> DataFrame:
     """Keep the rows that have ``length`` earlier values, and add those as ``lags``, oldest first."""
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(-length, -1)
-    windows = df.withColumn("lags", F.collect_list(value).over(earlier))
-    return windows.where(F.size("lags") == length)
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    # Spark would collect a sliding frame anew for every row, while offsets and running counts move on by one.
+    lags = F.array(*(F.lag(value, back).over(in_order) for back in range(length, 0, -1)))
+    frames = (in_order.rowsBetween(Window.unboundedPreceding, -back) for back in (1, length + 1))
+    n_earlier, n_too_early = (F.count(value).over(frame) for frame in frames)
+    is_whole = unused_name(df, "is_whole")
+    return df.withColumns({"lags": lags, is_whole: n_earlier - n_too_early == length}).where(is_whole).drop(is_whole)
 
 
 def time_split(

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.models.forest import Forest
+from tallycast.operators import series
 from tallycast.plans import prices, prices_sql
 from tallycast.sources.tables import read_table
 from tallycast.workspace import small_frame
@@ -91,3 +92,10 @@ def test_merging_is_blind_to_order_and_repeats_and_writes_only_changes(spark, tm
         prices.merge_download(table, small_frame(spark, [("A", day, close, fetched)], DOWNLOAD_SCHEMA))
     assert tuples(table.read()) == [("A", day, 11.0, late, early)]
     assert spark.read.parquet(table.path).count() == 2
+
+
+def test_lag_windows_skip_gaps_without_collecting_a_frame_for_each_row(spark):
+    rows = small_frame(spark, enumerate([1.0, 2.0, None, 4.0, 5.0, 6.0, 7.0]), "day int, value double")
+    windows = series.lag_windows(rows.withColumn("symbol", F.lit("A")), "value", ["symbol"], "day", 2)
+    assert tuples(windows.drop("symbol")) == [(2, None, [1, 2]), (5, 6, [4, 5]), (6, 7, [5, 6])]
+    assert "collect_list" not in plan_of(windows)
