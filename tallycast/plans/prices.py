@@ -172,16 +172,15 @@ def _scaled_and_split(history: DataFrame) -> DataFrame:
 
 def _fit_and_validate(closes: DataFrame, depth: int = FOREST_DEPTH, n_bins: int = THRESHOLD_BINS):
     """A function that adds ``predicted`` to scaled ``lags``, and the validation days it predicts."""
-    in_order = Window.partitionBy(*SYMBOL).orderBy("trade_date")
-    marked = closes.withColumns(
-        {
-            "validates": F.col("is_valid") & F.lag("is_valid", WINDOW_LENGTH).over(in_order),
-            "previous_close": F.lag("close_price").over(in_order),
-        }
-    )
-    windows = series.lag_windows(marked, "scaled", SYMBOL, "trade_date", WINDOW_LENGTH)
+
+    def windows_within(rows: DataFrame) -> DataFrame:
+        return series.lag_windows(rows, "scaled", SYMBOL, "trade_date", WINDOW_LENGTH)
+
+    # The days of each side are consecutive, so its windows can be built from its own rows.
+    previous = F.lag("close_price").over(Window.partitionBy(*SYMBOL).orderBy("trade_date"))
+    valid = windows_within(closes.where("is_valid").withColumn("previous_close", previous))
     # Training rows are ordered by their first feature, and the latest close matters most.
-    train, lags = windows.where("is_train"), F.reverse("lags")
+    train, lags = windows_within(closes.where("is_train")), F.reverse("lags")
     forest = None
     if train.isEmpty():
         log.warning("No share has enough closes to train on; forecasting the last close instead.")
@@ -193,7 +192,7 @@ def _fit_and_validate(closes: DataFrame, depth: int = FOREST_DEPTH, n_bins: int
             return rows.withColumn("predicted", F.get(lags, 0))
         return forest.predict(rows, lags)
 
-    validation = predict(windows.where("validates")).select(
+    validation = predict(valid).select(
         *DAY_KEY,
         F.col("close_price").alias("actual"),
         "previous_close",
