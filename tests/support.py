@@ -117,3 +117,11 @@ def sql_frame(connection: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def large_table(spark) -> DataFrame:
+    """A noisy target ``y`` of a continuous feature, a coarse one and a mostly zero one, beside a constant."""
+    rows = spark.range(170_000).selectExpr(
+        "id", "sin(id) a", "pmod(hash(id), 7) b", "greatest(hash(id, 1) / 1e9 - 1, 0) c", "2.5d d"
+    )
+    return rows.selectExpr("*", "a * b + 3 * c + hash(id, 2) / 1e9 y")
