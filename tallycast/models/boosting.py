@@ -1,4 +1,4 @@
-"""Gradient boosting (Friedman, 2001), fitted by MLlib.
+"""Gradient boosting (Friedman, 2001), fitted by MLlib or, for shallow regressions on large tables, from bins.
 
 Every tree is grown greedily on the current residuals of all training rows. MLlib starts from its first
 tree at full weight rather than from the mean, so the loss falls sooner in the first rounds than when
@@ -18,10 +18,12 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.models.bins import LARGE_TABLE_ROWS, binned_rows
+from tallycast.models.residuals import Node, ShallowTrees
 from tallycast.models.training import THRESHOLD_BINS, saved_nodes, training_rows
 from tallycast.operators.splits import SEED
 from tallycast.sources.folders import Folder
-from tallycast.workspace import cached
+from tallycast.workspace import cached, spread
 
 SQUARED, LOGISTIC = "squared", "logistic"
 
@@ -37,6 +39,9 @@ _NODE_SCHEMA = (
 _MASKED_DEPTH = 3
 _MASKS_AT_ONCE = 2**15
 
+# Shallow trees have small histograms, so their binned rows can be spread over many parts.
+_PART_ROWS = 40_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -59,7 +64,7 @@ class Boosting:
 class BoostedModel:
     """Predicts a number under the squared loss, or the chance of a 1 under the logistic loss."""
 
-    fitted: GBTRegressionModel | GBTClassificationModel
+    fitted: GBTRegressionModel | GBTClassificationModel | ShallowTrees
 
     @classmethod
     def fit(
@@ -71,6 +76,10 @@ class BoostedModel:
         boosting: Boosting,
         loss: str = SQUARED,
     ) -> "BoostedModel":
+        n_rows, target = df.count(), F.col(label).cast("double")
+        if n_rows > LARGE_TABLE_ROWS and loss == SQUARED and boosting.max_depth <= _MASKED_DEPTH:
+            with binned_rows(df, [id_column], features, target, boosting.n_bins, n_rows, _PART_ROWS) as rows:
+                return cls(ShallowTrees.fit(rows, boosting.n_trees, boosting.learning_rate, boosting.max_depth))
         estimator = (GBTRegressor if loss == SQUARED else GBTClassifier)(
             lossType=loss,
             maxIter=boosting.n_trees,
@@ -79,13 +88,13 @@ class BoostedModel:
             maxBins=boosting.n_bins,
             seed=SEED,
         )
-        with cached(training_rows(df, [id_column], features, label=F.col(label).cast("double"))) as rows:
+        with cached(training_rows(df, [id_column], features, n_rows=n_rows, label=target)) as rows:
             return cls(estimator.fit(rows))
 
     def predict(self, df: DataFrame, features: Column, output: str = "predicted") -> DataFrame:
         """Add the model's value for the array ``features``."""
         model = self.fitted
-        if isinstance(model, GBTRegressionModel) and model.getMaxDepth() <= _MASKED_DEPTH:
+        if self._masks:
             return df.withColumn(output, self._masks.value(features))
         names = {model.getParam(key): name for key, name in _SCORE_COLUMNS.items() if model.hasParam(key)}
         scored = model.transform(df.withColumn("features", array_to_vector(features)), names)
@@ -95,6 +104,8 @@ class BoostedModel:
 
     def staged_losses(self, df: DataFrame, features: Column, label: str) -> list[float]:
         """A regression's mean squared error after each tree, all from one pass over ``df``."""
+        if isinstance(self.fitted, ShallowTrees):
+            return self._masks.staged_losses(spread(df), features, label)
         rows = df.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
         return list(self.fitted.evaluateEachIteration(rows, SQUARED))
 
@@ -103,24 +114,44 @@ class BoostedModel:
 
         Taking the share r of a tree's correction removes r (2 - r) of what the whole tree would.
         """
-        rate = self.fitted.getStepSize() * _GRADIENT_PER_RESIDUAL
-        effect = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (2 - rate) / _GRADIENT_PER_RESIDUAL**2)
-        nodes = saved_nodes(spark, self.fitted, _NODE_SCHEMA).select("treeID", "nodeData.*")
-        splits = nodes.where(F.col("gain") > 0).groupBy("split.featureIndex")
-        removed = dict(splits.agg(F.sum(effect * F.col("gain") * F.col("rawCount"))).collect())
+        if isinstance(self.fitted, ShallowTrees):
+            removed = self.fitted.removed_errors
+        else:
+            rate = self.fitted.getStepSize() * _GRADIENT_PER_RESIDUAL
+            effect = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (2 - rate) / _GRADIENT_PER_RESIDUAL**2)
+            nodes = saved_nodes(spark, self.fitted, _NODE_SCHEMA).select("treeID", "nodeData.*")
+            splits = nodes.where(F.col("gain") > 0).groupBy("split.featureIndex")
+            removed = dict(splits.agg(F.sum(effect * F.col("gain") * F.col("rawCount"))).collect())
         total = sum(removed.values()) or 1.0
         return {name: removed.get(number, 0.0) / total for number, name in enumerate(feature_names)}
 
     def save(self, folder: Folder) -> None:
-        folder.write_model("trees", PipelineModel([self.fitted]))
+        """The MLlib pipeline is empty if the trees were grown from bins."""
+        from_bins = isinstance(self.fitted, ShallowTrees)
+        if from_bins:
+            self.fitted.save(folder)
+        folder.write_model("trees", PipelineModel([] if from_bins else [self.fitted]))
 
     @classmethod
     def load(cls, folder: Folder) -> "BoostedModel":
-        return cls(*PipelineModel.load(folder.path_of("trees")).stages)
+        stages = PipelineModel.load(folder.path_of("trees")).stages
+        return cls(stages[0] if stages else ShallowTrees.load(folder))
 
     @cached_property
-    def _masks(self) -> "LeafMasks":
-        return LeafMasks.of(self.fitted)
+    def _masks(self) -> "LeafMasks | None":
+        model = self.fitted
+        if isinstance(model, GBTRegressionModel) and model.getMaxDepth() <= _MASKED_DEPTH:
+            model = _as_shallow_trees(model)
+        return LeafMasks.of(model.nodes, model.n_features) if isinstance(model, ShallowTrees) else None
+
+
+def _as_shallow_trees(model: GBTRegressionModel) -> ShallowTrees:
+    weights, nodes = model.treeWeights, []
+    for tree, node in saved_nodes(SparkSession.active(), model, _NODE_SCHEMA).collect():
+        feature, threshold = node.split
+        split = (feature, *threshold, node.leftChild, node.rightChild) if node.leftChild >= 0 else ()
+        nodes.append(Node(tree, node.id, weights[tree] * node.prediction, *split))
+    return ShallowTrees(model.numFeatures, nodes)
 
 
 @dataclass(frozen=True)
@@ -138,49 +169,79 @@ class LeafMasks:
     values: np.ndarray
 
     @classmethod
-    def of(cls, model: GBTRegressionModel) -> "LeafMasks":
-        saved = saved_nodes(SparkSession.active(), model, _NODE_SCHEMA).collect()
-        nodes, weights, used = {(tree, node.id): node for tree, node in saved}, model.treeWeights, {}
-        for node in nodes.values():
-            if node.leftChild >= 0:
-                used.setdefault(node.split.featureIndex, []).extend(node.split.leftCategoriesOrThreshold)
+    def of(cls, all_nodes: Sequence[Node], n_features: int) -> "LeafMasks":
+        nodes, used = {(node.tree, node.number): node for node in all_nodes}, {}
+        n_trees = max(tree for tree, _ in nodes) + 1
+        for node in all_nodes:
+            if node.left >= 0:
+                used.setdefault(node.feature, []).append(node.threshold)
         thresholds = {feature: np.unique(own) for feature, own in used.items()}
-        reachable = {at: np.full((len(own) + 1, len(weights)), 255, np.uint8) for at, own in thresholds.items()}
-        values = np.zeros((len(weights), 2**_MASKED_DEPTH))
+        reachable = {at: np.full((len(own) + 1, n_trees), 255, np.uint8) for at, own in thresholds.items()}
+        values = np.zeros((n_trees, 2**_MASKED_DEPTH))
 
-        def leaves_below(tree: int, node_id: int = 0, first: int = 0) -> int:
-            node = nodes[tree, node_id]
-            if node.leftChild < 0:
-                values[tree, first] = weights[tree] * node.prediction
+        def leaves_below(tree: int, number: int = 0, first: int = 0) -> int:
+            node = nodes[tree, number]
+            if node.left < 0:
+                values[tree, first] = node.value
                 return 1 << first
-            left = leaves_below(tree, node.leftChild, first)
-            right = leaves_below(tree, node.rightChild, left.bit_length())
-            feature, (threshold,) = node.split
-            above = np.searchsorted(thresholds[feature], threshold) + 1
-            reachable[feature][:above, tree] &= 255 - right
-            reachable[feature][above:, tree] &= 255 - left
+            left = leaves_below(tree, node.left, first)
+            right = leaves_below(tree, node.right, left.bit_length())
+            above = np.searchsorted(thresholds[node.feature], node.threshold) + 1
+            reachable[node.feature][:above, tree] &= 255 - right
+            reachable[node.feature][above:, tree] &= 255 - left
             return left | right
 
-        leaves = np.array([leaves_below(tree) for tree in range(len(weights))], np.uint8)
-        return cls(model.numFeatures, thresholds, reachable, leaves, values)
+        leaves = np.array([leaves_below(tree) for tree in range(n_trees)], np.uint8)
+        return cls(n_features, thresholds, reachable, leaves, values)
 
     def value(self, features: Column) -> Column:
         """The weighted sum of the trees for the array ``features``."""
-        n_features, thresholds, reachable = self.n_features, self.thresholds, self.reachable
-        leaves, values = self.leaves, self.values
-        starts, step = np.arange(len(values)) * values.shape[1], _MASKS_AT_ONCE // len(values) + 1
 
         @F.arrow_udf("double")
         def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for arrays in batches:
-                points = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), n_features)
-                bins = {feature: np.searchsorted(own, points[:, feature]) for feature, own in thresholds.items()}
-                sums = np.empty(len(points))
-                for rows in (slice(first, first + step) for first in range(0, len(points), step)):
-                    reached = leaves
-                    for feature, own in bins.items():
-                        reached = reached & reachable[feature].take(own[rows], axis=0)
-                    sums[rows] = values.take(starts + np.bitwise_count(reached - 1), mode="wrap").sum(axis=-1)
+                sums = np.empty(len(arrays))
+                for rows, by_tree in self._by_tree(arrays):
+                    sums[rows] = by_tree.sum(axis=-1)
                 yield pa.array(sums)
 
         return add_up(features.cast("array<double>"))
+
+    def staged_losses(self, df: DataFrame, features: Column, label: str) -> list[float]:
+        """The mean squared error of the first tree, of the first two, and so on."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            squares, n_rows = np.zeros(len(self.leaves)), 0
+            for batch in batches:
+                labels, n_rows = batch["label"].to_numpy(), n_rows + len(batch)
+                for rows, by_tree in self._by_tree(batch["features"]):
+                    squares += np.square(by_tree.cumsum(axis=-1) - labels[rows, None]).sum(axis=0)
+            yield pa.record_batch({"tree": range(len(squares)), "squares": squares, "n_rows": [n_rows] * len(squares)})
+
+        rows = df.select(features.cast("array<double>"), F.col(label).cast("double")).toDF("features", "label")
+        sums = rows.mapInArrow(add_up, "tree bigint, squares double, n_rows bigint")
+        losses = sums.groupBy("tree").agg(F.try_divide(F.sum("squares"), F.sum("n_rows")))
+        return [loss for _, loss in sorted(losses.collect())]
+
+    def _points(self, arrays: pa.Array) -> np.ndarray:
+        return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), self.n_features)
+
+    def _bins(self, points: np.ndarray) -> dict[int, np.ndarray]:
+        return {feature: np.searchsorted(own, points[:, feature]) for feature, own in self.thresholds.items()}
+
+    def _reached(self, bins: dict[int, np.ndarray], n_rows: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the rows, each with the leaves of every tree that the given features leave open."""
+        step = _MASKS_AT_ONCE // len(self.leaves) + 1
+        for rows in (slice(first, first + step) for first in range(0, n_rows, step)):
+            reached = self.leaves
+            for feature, own in bins.items():
+                reached = reached & self.reachable[feature].take(own[rows], axis=0)
+            yield rows, reached
+
+    def _leaf_values(self, reached: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return self.values.take(starts + np.bitwise_count(reached - 1), mode="wrap")
+
+    def _by_tree(self, arrays: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        starts = np.arange(len(self.values)) * self.values.shape[1]
+        for rows, reached in self._reached(self._bins(self._points(arrays)), len(arrays)):
+            yield rows, self._leaf_values(reached, starts)
