@@ -5,7 +5,7 @@ tree at full weight rather than from the mean, so the loss falls sooner in the f
 every tree is shrunk. The learning rate applies to all later trees.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -102,6 +102,11 @@ class BoostedModel:
         value = vector_to_array(F.col("_chances"))[1] if is_classifier else F.col("_prediction")
         return scored.withColumn(output, value).drop("features", *names.values())
 
+    @property
+    def swap_effects(self) -> Callable[[Column, Column], Column] | None:
+        """``LeafMasks.swap_effects`` for a shallow regression; other models have no such shortcut."""
+        return self._masks.swap_effects if self._masks else None
+
     def staged_losses(self, df: DataFrame, features: Column, label: str) -> list[float]:
         """A regression's mean squared error after each tree, all from one pass over ``df``."""
         if isinstance(self.fitted, ShallowTrees):
@@ -223,6 +228,39 @@ class LeafMasks:
         losses = sums.groupBy("tree").agg(F.try_divide(F.sum("squares"), F.sum("n_rows")))
         return [loss for _, loss in sorted(losses.collect())]
 
+    def swap_effects(self, features: Column, donor: Column) -> Column:
+        """Per feature, how the value changes when that feature alone is taken from the array ``donor``.
+
+        With its other features fixed, a row's value is a step function of that one. Neighbouring rows
+        with equal ``features`` share these functions, so each further donor costs only lookups.
+        """
+
+        @F.arrow_udf("array<double>")
+        def look_up(own: pa.Array, donated: pa.Array) -> pa.Array:
+            points, new_bins = self._points(own), self._bins(self._points(donated))
+            is_first = np.append(True, (points[1:] != points[:-1]).any(axis=1))
+            run, bins, effects = is_first.cumsum() - 1, self._bins(points[is_first]), np.zeros(points.shape)
+            for feature, old in bins.items():
+                heights = self._step_functions(bins, feature)
+                effects[:, feature] = heights[run, new_bins[feature]] - heights[run, old[run]]
+            offsets = np.arange(len(points) + 1, dtype=np.int32) * self.n_features
+            return pa.ListArray.from_arrays(offsets, effects.reshape(-1))
+
+        return look_up(features.cast("array<double>"), donor.cast("array<double>"))
+
+    def _step_functions(self, bins: dict[int, np.ndarray], feature: int) -> np.ndarray:
+        """Each row's value in every bin of one feature, less that in its first bin."""
+        reachable = self.reachable[feature]
+        cuts, trees = np.nonzero(reachable[1:] != reachable[:-1])
+        below, above, starts = reachable[cuts, trees], reachable[cuts + 1, trees], trees * self.values.shape[1]
+        cuts, firsts = np.unique(cuts, return_index=True)
+        jumps = np.zeros((len(bins[feature]), len(reachable)))
+        for rows, reached in self._reached({at: own for at, own in bins.items() if at != feature}, len(jumps)):
+            reached = reached.take(trees, axis=-1, mode="wrap")
+            by_split = self._leaf_values(reached & above, starts) - self._leaf_values(reached & below, starts)
+            jumps[rows, cuts + 1] = np.add.reduceat(by_split, firsts, axis=-1)
+        return jumps.cumsum(axis=1)
+
     def _points(self, arrays: pa.Array) -> np.ndarray:
         return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), self.n_features)
 

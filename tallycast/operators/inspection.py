@@ -4,7 +4,7 @@ import math
 import random
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.numeric import is_finite
@@ -30,6 +30,7 @@ def permutation_importance(
     predict: Callable[[DataFrame], DataFrame],
     n_repeats: int = 30,
     seed: int = SEED,
+    swap_effects: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """How far R squared falls when one feature is shuffled across all rows, per feature and repeat.
 
@@ -37,6 +38,9 @@ def permutation_importance(
     They are numbered once in a random order. Each repeat then makes the row at position i the donor for
     position (a * i + b) mod n, with a random a and b of its own. A donor's inputs travel once per repeat,
     and the variants that take one feature each from it are formed after the join.
+
+    A model may spare the scoring of those variants with ``swap_effects``: for a row's inputs and its donor's,
+    the array of changes in the prediction when one feature each is taken from the donor.
     """
     scored = predict(rows).select("id", "inputs", "actual", F.col("predicted").alias("base"))
     scored = with_position(scored, [digest("id", seed)], "position")
@@ -51,12 +55,18 @@ def permutation_importance(
     donors = donors.select("repeat", (target % n_rows).alias("position"), F.col("inputs").alias("donor"))
 
     pairs = donors.repartition(task_count(rows.sparkSession), "position").join(scored.hint("merge"), "position")
-    shuffled = pairs.select("*", F.posexplode("donor").alias("feature_no", "moved"))
-    feature_no = F.col("feature_no")
-    before, after = F.slice("inputs", 1, feature_no), F.slice("inputs", feature_no + 2, n_features)
-    shuffled = shuffled.withColumn("inputs", F.concat(before, F.array("moved"), after))
-    drop = metrics.r2(predicted="base") - metrics.r2()
-    drops = predict(shuffled).groupBy("feature_no", "repeat").agg(drop.alias("r2_drop"))
+    feature_no, unshuffled = F.col("feature_no"), metrics.r2(predicted="base")
+    if swap_effects:
+        pairs = pairs.withColumn("effects", swap_effects(F.col("inputs"), F.col("donor")))
+        variants = {f"variant_{at}": F.col("base") + F.col("effects")[at] for at in range(n_features)}
+        by_feature = F.array(*(unshuffled - metrics.r2(predicted=name) for name in variants))
+        drops = pairs.withColumns(variants).groupBy("repeat").agg(by_feature.alias("drops"))
+        drops = drops.select("repeat", F.posexplode("drops").alias("feature_no", "r2_drop"))
+    else:
+        shuffled = pairs.select("*", F.posexplode("donor").alias("feature_no", "moved"))
+        before, after = F.slice("inputs", 1, feature_no), F.slice("inputs", feature_no + 2, n_features)
+        shuffled = shuffled.withColumn("inputs", F.concat(before, F.array("moved"), after))
+        drops = predict(shuffled).groupBy("feature_no", "repeat").agg((unshuffled - metrics.r2()).alias("r2_drop"))
     drops = drops.select(
         F.get(F.lit(list(feature_names)), feature_no).alias("feature"),
         (F.col("repeat") + 1).alias("repeat_no"),

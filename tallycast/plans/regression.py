@@ -106,7 +106,9 @@ class BoostedFit:
         return ranked.select("feature", "importance", "place", is_top, "abs_correlation")
 
     def permutation_importance(self, n_repeats: int = N_SHUFFLES) -> DataFrame:
-        return inspection.permutation_importance(self.test, self.feature_names, self.predict, n_repeats)
+        return inspection.permutation_importance(
+            self.test, self.feature_names, self.predict, n_repeats, swap_effects=self.model.swap_effects
+        )
 
     def staged_loss(self) -> DataFrame:
         """Mean squared errors after each tree. A test loss that turns upward shows overfitting."""

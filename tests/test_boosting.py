@@ -1,10 +1,12 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallycast.models.boosting import LOGISTIC, SQUARED, BoostedModel, Boosting
 from tallycast.models.training import feature_array
+from tallycast.operators import inspection
 from tallycast.plans import employees, patients
 from tallycast.plans.employees_sql import EMPLOYEE_ENCODED_FEATURES
 from tallycast.plans.regression import MAIN_BOOSTING, RegressionTable
@@ -193,3 +195,17 @@ def test_boosting_predicts_progression_better_than_a_line(spark, data_dir, duck,
     assert len(read_result(folder, "first_rows")) == 5
     assert len(read_result(folder, "columns")) == len(read_result(folder, "statistics")) + 1 == 12
     assert read_result(folder, "duplicates").n_duplicates[0] > 0
+
+
+@pytest.mark.parametrize("features", [["step", "slope", "noise", "constant"], ["slope"]])
+def test_shuffled_rows_are_not_scored_one_by_one(planted, monkeypatch, features):
+    table = planted.withColumn("constant", F.lit(1)).select("id", *features, "y")
+    fit, order = RegressionTable.of(table, "id", "y").fit(Boosting(6, 0.3)), ("feature", "repeat_no")
+    expected = frame(inspection.permutation_importance(fit.test, features, fit.predict, 4), *order)
+
+    scored, predict = [], BoostedModel.predict
+    monkeypatch.setattr(BoostedModel, "predict", lambda *args: scored.append(args[1].count()) or predict(*args))
+    found = frame(fit.permutation_importance(4), *order)
+    assert scored == [fit.test.count()]
+    pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-12)
+    assert (found.r2_drop[found.feature == "constant"] == 0).all()
