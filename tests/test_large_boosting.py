@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from tallycast.models import boosting
+from tallycast.models import boosting, residuals
 from tallycast.models.boosting import BoostedModel, Boosting
 from tallycast.models.training import feature_array
+from tallycast.plans.regression import RegressionTable
 from tests.support import frame, large_table
 
 
@@ -27,3 +28,16 @@ def test_a_large_table_gets_the_model_of_mllib_from_bins(spark, models, folder):
     for model in (fitted, BoostedModel.load(folder)):
         np.testing.assert_allclose(frame(model.predict(rows, features)).predicted, values, 0, 1e-9)
         assert model.importances(spark, "abcd") == pytest.approx(expected.importances(spark, "abcd"))
+
+
+def test_large_folds_are_fitted_from_bins_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "GBTRegressor", lambda **_: pytest.fail("MLlib is too slow at this size."))
+    rows, features, settings = large_table(spark), feature_array("abcd"), Boosting(2, 0.3)
+    first_fold = frame(RegressionTable.of(rows, "id", "y").cross_validate(settings).where("fold = 0"))
+
+    # More parts than are added up in one place give the same model.
+    monkeypatch.setattr(boosting, "_PART_ROWS", 10_000)
+    monkeypatch.setattr(residuals, "_FAN_IN", 2)
+    alone = BoostedModel.fit(rows.where("id >= 34000"), "id", features, "y", settings)
+    expected = frame(alone.predict(rows.where("id < 34000"), features))
+    np.testing.assert_allclose(first_fold.predicted, expected.predicted, 0, 1e-9)
