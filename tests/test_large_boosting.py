@@ -30,6 +30,11 @@ def test_a_large_table_gets_the_model_of_mllib_from_bins(spark, models, folder):
         assert model.importances(spark, "abcd") == pytest.approx(expected.importances(spark, "abcd"))
 
 
+def test_a_model_from_bins_has_the_staged_losses_of_mllib(spark, models):
+    found, expected = (model.staged_losses(large_table(spark), feature_array("abcd"), "y") for model in models)
+    assert len(found) == 11 and found == pytest.approx(expected, rel=1e-9)
+
+
 def test_large_folds_are_fitted_from_bins_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(boosting, "GBTRegressor", lambda **_: pytest.fail("MLlib is too slow at this size."))
     rows, features, settings = large_table(spark), feature_array("abcd"), Boosting(2, 0.3)
