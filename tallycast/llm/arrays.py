@@ -59,6 +59,35 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[starts_run(ordered)]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit values in sorted order, and where each came from.
+
+    Sorting them with their places in the low bits is several times faster than ``np.argsort``. The few that
+    differ only in those bits are put right afterwards.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        is_tied = ~starts_run(ordered & ~low_bits)
+        tied = np.flatnonzero(is_tied | np.roll(is_tied, -1))
+        sources = tied.take(np.argsort(ordered.take(tied), kind="stable"))
+        ordered[tied], order[tied] = ordered.take(sources), order.take(sources)
+    return ordered, order
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit values, and the place of each value among them."""
+    ordered, order = sort_hashes(hashes)
+    starts, places = starts_run(ordered), np.empty(len(hashes), np.min_scalar_type(len(hashes)))
+    places[order] = np.cumsum(starts, dtype=places.dtype) - 1
+    del order
+    return ordered[starts], places
+
+
 def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur in a sorted table, and the places of those that do."""
     places = np.searchsorted(table, wanted)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tallycast.llm import arrays
 from tallycast.llm.documents import LARGE_ROWS, document_id, sliced, text_hash, whole_text, working_space
 from tallycast.llm.vocabulary import START, STUTTER, tokens_of
-from tallycast.workspace import bucketed_table, materialize
+from tallycast.workspace import bucketed_table, materialize, settle_worker
 
 ORDER = 3
 MAX_LANGUAGES = 2**14 - 1
@@ -55,9 +55,16 @@ _LARGE_STATISTIC = 255
 _NGRAM_SCHEMA = "order bigint, part bigint, keys binary, statistics binary, tallies map<bigint, bigint>"
 _TALLIED_COUNTS = 5
 
+# An odd multiplier that spreads the models' numbers over all bits of a key.
+_MODEL_MIXER = np.int64(0x2545F4914F6CDD1D)
+
+# In a block, this many starts stand in front of each text, so that every n-gram is a run of its tokens.
+_N_STARTS = ORDER - 1
+
 _BYTES_PER_TOKEN = 6
 _BLOCKS_PER_WAVE = 2
-_SLICE_TOKENS = 2**16
+_SLICE_TOKENS = 2**14
+_SIEVE_MASK = 2**20 - 1
 _SHARDS_PER_BUCKET = 16
 _BLOCK_SCHEMA = (
     "documents array<struct<doc_id: bigint, text_hash: bigint, lang: string, model: int, n_words: bigint>>, "
@@ -115,6 +122,7 @@ def train(trusted: DataFrame, sharding: Sharding = Sharding()) -> KneserNey:
 
     def added_up(sums: DataFrame, then: Callable) -> DataFrame:
         def add_up(pieces: pa.Table) -> pa.Table:
+            settle_worker()
             return pa.Table.from_batches(then(*_merged(*_unpack_sums(pieces))))
 
         return sums.repartition(n_parts, "part").groupBy("part").applyInArrow(add_up, _NGRAM_SCHEMA)
@@ -171,6 +179,7 @@ def perplexities(docs: DataFrame, model: KneserNey, sharding: Sharding = Shardin
         return (_requests(block, n_shards) for block in _rows(batches))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        settle_worker()
         return _score_block(block, answers, discounts, n_outcomes)
 
     def scored(wave: DataFrame) -> DataFrame:
@@ -226,10 +235,13 @@ def _n_waves(n_tokens: int, sharding: Sharding) -> int:
 
 def _stored_blocks(docs: DataFrame, languages: list[str], own_half: bool, sharding: Sharding) -> DataFrame:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for documents, tokens in _blocks(batches, sharding.block_tokens):
             listed, coded = arrays.list_array(documents, [0, len(documents)]), pa.array(tokens).dictionary_encode()
             words, codes = (arrays.pack(part.to_numpy()) for part in (coded.dictionary, coded.indices))
             yield pa.record_batch({"documents": listed, "words": [words], "codes": [codes], "n_tokens": [len(tokens)]})
+        # The worker lives on for later steps, whose arrays cannot use what Arrow has set aside for the texts.
+        pa.default_memory_pool().release_unused()
 
     blocks = _with_model(docs, languages, own_half).mapInArrow(store, _BLOCK_SCHEMA)
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
@@ -248,6 +260,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[tu
     def encoded() -> Iterator[tuple[pa.StructArray, np.ndarray]]:
         for batch in sliced(batches):
             tokens, lengths = tokens_of(batch["text"])
+            tokens = np.insert(tokens, np.repeat(arrays.offsets_of(lengths)[:-1], _N_STARTS), START)
             described = batch.select(["doc_id", "text_hash", "lang", "model"])
             yield described.append_column("n_words", pa.array(lengths, pa.int64())).to_struct_array(), tokens
 
@@ -256,19 +269,22 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[tu
         yield pa.concat_arrays(documents), np.concatenate(tokens)
 
 
-def _trigrams(documents: pa.StructArray, tokens: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The model and the ``ORDER`` words of the trigram that ends with each token."""
-    lengths = documents.field("n_words").to_numpy()
-    firsts, words = arrays.offsets_of(lengths)[:-1][lengths > 0], [tokens]
-    for _ in range(1, ORDER):
-        words.insert(0, np.roll(words[0], 1))
-        words[0][firsts] = START
-    return np.repeat(documents.field("model").to_numpy().astype(np.int64), lengths), words
+def _models(documents: pa.StructArray) -> np.ndarray:
+    """The model of each token of a block."""
+    lengths = documents.field("n_words").to_numpy() + _N_STARTS
+    return np.repeat(documents.field("model").to_numpy().astype(np.uint16), lengths)
 
 
 def _keys(models: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-    """A cyclic hash: from the model's number, rotate by one bit and mix in the next word's hash."""
-    return reduce(lambda key, word: (key << 1 | (key < 0)) ^ word, words, models)
+    return reduce(_extended, words, models * _MODEL_MIXER)
+
+
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A cyclic hash: rotate by one bit and mix in the next word's hash."""
+    longer = keys << 1
+    longer |= keys < 0
+    longer ^= words
+    return longer
 
 
 def _is_in_wave(wave: int, n_waves: int, bigram: list[np.ndarray]) -> np.ndarray:
@@ -278,9 +294,10 @@ def _is_in_wave(wave: int, n_waves: int, bigram: list[np.ndarray]) -> np.ndarray
 
 def _count_trigrams(block: pa.RecordBatch, owns: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     documents, tokens = _read_block(block)
-    models, words = _trigrams(documents, tokens)
-    wanted = np.flatnonzero((owns(words[:-1]) | owns(words[1:])) & (tokens != STUTTER))
-    return _merged(np.array([row.take(wanted) for row in (models, *words)]), np.ones((1, len(wanted)), np.int64))
+    is_owned, last_words = owns([tokens[:-1], tokens[1:]]), tokens[_N_STARTS:]
+    wanted = np.flatnonzero((is_owned[:-1] | is_owned[1:]) & (last_words != STUTTER) & (last_words != START))
+    rows = _models(documents), *(tokens[place:] for place in range(ORDER))
+    return _merged(np.array([row.take(wanted) for row in rows]), np.ones((1, len(wanted)), np.int64))
 
 
 def _merged(ngrams: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -288,13 +305,12 @@ def _merged(ngrams: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     An n-gram is a column of its model and its words.
     """
-    keys = _keys(ngrams[0], ngrams[1:])
-    order = np.argsort(keys)
-    starts = np.flatnonzero(arrays.starts_run(keys.take(order)))
+    keys, order = arrays.sort_hashes(_keys(ngrams[0], ngrams[1:]))
+    starts = np.flatnonzero(arrays.starts_run(keys))
     running = np.zeros((len(sums), len(keys) + 1), np.int64)
     np.cumsum(sums.take(order, axis=1), axis=1, out=running[:, 1:])
     firsts, totals = order.take(starts), np.diff(running.take(np.append(starts, len(keys)), axis=1))
-    return keys.take(firsts), ngrams.take(firsts, axis=1), totals
+    return keys.take(starts), ngrams.take(firsts, axis=1), totals
 
 
 def _finish(
@@ -366,25 +382,15 @@ def _unpack_statistics(packed: pa.Scalar) -> np.ndarray:
     return statistics.reshape(shape)
 
 
-def _open_block(block: pa.Table | pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
-    """A block's documents, the keys that scoring them looks up, and the column of each token among those.
+def _keys_by_order(documents: pa.StructArray, tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of the n-grams that end with each token, from n = 0 and one order at a time to save memory.
 
-    Row n holds the keys of the n-grams that end with each token, from n = 0. Each text has one more column
-    in front, for its start, so the context of any n-gram lies one row up and one column to the left.
+    The context of an n-gram is the one of the order before that ends with the token before.
     """
-    documents, tokens = _read_block(block)
-    lengths = documents.field("n_words").to_numpy()
-    columns = arrays.ranges(arrays.offsets_of(lengths + 1)[:-1] + 1, lengths)
-    keys = np.empty((ORDER + 1, len(tokens) + len(lengths)), np.int64)
-    keys[0] = np.repeat(documents.field("model").to_numpy(), lengths + 1)
-    words = np.full(keys.shape[1], START)
-    words[columns] = tokens
-    for order in range(1, ORDER + 1):
-        # Only starts precede a start, so it is its own context.
-        keys[order] = keys[order - 1]
-        keys[order, columns] = keys[order - 1, columns - 1]
-        keys[order] = _keys(keys[order], [words])
-    return documents, keys, columns
+    yield (keys := _keys(_models(documents), []))
+    yield (keys := _extended(keys, tokens))
+    for _ in range(1, ORDER):
+        yield (keys := _extended(np.roll(keys, 1), tokens))
 
 
 def _by_shard(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
@@ -395,7 +401,8 @@ def _by_shard(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
 
 
 def _requests(block: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
-    keys = arrays.distinct(_open_block(block)[1].reshape(-1))
+    keys = np.concatenate([arrays.distinct(own) for own in _keys_by_order(*_read_block(block))])
+    keys.sort()
     places = _by_shard(keys, n_shards)
     return pa.record_batch(
         {
@@ -408,15 +415,20 @@ def _requests(block: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """The statistics of the requested keys, with zeros for unseen ones."""
-    pieces = [_unpack_keys(packed) for packed in shard["keys"]]
-    keys = np.concatenate([np.empty(0, np.int64), *pieces])
+    # A wave asks for few of a shard's keys. Most others are sieved out by their low bits, and never sorted.
+    sieve, pieces = np.zeros(_SIEVE_MASK + 1, bool), []
+    for wanted in map(_unpack_keys, requests["keys"]):
+        sieve[wanted & _SIEVE_MASK] = True
+    for keys, packed in zip(map(_unpack_keys, shard["keys"]), shard["statistics"], strict=True):
+        passed = np.flatnonzero(sieve.take(keys & _SIEVE_MASK))
+        pieces.append((keys.take(passed), _unpack_statistics(packed).take(passed, axis=1)))
+    keys = np.concatenate([np.empty(0, np.int64), *(own for own, _ in pieces)])
     # The last column stays zero and answers for unseen keys.
     statistics = np.zeros((len(_STATISTICS), len(keys) + 1), np.int64)
-    bounds = pairwise(arrays.offsets_of([len(piece) for piece in pieces]))
-    for (start, stop), own in zip(bounds, map(_unpack_statistics, shard["statistics"]), strict=True):
+    bounds = pairwise(arrays.offsets_of([len(own) for own, _ in pieces]))
+    for (start, stop), (_, own) in zip(bounds, pieces, strict=True):
         statistics[: len(own), start:stop] = own
-    order = np.argsort(keys)
-    keys, answers = keys.take(order), []
+    (keys, order), answers = arrays.sort_hashes(keys), []
     for wanted in map(_unpack_keys, requests["keys"]):
         columns = np.full(len(wanted), len(keys))
         found, places = arrays.find(keys, wanted)
@@ -425,40 +437,47 @@ def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     return requests.select(["block", "shard"]).append_column("statistics", pa.array(answers, pa.binary()))
 
 
-def _numbered(keys: np.ndarray) -> np.ndarray:
-    """The place of each key among the sorted distinct ones, found row by row to save memory."""
-    distinct, places = arrays.distinct(keys.reshape(-1)), np.empty(keys.shape, np.min_scalar_type(keys.size))
-    for row, own in zip(keys, places, strict=True):
-        order = np.argsort(row)
-        own[order] = np.searchsorted(distinct, row[order])
-    return places
+def _numbered(block: pa.Table) -> list[np.ndarray]:
+    """By order, the place of each token's key among the block's sorted requests."""
+    keys, places = zip(*map(arrays.number_hashes, _keys_by_order(*_read_block(block))), strict=True)
+    firsts, keys = arrays.offsets_of([len(own) for own in keys]), np.concatenate(keys)
+    # Each order's keys are sorted already, so a stable sort only merges them.
+    order = np.argsort(keys, kind="stable")
+    del keys
+    among_all = np.empty(len(order), np.min_scalar_type(len(order)))
+    among_all[order] = np.arange(len(order), dtype=among_all.dtype)
+    del order
+    return [among_all[first:].take(own) for first, own in zip(firsts, places)]
 
 
 def _score_block(block: pa.Table, answers: pa.Table, discounts: np.ndarray, n_outcomes: np.ndarray) -> pa.Table:
-    documents, ngrams, all_columns = _open_block(block)
-    # The key of no words is the model's number.
-    model_of, ngrams = ngrams[0].copy(), _numbered(ngrams)
-    # In the order of their shards, the answers are in the order of the distinct keys.
-    unpacked = map(_unpack_statistics, answers.sort_by("shard")["statistics"])
-    statistics = np.hstack([own.astype(np.min_scalar_type(own.max())) for own in unpacked])
-
-    def probabilities(columns: np.ndarray) -> np.ndarray:
-        models = model_of[columns]
-        probability = 1 / n_outcomes[models]
-        for order in range(1, ORDER + 1):
-            count, discount = statistics[0, ngrams[order, columns]], discounts[:, order - 1]
-            total, *followers = statistics[1:].take(ngrams[order - 1, columns - 1], axis=1)
-            reserved = sum(discount[models, level] * n for level, n in enumerate(followers, 1))
-            mass = count - discount[models, np.minimum(count, 3)] + reserved * probability
+    documents, ngrams = block["documents"][0].values, _numbered(block)
+    model_of, lengths = _models(documents), documents.field("n_words").to_numpy()
+    # In the order of their shards, the answers are in the order of the requests.
+    statistics, n_filled = np.zeros((1 + max(int(own.max()) for own in ngrams), len(_STATISTICS)), np.uint32), 0
+    for own in map(_unpack_statistics, answers.sort_by("shard")["statistics"]):
+        statistics = statistics.astype(np.promote_types(statistics.dtype, np.min_scalar_type(own.max())), copy=False)
+        statistics[n_filled : n_filled + own.shape[1]] = own.T
+        n_filled += own.shape[1]
+
+    def probabilities(run: slice) -> np.ndarray:
+        """Of a run's tokens but the first, which only serves as a context."""
+        models, found = model_of[run][1:].astype(np.intp), (statistics.take(own[run], axis=0) for own in ngrams)
+        probability, firsts = 1 / n_outcomes.take(models), models * discounts.shape[2]
+        for order, (contexts, own) in enumerate(pairwise(found), 1):
+            count, (total, *followers), discount = own[1:, 0], contexts[:-1, 1:].T, discounts[:, order - 1].ravel()
+            reserved = sum(discount[level:].take(firsts) * n for level, n in enumerate(followers, 1))
+            mass = count - discount.take(firsts + np.minimum(count, 3).astype(np.intp)) + reserved * probability
             # An unseen context falls back to the order below. Without unigrams there is no model.
             probability = np.where(total > 0, mass / np.maximum(total, 1), probability if order > 1 else np.nan)
         return probability
 
-    slices = np.array_split(all_columns, len(all_columns) // _SLICE_TOKENS + 1)
-    probability = np.concatenate([probabilities(columns) for columns in slices])
-    lengths = documents.field("n_words").to_numpy()
-    owners = arrays.owners_of(arrays.offsets_of(lengths))
-    surprise = np.bincount(owners, -np.log(probability), len(lengths))
+    surprise, offsets = np.zeros(len(lengths)), arrays.offsets_of(lengths + _N_STARTS)
+    for first in range(1, len(model_of), _SLICE_TOKENS):
+        places = np.arange(first, min(first + _SLICE_TOKENS, len(model_of)))
+        owners = np.searchsorted(offsets, places, "right") - 1
+        is_word = places - offsets.take(owners) >= _N_STARTS
+        np.add.at(surprise, owners[is_word], -np.log(probabilities(slice(first - 1, first + _SLICE_TOKENS))[is_word]))
     perplexity = np.exp(surprise / np.where(lengths > 0, lengths, np.nan))
     described = pa.Table.from_struct_array(documents).drop_columns("model")
     return described.append_column("perplexity", pa.array(perplexity, from_pandas=True))

@@ -4,6 +4,7 @@ Intermediate results are written below ``spark.checkpoint.dir`` rather than kept
 losing an executor costs only the tasks it was running.
 """
 
+import gc
 import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,6 +25,9 @@ from tallycast.filesystem import create_temporary_folder, temporary_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 
+# Far more objects than a task starts with, and fewer than importing NumPy or Arrow leaves behind.
+_LIBRARY_OBJECTS = 10_000
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -118,6 +122,17 @@ def spread(scan: DataFrame, most_cores: float = math.inf) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def settle_worker() -> None:
+    """Exempt the imported libraries from garbage collection. For the start of a task that is one of many short ones.
+
+    A reused Python worker collects garbage after every task, and walking through the libraries' objects can
+    take longer than the task did. Objects that are made later are collected as usual.
+    """
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows of model parameters or metrics."""
     struct = StructType.fromDDL(schema)

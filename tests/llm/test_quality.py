@@ -1,14 +1,16 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import product
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.llm import kneser_ney, quality
+from tallycast.llm import arrays, kneser_ney, quality
 from tallycast.llm.documents import text_hash
 from tallycast.llm.vocabulary import START, STUTTER, tokens_of
 from tallycast.sources.tables import read_table
@@ -119,6 +121,31 @@ def test_waves_change_no_score_and_the_counts_stay_in_their_buckets(spark):
     assert frame(kneser_ney.perplexities(docs, model, in_waves)).equals(frame(at_once))
 
 
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 5_000])
+def test_hashes_that_differ_only_in_low_bits_are_sorted_and_numbered(size):
+    rng = np.random.default_rng(size)
+    hashes = rng.choice(rng.integers(-(2**63), 2**63, size // 3 + 1), size) ^ rng.integers(0, 4, size)
+    ordered, order = arrays.sort_hashes(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist() and ordered.tolist() == sorted(hashes)
+    np.testing.assert_equal(arrays.number_hashes(hashes), tuple(np.unique(hashes, return_inverse=True)))
+
+
+def test_scoring_a_block_takes_under_80_bytes_a_word(spark):
+    # The texts are made up: random words, so that nearly every trigram is new.
+    rng, words = random.Random(0), [f"w{n}" for n in range(500)]
+    docs = documents(spark, [(n, " ".join(rng.choices(words, k=1_000)), "en") for n in range(400)]).coalesce(1)
+    block = kneser_ney._stored_blocks(docs, ["en"], False, kneser_ney.Sharding()).toArrow()
+    tracemalloc.start()
+    try:
+        requests = pa.table(kneser_ney._requests(block, 50))
+        answers = kneser_ney._answer(requests, pa.table({"keys": [], "statistics": []}))
+        scores = kneser_ney._score_block(block, answers, np.zeros((4, 3, 4)), np.ones(4))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scores["n_words"].to_pylist() == [1_000] * 400 and peak < 80 * 400_000
+
+
 def test_held_out_labels_are_predicted_and_thresholds_are_quantiles(spark, data_dir):
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     verdicts = quality.classify(docs, quality.labelled_good(docs, labels.where(F.col("doc_id") % 2 == 0)))
