@@ -13,14 +13,16 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
 from tallycast.models.binned import NO_CUT, best_split
-from tallycast.models.bins import BinnedRows
+from tallycast.models.bins import PART_STORAGE, BinnedRows
 from tallycast.sources.folders import Folder
+from tallycast.workspace import settle_worker
 
 # Each update lengthens the lineage from which a lost part is recomputed, so their number is bounded.
 _MOST_UPDATES = 25
@@ -28,7 +30,7 @@ _LEAST_TREES_PER_UPDATE = 8
 
 # The most histograms of one node that are added up in one place.
 _FAN_IN = 64
-_SLICE_ROWS = 32_768
+_COUNTED_ROWS = 24_000
 _NODE_SCHEMA = "tree int, number int, value double, feature int, threshold double, left int, right int, removed double"
 
 # The turns that lead to a node: a feature, a cut, and whether the bin is above that cut.
@@ -78,7 +80,7 @@ class ShallowTrees:
 
                 stale, wanted = parts, _smaller_children({(): _next_root(grown, leaves)}, 0, offsets)
                 if len(pending) == interval:
-                    parts = parts.map(partial(_updated, pending)).persist(StorageLevel.MEMORY_AND_DISK)
+                    parts = parts.map(partial(_updated, pending)).persist(PART_STORAGE)
                     # Counting the root afresh keeps rounding errors from piling up.
                     pending, wanted = [], [*wanted, ()]
                 ahead, sizes = _histograms(parts, offsets, pending, wanted, estimated)
@@ -186,10 +188,9 @@ def _corrected(pending: list[Correction], bins: np.ndarray, residuals: np.ndarra
     return residuals
 
 
-def _updated(pending: list[Correction], part: tuple) -> tuple:
-    bins, residuals = part
-    slices = (slice(first, first + _SLICE_ROWS) for first in range(0, len(residuals), _SLICE_ROWS))
-    return bins, np.concatenate([_corrected(pending, bins[:, rows], residuals[rows]) for rows in slices])
+def _updated(pending: list[Correction], rows: tuple) -> tuple:
+    bins, residuals = rows
+    return bins, _corrected(pending, bins, residuals)
 
 
 def _histograms(
@@ -201,9 +202,8 @@ def _histograms(
     """
 
     def count(number: int, content: Iterable[tuple]) -> Iterator[tuple]:
-        for bins, residuals in content:
-            whole = [_count(offsets, path, bins, residuals, pending) for path in paths]
-            yield number, np.array(whole + [_count(offsets, path, bins, None, []) for path in sized])
+        settle_worker()
+        yield number, _count(offsets, pending, paths, sized, content)
 
     def add_up(numbered: Iterable[tuple]) -> np.ndarray:
         return sum(cells for _, cells in sorted(numbered, key=lambda item: item[0]))
@@ -216,18 +216,30 @@ def _histograms(
 
 
 def _count(
-    offsets: np.ndarray, path: Path, bins: np.ndarray, residuals: np.ndarray | None, pending: list[Correction]
+    offsets: np.ndarray, pending: list[Correction], paths: list[Path], sized: Sequence[Path], content: Iterable[tuple]
 ) -> np.ndarray:
-    inside = np.ones(bins.shape[1], bool)
-    for feature, cut, is_above in path:
-        inside &= bins[feature] > cut if is_above else bins[feature] <= cut
-    counted, histogram = np.flatnonzero(inside), np.zeros(offsets[-1], complex)
-    for rows in (counted[first : first + _SLICE_ROWS] for first in range(0, len(counted), _SLICE_ROWS)):
-        own = bins.take(rows, axis=1, mode="wrap")
-        amounts = None if residuals is None else 1 + 1j * _corrected(pending, own, residuals.take(rows, mode="wrap"))
-        for line, cells in zip(own, np.split(histogram, offsets[1:-1])):
+    histograms = np.zeros((len(paths) + len(sized), offsets[-1]), complex)
+    for node, (bins, *residuals) in _gathered(paths, sized, content):
+        amounts = 1 + 1j * _corrected(pending, bins, *residuals) if residuals else None
+        for line, (start, stop) in zip(bins, pairwise(offsets)):
             if amounts is None:
-                cells += np.bincount(line, minlength=len(cells))
+                histograms[node, start:stop] += np.bincount(line, minlength=stop - start)
             else:
-                np.add.at(cells, line, amounts)
-    return histogram
+                np.add.at(histograms[node, start:stop], line, amounts)
+    return histograms
+
+
+def _gathered(paths: list[Path], sized: Sequence[Path], content: Iterable[tuple]) -> Iterator[tuple[int, Iterable]]:
+    """A node's number with some of its rows. Those of a small node are collected over many slices."""
+    waiting = {}
+    for bins, residuals in content:
+        for node, path in enumerate([*paths, *sized]):
+            inside = np.ones(len(residuals), bool)
+            for feature, cut, is_above in path:
+                inside &= bins[feature] > cut if is_above else bins[feature] <= cut
+            rows, columns = np.flatnonzero(inside), (bins, residuals) if node < len(paths) else (bins,)
+            waiting.setdefault(node, []).append([own.take(rows, axis=-1, mode="wrap") for own in columns])
+            if sum(own[0].shape[1] for own in waiting[node]) >= _COUNTED_ROWS:
+                yield node, map(np.hstack, zip(*waiting.pop(node)))
+    for node, pieces in waiting.items():
+        yield node, map(np.hstack, zip(*pieces))

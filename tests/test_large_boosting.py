@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallycast.models import boosting, residuals
+from tallycast.models import bins, boosting, residuals
 from tallycast.models.boosting import BoostedModel, Boosting
 from tallycast.models.training import feature_array
 from tallycast.plans.regression import RegressionTable
@@ -46,3 +49,13 @@ def test_large_folds_are_fitted_from_bins_side_by_side(spark, monkeypatch):
     alone = BoostedModel.fit(rows.where("id >= 34000"), "id", features, "y", settings)
     expected = frame(alone.predict(rows.where("id < 34000"), features))
     np.testing.assert_allclose(first_fold.predicted, expected.predicted, 0, 1e-9)
+
+
+def test_passes_read_uncompressed_slices_whose_size_changes_no_tree(spark):
+    job = large_table(spark), ["id"], feature_array("abcd"), F.col("y"), 256, 170_000, 170_000
+    with bins.binned_rows(*job) as rows:
+        sizes = rows.parts.map(lambda own: len(own[1])).collect()
+        assert sum(sizes) == 170_000 and max(sizes) < 100_000 and rows.parts.getStorageLevel().deserialized
+        whole = rows.parts.mapPartitions(lambda slices: [tuple(map(np.hstack, zip(*slices)))])
+        expected = residuals.ShallowTrees.fit(replace(rows, parts=whole), 3, 0.3, 3)
+        np.testing.assert_equal(residuals.ShallowTrees.fit(rows, 3, 0.3, 3).nodes, expected.nodes)
