@@ -218,9 +218,10 @@ class LeafMasks:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             squares, n_rows = np.zeros(len(self.leaves)), 0
             for batch in batches:
-                labels, n_rows = batch["label"].to_numpy(), n_rows + len(batch)
-                for rows, by_tree in self._by_tree(batch["features"]):
-                    squares += np.square(by_tree.cumsum(axis=-1) - labels[rows, None]).sum(axis=0)
+                errors, n_rows = -batch["label"].to_numpy(), n_rows + len(batch)
+                for tree, leaves in enumerate(self._leaf_numbers(batch["features"])):
+                    errors += self.values[tree].take(leaves, mode="wrap")
+                    squares[tree] += np.einsum("i,i", errors, errors)
             yield pa.record_batch({"tree": range(len(squares)), "squares": squares, "n_rows": [n_rows] * len(squares)})
 
         rows = df.select(features.cast("array<double>"), F.col(label).cast("double")).toDF("features", "label")
@@ -276,6 +277,13 @@ class LeafMasks:
                 reached = reached & self.reachable[feature].take(own[rows], axis=0)
             yield rows, reached
 
+    def _leaf_numbers(self, arrays: pa.Array) -> np.ndarray:
+        """A line per tree, with the number of each row's leaf."""
+        numbers = np.empty((len(self.leaves), len(arrays)), np.uint8)
+        for rows, reached in self._reached(self._bins(self._points(arrays)), len(arrays)):
+            numbers.T[rows] = np.bitwise_count(reached - 1)
+        return numbers
+
     def _leaf_values(self, reached: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return self.values.take(starts + np.bitwise_count(reached - 1), mode="wrap")
 

@@ -59,3 +59,11 @@ def test_passes_read_uncompressed_slices_whose_size_changes_no_tree(spark):
         whole = rows.parts.mapPartitions(lambda slices: [tuple(map(np.hstack, zip(*slices)))])
         expected = residuals.ShallowTrees.fit(replace(rows, parts=whole), 3, 0.3, 3)
         np.testing.assert_equal(residuals.ShallowTrees.fit(rows, 3, 0.3, 3).nodes, expected.nodes)
+
+
+def test_staged_losses_keep_one_running_error_for_each_row(spark, monkeypatch):
+    monkeypatch.delattr(boosting.LeafMasks, "_by_tree")
+    stump = [(0, 0, 0.0, 0, 0.5, 1, 2), (0, 1, 1.0), (0, 2, 3.0)]
+    model = BoostedModel(residuals.ShallowTrees(1, [residuals.Node(*node) for node in [*stump, (1, 0, -2.0)]]))
+    rows = spark.range(40_000, numPartitions=3).selectExpr("id % 2 a", "id % 2 * 5 y")
+    assert model.staged_losses(rows, feature_array("a"), "y") == [(1 + 4) / 2, (1 + 16) / 2]
