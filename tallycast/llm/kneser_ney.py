@@ -34,9 +34,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays
-from tallycast.llm.documents import LARGE_ROWS, document_id, sliced, text_hash, whole_text, working_space
+from tallycast.llm.documents import (
+    PACKED_ROWS,
+    SMALL_BATCHES,
+    document_id,
+    sliced,
+    text_hash,
+    whole_text,
+    working_space,
+)
 from tallycast.llm.vocabulary import START, STUTTER, tokens_of
-from tallycast.workspace import bucketed_table, materialize, settle_worker
+from tallycast.workspace import bucketed_table, materialize, release_memory, settle_worker
 
 ORDER = 3
 MAX_LANGUAGES = 2**14 - 1
@@ -131,9 +139,9 @@ def train(trusted: DataFrame, sharding: Sharding = Sharding()) -> KneserNey:
     pack_sums = partial(_pack_sums, n_parts=4 * n_parts)
 
     def finished(sums: DataFrame, owns: Callable = lambda words: True) -> DataFrame:
-        return materialize(added_up(sums, partial(_finish, owns, n_shards, pack_sums)), **LARGE_ROWS)
+        return materialize(added_up(sums, partial(_finish, owns, n_shards, pack_sums)), **PACKED_ROWS)
 
-    with bucketed_table(spark, "shard", n_buckets, **LARGE_ROWS) as append, working_space(spark):
+    with bucketed_table(spark, "shard", n_buckets, **PACKED_ROWS) as append, working_space(spark, SMALL_BATCHES):
         blocks = _stored_blocks(trusted, languages, True, sharding)
 
         def store(*levels: DataFrame) -> DataFrame:
@@ -153,7 +161,7 @@ def train(trusted: DataFrame, sharding: Sharding = Sharding()) -> KneserNey:
                 bigrams = finished(trigrams.where(F.isnull("tallies")))
                 store(trigrams, bigrams)
                 sums = reduce(DataFrame.union, earlier, bigrams.where(F.isnull("tallies")))
-                return keep(added_up(sums, lambda *merged: [pack_sums(*merged)]), **LARGE_ROWS)
+                return keep(added_up(sums, lambda *merged: [pack_sums(*merged)]), **PACKED_ROWS)
 
         unigrams = finished(unigrams_up_to(n_waves - 1))
         counts = store(unigrams, finished(unigrams.where(F.isnull("tallies"))))
@@ -180,10 +188,12 @@ def perplexities(docs: DataFrame, model: KneserNey, sharding: Sharding = Shardin
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         settle_worker()
-        return _score_block(block, answers, discounts, n_outcomes)
+        scores = _score_block(block, answers, discounts, n_outcomes)
+        release_memory()
+        return scores
 
     def scored(wave: DataFrame) -> DataFrame:
-        with working_space(docs.sparkSession) as keep:
+        with working_space(docs.sparkSession, SMALL_BATCHES) as keep:
             blocks = _stored_blocks(wave, model.languages, False, sharding)
             requests = blocks.mapInArrow(ask, "block bigint, shard bigint, keys binary")
             counts, place = model.counts, ["shard"]
@@ -240,11 +250,10 @@ def _stored_blocks(docs: DataFrame, languages: list[str], own_half: bool, shardi
             listed, coded = arrays.list_array(documents, [0, len(documents)]), pa.array(tokens).dictionary_encode()
             words, codes = (arrays.pack(part.to_numpy()) for part in (coded.dictionary, coded.indices))
             yield pa.record_batch({"documents": listed, "words": [words], "codes": [codes], "n_tokens": [len(tokens)]})
-        # The worker lives on for later steps, whose arrays cannot use what Arrow has set aside for the texts.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     blocks = _with_model(docs, languages, own_half).mapInArrow(store, _BLOCK_SCHEMA)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **PACKED_ROWS)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ from tallycast.llm.arrays import list_array, random_bits, ranges, starts_run
 from tallycast.llm.components import smallest_connected
 from tallycast.llm.darts import Shingles, band_keys, signatures, weight_of
 from tallycast.llm.documents import (
+    SMALL_BATCHES,
     document_id,
     keep_documents,
     map_texts,
@@ -77,7 +78,7 @@ def find_near_copies(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFr
     Other columns are ignored, and an empty table gives an empty one.
     """
     digest = F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16).alias("digest")
-    with working_space(docs.sparkSession) as keep:
+    with working_space(docs.sparkSession, SMALL_BATCHES) as keep:
         signed = materialize(docs.select(document_id(), text_hash(), digest, _buckets(rule).alias("buckets")))
         distinct = signed.select("digest", "buckets").dropDuplicates(["digest"])
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import offsets_of
-from tallycast.llm.documents import document_id
+from tallycast.llm.documents import SMALL_BATCHES, document_id, working_space
 from tallycast.llm.tokenizer import SharedTokenizer
 from tallycast.operators.ordering import with_position
 from tallycast.workspace import materialize
@@ -23,7 +23,9 @@ BATCH_TOKENS = 65_536
 
 def pack_documents(docs: DataFrame, tokenizer: SharedTokenizer, **settings) -> DataFrame:
     """``pack`` the token counts of the whole texts. A null text counts as empty."""
-    return pack(docs.select(document_id(), tokenizer.count().alias("n_tokens")), **settings)
+    with working_space(docs.sparkSession, SMALL_BATCHES) as keep:
+        lengths = keep(docs.select(document_id(), tokenizer.count().alias("n_tokens")))
+    return pack(lengths, **settings)
 
 
 def pack(

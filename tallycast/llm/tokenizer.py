@@ -20,6 +20,10 @@ DEFAULT_FILE = "word_bpe_49k.json"
 # A Python worker remembers the ids of this many words, which takes about 130 MB.
 MAX_CACHED_WORDS = 800_000
 
+# For counting alone it remembers the latest short word at each of this many places, which takes 25 MB.
+_COUNTED_PLACES = 2**20
+_COUNTED_WORD = np.dtype([("word", "S21"), ("n_bytes", np.uint8), ("n_tokens", np.uint16)])
+
 # New words go to the library in one string, with a rare word between them to tell their ids apart.
 _SEPARATOR = " \x01 "
 _WORDS_PER_CALL = 256
@@ -54,8 +58,10 @@ class Encoder:
         return ids.take(ranges(starts.take(words.codes), lengths)), offsets_of(lengths)[words.offsets]
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        _, starts, words = self._encode_distinct(texts)
-        return np.diff(offsets_of(np.diff(starts).take(words.codes))[words.offsets])
+        if not self._by_word:
+            return np.array([len(self.encode_text(text)) for text in texts.to_pylist()], np.int64)
+        words = Words.of(texts, ascii_spaces=True)
+        return np.diff(offsets_of(self._count_distinct(words).take(words.codes))[words.offsets])
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list, with special tokens spelled out and unknown ids skipped."""
@@ -70,6 +76,26 @@ class Encoder:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._library.id_to_token, range(self._library.get_vocab_size())), pa.string())
 
+    @cached_property
+    def _counted(self) -> np.ndarray:
+        return np.zeros(_COUNTED_PLACES, _COUNTED_WORD)
+
+    def _count_distinct(self, words: Words) -> np.ndarray:
+        """The number of tokens of each distinct word. Its hash picks a place, and its bytes decide a match."""
+        places, n_bytes = words.hashes() % _COUNTED_PLACES, pc.binary_length(words.spellings).to_numpy()
+        spelled = words.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False).astype(_COUNTED_WORD["word"])
+        held = self._counted.take(places)
+        n_tokens = held["n_tokens"].astype(np.int64)
+        missing = np.flatnonzero((held["word"] != spelled) | (held["n_bytes"] != n_bytes))
+        calls = batched(words.spellings.take(missing).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        id_bytes = [len(ids) for new_words in calls for ids in self._encode_words(list(new_words))]
+        n_tokens[missing] = np.array(id_bytes, np.int64) // self._separator.itemsize
+
+        held["word"], held["n_bytes"], held["n_tokens"] = spelled, n_bytes, n_tokens
+        short = missing[n_bytes.take(missing) <= spelled.itemsize]
+        self._counted.put(places.take(short), held.take(short))
+        return n_tokens
+
     def _encode_distinct(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
         """The ids of each distinct word. Where white space is encoded too, a whole text is one word."""
         if self._by_word:

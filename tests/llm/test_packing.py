@@ -1,10 +1,16 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallycast.llm import packing
+from tallycast.llm.documents import SLICE_BYTES
+from tallycast.llm.tokenizer import Encoder
 from tallycast.workspace import small_frame
 from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose
 from tests.support import frame
@@ -51,3 +57,35 @@ def test_missing_counts_and_empty_tables(spark, tokenizer):
     assert packing.pack_documents(documents(spark, []), tokenizer).collect() == []
     with pytest.raises(ValueError, match="batch_tokens"):
         packing.pack(lengths, max_length=10, batch_tokens=9)
+
+
+def test_long_texts_reach_the_tokenizer_a_few_at_a_time(spark):
+    text_bytes = SLICE_BYTES // 10
+    docs = documents(spark, [(n, "x" * text_bytes) for n in range(40)]).coalesce(1)
+    batch_rows = F.arrow_udf(lambda texts: pa.repeat(len(texts), len(texts)), "bigint")
+    table = frame(packing.pack_documents(docs, SimpleNamespace(count=lambda: batch_rows("text"))))
+    assert len(table) == 40 and table.n_tokens.max() * text_bytes < 2 * SLICE_BYTES
+
+
+def test_counting_tokens_holds_no_more_memory_after_more_words(library):
+    encoder = Encoder(library.to_str())
+    encoder.count(pa.array(["a first text"]))
+    texts = pa.array([" ".join(f"w{n}" for n in range(30_000))])
+    tracemalloc.start()
+    try:
+        encoder.count(texts)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 10 * 30_000
+
+
+@pytest.mark.parametrize("n_places", [1, 2**20])
+def test_words_that_share_a_place_or_a_beginning_keep_their_own_counts(library, monkeypatch, n_places):
+    monkeypatch.setattr("tallycast.llm.tokenizer._COUNTED_PLACES", n_places)
+    encoder = Encoder(library.to_str())
+    # The words are made up: they differ only in their length, in trailing zero bytes or far from their start.
+    words = ["zq" * 10 + ending for ending in ("", "z", "zq", "z!", "z!?" * 100)]
+    words += ["a", "a\0", "a\0\0", "終" * 7, "終" * 8]
+    for text in [*words, *reversed(words), "", " ", " ".join(words)]:
+        assert encoder.count(pa.array([text])).tolist() == [len(library_ids(library, text))]

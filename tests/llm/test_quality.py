@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays, kneser_ney, quality
-from tallycast.llm.documents import text_hash
+from tallycast.llm.documents import SLICE_BYTES, sliced, text_hash
 from tallycast.llm.vocabulary import START, STUTTER, tokens_of
 from tallycast.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose
@@ -146,6 +146,22 @@ def test_scoring_a_block_takes_under_80_bytes_a_word(spark):
     assert scores["n_words"].to_pylist() == [1_000] * 400 and peak < 80 * 400_000
 
 
+def test_long_texts_reach_the_workers_a_few_at_a_time(spark, monkeypatch):
+    def small(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes >= 2 * SLICE_BYTES:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(kneser_ney, "sliced", lambda batches: sliced(map(small, batches)))
+    # The texts are made up: a few very long words each.
+    docs = documents(spark, [(n, f"{n} {'x' * 100_000} {'y' * 100_000}", "en") for n in range(40)]).coalesce(1)
+    limits = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
+    before = [spark.conf.get(name) for name in limits]
+    scores = kneser_ney.perplexities(docs, kneser_ney.train(docs)).collect()
+    assert [row.n_words for row in scores] == [3] * 40
+    assert [spark.conf.get(name) for name in limits] == before
+
+
 def test_held_out_labels_are_predicted_and_thresholds_are_quantiles(spark, data_dir):
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     verdicts = quality.classify(docs, quality.labelled_good(docs, labels.where(F.col("doc_id") % 2 == 0)))
