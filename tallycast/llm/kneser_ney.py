@@ -16,6 +16,7 @@ asked for once per block and there is no hot key. The answers are joined back to
 
 Hashes hardly compress, so counting and scoring go in waves, each of which frees its files before the next
 starts. A wave of counting owns a share of the bigrams, and sees every trigram that starts or ends with one.
+The shares shrink as the stored counts grow, so the last waves need little room beside them.
 
 Each language has two models, trained on the two halves of its trusted text. The hash of a text decides
 which half it trains, and the other half scores it, so no text is judged by a model that has seen it.
@@ -69,6 +70,12 @@ _MODEL_MIXER = np.int64(0x2545F4914F6CDD1D)
 # In a block, this many starts stand in front of each text, so that every n-gram is a run of its tokens.
 _N_STARTS = ORDER - 1
 
+# Bigrams fall into this many lots by their hash, and a wave of counting owns a run of lots.
+_N_LOTS = 2**16
+
+# About an eighth of the room that a wave takes stays filled with its counts, so the next wave is that much smaller.
+_WAVE_SHRINKAGE = 7 / 8
+
 _BYTES_PER_TOKEN = 6
 _BLOCKS_PER_WAVE = 2
 _SLICE_TOKENS = 2**14
@@ -122,24 +129,26 @@ def train(trusted: DataFrame, sharding: Sharding = Sharding()) -> KneserNey:
     spark = trusted.sparkSession
     cores = spark.sparkContext.defaultParallelism
     n_tokens = _estimated_tokens(trusted)
-    n_waves = _n_waves(n_tokens, sharding)
+    waves = _lots_by_wave(_n_waves(n_tokens, sharding))
     n_shards = max(math.ceil(n_tokens / sharding.shard_ngrams), cores)
-    n_parts = max(math.ceil(2 * n_tokens / (n_waves * sharding.block_tokens)), cores)
+    n_tasks = [max(math.ceil(2 * n_tokens * len(lots) / (_N_LOTS * sharding.block_tokens)), cores) for lots in waves]
     n_buckets = cores * math.ceil(n_shards / (_SHARDS_PER_BUCKET * cores))
     tallies = np.zeros((2 * len(languages) + 2, ORDER + 1, _TALLIED_COUNTS + 1), np.int64)
 
-    def added_up(sums: DataFrame, then: Callable) -> DataFrame:
+    def added_up(sums: DataFrame, wave: int, then: Callable) -> DataFrame:
         def add_up(pieces: pa.Table) -> pa.Table:
             settle_worker()
             return pa.Table.from_batches(then(*_merged(*_unpack_sums(pieces))))
 
-        return sums.repartition(n_parts, "part").groupBy("part").applyInArrow(add_up, _NGRAM_SCHEMA)
+        return sums.repartition(n_tasks[wave], "part").groupBy("part").applyInArrow(add_up, _NGRAM_SCHEMA)
 
     # Each task gets several parts, which evens out the chance of hashing them to tasks.
-    pack_sums = partial(_pack_sums, n_parts=4 * n_parts)
+    pack_sums = partial(_pack_sums, n_parts=4 * max(n_tasks))
 
-    def finished(sums: DataFrame, owns: Callable = lambda words: True) -> DataFrame:
-        return materialize(added_up(sums, partial(_finish, owns, n_shards, pack_sums)), **PACKED_ROWS)
+    def finished(
+        sums: DataFrame, wave: int = -1, owns: Callable = lambda words: True, save: Callable = materialize
+    ) -> DataFrame:
+        return save(added_up(sums, wave, partial(_finish, owns, n_shards, pack_sums)), **PACKED_ROWS)
 
     with bucketed_table(spark, "shard", n_buckets, **PACKED_ROWS) as append, working_space(spark, SMALL_BATCHES):
         blocks = _stored_blocks(trusted, languages, True, sharding)
@@ -150,20 +159,21 @@ def train(trusted: DataFrame, sharding: Sharding = Sharding()) -> KneserNey:
 
         def unigrams_up_to(wave: int) -> DataFrame:
             """Store the trigrams and bigrams of the waves so far, and return their sums for unigrams."""
-            owns = partial(_is_in_wave, wave, n_waves)
+            owns = partial(_is_in_wave, waves[wave])
 
             def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return (pack_sums(*_count_trigrams(block, owns)) for block in _rows(batches))
 
             with working_space(spark) as keep:
                 earlier = [unigrams_up_to(wave - 1)] if wave else []
-                trigrams = finished(blocks.mapInArrow(count, _NGRAM_SCHEMA), owns)
-                bigrams = finished(trigrams.where(F.isnull("tallies")))
-                store(trigrams, bigrams)
+                with working_space(spark) as keep_bigrams:
+                    trigrams = finished(blocks.mapInArrow(count, _NGRAM_SCHEMA), wave, owns)
+                    bigrams = finished(trigrams.where(F.isnull("tallies")), wave, save=keep_bigrams)
+                    store(trigrams, bigrams)
                 sums = reduce(DataFrame.union, earlier, bigrams.where(F.isnull("tallies")))
-                return keep(added_up(sums, lambda *merged: [pack_sums(*merged)]), **PACKED_ROWS)
+                return keep(added_up(sums, wave, lambda *merged: [pack_sums(*merged)]), **PACKED_ROWS)
 
-        unigrams = finished(unigrams_up_to(n_waves - 1))
+        unigrams = finished(unigrams_up_to(len(waves) - 1))
         counts = store(unigrams, finished(unigrams.where(F.isnull("tallies"))))
 
     tallied = counts.select("order", F.explode("tallies")).groupBy("order", "key").sum("value")
@@ -296,9 +306,16 @@ def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return longer
 
 
-def _is_in_wave(wave: int, n_waves: int, bigram: list[np.ndarray]) -> np.ndarray:
+def _lots_by_wave(n_waves: int) -> list[range]:
+    ends = np.cumsum(_WAVE_SHRINKAGE ** np.arange(n_waves))
+    bounds = np.rint(ends / ends[-1] * _N_LOTS).astype(int).tolist()
+    return [range(start, stop) for start, stop in pairwise([0, *bounds]) if start < stop]
+
+
+def _is_in_wave(lots: range, bigram: list[np.ndarray]) -> np.ndarray:
     first, second = (word.astype(np.uint16) for word in bigram)
-    return (2 * first + second) // np.uint32(math.ceil(2**16 / n_waves)) == wave
+    lot = 2 * first + second
+    return (lot >= lots[0]) & (lot <= lots[-1])
 
 
 def _count_trigrams(block: pa.RecordBatch, owns: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

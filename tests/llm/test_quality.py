@@ -2,7 +2,7 @@ import math
 import random
 import tracemalloc
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import pairwise, product
 from string import ascii_lowercase
 
 import numpy as np
@@ -14,6 +14,7 @@ from tallycast.llm import arrays, kneser_ney, quality
 from tallycast.llm.documents import SLICE_BYTES, sliced, text_hash
 from tallycast.llm.vocabulary import START, STUTTER, tokens_of
 from tallycast.sources.tables import read_table
+from tallycast.workspace import materialize
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame, plan_of
 
@@ -121,6 +122,30 @@ def test_waves_change_no_score_and_the_counts_stay_in_their_buckets(spark):
     assert frame(kneser_ney.perplexities(docs, model, in_waves)).equals(frame(at_once))
 
 
+def test_later_waves_of_counting_leave_room_for_the_stored_counts(spark, monkeypatch):
+    wave_bytes = []
+
+    def measured(df, **options):
+        stored = materialize(df, **options)
+        if "order" in stored.columns and kneser_ney.ORDER in (table := stored.toArrow())["order"].to_pylist():
+            wave_bytes.append(table.nbytes)
+        return stored
+
+    monkeypatch.setattr(kneser_ney, "materialize", measured)
+    # The texts are made up: random words, so that nearly every trigram is new.
+    rng, words = random.Random(0), [f"w{n}" for n in range(500)]
+    docs = documents(spark, [(n, " ".join(rng.choices(words, k=1_000)), "en") for n in range(60)])
+    model = kneser_ney.train(docs, kneser_ney.Sharding(block_tokens=8_000, waves=3))
+    assert model.vocabulary_sizes.tolist() == [0, 0, 500, 500]
+    assert len(wave_bytes) == 3 and all(later < 0.93 * earlier for earlier, later in pairwise(wave_bytes))
+
+
+@pytest.mark.parametrize("n_waves", [1, 2, 12, 200])
+def test_every_bigram_is_counted_in_exactly_one_wave(n_waves):
+    bigrams = [np.full(2**16, START), np.arange(2**16)]
+    assert (sum(kneser_ney._is_in_wave(lots, bigrams) for lots in kneser_ney._lots_by_wave(n_waves)) == 1).all()
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 5_000])
 def test_hashes_that_differ_only_in_low_bits_are_sorted_and_numbered(size):
     rng = np.random.default_rng(size)
